@@ -1,0 +1,100 @@
+"""Estimates of revenue that is not known yet, or was reported as junk."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from slotmetrics.analytics.slots import calendar_days
+from slotmetrics.functions.arrays import array_median, constant_array
+from slotmetrics.functions.numbers import clip
+from slotmetrics.operators.facts import between_days, current_numbers
+from slotmetrics.schemas import COUNT_METRICS, SUMMED_METRICS
+from slotmetrics.sources.storage import materialize
+
+# A day further than this from its week's median, in logarithms, is an incident and not a weekly rhythm.
+MAX_SWING = 0.5
+# How strongly a slot's weekly rhythm is drawn toward the market's; about one week of evidence.
+RHYTHM_PRIOR = 0.1
+# A trend is continued only if it explains this much of at least so many days, and then fades by this factor a day.
+TREND_FIT, TREND_DAYS, TREND_DAMPING = 0.75, 5, 0.9
+# An estimate from clicks is trusted unless it differs by more than this factor from the consensus.
+MAX_DISAGREEMENT = 2.0
+
+
+def forecast_revenue(facts: DataFrame, last_known_day: date, horizon_days: int = 7) -> DataFrame:
+    """Forecast the days after ``last_known_day`` for each slot with revenue in the week up to it.
+
+    On a log scale, the forecast is the slot's recent median level, plus the market's weekly rhythm at the
+    slot's own strength, plus a damped trend if the last week shows a clear one. Later facts are used only
+    to fill ``actual``.
+    """
+
+    def earnings(rows: DataFrame) -> DataFrame:
+        return current_numbers(rows, "revenue").where(F.col("revenue") >= 0).select("pid", "day", "revenue")
+
+    history = materialize(
+        earnings(between_days(facts, last=last_known_day))
+        .withColumn("value", F.log1p("revenue"))
+        .withColumn("nearby", F.collect_list("value").over(calendar_days(-3, 3)))
+        .select("pid", "day", "value", (F.col("value") - array_median(F.col("nearby"))).alias("swing"))
+    )
+    swing = clip(F.col("swing"), -MAX_SWING, MAX_SWING)
+    by_weekday = dict(history.groupBy(F.weekday("day")).agg(F.avg(swing)).collect())
+    rhythm = constant_array((by_weekday.get(weekday, 0.0) for weekday in range(7)), "double")[F.weekday("day")]
+
+    slot = Window.partitionBy("pid")
+    strength = (F.sum(rhythm * swing).over(slot) + RHYTHM_PRIOR) / (F.sum(rhythm * rhythm).over(slot) + RHYTHM_PRIOR)
+    level, age = F.col("value") - F.col("strength") * rhythm, F.datediff("day", F.lit(last_known_day))
+    trending = (F.count("*") >= TREND_DAYS) & (F.regr_r2(level, age) >= TREND_FIT)
+    fitted = (
+        history.withColumn("strength", strength)
+        .where(age > -7)
+        .groupBy("pid", "strength")
+        .agg(
+            F.when(trending, F.regr_intercept(level, age)).otherwise(F.median(level)).alias("level"),
+            F.when(trending, F.regr_slope(level, age)).otherwise(0.0).alias("trend"),
+        )
+    )
+
+    damped_days = TREND_DAMPING * (1 - F.pow(TREND_DAMPING, "ahead")) / (1 - TREND_DAMPING)
+    expected = F.col("level") + F.col("strength") * rhythm + F.col("trend") * damped_days
+    forecasts = (
+        fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+        .withColumn("day", F.date_add(F.lit(last_known_day), "ahead"))
+        .select("pid", "day", F.greatest(F.expm1(expected), F.lit(0.0)).alias("forecast"))
+    )
+    later = earnings(between_days(facts, last_known_day + timedelta(1), last_known_day + timedelta(horizon_days)))
+    return forecasts.join(later.withColumnRenamed("revenue", "actual"), ["pid", "day"], "left")
+
+
+def impute_revenue(facts: DataFrame, first_test_day: date) -> DataFrame:
+    """Estimate revenue where it is no number, and on all days from ``first_test_day`` as a running check.
+
+    Each of a fact's counts gives an estimate at the price that the slot usually gets for it, or at the
+    market's price for a new slot. Clicks predict best, so their estimate stands unless the others outvote
+    it. No revenue from the test days is learned from.
+    """
+    current = materialize(current_numbers(facts, *SUMMED_METRICS).drop("ds"))
+    quantities = {**{name: F.col(name).cast("double") for name in COUNT_METRICS}, "day": F.lit(1.0)}
+
+    known = current.where((F.col("day") < first_test_day) & (F.col("revenue") > 0))
+    log_prices = {f"per_{unit}": F.log("revenue") - F.log(amount) for unit, amount in quantities.items()}
+    prices = known.groupBy("pid").agg(*(array_median(F.collect_list(price)).alias(name) for name, price in log_prices.items()))
+    prices = materialize(prices)
+    market = prices.agg(*(F.avg(name).alias(name) for name in log_prices)).first()
+
+    def estimate_from(unit: str) -> Column:
+        price = F.exp(F.coalesce(f"per_{unit}", F.lit(market[f"per_{unit}"])))
+        return F.when(quantities[unit] >= 0, quantities[unit] * price)
+
+    by_clicks, consensus = F.col("by_clicks"), F.col("consensus")
+    trusted = F.when(by_clicks.between(consensus / MAX_DISAGREEMENT, consensus * MAX_DISAGREEMENT), by_clicks)
+    estimate = F.coalesce(trusted, consensus, estimate_from("day"), F.lit(0.0))
+    return (
+        current.where(F.col("revenue").isNull() | (F.col("day") >= first_test_day))
+        .join(prices, "pid", "left")
+        .withColumn("by_clicks", estimate_from("clicks"))
+        .withColumn("consensus", array_median(F.array_compact(F.array(*map(estimate_from, COUNT_METRICS)))))
+        .select("pid", "day", estimate.alias("estimate"), F.col("revenue").alias("actual"))
+    )

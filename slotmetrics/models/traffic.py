@@ -1,0 +1,152 @@
+"""Changes in a slot's traffic: lasting shifts, suspicious clicks, and signs that it will stop."""
+
+import math
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from slotmetrics.analytics.slots import calendar_days, slot_timeline
+from slotmetrics.functions.arrays import array_mean, array_median, quartile_range
+from slotmetrics.functions.numbers import clip, share
+from slotmetrics.operators.facts import between_days, current_numbers
+from slotmetrics.operators.joins import join_lookup
+from slotmetrics.sources.storage import materialize
+
+# A day's market effect is the mean departure of slots from their own medians, each counted up to this size.
+MAX_DEPARTURE = 0.5
+# A step must be this many times the quartile range on either side of it, which a gradual slide is not.
+MIN_STEP_CLARITY = 2.5
+
+# The quartiles of a normal distribution lie this many standard deviations apart.
+QUARTILES_APART = 1.349
+# The least standard deviation assumed for a log click ratio, so that a very steady slot is not flagged for a trifle.
+MIN_DEVIATION = 0.05
+REVIEW_SCORE = 4.0
+
+# Bounds of the classes of recent over earlier requests, and the number of examples that their prior is worth.
+TRAFFIC_CLASSES = (0.25, 0.5, 0.7, 0.8, 0.9, 1.0)
+PRIOR_EXAMPLES = 10
+
+
+def level_shifts(facts: DataFrame, span_days: int = 7, min_factor: float = 1.5) -> DataFrame:
+    """The days on which a slot's requests stepped up or down by ``min_factor`` or more, and stayed there.
+
+    A step is the difference between the medians of the ``span_days`` reported days from a day on and of
+    those before it, after the market's own swings are taken out. Medians ignore short incidents. They show
+    the same step for several days around it, so the day on which the two levels fit best is reported.
+    """
+    observed = materialize(
+        current_numbers(facts, "requests")
+        .where(F.col("requests") > 0)
+        .select("pid", "day", F.log("requests").alias("value"))
+        .withColumn("departure", F.col("value") - F.median("value").over(Window.partitionBy("pid")))
+    )
+    departure = clip(F.col("departure"), -MAX_DEPARTURE, MAX_DEPARTURE)
+    market = observed.groupBy("day").agg(F.sum(departure).alias("departures"), F.count("*").alias("slots"))
+    # Leaving the slot itself out, and shrinking toward zero, keeps a thin market from hiding or inventing a step.
+    market_effect = (F.col("departures") - departure) / (F.col("slots") - 1 + PRIOR_EXAMPLES)
+
+    def side(first: int, last: int) -> Column:
+        return F.sort_array(F.collect_list(F.col("value") - market_effect).over(slot_timeline().rowsBetween(first, last)))
+
+    def misfit(name: str) -> Column:
+        return array_mean(F.transform(name, lambda value: F.abs(value - F.col(f"level_{name}"))))
+
+    step = F.col("level_after") - F.col("level_before")
+    noise = F.greatest(quartile_range(F.col("before")), quartile_range(F.col("after")), F.lit(0.01))
+    candidates = (
+        join_lookup(observed, market, ["day"])
+        .withColumns({"before": side(-span_days, -1), "after": side(0, span_days - 1)})
+        .withColumns({f"level_{name}": array_median(F.col(name)) for name in ("before", "after")})
+        .where((F.size("before") == span_days) & (F.size("after") == span_days) & (F.abs(step) >= math.log(min_factor)))
+        .withColumn("fit", F.struct(misfit("before") + misfit("after"), "day"))
+        .withColumn("best_fit", F.min("fit").over(calendar_days(1 - span_days, span_days - 1)))
+    )
+    return candidates.where((F.col("fit") == F.col("best_fit")) & (F.abs(step) >= MIN_STEP_CLARITY * noise)).select(
+        "pid",
+        "day",
+        F.when(step > 0, "up").otherwise("down").alias("direction"),
+        F.exp("level_before").alias("requests_before"),
+        F.exp("level_after").alias("requests_after"),
+        F.exp(step).alias("factor"),
+        (F.abs(step) / noise).alias("clarity"),
+    )
+
+
+def click_anomalies(facts: DataFrame, history_days: int = 28, min_history_days: int = 7) -> DataFrame:
+    """Score every current fact by how far its clicks per impression lie above normal.
+
+    ``own_z`` compares it with the slot's preceding days and ``peer_z`` with all slots on that day, both in
+    robust standard deviations of the logarithm. ``score`` is their geometric mean, so it is high only if
+    both are; with too little history it is half of ``peer_z``. Without usable counts it is 0.
+    """
+    usable = (F.col("clicks") >= 0) & (F.col("impressions") >= 0)
+    observed = materialize(
+        current_numbers(facts, "impressions", "clicks").select(
+            "pid",
+            "day",
+            share(F.col("clicks"), F.col("impressions")).alias("click_ratio"),
+            F.when(usable, F.log1p("clicks") - F.log1p("impressions")).alias("value"),
+            # With few clicks, chance alone moves the ratio a lot.
+            F.when(usable, 1 / F.sqrt(F.col("clicks") + 0.1)).alias("chance"),
+        )
+    )
+    peers = observed.groupBy("day").agg(F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("peers"))
+
+    def z_score(center: Column, spread: Column) -> Column:
+        return (F.col("value") - center) / F.greatest(spread / QUARTILES_APART, "chance", F.lit(MIN_DEVIATION))
+
+    history, quartiles = F.col("history"), F.col("peers")
+    own_z = F.when(F.size(history) >= min_history_days, z_score(array_median(history), quartile_range(history)))
+    own_excess, peer_excess = (clip(F.col(name), 0.0, math.inf) for name in ("own_z", "peer_z"))
+    return (
+        join_lookup(observed, peers, ["day"])
+        .withColumn("history", F.sort_array(F.collect_list("value").over(calendar_days(-history_days, -1))))
+        .select("pid", "day", "click_ratio", own_z.alias("own_z"), z_score(quartiles[1], quartiles[2] - quartiles[0]).alias("peer_z"))
+        .withColumn("score", F.coalesce(F.sqrt(own_excess * peer_excess), peer_excess / 2, F.lit(0.0)))
+        .withColumn("needs_review", F.col("score") >= REVIEW_SCORE)
+    )
+
+
+def stop_risks(facts: DataFrame, last_known_day: date) -> DataFrame:
+    """For each slot that reported in the week up to ``last_known_day``, the risk that it is silent two weeks on.
+
+    Slots are classed by how their last requests compare with the weeks before, and by whether they have
+    already gone quiet. A class's risk is how often its slots stopped in earlier weeks, drawn toward the
+    overall rate. Later facts are used only to fill ``stopped``.
+    """
+    # Week 0 ends on the last known day.
+    week = F.ceil(F.datediff("day", F.lit(last_known_day)) / 7)
+    reading = F.when(F.col("requests") > 0, F.struct("day", F.col("requests").cast("double").alias("requests")))
+    newest_first = F.sort_array(F.collect_list(reading), asc=False).requests
+    weeks = (
+        current_numbers(between_days(facts, last=last_known_day + timedelta(14)), "requests")
+        .repartition("pid")
+        .groupBy("pid", week.alias("week"))
+        .agg(
+            array_median(newest_first).alias("level"),
+            array_median(F.slice(newest_first, 1, 3)).alias("closing_level"),
+            F.datediff(F.max("day"), F.lit(last_known_day)).alias("last_age"),
+        )
+    )
+
+    by_week = Window.partitionBy("pid").orderBy("week")
+    earlier_level = F.coalesce(F.min("closing_level").over(by_week.rangeBetween(-2, -1)), "level")
+    change = F.coalesce(F.col("closing_level") / F.col("earlier_level"), F.lit(1.0))
+    cases = materialize(
+        weeks.withColumns({"earlier_level": earlier_level, "stopped": F.count("*").over(by_week.rangeBetween(2, 2)) == 0}).select(
+            "pid",
+            "week",
+            "stopped",
+            sum((change >= bound).cast("int") for bound in TRAFFIC_CLASSES).alias("traffic_class"),
+            F.least(F.col("week") * 7 - F.col("last_age"), F.lit(2)).alias("quiet_days"),
+        )
+    )
+
+    examples = cases.where(F.col("week") <= -2)
+    overall = examples.agg((F.count_if("stopped") + 1) / (F.count("*") + 2)).first()[0]
+    risk = (F.count_if("stopped") + PRIOR_EXAMPLES * overall) / (F.count("*") + PRIOR_EXAMPLES)
+    classes = ["traffic_class", "quiet_days"]
+    scored = join_lookup(cases.where(F.col("week") == 0), examples.groupBy(classes).agg(risk.alias("risk")), classes, "left")
+    return scored.select("pid", F.coalesce("risk", F.lit(overall)).alias("risk"), "stopped")
