@@ -1,7 +1,7 @@
 """What the jobs return with their default arguments, stated independently in DuckDB SQL.
 
-Each ``<job>.sql`` reads the input tables by name. It may also read any file in ``terms`` as a table of
-that file's name; those hold the definitions that several jobs share.
+Each ``<job>.sql`` reads the input tables by name. ``{{name}}`` stands for the text of ``terms/name.sql``,
+a definition that several jobs share.
 """
 
 import re
@@ -10,23 +10,10 @@ from importlib.resources import files
 
 def statements() -> dict[str, str]:
     """One self-contained statement per job."""
-    terms = _read(files(__name__) / "terms")
-    return {name: _with_terms(text, terms) for name, text in _read(files(__name__)).items()}
+    found = sorted((file for file in files(__name__).iterdir() if file.name.endswith(".sql")), key=str)
+    return {file.name.removesuffix(".sql"): _with_terms(file) for file in found}
 
 
-def _read(folder) -> dict[str, str]:
-    texts = {file.name: file.read_text("utf-8") for file in folder.iterdir() if file.name.endswith(".sql")}
-    return {name.removesuffix(".sql"): texts[name] for name in sorted(texts)}
-
-
-def _with_terms(text: str, terms: dict[str, str]) -> str:
-    needed: dict[str, str] = {}
-
-    def collect(source: str) -> None:
-        for word in re.findall(r"(?:FROM|JOIN) (\w+)", source):
-            if word in terms and word not in needed:
-                collect(terms[word])
-                needed[word] = f"{word} AS (\n{terms[word]})"
-
-    collect(text)
-    return f"WITH {', '.join(needed.values())}\nSELECT * FROM (\n{text})" if needed else text
+def _with_terms(file) -> str:
+    terms = files(__name__) / "terms"
+    return re.sub(r"\{\{(\w+)\}\}", lambda name: _with_terms(terms / f"{name[1]}.sql"), file.read_text("utf-8"))
