@@ -30,6 +30,7 @@ _RENAMED_BODY = f"struct<info: struct<error_code: string>, data: struct<items: {
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_ANY_BARE_NUMBER = r":\s*+[-0-9]"
 _BARE_NUMBER_FIELD = rf'("(?:errorCode|{"|".join(ITEM_FIELDS)})"\s*+:\s*+)({_JSON_NUMBER})'
 _SECTION_AS_STRING = rf'"(?:info|data|{ITEM_LIST})"\s*+:\s*+"'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -42,7 +43,7 @@ def parse_response(body: Column) -> Column:
     only objects, as far as they are present. JSON null counts as absent, the last of a repeated key
     counts, and a bare number keeps its spelling.
     """
-    quoted = F.regexp_replace(body, _BARE_NUMBER_FIELD, '$1"$2"')
+    quoted = F.when(body.rlike(_ANY_BARE_NUMBER), F.regexp_replace(body, _BARE_NUMBER_FIELD, '$1"$2"')).otherwise(body)
     decoded = F.coalesce(_decode(quoted, _BODY), _decode(_last_sections(quoted), _BODY)).cast(_RENAMED_BODY)
     return _keep_if(decoded, lambda it: it.data["items"].isNull() | F.forall(it.data["items"], F.isnotnull))
 

@@ -39,13 +39,14 @@ def suggest_publishers(facts: DataFrame, rules: PublisherRules, new_since: date)
     return asked.withColumn("outcome", F.coalesce(*scopes)).select("pid", "publisher", "is_new", "outcome.*")
 
 
-def discover_keywords(facts: DataFrame, rules: PublisherRules, min_slots: int = 2, min_precision: float = 0.9) -> DataFrame:
+def discover_keywords(facts: DataFrame, rules: PublisherRules, min_names: int = 2, min_precision: float = 0.9) -> DataFrame:
     """Propose words from unmatched names as new keywords, ranked by the revenue that they would capture.
 
     A word qualifies if nearly all slots that use it are unmatched (``precision``), which rules out formats
     and devices. Each unmatched name then backs the one of its words that most members use: a publisher
-    serves many members, whereas an app's name belongs to one. ``variant_of`` is an existing keyword that
-    differs only in case, accents, width or punctuation.
+    serves many members, whereas an app's name belongs to one. It takes ``min_names`` different names to
+    propose a word, which rules out placeholders such as ``test``. ``variant_of`` is an existing keyword
+    that differs only in case, accents, width or punctuation.
     """
     names = current_numbers(facts, "slot_name", "revenue").groupBy("pid", "slot_name").agg(total(F.col("revenue")).alias("revenue"))
     words = F.array_distinct(F.regexp_extract_all("slot_name", F.lit(_WORD), 0))
@@ -73,8 +74,9 @@ def discover_keywords(facts: DataFrame, rules: PublisherRules, min_slots: int =
             F.count_distinct("pid").alias("slot_count"),
             total_of_totals(F.col("revenue")).alias("revenue"),
             F.min("slot_name").alias("example_name"),
+            F.count_distinct("slot_name").alias("name_count"),
         )
-        .where(F.col("slot_count") >= min_slots)
+        .where(F.col("name_count") >= min_names)
     )
     known = rules.table.groupBy(_spelling().alias("spelling")).agg(F.min_by("keyword", "rule_pos").alias("variant_of"))
     ranked = number_rows(proposals.withColumn("spelling", _spelling()).join(known, "spelling", "left"), [F.desc("revenue"), "keyword"])

@@ -29,13 +29,13 @@ def segment_slots(facts: DataFrame, segments: int = 5, attempts: int = 3) -> Dat
     complete = current_numbers(facts, *SUMMED_METRICS).where(F.forall(F.array(*SUMMED_METRICS), lambda value: value > 0))
     ratios = [share(F.sum(part), F.sum(whole)).alias(name) for name, (part, whole) in RATIOS.items()]
     slots = materialize(complete.groupBy("pid").agg(*ratios))
-    if slots.isEmpty():
-        return slots.withColumn("segment", F.lit(0))
-
     scales = slots.agg(*(F.struct(F.avg(F.log(name)), F.stddev_pop(F.log(name))) for name in RATIOS)).first()
     coordinates = [
-        (F.log(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0) for name, (mean, spread) in zip(RATIOS, scales)
+        (F.log(name) - mean) / spread for name, (mean, spread) in zip(RATIOS, scales) if (spread or 0) > _NO_SPREAD
     ]
+    if not coordinates:
+        return slots.withColumn("segment", F.lit(0))
+
     points = slots.withColumn("features", array_to_vector(F.array(*coordinates)))
     models = (KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points) for seed in range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)

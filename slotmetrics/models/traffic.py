@@ -15,14 +15,18 @@ from slotmetrics.sources.storage import materialize
 
 # A day's market effect is the mean departure of slots from their own medians, each counted up to this size.
 MAX_DEPARTURE = 0.5
-# A step must be this many times the quartile range on either side of it, which a gradual slide is not.
-MIN_STEP_CLARITY = 2.5
+# A market of few slots says little, so its effect is shrunk as if this many more slots showed none.
+MARKET_PRIOR = 10
+# A step is only part of a slide if the level moves on by more than this share of it in the spans next to it.
+MAX_DRIFT = 0.5
+# A step must be this many times the mean distance of the days around it from their levels.
+MIN_CLARITY = 4.0
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 QUARTILES_APART = 1.349
 # The least standard deviation assumed for a log click ratio, so that a very steady slot is not flagged for a trifle.
 MIN_DEVIATION = 0.05
-REVIEW_SCORE = 4.0
+SUSPECT_SCORE = 4.0
 
 # Bounds of the classes of recent over earlier requests, and the number of examples that their prior is worth.
 TRAFFIC_CLASSES = (0.25, 0.5, 0.7, 0.8, 0.9, 1.0)
@@ -34,7 +38,8 @@ def level_shifts(facts: DataFrame, span_days: int = 7, min_factor: float = 1.5)
 
     A step is the difference between the medians of the ``span_days`` reported days from a day on and of
     those before it, after the market's own swings are taken out. Medians ignore short incidents. They show
-    the same step for several days around it, so the day on which the two levels fit best is reported.
+    the same step for several days around it, so the day on which the two levels fit best is reported,
+    provided that the step stands out from the slot's noise and is not part of a longer slide.
     """
     observed = materialize(
         current_numbers(facts, "requests")
@@ -44,33 +49,40 @@ def level_shifts(facts: DataFrame, span_days: int = 7, min_factor: float = 1.5)
     )
     departure = clip(F.col("departure"), -MAX_DEPARTURE, MAX_DEPARTURE)
     market = observed.groupBy("day").agg(F.sum(departure).alias("departures"), F.count("*").alias("slots"))
-    # Leaving the slot itself out, and shrinking toward zero, keeps a thin market from hiding or inventing a step.
-    market_effect = (F.col("departures") - departure) / (F.col("slots") - 1 + PRIOR_EXAMPLES)
+    effect_of_others = (F.col("departures") - departure) / (F.col("slots") - 1 + MARKET_PRIOR)
+    step = F.col("level_after") - F.col("level_before")
 
-    def side(first: int, last: int) -> Column:
-        return F.sort_array(F.collect_list(F.col("value") - market_effect).over(slot_timeline().rowsBetween(first, last)))
+    def values_in_span(number: int) -> Column:
+        first = number * span_days
+        return F.collect_list("value").over(slot_timeline().rowsBetween(first, first + span_days - 1))
 
     def misfit(name: str) -> Column:
-        return array_mean(F.transform(name, lambda value: F.abs(value - F.col(f"level_{name}"))))
+        """The mean distance of a side's days from its level. No incident counts for more than the step."""
+        return array_mean(F.transform(name, lambda value: F.least(F.abs(value - F.col(f"level_{name}")), F.abs(step))))
 
-    step = F.col("level_after") - F.col("level_before")
-    noise = F.greatest(quartile_range(F.col("before")), quartile_range(F.col("after")), F.lit(0.01))
+    spans = {"earlier": -2, "before": -1, "after": 0, "later": 1}
     candidates = (
         join_lookup(observed, market, ["day"])
-        .withColumns({"before": side(-span_days, -1), "after": side(0, span_days - 1)})
+        .withColumn("value", F.col("value") - effect_of_others)
+        .withColumns({name: values_in_span(number) for name, number in spans.items()})
         .withColumns({f"level_{name}": array_median(F.col(name)) for name in ("before", "after")})
-        .where((F.size("before") == span_days) & (F.size("after") == span_days) & (F.abs(step) >= math.log(min_factor)))
-        .withColumn("fit", F.struct(misfit("before") + misfit("after"), "day"))
-        .withColumn("best_fit", F.min("fit").over(calendar_days(1 - span_days, span_days - 1)))
+        .where((F.size("before") + F.size("after") == 2 * span_days) & (F.abs(step) >= math.log(min_factor)))
+        .withColumn("noise", F.greatest((misfit("before") + misfit("after")) / 2, F.lit(0.001)))
+        .withColumn("best_day", F.min(F.struct("noise", "day")).over(calendar_days(1 - span_days, span_days - 1)).day)
+    )
+    whole_change = F.coalesce(array_median(F.col("later")), F.element_at("after", -1)) - F.coalesce(
+        array_median(F.col("earlier")), F.element_at("before", 1)
     )
-    return candidates.where((F.col("fit") == F.col("best_fit")) & (F.abs(step) >= MIN_STEP_CLARITY * noise)).select(
+    drift, clarity = share(whole_change, step) - 1, F.abs(step) / F.col("noise")
+    is_shift = (F.col("day") == F.col("best_day")) & (drift <= MAX_DRIFT) & (clarity >= MIN_CLARITY)
+    return candidates.where(is_shift).select(
         "pid",
         "day",
         F.when(step > 0, "up").otherwise("down").alias("direction"),
         F.exp("level_before").alias("requests_before"),
         F.exp("level_after").alias("requests_after"),
         F.exp(step).alias("factor"),
-        (F.abs(step) / noise).alias("clarity"),
+        clarity.alias("clarity"),
     )
 
 
@@ -105,7 +117,7 @@ def click_anomalies(facts: DataFrame, history_days: int = 28, min_history_days:
         .withColumn("history", F.sort_array(F.collect_list("value").over(calendar_days(-history_days, -1))))
         .select("pid", "day", "click_ratio", own_z.alias("own_z"), z_score(quartiles[1], quartiles[2] - quartiles[0]).alias("peer_z"))
         .withColumn("score", F.coalesce(F.sqrt(own_excess * peer_excess), peer_excess / 2, F.lit(0.0)))
-        .withColumn("needs_review", F.col("score") >= REVIEW_SCORE)
+        .withColumn("is_suspect", F.col("score") >= SUSPECT_SCORE)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotmetrics.functions.dates import display_date
-from slotmetrics.functions.totals import report_totals
+from slotmetrics.functions.totals import report_totals, total
 from slotmetrics.operators.facts import with_numbers
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import number_rows
@@ -118,7 +118,16 @@ def column_widths(facts: DataFrame, rules: PublisherRules, labels: Mapping[str,
 
 
 def restated_subtotals(before: DataFrame, after: DataFrame, rules: PublisherRules) -> DataFrame:
-    """Subtotals of the facts ``after`` a load, beside the slots and revenue ``before`` it. A missing side has zeros."""
-    old = publisher_summary(before, rules, "old_slots").select(*GROUP, "old_slots", F.col("revenue").alias("old_revenue"))
-    new = publisher_summary(after, rules, "slot_count")
-    return old.join(new, list(GROUP), "full").fillna(0).fillna({"rate": "nan%"})
+    """Subtotals of the facts ``after`` a load, beside the slots and revenue ``before``. An empty side has zeros."""
+    old = with_numbers(before).select("day", "slot_name", F.col("id").alias("old_id"), F.col("revenue").alias("old"))
+    both = with_numbers(after).unionByName(old, allowMissingColumns=True)
+    return (
+        rules.assign(both)
+        .groupBy(*GROUP)
+        .agg(
+            F.count("old_id").alias("old_slots"),
+            total(F.col("old")).alias("old_revenue"),
+            F.count("id").alias("slot_count"),
+            *report_totals(),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotmetrics.functions.bodies import ITEM_FIELDS, LOGIN_EXPIRED, parse_response
 from slotmetrics.functions.numbers import default_if_blank, ratio_to_percent, to_number_or_null
 from slotmetrics.operators.facts import exceeds_length_limits, with_day
-from slotmetrics.schemas import RESPONSE_KEY
+from slotmetrics.schemas import ITEM_KEY, RESPONSE_KEY
 
 UNREADABLE = ("transport_error", "malformed")
 
@@ -81,29 +81,19 @@ def judge_items(decoded: DataFrame, keep_empty: bool = False) -> DataFrame:
         .when(F.col("day").isNull(), "bad_day")
         .otherwise("accepted")
     )
-    return with_day(items).withColumn("verdict", verdict).drop("body", "items", "item", "first_bad_pos")
+    return with_day(items).withColumn("verdict", verdict).drop("items", "item", "first_bad_pos")
 
 
-def quarantine_rows(decoded: DataFrame) -> DataFrame:
-    """What a load sets aside: unreadable responses, whose ``item_pos`` is null, and rejected items.
+def quarantine_rows(judged: DataFrame) -> DataFrame:
+    """What a load sets aside, given items judged with ``keep_empty``: rejected items and unreadable responses.
 
-    ``content`` is the transport error, the body, or the item's fields as JSON.
+    ``content`` is the item's fields as JSON or, where ``item_pos`` is null, the transport error or the body.
     """
-    origin = [*RESPONSE_KEY, "account_id", F.col("started").cast("date").alias("run_date")]
-    responses = decoded.where(~is_readable()).select(
-        *origin,
-        F.lit(None).cast("int").alias("item_pos"),
-        F.col("status").alias("reason"),
-        F.coalesce("error", "body").alias("content"),
+    content = F.when(is_readable(), F.to_json(F.struct(*ITEM_FIELDS.values()))).otherwise(F.coalesce("error", "body"))
+    return judged.where(~is_readable() | ~is_accepted()).select(
+        *ITEM_KEY,
+        "account_id",
+        F.coalesce("verdict", "status").alias("reason"),
+        content.alias("content"),
+        F.col("started").cast("date").alias("run_date"),
     )
-    items = (
-        judge_items(decoded)
-        .where(~is_accepted())
-        .select(
-            *origin,
-            "item_pos",
-            F.col("verdict").alias("reason"),
-            F.to_json(F.struct(*ITEM_FIELDS.values())).alias("content"),
-        )
-    )
-    return responses.unionByName(items)

@@ -6,37 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotmetrics.analytics import accounts, loads, publishers, quality
 from slotmetrics.defaults import REPORT_DATE
-from slotmetrics.sources.inputs import read_facts, read_rules, read_table
+from slotmetrics.sources.inputs import read_facts, read_responses, read_rules, read_table
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed answer failed, was unreadable, met an expired login, was empty or held data."""
-    return loads.response_statuses(read_table(spark, data_dir, "responses"))
+    return loads.response_statuses(read_responses(spark, data_dir))
 
 
 def item_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the landed answers, and why a load stores or loses it."""
-    return loads.verdicts(read_table(spark, data_dir, "responses"))
+    return loads.verdicts(read_responses(spark, data_dir))
 
 
 def ingest_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the landed answers would insert or restate."""
-    return loads.change_feed(read_table(spark, data_dir, "responses"), read_facts(spark, data_dir))
+    return loads.change_feed(read_responses(spark, data_dir), read_facts(spark, data_dir))
 
 
 def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers and items of each run, exposing runs that report success but store nothing."""
-    return loads.run_audit(read_table(spark, data_dir, "responses"))
+    return loads.run_audit(read_responses(spark, data_dir))
 
 
 def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of upstream items by date and type, to notice when one is added, dropped or retyped."""
-    return loads.field_drift(read_table(spark, data_dir, "responses"))
+    return loads.field_drift(read_responses(spark, data_dir))
 
 
 def login_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which an account's login was expired, and the requests that they cost."""
-    return accounts.outages(read_table(spark, data_dir, "responses"))
+    return accounts.outages(read_responses(spark, data_dir))
 
 
 def missed_runs(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:

@@ -12,7 +12,7 @@ from slotmetrics.operators.report import publisher_summary, restated_subtotals
 from slotmetrics.operators.runs import plan_requests
 from slotmetrics.operators.settings import due_slots
 from slotmetrics.schemas import FACT_COLUMNS
-from slotmetrics.sources.inputs import read_facts, read_rules, read_table
+from slotmetrics.sources.inputs import read_facts, read_responses, read_rules, read_table
 from slotmetrics.sources.upstream import Upstream, recorded_upstream
 from slotmetrics.warehouse.fetching import fetch_reports
 from slotmetrics.warehouse.layout import Warehouse
@@ -50,7 +50,7 @@ def daily_fetch(
 
 def daily_ingest_upsert(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Merge the landed answers into the fact table, leaving one row per day and slot."""
-    store, responses = Warehouse(spark, warehouse), read_table(spark, data_dir, "responses")
+    store, responses = Warehouse(spark, warehouse), read_responses(spark, data_dir)
     start_fact_table(store, read_facts(spark, data_dir))
     upsert_responses(store, responses)
     record_runs(store, responses)
@@ -59,7 +59,7 @@ def daily_ingest_upsert(spark: SparkSession, data_dir: str, *, warehouse: str |
 
 def daily_ingest_append(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Add a fact for every valid item of the landed answers, keeping all earlier writes."""
-    store, responses = Warehouse(spark, warehouse), read_table(spark, data_dir, "responses")
+    store, responses = Warehouse(spark, warehouse), read_responses(spark, data_dir)
     start_fact_table(store, read_facts(spark, data_dir), one_row_per_key=False)
     append_responses(store, responses)
     record_runs(store, responses)
@@ -94,7 +94,7 @@ def manual_refresh(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Load all landed answers and export both report outputs, even if runs failed. Returns the summary."""
-    store, responses = Warehouse(spark, warehouse), read_table(spark, data_dir, "responses")
+    store, responses = Warehouse(spark, warehouse), read_responses(spark, data_dir)
     start_fact_table(store, read_facts(spark, data_dir))
     upsert_responses(store, responses)
     record_runs(store, responses)

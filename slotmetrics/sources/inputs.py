@@ -16,6 +16,20 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "slot_facts")
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed answers for a job that will decode their bodies."""
+    return spread(read_table(spark, data_dir, "responses"))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if it has too few splits for them. A large scan is left alone.
+
+    JSON compresses so well that a file too small to be split can still take long to decode.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_rules(spark: SparkSession, data_dir: str) -> PublisherRules:
     """Read the keywords that assign slots to publishers."""
     return PublisherRules(read_table(spark, data_dir, "publisher_rules"))

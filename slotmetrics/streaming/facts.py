@@ -7,6 +7,7 @@ from slotmetrics.operators.facts import dated
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.operators.report import publisher_summary
 from slotmetrics.schemas import TOTALS
+from slotmetrics.sources.inputs import spread
 from slotmetrics.sources.tables import StoredTable
 from slotmetrics.streaming.runner import start_query
 from slotmetrics.warehouse.layout import Warehouse
@@ -20,7 +21,7 @@ def follow_responses(
     """Merge answers into the fact table as they land. With ``rules``, restate the touched days' subtotals too."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        upsert_responses(warehouse, batch)
+        upsert_responses(warehouse, spread(batch))
         if rules:
             restate_days(warehouse, rules)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotmetrics.functions.dates import duration, hour_start
 from slotmetrics.operators.responses import decode_responses, is_readable, is_refused, without_copies
 from slotmetrics.schemas import RESPONSE_KEY
+from slotmetrics.sources.inputs import spread
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import StoredTable
 from slotmetrics.streaming.runner import start_query, upsert_accounts
@@ -31,8 +32,19 @@ def follow_health(responses: DataFrame, warehouse: Warehouse, interval: str | No
 
     A narrow table remembers each answer's outcome, so a copy counts once however much later it comes.
     """
-    seen, health = warehouse.table("response_outcomes", f"{_OUTCOMES}, run_date date", "run_date"), health_table(warehouse)
-    outcomes = decode_responses(responses).select(
+    seen = warehouse.table("response_outcomes", f"{_OUTCOMES}, run_date date", "run_date")
+
+    def count(batch: DataFrame, _batch_id: int) -> None:
+        outcomes = materialize(_outcomes(spread(batch)))
+        seen.append_new(outcomes, RESPONSE_KEY)
+        dates = seen.partitions_of(outcomes)
+        health_table(warehouse).replace(dates, _hourly_counts(seen.read(dates)))
+
+    return start_query(responses, warehouse, "response_health", count, interval)
+
+
+def _outcomes(responses: DataFrame) -> DataFrame:
+    return without_copies(decode_responses(responses)).select(
         *RESPONSE_KEY,
         hour_start(F.col("started")).alias("hour_start"),
         "status",
@@ -41,18 +53,13 @@ def follow_health(responses: DataFrame, warehouse: Warehouse, interval: str | No
         F.col("started").cast("date").alias("run_date"),
     )
 
-    def count(batch: DataFrame, _batch_id: int) -> None:
-        batch = materialize(without_copies(batch))
-        seen.append_new(batch, RESPONSE_KEY)
-        dates = seen.partitions_of(batch)
-        counts = (
-            seen.read(dates)
-            .groupBy("run_date", "hour_start", "status")
-            .agg(F.count("*").alias("response_count"), F.sum("item_count").alias("item_count"), F.count_if("is_late").alias("late_count"))
-        )
-        health.replace(dates, counts)
 
-    return start_query(outcomes, warehouse, "response_health", count, interval)
+def _hourly_counts(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("run_date", "hour_start", "status").agg(
+        F.count("*").alias("response_count"),
+        F.sum("item_count").alias("item_count"),
+        F.count_if("is_late").alias("late_count"),
+    )
 
 
 def login_table(warehouse: Warehouse) -> StoredTable:

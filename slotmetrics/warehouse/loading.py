@@ -26,9 +26,10 @@ def start_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bo
 def admit_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Decode responses once, quarantine what cannot be stored, and return the accepted items."""
     body_if_needed = F.when(F.col("status") == "malformed", F.col("body"))
-    decoded = materialize(without_copies(decode_responses(responses).withColumn("body", body_if_needed)))
-    warehouse.quarantine.append_new(quarantine_rows(decoded), ITEM_KEY)
-    return judge_items(decoded).where(is_accepted())
+    decoded = without_copies(decode_responses(responses).withColumn("body", body_if_needed))
+    judged = materialize(judge_items(decoded, keep_empty=True))
+    warehouse.quarantine.append_new(quarantine_rows(judged), ITEM_KEY)
+    return judged.where(is_accepted())
 
 
 def upsert_responses(warehouse: Warehouse, responses: DataFrame) -> list[str]:

@@ -40,7 +40,9 @@ def write_tables(folder: Path, files=1, **tables) -> str:
             table.mkdir(parents=True, exist_ok=True)
             for part in range(files):
                 rows = arrow_table(tables.get(name, [])[part::files], schema)
-                pq.write_table(rows, table / f"part-{time.time_ns()}.parquet")
+                # A running stream must not see a file before it is complete.
+                pq.write_table(rows, table / "_draft")
+                (table / "_draft").rename(table / f"part-{time.time_ns()}.parquet")
     return str(folder)
 
 

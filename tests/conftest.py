@@ -1,8 +1,10 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from slotmetrics.session import build_session
+from slotmetrics.sources import storage
 from slotmetrics.warehouse.layout import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -74,3 +76,25 @@ def data(tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Within the block, make a job die just before, or ``after``, it publishes the given version of a table."""
+
+    @contextmanager
+    def stopping(table, number=1, after=False):
+        create_text = storage.create_text
+
+        def create_or_stop(spark, location, text):
+            is_stop = location.endswith(f"/{table}/versions/{number:010d}.json")
+            if after or not is_stop:
+                create_text(spark, location, text)
+            if is_stop:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(storage, "create_text", create_or_stop)
+            yield
+
+    return stopping
