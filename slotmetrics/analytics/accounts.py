@@ -1,4 +1,4 @@
-"""Audits of each account's runs, logins and settings. One account may own a large share of any of them."""
+"""Each account's deliveries, runs, logins and settings. One account may own a large share of any of them."""
 
 from datetime import date
 
@@ -8,12 +8,32 @@ from pyspark.sql import functions as F
 from slotmetrics import defaults
 from slotmetrics.functions.dates import clock_seconds, second_of_day
 from slotmetrics.functions.forms import split_slot_list
+from slotmetrics.functions.totals import total_of_totals
 from slotmetrics.operators.facts import dated
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import carry_forward
 from slotmetrics.operators.responses import decode_responses, is_readable, is_refused, without_copies
 from slotmetrics.operators.runs import OK
-from slotmetrics.operators.settings import POST_ORDER, interpret_posts, slot_list_posts
+from slotmetrics.operators.settings import (
+    ADDRESS_SEPARATOR,
+    POST_ORDER,
+    interpret_posts,
+    recipient_lists,
+    slot_list_posts,
+)
+from slotmetrics.sources.storage import materialize
+
+
+def outbox(summaries: DataFrame, posts: DataFrame) -> DataFrame:
+    """One message per account that has a report: its recipients, and the span and size of what they get."""
+    reports = summaries.groupBy("account_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").alias("row_count"),
+        total_of_totals(F.col("revenue")).alias("revenue"),
+    )
+    addressed = reports.join(recipient_lists(posts).select("account_id", "recipients"), "account_id", "left")
+    return addressed.fillna({"recipients": ADDRESS_SEPARATOR.join(defaults.RECIPIENTS)})
 
 
 def missing_days(slots: DataFrame, facts: DataFrame, as_of: date) -> DataFrame:
@@ -97,7 +117,8 @@ def missed_fetches(run_log: DataFrame, as_of: date) -> DataFrame:
     )
 
     # An account has one row per date now. Each row also stands for the dates without runs that follow it.
-    later_dates = Window.partitionBy("account_id").orderBy(F.desc("run_date")).rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy("account_id").orderBy(F.desc("run_date"))
+    later_dates = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     stretches = run_dates.withColumns(
         {
             "later_success": F.min("first_success").over(later_dates),
@@ -138,7 +159,7 @@ def list_changes(posts: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
     # A default list is stored as rows and may be of any length, so it is compared as rows.
-    first_posts = lists.where(is_first)
+    first_posts = materialize(lists.where(is_first))
     posted = first_posts.select(*post, F.explode(entries("form_text")).alias("pid"), F.lit(True).alias("is_listed"))
     by_default = join_lookup(slots.where(F.col("pid") != ""), first_posts.select(*post), ["account_id"])
     first_changes = (

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmetrics.functions.bodies import item_field_types
+from slotmetrics.functions.bodies import field_types, item_shapes
 from slotmetrics.functions.numbers import share, to_number_or_null
-from slotmetrics.operators.facts import current_facts, differing_columns
+from slotmetrics.operators.facts import differing_columns
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import last_per_key
 from slotmetrics.operators.responses import decode_responses, is_accepted, judge_items, without_copies
@@ -15,7 +15,8 @@ from slotmetrics.sources.storage import materialize
 
 def response_statuses(responses: DataFrame) -> DataFrame:
     """Each response's status, error code and number of items."""
-    return without_copies(decode_responses(responses)).select(*RESPONSE_KEY, "pid", "status", "error_code", "item_count")
+    decoded = without_copies(decode_responses(responses))
+    return decoded.select(*RESPONSE_KEY, "pid", "status", "error_code", "item_count")
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def change_feed(responses: DataFrame, facts: DataFrame) -> DataFrame:
     accepted = verdicts(responses).where(is_accepted())
     incoming = materialize(last_per_key(accepted, FACT_KEY, ITEM_KEY, FACT_VALUES, F.count("*").alias("item_count")))
     touched_days = [row.ds for row in incoming.select("ds").distinct().collect()]
-    stored = current_facts(facts.where(F.col("ds").isin(touched_days)), *FACT_VALUES)
+    stored = last_per_key(facts.where(F.col("ds").isin(touched_days)), FACT_KEY, ["id"], FACT_VALUES)
 
     old, new = F.col("old"), F.col("new")
     return (
@@ -65,15 +66,18 @@ def run_audit(responses: DataFrame) -> DataFrame:
 
 def field_drift(responses: DataFrame) -> DataFrame:
     """Per date, the keys that items have and their JSON types, with the share of the date's items for each."""
-    with_items = without_copies(decode_responses(responses).where(F.col("item_count") > 0))
-    # Each item gets one more field, a null one, so that the same pass also counts the items.
-    counts = materialize(
-        with_items.select(F.col("started").cast("date").alias("run_date"), F.explode(item_field_types(F.col("body"))).alias("fields"))
-        .select("run_date", F.explode(F.concat("fields", F.array(F.lit(None)))).alias("field"))
-        .groupBy("run_date", "field.field_name", "field.json_type")
-        .agg(F.count("*").alias("item_count"))
+    with_items = decode_responses(responses).where(F.col("item_count") > 0)
+    shapes = materialize(
+        without_copies(with_items.withColumn("shapes", item_shapes(F.col("body"))))
+        .select(F.col("started").cast("date").alias("run_date"), F.explode("shapes").alias("shape"))
+        .groupBy("run_date", "shape")
+        .count()
     )
-    is_field = F.col("field_name").isNotNull()
-    totals = counts.where(~is_field).select("run_date", F.col("item_count").alias("all_items"))
-    shared = join_lookup(counts.where(is_field), totals, ["run_date"])
-    return shared.withColumn("item_share", share(F.col("item_count"), F.col("all_items"))).drop("all_items")
+    fields = (
+        shapes.select("run_date", "count", F.inline(field_types(F.col("shape"))))
+        .groupBy("run_date", "field_name", "json_type")
+        .agg(F.sum("count").alias("item_count"))
+    )
+    totals = shapes.groupBy("run_date").agg(F.sum("count").alias("all_items"))
+    item_share = share(F.col("item_count"), F.col("all_items"))
+    return join_lookup(fields, totals, ["run_date"]).withColumn("item_share", item_share).drop("all_items")

@@ -140,8 +140,11 @@ def best_earners(facts: DataFrame, rules: PublisherRules, count: int = 10) -> Da
 
 def with_member_and_site(rows: DataFrame, irregular: str | None = None) -> DataFrame:
     """Add ``member_no`` and ``site_no`` from a pid ``mm_<member>_<site>_<zone>``; other pids get ``irregular``."""
-    parts = {"member_no": F.regexp_extract("pid", _REGULAR_PID, 1), "site_no": F.regexp_extract("pid", _REGULAR_PID, 2)}
-    return rows.withColumns({name: F.coalesce(F.nullif(part, F.lit("")), F.lit(irregular)) for name, part in parts.items()})
+
+    def part(number: int) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract("pid", _REGULAR_PID, number), F.lit("")), F.lit(irregular))
+
+    return rows.withColumns({"member_no": part(1), "site_no": part(2)})
 
 
 def site_totals(facts: DataFrame, rules: PublisherRules) -> DataFrame:

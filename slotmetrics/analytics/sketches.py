@@ -28,8 +28,8 @@ def daily_slot_sketches(facts: DataFrame, rules: PublisherRules) -> DataFrame:
 
 def active_slots(daily_sketches: DataFrame) -> DataFrame:
     """Distinct slots per publisher and day, week and month, from the daily sketches alone."""
-    day = F.col("day")
-    periods = F.stack(F.lit(3), F.lit("day"), day, F.lit("week"), week_start(day), F.lit("month"), F.trunc(day, "month"))
+    starts = {"day": F.col("day"), "week": week_start(F.col("day")), "month": F.trunc("day", "month")}
+    periods = F.explode(F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values())))
     return (
         daily_sketches.select(periods.alias("grain", "period_start"), "publisher", "sketch")
         .groupBy("grain", "period_start", "publisher")
@@ -77,5 +77,10 @@ def revenue_quantiles(facts: DataFrame, rules: PublisherRules) -> DataFrame:
     return (
         join_lookup(values, values.groupBy(group).agg(estimate.alias("estimates")), group)
         .groupBy(group)
-        .agg(F.count("*").alias("value_count"), F.min("revenue").alias("lowest"), *quantiles, F.max("revenue").alias("highest"))
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("revenue").alias("lowest"),
+            *quantiles,
+            F.max("revenue").alias("highest"),
+        )
     )

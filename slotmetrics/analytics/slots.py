@@ -1,18 +1,14 @@
-"""The history of single slots.
-
-Windows here are per slot, over current facts only. Those hold one row per calendar day at most, so no
-window grows with the number of accounts or of repeated writes.
-"""
+"""The history of single slots."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from slotmetrics.functions.arrays import middle_pair
+from slotmetrics.functions.arrays import computed_once, middle_pair
 from slotmetrics.functions.numbers import share
 from slotmetrics.functions.totals import TOTAL, total
+from slotmetrics.functions.windows import calendar_days, slot_timeline
 from slotmetrics.operators.components import connected_components
 from slotmetrics.operators.facts import current_facts, current_numbers, trailing_days
 from slotmetrics.operators.joins import join_lookup
@@ -21,16 +17,6 @@ from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.sources.storage import materialize
 
 
-def slot_timeline() -> WindowSpec:
-    """A slot's rows by day."""
-    return Window.partitionBy("pid").orderBy(F.unix_date("day"))
-
-
-def calendar_days(first: int, last: int) -> WindowSpec:
-    """A slot's rows from ``first`` through ``last`` calendar days after the current row; negative is before."""
-    return slot_timeline().rangeBetween(first, last)
-
-
 def name_history(facts: DataFrame, rules: PublisherRules) -> DataFrame:
     """One row per stretch in which a slot kept its name. ``valid_to`` is exclusive, and null for the last."""
     name = F.struct("slot_name")
@@ -43,7 +29,9 @@ def name_history(facts: DataFrame, rules: PublisherRules) -> DataFrame:
         .agg(F.min("day").alias("valid_from"), F.count("*").alias("fact_count"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("pid").orderBy("version_no")).alias("valid_to")
-    return rules.assign(versions).select("pid", "version_no", "slot_name", "publisher", "valid_from", valid_to, "fact_count")
+    return rules.assign(versions).select(
+        "pid", "version_no", "slot_name", "publisher", "valid_from", valid_to, "fact_count"
+    )
 
 
 def activity_spans(facts: DataFrame) -> DataFrame:
@@ -88,14 +76,14 @@ def rolling_week(facts: DataFrame) -> DataFrame:
 
 def revenue_alerts(facts: DataFrame, history_days: int = 14, min_history_days: int = 7) -> DataFrame:
     """Days on which a slot earned under half, or over twice, the median of its preceding days."""
-    history = F.sort_array(F.collect_list("revenue").over(calendar_days(-history_days, -1)))
     low, high = middle_pair(F.col("history"))
     # Comparing with twice the median keeps the thresholds exact.
     twice_median = low + high
     alert = F.when(F.col("revenue") * 4 < twice_median, "drop").when(F.col("revenue") > twice_median, "spike")
     return (
         current_numbers(facts, "revenue")
-        .withColumn("history", history)
+        .withColumn("history", F.collect_list("revenue").over(calendar_days(-history_days, -1)))
+        .withColumn("history", computed_once(F.sort_array("history")))
         .select(
             "pid",
             "day",
@@ -110,7 +98,8 @@ def revenue_alerts(facts: DataFrame, history_days: int = 14, min_history_days: i
 
 def concentration(facts: DataFrame, as_of: date) -> DataFrame:
     """All slots ranked by trailing revenue, with the running total and its share of the whole."""
-    earned = current_numbers(trailing_days(facts, as_of), "revenue").groupBy("pid").agg(total(F.col("revenue")).alias("revenue"))
+    current = current_numbers(trailing_days(facts, as_of), "revenue")
+    earned = current.groupBy("pid").agg(total(F.col("revenue")).alias("revenue"))
     return running_total(earned, [F.desc("revenue"), "pid"], "revenue").select(
         "pid",
         "place",

@@ -11,6 +11,14 @@ def constant_array(values: Iterable[object], element_type: str) -> Column:
     return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast(f"array<{element_type}>")
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generated column, for a costly expression that is filtered on afterwards.
+
+    Spark copies a projected expression into a later filter, once for each mention. It leaves this alone.
+    """
+    return F.explode(F.array(value))
+
+
 def middle_pair(values: Column) -> tuple[Column, Column]:
     """The two middle elements of a sorted array, equal if its length is odd, null if it is empty."""
     return F.get(values, F.shiftright(F.size(values) - 1, 1)), F.get(values, F.shiftright(F.size(values), 1))

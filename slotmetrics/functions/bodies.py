@@ -34,6 +34,7 @@ _ANY_BARE_NUMBER = r":\s*+[-0-9]"
 _BARE_NUMBER_FIELD = rf'("(?:errorCode|{"|".join(ITEM_FIELDS)})"\s*+:\s*+)({_JSON_NUMBER})'
 _SECTION_AS_STRING = rf'"(?:info|data|{ITEM_LIST})"\s*+:\s*+"'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPE_BY_INITIAL = {"_": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def parse_response(body: Column) -> Column:
@@ -48,29 +49,30 @@ def parse_response(body: Column) -> Column:
     return _keep_if(decoded, lambda it: it.data["items"].isNull() | F.forall(it.data["items"], F.isnotnull))
 
 
-def item_field_types(body: Column) -> Column:
-    """For each item of a well formed body, its keys as ``array<struct<field_name, json_type>>``."""
+def item_shapes(body: Column) -> Column:
+    """The shape of each item of a well formed body, for :func:`field_types`. Most items share a few shapes."""
     # An underscore at the start of every string, keys included, tells "1" from 1 once both are text.
     marked = F.regexp_replace(body, _JSON_STRING, '"_$1"')
-    data = F.from_json(marked, "_data string")["_data"]
-    items = F.from_json(data, f"_{ITEM_LIST} string")[f"_{ITEM_LIST}"]
-    return F.transform(F.from_json(items, "array<map<string, string>>"), _field_types)
+    items = F.from_json(marked, f"_data struct<_{ITEM_LIST}: array<map<string, string>>>")["_data"][f"_{ITEM_LIST}"]
 
+    def shape(item: Column) -> Column:
+        initials = F.transform(F.map_values(item), lambda value: F.substring(value, 1, 1))
+        return F.struct(F.map_keys(item).alias("keys"), F.array_join(initials, "", "n").alias("initials"))
+
+    return F.transform(items, shape)
+
+
+def field_types(shape: Column) -> Column:
+    """The keys of an item shape as ``array<struct<field_name, json_type>>``. Of a repeated key the last counts."""
+    keys = shape["keys"]
 
-def _field_types(item: Column) -> Column:
     def describe(key: Column) -> Column:
-        value = F.element_at(F.filter(F.map_entries(item), lambda entry: entry.key == key), -1).value
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith("_"), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
+        initial = F.substr(shape.initials, -F.array_position(F.reverse(keys), key), F.lit(1))
+        named_types = (F.when(initial == letter, name) for letter, name in _TYPE_BY_INITIAL.items())
+        json_type = F.coalesce(*named_types, F.lit("number"))
         return F.struct(F.substr(key, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
-    return F.transform(F.array_distinct(F.map_keys(item)), describe)
+    return F.transform(F.array_distinct(keys), describe)
 
 
 def _keep_if(value: Column, condition) -> Column:

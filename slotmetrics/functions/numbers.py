@@ -10,16 +10,18 @@ PERCENT = "decimal(18,6)"
 
 _DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _UNSIGNED = rf"\A{_DIGITS}\z"
-_PLAIN = rf"\A *+[+-]?{_DIGITS} *+\z"
-_SCIENTIFIC = rf"\A *+[+-]?{_DIGITS}[eE][+-]?[0-9]++ *+\z"
+_NUMBER = rf"\A *+[+-]?{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def to_number_or_null(text: Column) -> Column:
     """Read ``10.6``, ``.5``, ``+15`` or ``1e3`` to six decimals; anything else, or too large, is null."""
-    # An extreme exponent makes even try_cast to decimal throw, so its size is judged as a double first.
+    # The cast alone also takes non-ASCII digits and outer control characters, and throws on extreme
+    # exponents. Text that has none of these, which is nearly all of it, needs no pattern match.
+    is_ascii = F.octet_length(text) == F.length(text)
+    is_plain = is_ascii & (text > "!") & (F.substring(text, -1, 1) > "!") & ~text.contains("e") & ~text.contains("E")
     size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-7, F.lit(0).cast(NUMBER)).when(size < 1e23, text.try_cast(NUMBER))
-    return F.when(text.rlike(_PLAIN), text.try_cast(NUMBER)).when(text.rlike(_SCIENTIFIC), scientific)
+    within_range = F.when(size < 1e-7, F.lit(0).cast(NUMBER)).when(size < 1e23, text.try_cast(NUMBER))
+    return F.when(is_plain, text.try_cast(NUMBER)).when(text.rlike(_NUMBER), within_range)
 
 
 def parse_percent(text: Column) -> Column:

@@ -36,22 +36,31 @@ def slot_and_day_effects(facts: DataFrame) -> DataFrame:
     calendars = observed.groupBy("pid").agg(F.sort_array(F.collect_list(day_index)).alias("days"))
     calendars = materialize(calendars.groupBy("days").agg(F.count("*").alias("slots")))
 
-    def explained_deviations(effects: np.ndarray) -> np.ndarray:
-        lookup = constant_array(effects, "double")
-        absorbed = calendars.withColumn("absorbed", array_mean(F.transform("days", lambda day: lookup[day])) * F.col("slots"))
-        per_day = absorbed.select(F.explode("days").alias("day"), "absorbed").groupBy("day").sum("absorbed").collect()
-        return slot_counts * effects - np.array([amount for _, amount in sorted(per_day)])
-
-    effects = _conjugate_gradients(explained_deviations, deviations, slot_counts)
+    effects = _conjugate_gradients(
+        lambda trial: slot_counts * trial - _absorbed_by_slots(calendars, trial), deviations, slot_counts
+    )
     effects -= slot_counts @ effects / max(slot_counts.sum(), 1)
 
     day_effect = constant_array(effects, "double")[day_index]
-    slot_level = F.exp(F.avg(F.log("revenue") - day_effect).over(slot))
-    fitted = observed.select("pid", "day", "revenue", slot_level.alias("slot_level"), F.exp(day_effect).alias("day_factor"))
-    return fitted.withColumn("expected_revenue", F.col("slot_level") * F.col("day_factor"))
+    return (
+        observed.select("pid", "day", "revenue")
+        .withColumn("slot_level", F.exp(F.avg(F.log("revenue") - day_effect).over(slot)))
+        .withColumn("day_factor", F.exp(day_effect))
+        .withColumn("expected_revenue", F.col("slot_level") * F.col("day_factor"))
+    )
+
+
+def _absorbed_by_slots(calendars: DataFrame, day_effects: np.ndarray) -> np.ndarray:
+    """For each day, the sum over its slots of the mean effect of all their days."""
+    lookup = constant_array(day_effects, "double")
+    absorbed = array_mean(F.transform("days", lambda day: lookup[day])) * F.col("slots")
+    per_day = calendars.withColumn("absorbed", absorbed).withColumn("day", F.explode("days")).groupBy("day")
+    return np.array([amount for _, amount in sorted(per_day.sum("absorbed").collect())])
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """Solve ``multiply(x) = target``, with ``scale`` as a diagonal preconditioner."""
     solution, residual = np.zeros_like(target), target
     direction = scaled = residual / scale

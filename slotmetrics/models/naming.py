@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics.analytics.publishers import with_member_and_site
@@ -13,6 +13,7 @@ from slotmetrics.operators.ordering import last_per_key, number_rows
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.sources.storage import materialize
 
+_LETTER = r"\p{L}"
 _WORD = r"[\p{L}\p{M}\p{N}]{2,}"
 _PUNCTUATION = r"[^\p{L}\p{M}\p{N}]"
 
@@ -23,7 +24,8 @@ def suggest_publishers(facts: DataFrame, rules: PublisherRules, new_since: date)
     The other slots vote with the publishers of their latest names: those of the same site if there are any,
     else those of the same member, else all. ``confidence`` is the winner's share, with one vote added against.
     """
-    latest = last_per_key(dated(facts), ["pid"], ["day", "id"], ["slot_name"], (F.min("day") >= new_since).alias("is_new"))
+    is_new = (F.min("day") >= new_since).alias("is_new")
+    latest = last_per_key(dated(facts), ["pid"], ["day", "id"], ["slot_name"], is_new)
     slots = materialize(with_member_and_site(rules.assign(latest)).withColumn("market", F.lit(0)).drop("slot_name"))
     is_voter = ~F.col("is_new") & ~F.col("publisher").isin(rules.other, rules.unknown)
 
@@ -39,7 +41,9 @@ def suggest_publishers(facts: DataFrame, rules: PublisherRules, new_since: date)
     return asked.withColumn("outcome", F.coalesce(*scopes)).select("pid", "publisher", "is_new", "outcome.*")
 
 
-def discover_keywords(facts: DataFrame, rules: PublisherRules, min_names: int = 2, min_precision: float = 0.9) -> DataFrame:
+def discover_keywords(
+    facts: DataFrame, rules: PublisherRules, min_names: int = 2, min_precision: float = 0.9
+) -> DataFrame:
     """Propose words from unmatched names as new keywords, ranked by the revenue that they would capture.
 
     A word qualifies if nearly all slots that use it are unmatched (``precision``), which rules out formats
@@ -48,41 +52,46 @@ def discover_keywords(facts: DataFrame, rules: PublisherRules, min_names: int =
     propose a word, which rules out placeholders such as ``test``. ``variant_of`` is an existing keyword
     that differs only in case, accents, width or punctuation.
     """
-    names = current_numbers(facts, "slot_name", "revenue").groupBy("pid", "slot_name").agg(total(F.col("revenue")).alias("revenue"))
-    words = F.array_distinct(F.regexp_extract_all("slot_name", F.lit(_WORD), 0))
-    uses = materialize(
-        with_member_and_site(rules.assign(names))
-        .select("pid", "slot_name", "member_no", "revenue", (F.col("publisher") == rules.other).alias("unmatched"))
-        .withColumn("keyword", F.explode(words))
-        .where(F.col("keyword").rlike(r"\p{L}"))
+    uses = materialize(_word_uses(facts, rules))
+    words = uses.groupBy("keyword").agg(
+        F.avg(F.col("unmatched").cast("int")).alias("precision"),
+        F.count_distinct(F.when(F.col("unmatched"), F.col("member_no"))).alias("member_count"),
+        F.count("*").alias("uses"),
     )
-    qualified = (
-        uses.groupBy("keyword")
-        .agg(
-            F.avg(F.col("unmatched").cast("int")).alias("precision"),
-            F.count_distinct(F.when(F.col("unmatched"), F.col("member_no"))).alias("member_count"),
-            F.count("*").alias("uses"),
-        )
-        .where(F.col("precision") >= min_precision)
-    )
-    candidates = join_lookup(uses.where("unmatched"), qualified, ["keyword"])
+    candidates = join_lookup(uses.where("unmatched"), words.where(F.col("precision") >= min_precision), ["keyword"])
     preference = ["member_count", "uses", -F.instr("slot_name", F.col("keyword")), "keyword"]
     proposals = (
         last_per_key(candidates, ["pid", "slot_name"], preference, ["keyword", "member_count", "precision", "revenue"])
         .groupBy("keyword", "member_count", "precision")
         .agg(
             F.count_distinct("pid").alias("slot_count"),
+            F.count_distinct("slot_name").alias("name_count"),
             total_of_totals(F.col("revenue")).alias("revenue"),
             F.min("slot_name").alias("example_name"),
-            F.count_distinct("slot_name").alias("name_count"),
         )
         .where(F.col("name_count") >= min_names)
     )
-    known = rules.table.groupBy(_spelling().alias("spelling")).agg(F.min_by("keyword", "rule_pos").alias("variant_of"))
-    ranked = number_rows(proposals.withColumn("spelling", _spelling()).join(known, "spelling", "left"), [F.desc("revenue"), "keyword"])
+    ranked = number_rows(_with_known_spelling(proposals, rules), [F.desc("revenue"), "keyword"])
     shown = ["keyword", "variant_of", "slot_count", "member_count", "revenue", "precision", "example_name"]
     return ranked.select((F.col("pos") + 1).alias("place"), *shown)
 
 
-def _spelling() -> Column:
-    return F.collate(F.regexp_replace("keyword", _PUNCTUATION, ""), "UNICODE_CI_AI")
+def _word_uses(facts: DataFrame, rules: PublisherRules) -> DataFrame:
+    """One row per slot, name and word in that name, with the revenue earned under the name."""
+    names = (
+        current_numbers(facts, "slot_name", "revenue")
+        .groupBy("pid", "slot_name")
+        .agg(total(F.col("revenue")).alias("revenue"))
+    )
+    return (
+        with_member_and_site(rules.assign(names))
+        .select("pid", "slot_name", "member_no", "revenue", (F.col("publisher") == rules.other).alias("unmatched"))
+        .withColumn("keyword", F.explode(F.array_distinct(F.regexp_extract_all("slot_name", F.lit(_WORD), 0))))
+        .where(F.col("keyword").rlike(_LETTER))
+    )
+
+
+def _with_known_spelling(proposals: DataFrame, rules: PublisherRules) -> DataFrame:
+    spelling = F.collate(F.regexp_replace("keyword", _PUNCTUATION, ""), "UNICODE_CI_AI").alias("spelling")
+    known = rules.table.groupBy(spelling).agg(F.min_by("keyword", "rule_pos").alias("variant_of"))
+    return proposals.select("*", spelling).join(known, "spelling", "left").drop("spelling")

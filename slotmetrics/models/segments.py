@@ -26,7 +26,7 @@ def segment_slots(facts: DataFrame, segments: int = 5, attempts: int = 3) -> Dat
     Only facts whose four figures are all positive count. K-means can settle in a poor optimum, so the
     best of several seeded ``attempts`` is kept.
     """
-    complete = current_numbers(facts, *SUMMED_METRICS).where(F.forall(F.array(*SUMMED_METRICS), lambda value: value > 0))
+    complete = current_numbers(facts, *SUMMED_METRICS).dropna().where(F.least(*SUMMED_METRICS) > 0)
     ratios = [share(F.sum(part), F.sum(whole)).alias(name) for name, (part, whole) in RATIOS.items()]
     slots = materialize(complete.groupBy("pid").agg(*ratios))
     scales = slots.agg(*(F.struct(F.avg(F.log(name)), F.stddev_pop(F.log(name))) for name in RATIOS)).first()
@@ -37,6 +37,7 @@ def segment_slots(facts: DataFrame, segments: int = 5, attempts: int = 3) -> Dat
         return slots.withColumn("segment", F.lit(0))
 
     points = slots.withColumn("features", array_to_vector(F.array(*coordinates)))
-    models = (KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points) for seed in range(attempts))
+    k_means = KMeans(k=segments, maxIter=100, predictionCol="segment")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("pid", *RATIOS, "segment")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics import defaults
+from slotmetrics.functions.arrays import computed_once
 from slotmetrics.functions.dates import display_date, epoch_seconds, parse_day, stored_date
 from slotmetrics.functions.numbers import parse_metric
 from slotmetrics.operators.ordering import last_per_key, number_rows
@@ -22,15 +23,20 @@ def with_day(facts: DataFrame) -> DataFrame:
 
 
 def dated(facts: DataFrame) -> DataFrame:
-    """The facts that have a day, with that day."""
-    return with_day(facts).where(F.col("day").isNotNull())
+    """The facts that have a day, with that day. Facts from a table stored by day have it already."""
+    if "day" not in facts.columns:
+        facts = facts.withColumn("day", computed_once(parse_day(F.col("ds"))))
+    return facts.where(F.col("day").isNotNull())
 
 
 def between_days(facts: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
     """The facts from ``first`` through ``last``, with their day.
 
-    Stored dates sort as text, so the range is tested on ``ds`` itself and reaches the scan.
+    The range reaches the scan: it prunes a table stored by day, and otherwise applies to ``ds``, whose
+    text sorts like the dates.
     """
+    if "day" in facts.columns:
+        return facts.where(F.col("day").between(first.isoformat(), last.isoformat()))
     return dated(facts.where(F.col("ds").between(stored_date(first), stored_date(last))))
 
 
@@ -51,17 +57,18 @@ def with_numbers(facts: DataFrame) -> DataFrame:
 
 
 def current_facts(facts: DataFrame, *columns: str) -> DataFrame:
-    """``ds``, ``pid``, ``day`` and ``columns`` of the last write of each slot and readable day.
+    """``day``, ``pid`` and ``columns`` of the last write of each slot and readable day.
 
     Repeated writes are folded before the shuffle. Afterwards a slot has one row per calendar day at
     most, however hot it was, which is what makes windows per slot safe.
     """
-    return dated(last_per_key(facts, FACT_KEY, ["id"], columns))
+    return last_per_key(dated(facts), ["day", "pid"], ["id"], columns)
 
 
 def current_numbers(facts: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`current_facts`, with the metrics among ``columns`` typed."""
-    return with_numbers(current_facts(facts, *columns))
+    typed = {name: computed_once(parse_metric(name)) for name in columns if name in METRICS}
+    return current_facts(facts, *columns).withColumns(typed)
 
 
 def exceeds_length_limits(columns: Iterable[str]) -> Column:

@@ -7,7 +7,7 @@ keys themselves. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics.sources.storage import materialize
@@ -30,12 +30,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with each hot key of ``rows`` split into shards. Only the partners of hot keys are repeated.
 
-    The shard follows from the row's content, so a retried task sends every row to the same place.
+    The keys must have the same types on both sides. Null counts as a key to be split, though it matches
+    nothing. The shard follows from the row's content, so a retried task sends every row to the same place.
     """
-    keys = list(keys)
-    shard_counts = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
-    hot_keys = F.broadcast(shard_counts.where(F.col("_shards") > 1).orderBy(F.desc("_shards"), *keys).limit(MAX_SALTED_KEYS))
+    hot_keys = (
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
+        .where(F.col("_shards") > 1)
+        .orderBy(F.desc("_shards"), "_key")
+        .limit(MAX_SALTED_KEYS)
+    )
     shards = F.coalesce("_shards", F.lit(1))
-    spread = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), shards))
-    repeated = partners.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return spread.drop("_shards").join(repeated.drop("_shards"), [*keys, "_salt"], how).drop("_salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sharded = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key", "left")
+        return sharded.select(*side.columns, salt.alias("_salt"))
+
+    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), shards))
+    repeated = with_salt(partners, F.explode(F.sequence(F.lit(0), shards - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

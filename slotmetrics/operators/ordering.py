@@ -85,10 +85,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str], *extra: Column) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str], *extra: Column
+) -> DataFrame:
     """One row per key with the ``values`` of its last row, nulls too, and any ``extra`` aggregates."""
     last = F.max_by(F.struct(*values), order[0] if len(order) == 1 else F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last"), *extra).select("*", "_last.*").drop("_last")
+    # This aggregate sorts by its keys. With a hash in front, hardly any comparison has to look at long text.
+    folded = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(last.alias("_last"), *extra)
+    return folded.select("*", "_last.*").drop("_hash", "_last")
 
 
 def join_ordered(rows: DataFrame, key: str, position: str, text: Column, separator: str) -> DataFrame:

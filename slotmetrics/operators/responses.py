@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotmetrics.functions.arrays import computed_once
 from slotmetrics.functions.bodies import ITEM_FIELDS, LOGIN_EXPIRED, parse_response
 from slotmetrics.functions.numbers import default_if_blank, ratio_to_percent, to_number_or_null
 from slotmetrics.operators.facts import exceeds_length_limits, with_day
@@ -29,8 +30,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("item_count") == 0, "empty")
         .otherwise("ok")
     )
-    # Made by a generator, the column is parsed once: Spark would copy a plain projection into later filters.
-    decoded = F.explode(F.array(parse_response(F.when(F.col("error").isNull(), F.col("body")))))
+    decoded = computed_once(parse_response(F.when(F.col("error").isNull(), F.col("body"))))
     return (
         responses.withColumn("decoded", decoded)
         .select("*", "decoded.info.error_code", "decoded.data.items")

@@ -19,6 +19,7 @@ UPDATE_DAYS_BACK = "update_query_days"
 RESET_DAYS_BACK = "reset_query_days"
 
 POST_ORDER = ("posted_at", "post_id")
+ADDRESS_SEPARATOR = ", "
 
 
 def interpret_posts(posts: DataFrame, default_recipients: Sequence[str] = defaults.RECIPIENTS) -> DataFrame:
@@ -72,7 +73,7 @@ def account_settings(posts: DataFrame, default_recipients: Sequence[str] = defau
             last_valid("slot_text", "post_id").alias("slot_post_id"),
             F.coalesce(last_valid("days_back"), F.lit(defaults.DAYS_BACK)).alias("days_back"),
             refusals(UPDATE_DAYS_BACK, "days_back").alias("refused_days_back"),
-            F.array_join(addresses, ", ").alias("recipients"),
+            F.array_join(addresses, ADDRESS_SEPARATOR).alias("recipients"),
             F.size(addresses).alias("recipient_count"),
             refusals(UPDATE_RECIPIENTS, "addresses").alias("refused_recipients"),
         )
@@ -122,4 +123,5 @@ def due_slots(posts: DataFrame, slots: DataFrame, as_of: date) -> DataFrame:
 
 def slot_list_texts(slots: DataFrame) -> DataFrame:
     """Each account's list as the text that is edited in the form, one entry per line."""
-    return join_ordered(slots, "account_id", "slot_pos", F.col("pid"), "\n").toDF("account_id", "list_text", "entry_count")
+    joined = join_ordered(slots, "account_id", "slot_pos", F.col("pid"), "\n")
+    return joined.toDF("account_id", "list_text", "entry_count")

@@ -56,7 +56,8 @@ def slot_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lookback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's look-back against the one in force when it started, to expose lost settings."""
-    return accounts.lookback_audit(read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "setting_posts"))
+    posts = read_table(spark, data_dir, "setting_posts")
+    return accounts.lookback_audit(read_table(spark, data_dir, "responses"), posts)
 
 
 def fact_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotmetrics.analytics import sketches
 from slotmetrics.defaults import REPORT_DATE
-from slotmetrics.models import effects, naming, revenue, segments, traffic
+from slotmetrics.models import clicks, effects, forecast, imputation, naming, segments, shifts, stops
 from slotmetrics.operators.facts import report_start
 from slotmetrics.sources.inputs import read_facts, read_rules
 from slotmetrics.warehouse.layout import Warehouse
@@ -19,7 +19,7 @@ from slotmetrics.warehouse.layout import Warehouse
 def approx_active_slots(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Distinct reporting slots per publisher by day, week and month, from stored daily sketches."""
     daily = sketches.daily_slot_sketches(read_facts(spark, data_dir), read_rules(spark, data_dir))
-    return sketches.active_slots(Warehouse(spark, warehouse).store("slot_sketches", daily))
+    return sketches.active_slots(Warehouse(spark, warehouse).publish("slot_sketches", daily))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,33 +39,33 @@ def slot_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a slot's traffic moved to a lasting new level."""
-    return traffic.level_shifts(read_facts(spark, data_dir))
+    return shifts.level_shifts(read_facts(spark, data_dir))
 
 
 def invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each slot and day for clicks unlike its own history and its peers, for fraud checks."""
-    return traffic.click_anomalies(read_facts(spark, data_dir))
+    return clicks.click_anomalies(read_facts(spark, data_dir))
 
 
 def slot_stop_risk(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, held_back_days: int = 14
 ) -> DataFrame:
     """The risk that each active slot has stopped reporting two weeks later."""
-    return traffic.stop_risks(read_facts(spark, data_dir), as_of - timedelta(held_back_days + 1))
+    return stops.stop_risks(read_facts(spark, data_dir), as_of - timedelta(held_back_days + 1))
 
 
 def slot_revenue_forecast(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, held_back_days: int = 7
 ) -> DataFrame:
     """Every active slot's daily revenue for the week after the last day that is learned from."""
-    return revenue.forecast_revenue(read_facts(spark, data_dir), as_of - timedelta(held_back_days + 1))
+    return forecast.forecast_revenue(read_facts(spark, data_dir), as_of - timedelta(held_back_days + 1))
 
 
 def revenue_imputation(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, held_back_days: int = 7
 ) -> DataFrame:
     """The revenue that subtotals skip as junk, estimated from the slot's other figures and its history."""
-    return revenue.impute_revenue(read_facts(spark, data_dir), as_of - timedelta(held_back_days))
+    return imputation.impute_revenue(read_facts(spark, data_dir), as_of - timedelta(held_back_days))
 
 
 def slot_segments(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:

@@ -5,10 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotmetrics.analytics.accounts import outbox
 from slotmetrics.analytics.publishers import account_summaries
 from slotmetrics.defaults import REPORT_DATE
 from slotmetrics.operators import report
 from slotmetrics.operators.facts import trailing_days
+from slotmetrics.operators.settings import slot_lists
 from slotmetrics.sources.exports import export_report
 from slotmetrics.sources.inputs import read_facts, read_rules, read_table
 from slotmetrics.warehouse.layout import Warehouse, with_account_bucket
@@ -64,3 +66,14 @@ def account_reports(
     table = Warehouse(spark, warehouse).account_reports
     table.overwrite(with_account_bucket(summaries))
     return table.read().drop("bucket")
+
+
+def report_outbox(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, warehouse: str | None = None
+) -> DataFrame:
+    """Prepare the day's mail: store each account's subtotals over its current list, and who is to get them."""
+    store, posts = Warehouse(spark, warehouse), read_table(spark, data_dir, "setting_posts")
+    slots = slot_lists(posts, read_table(spark, data_dir, "slots"))
+    summaries = account_summaries(read_facts(spark, data_dir), slots, read_rules(spark, data_dir), as_of)
+    store.attachments.overwrite(with_account_bucket(summaries))
+    return store.publish("outbox", outbox(store.attachments.read(), posts))

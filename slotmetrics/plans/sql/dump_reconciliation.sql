@@ -1,7 +1,8 @@
 WITH saved AS {{backup}},
 live AS (SELECT * FROM slot_facts WHERE id <= (SELECT max(id) FROM saved))
 SELECT
-    id, CASE WHEN live.id IS NULL THEN 'only_backup' WHEN saved.id IS NULL THEN 'only_live' ELSE 'changed' END AS finding,
+    id,
+    CASE WHEN live.id IS NULL THEN 'only_backup' WHEN saved.id IS NULL THEN 'only_live' ELSE 'changed' END AS finding,
     coalesce(live.ds, saved.ds) AS ds, coalesce(live.pid, saved.pid) AS pid,
     if(finding <> 'changed', '', concat_ws(
         ',',

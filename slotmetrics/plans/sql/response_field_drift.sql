@@ -9,8 +9,11 @@ WITH listed AS (
 )
 SELECT
     run_date, field_name,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
-        AS json_type,
+    CASE
+        WHEN kind = 'VARCHAR' THEN 'string'
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind)
+    END AS json_type,
     count(*) AS item_count, count(*) / any_value(all_items) AS item_share
 FROM (SELECT * FROM fields QUALIFY place = max(place) OVER (PARTITION BY item_no, field_name))
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, started > lag(started) OVER (PARTITION BY account_id ORDER BY started) + INTERVAL 15 MINUTES AS after_pause
+    SELECT
+        *, started > lag(started) OVER (PARTITION BY account_id ORDER BY started) + INTERVAL 15 MINUTES AS after_pause
     FROM run_log
 )
 SELECT

@@ -6,7 +6,8 @@
         CASE WHEN route = 'update_ad_slots' THEN replace(form_text, chr(13), '') END AS slot_text,
         CASE
             WHEN route = 'reset_query_days' THEN 1
-            WHEN route = 'update_query_days' THEN try_cast(regexp_extract(form_text, '^0*([1-9]|[12][0-9]|30)$', 1) AS INT)
+            WHEN route = 'update_query_days'
+                THEN try_cast(regexp_extract(form_text, '^0*([1-9]|[12][0-9]|30)$', 1) AS INT)
         END AS days_back,
         CASE
             WHEN route = 'reset_email_recipients' THEN ['reports@example.com']

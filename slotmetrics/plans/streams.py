@@ -60,7 +60,7 @@ def stream_appended_summary(
     """Keep the report's subtotals running over an append-only fact table."""
     store, appended = Warehouse(spark, warehouse), stream_table(spark, data_dir, "slot_facts", files_per_batch)
     facts.follow_appended_facts(appended, store, read_rules(spark, data_dir)).awaitTermination()
-    return facts.running_summary_table(store).read()
+    return store.running_summary.read()
 
 
 def stream_response_health(
@@ -69,7 +69,7 @@ def stream_response_health(
     """Count answers by hour and outcome as they land."""
     store = Warehouse(spark, warehouse)
     health.follow_health(stream_table(spark, data_dir, "responses", files_per_batch), store).awaitTermination()
-    return health.health_table(store).read().drop("run_date")
+    return store.response_health.read().drop("run_date")
 
 
 def stream_login_state(
@@ -78,7 +78,7 @@ def stream_login_state(
     """Track which accounts need a fresh login."""
     store = Warehouse(spark, warehouse)
     health.follow_logins(stream_table(spark, data_dir, "responses", files_per_batch), store).awaitTermination()
-    return health.login_table(store).read().drop("batch_id", "bucket")
+    return store.login_state.read().drop("batch_id", "bucket")
 
 
 def stream_recent_runs(
@@ -106,4 +106,4 @@ def stream_current_settings(
     store, posts = Warehouse(spark, warehouse), stream_table(spark, data_dir, "setting_posts", files_per_batch)
     settings.follow_refusals(posts, store).awaitTermination()
     settings.follow_settings(posts, store).awaitTermination()
-    return settings.settings_table(store).read().drop("batch_id", "bucket")
+    return store.settings.read().drop("batch_id", "bucket")

@@ -66,7 +66,7 @@ def slot_activity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_name_history(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Store each slot's names and publishers over time, with the period in which each held."""
     history = slots.name_history(read_facts(spark, data_dir), read_rules(spark, data_dir))
-    return Warehouse(spark, warehouse).store("slot_history", history)
+    return Warehouse(spark, warehouse).publish("slot_history", history)
 
 
 def slot_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ RESPONSES = (
     "run_id bigint, slot_pos int, account_id bigint, started timestamp_ntz, landed_at timestamp_ntz, "
     "request_day date, pid string, body string, error string"
 )
-TOTALS = "requests bigint, rate string, impressions bigint, clicks bigint, revenue decimal(38,6)"
 
 INPUT_TABLES = {
     "slot_facts": FACTS,

@@ -21,10 +21,15 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "responses"))
 
 
+def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the lines of the text backup for a job that will parse them."""
+    return spread(read_table(spark, data_dir, "dump_lines"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if it has too few splits for them. A large scan is left alone.
 
-    JSON compresses so well that a file too small to be split can still take long to decode.
+    Text compresses so well that a file too small to be split can still take long to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

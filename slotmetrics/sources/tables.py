@@ -53,7 +53,8 @@ def _version_file(location: str, number: int) -> str:
 class StoredTable:
     """A table with a declared schema, optionally partitioned by a date or integer column.
 
-    Partitions are named by the text of their value, such as ``2025-03-30``.
+    Partitions are named by the text of their value, such as ``2025-03-30``. Rows that are written are
+    fitted to the schema: further columns are dropped, and missing ones are null.
     """
 
     spark: SparkSession
@@ -152,5 +153,5 @@ class StoredTable:
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    taken = others.select(F.struct(*key).alias("_taken"))
+    taken = others.select(F.struct(*key).alias("_taken")).distinct()
     return rows.join(taken, F.struct(*key) == F.col("_taken"), "left_anti")

@@ -6,9 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotmetrics.operators.facts import dated
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.operators.report import publisher_summary
-from slotmetrics.schemas import TOTALS
 from slotmetrics.sources.inputs import spread
-from slotmetrics.sources.tables import StoredTable
 from slotmetrics.streaming.runner import start_query
 from slotmetrics.warehouse.layout import Warehouse
 from slotmetrics.warehouse.loading import upsert_responses
@@ -28,15 +26,13 @@ def follow_responses(
     return start_query(responses, warehouse, "facts", load, interval)
 
 
-def running_summary_table(warehouse: Warehouse) -> StoredTable:
-    """The subtotals that :func:`follow_appended_facts` publishes."""
-    return warehouse.table("running_summary", f"day date, publisher string, fact_count bigint, {TOTALS}")
-
-
 def follow_appended_facts(
     facts: DataFrame, warehouse: Warehouse, rules: PublisherRules, interval: str | None = None
 ) -> StreamingQuery:
     """Keep subtotals running over facts that are only ever added. The state holds exact, uncut sums."""
-    table = running_summary_table(warehouse)
-    subtotals = publisher_summary(dated(facts), rules, "fact_count")
-    return start_query(subtotals, warehouse, "running_summary", lambda rows, _: table.overwrite(rows), interval, "complete")
+
+    def publish(subtotals: DataFrame, _batch_id: int) -> None:
+        warehouse.running_summary.overwrite(subtotals)
+
+    running = publisher_summary(dated(facts), rules, "fact_count")
+    return start_query(running, warehouse, "running_summary", publish, interval, "complete")

@@ -11,34 +11,24 @@ from slotmetrics.operators.responses import decode_responses, is_readable, is_re
 from slotmetrics.schemas import RESPONSE_KEY
 from slotmetrics.sources.inputs import spread
 from slotmetrics.sources.storage import materialize
-from slotmetrics.sources.tables import StoredTable
 from slotmetrics.streaming.runner import start_query, upsert_accounts
 from slotmetrics.warehouse.layout import Warehouse
 
 LATE_AFTER = timedelta(minutes=15)
 
-_OUTCOMES = "run_id bigint, slot_pos int, hour_start timestamp_ntz, status string, item_count int, is_late boolean"
-_HEALTH = "hour_start timestamp_ntz, status string, response_count bigint, item_count bigint, late_count bigint"
-_LOGINS = "account_id bigint, needs_login boolean, last_run_id bigint, last_refused timestamp_ntz, last_served timestamp_ntz"
-
-
-def health_table(warehouse: Warehouse) -> StoredTable:
-    """The hourly counts that :func:`follow_health` publishes."""
-    return warehouse.table("response_health", f"{_HEALTH}, run_date date", "run_date")
-
 
 def follow_health(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Count answers by the hour of their run and by outcome.
 
     A narrow table remembers each answer's outcome, so a copy counts once however much later it comes.
     """
-    seen = warehouse.table("response_outcomes", f"{_OUTCOMES}, run_date date", "run_date")
+    seen = warehouse.response_outcomes
 
     def count(batch: DataFrame, _batch_id: int) -> None:
         outcomes = materialize(_outcomes(spread(batch)))
         seen.append_new(outcomes, RESPONSE_KEY)
         dates = seen.partitions_of(outcomes)
-        health_table(warehouse).replace(dates, _hourly_counts(seen.read(dates)))
+        warehouse.response_health.replace(dates, _hourly_counts(seen.read(dates)))
 
     return start_query(responses, warehouse, "response_health", count, interval)
 
@@ -62,11 +52,6 @@ def _hourly_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def login_table(warehouse: Warehouse) -> StoredTable:
-    """The accounts that :func:`follow_logins` publishes."""
-    return warehouse.account_table("login_state", f"{_LOGINS}, batch_id bigint")
-
-
 def follow_logins(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Track whether each account's latest readable answer was refused. Only maxima are kept, so copies do no harm."""
     logins = (
@@ -80,4 +65,4 @@ def follow_logins(responses: DataFrame, warehouse: Warehouse, interval: str | No
             F.max(F.when(~is_refused(), F.col("started"))).alias("last_served"),
         )
     )
-    return start_query(logins, warehouse, "login_state", upsert_accounts(login_table(warehouse)), interval, "update")
+    return start_query(logins, warehouse, "login_state", upsert_accounts(warehouse.login_state), interval, "update")

@@ -17,38 +17,40 @@ from slotmetrics.warehouse.layout import Warehouse, with_account_bucket
 
 SESSION_GAP = timedelta(minutes=15)
 
-_BOARDS = "account_id bigint, total_runs bigint, board array<struct<seq: bigint, started: timestamp_ntz, status: string>>"
-_SESSIONS = "account_id bigint, first_started timestamp_ntz, last_started timestamp_ntz, run_count bigint, failed_count bigint"
-
 
 def follow_boards(runs: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each account's number of runs and its newest ones. A batch is cut down to as much before it is merged."""
-    table = _board_table(warehouse)
+    table = warehouse.run_boards
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if _is_applied(table, batch_id):
             return
-        counts = batch.groupBy("account_id").agg(F.count("*").alias("total_runs"))
-        newest = newest_runs(batch).groupBy("account_id").agg(F.collect_list(F.struct("seq", "started", "status")).alias("board"))
-        changes = materialize(with_account_bucket(counts.join(newest, "account_id")).withColumn("batch_id", F.lit(batch_id)))
+        changes = materialize(with_account_bucket(_boards_of(batch)).withColumn("batch_id", F.lit(batch_id)))
         buckets = table.partitions_of(changes)
-        board = F.slice(F.sort_array(F.flatten(F.collect_list("board")), asc=False), 1, defaults.RECENT_RUNS)
-        merged = (
-            table.read(buckets)
-            .unionByName(changes)
-            .groupBy("bucket", "account_id")
-            .agg(F.sum("total_runs").alias("total_runs"), board.alias("board"), F.max("batch_id").alias("batch_id"))
-        )
-        table.replace(buckets, merged, batch_id=batch_id)
+        table.replace(buckets, _merge_boards(table.read(buckets).unionByName(changes)), batch_id=batch_id)
 
     return start_query(runs, warehouse, "run_boards", update, interval)
 
 
+def _boards_of(runs: DataFrame) -> DataFrame:
+    counts = runs.groupBy("account_id").agg(F.count("*").alias("total_runs"))
+    board = F.collect_list(F.struct("seq", "started", "status")).alias("board")
+    return counts.join(newest_runs(runs).groupBy("account_id").agg(board), "account_id")
+
+
+def _merge_boards(boards: DataFrame) -> DataFrame:
+    newest_first = F.sort_array(F.flatten(F.collect_list("board")), asc=False)
+    return boards.groupBy("bucket", "account_id").agg(
+        F.sum("total_runs").alias("total_runs"),
+        F.slice(newest_first, 1, defaults.RECENT_RUNS).alias("board"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
 def read_boards(warehouse: Warehouse) -> DataFrame:
     """One line per account that sums up its stored board."""
     newest, oldest = F.element_at("board", 1), F.element_at("board", -1)
-    boards = _board_table(warehouse).read()
-    return boards.select(
+    return warehouse.run_boards.read().select(
         "account_id",
         "total_runs",
         F.size("board").alias("board_runs"),
@@ -65,7 +67,7 @@ def follow_sessions(runs: DataFrame, warehouse: Warehouse, interval: str | None
     Runs within one quarter of an hour always share a burst. Folding them first leaves an account at
     most 96 rows a date, however many runs it makes.
     """
-    table = _session_table(warehouse)
+    table = warehouse.run_sessions
     single_runs = runs.select(
         "account_id",
         F.col("started").cast("date").alias("run_date"),
@@ -81,14 +83,15 @@ def follow_sessions(runs: DataFrame, warehouse: Warehouse, interval: str | None
             return
         quarters = materialize(_fold(batch, ["account_id", "run_date", "quarter"]).drop("quarter"))
         dates = table.partitions_of(quarters)
-        table.replace(dates, _unite(table.read(dates).unionByName(quarters), ["account_id", "run_date"]), batch_id=batch_id)
+        bursts = _unite(table.read(dates).unionByName(quarters), ["account_id", "run_date"])
+        table.replace(dates, bursts, batch_id=batch_id)
 
     return start_query(single_runs, warehouse, "run_sessions", update, interval)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:
     """The stored bursts, with those that cross midnight joined up."""
-    return _unite(_session_table(warehouse).read(), ["account_id"])
+    return _unite(warehouse.run_sessions.read(), ["account_id"])
 
 
 def _unite(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,11 +114,3 @@ def _fold(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _is_applied(table: StoredTable, batch_id: int) -> bool:
     """Whether the table already counts this batch. The id is published together with the rows."""
     return batch_id <= table.version().marks.get("batch_id", -1)
-
-
-def _board_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.account_table("run_boards", f"{_BOARDS}, batch_id bigint")
-
-
-def _session_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("run_sessions", f"{_SESSIONS}, run_date date", "run_date")

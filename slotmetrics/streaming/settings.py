@@ -4,29 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from slotmetrics.operators.settings import account_settings, refused_posts
-from slotmetrics.schemas import INPUT_TABLES
-from slotmetrics.sources.tables import StoredTable
 from slotmetrics.streaming.runner import start_query, upsert_accounts
 from slotmetrics.warehouse.layout import Warehouse
 
 
-def settings_table(warehouse: Warehouse) -> StoredTable:
-    """The settings that :func:`follow_settings` publishes."""
-    return warehouse.account_table("settings", "account_id bigint, slot_text string, days_back int, recipients string, batch_id bigint")
-
-
 def follow_settings(posts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Let each setting follow its last valid post by time of posting, in whatever order posts arrive."""
     settings = account_settings(posts).select("account_id", "slot_text", "days_back", "recipients")
-    return start_query(settings, warehouse, "settings", upsert_accounts(settings_table(warehouse)), interval, "update")
-
-
-def refusals_table(warehouse: Warehouse) -> StoredTable:
-    """The posts that :func:`follow_refusals` sets aside."""
-    return warehouse.table("refused_posts", f"{INPUT_TABLES['setting_posts']}, reason string")
+    return start_query(settings, warehouse, "settings", upsert_accounts(warehouse.settings), interval, "update")
 
 
 def follow_refusals(posts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Set each refused post aside, once, with its reason."""
-    table = refusals_table(warehouse)
-    return start_query(refused_posts(posts), warehouse, "refused_posts", lambda rows, _: table.append_new(rows, ["post_id"]), interval)
+
+    def set_aside(refused: DataFrame, _batch_id: int) -> None:
+        warehouse.refused_posts.append_new(refused, ["post_id"])
+
+    return start_query(refused_posts(posts), warehouse, "refused_posts", set_aside, interval)

@@ -12,7 +12,10 @@ from slotmetrics.sources.storage import list_names
 from slotmetrics.sources.upstream import Upstream
 from slotmetrics.warehouse.layout import Warehouse
 
-REQUESTS = "run_id bigint, slot_pos int, account_id bigint, started timestamp_ntz, request_day date, pid string, payload string"
+REQUESTS = (
+    "run_id bigint, slot_pos int, account_id bigint, started timestamp_ntz, request_day date, pid string, "
+    "payload string"
+)
 LANDED = f"{RESPONSES}, payload string"
 
 # Lands each task's answers as soon as it ends, so that they are kept even if the job then fails.

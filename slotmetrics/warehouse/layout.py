@@ -3,19 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.schemas import FACTS, TOTALS
+from slotmetrics.schemas import FACTS, INPUT_TABLES
 from slotmetrics.sources.storage import new_scratch_folder
 from slotmetrics.sources.tables import StoredTable
 
-# A stored fact also names the item that last gave it values; that is null for facts from other sources.
-STORED_FACTS = f"{FACTS}, run_id bigint, slot_pos int, item_pos int, day date"
-QUARANTINE = "run_id bigint, slot_pos int, item_pos int, account_id bigint, reason string, content string, run_date date"
-RUNS = "run_id bigint, account_id bigint, execution_time string, response_count bigint, status string"
-REJECTED_LINES = "dump_id bigint, line_no int, reason string, line_text string"
-SUMMARY = f"day date, publisher string, slot_count bigint, {TOTALS}"
-
 ACCOUNT_BUCKETS = 31
 
+_ITEM = "run_id bigint, slot_pos int, item_pos int"
+_TOTALS = "requests bigint, rate string, impressions bigint, clicks bigint, revenue decimal(38,6)"
+
+# A stored fact also names the item that last gave it values; that is null for facts from other sources.
+_STORED_FACTS = f"{FACTS}, {_ITEM}, day date"
+_QUARANTINE = f"{_ITEM}, account_id bigint, reason string, content string"
+_RUNS = "run_id bigint, account_id bigint, execution_time string, response_count bigint, status string"
+_REJECTED_LINES = "dump_id bigint, line_no int, reason string, line_text string"
+_SUMMARY = f"day date, publisher string, slot_count bigint, {_TOTALS}"
+_RUNNING_SUMMARY = f"day date, publisher string, fact_count bigint, {_TOTALS}"
+_OUTCOMES = "run_id bigint, slot_pos int, hour_start timestamp_ntz, status string, item_count int, is_late boolean"
+_HEALTH = "hour_start timestamp_ntz, status string, response_count bigint, item_count bigint, late_count bigint"
+_SESSIONS = (
+    "account_id bigint, first_started timestamp_ntz, last_started timestamp_ntz, run_count bigint, failed_count bigint"
+)
+_LOGINS = "needs_login boolean, last_run_id bigint, last_refused timestamp_ntz, last_served timestamp_ntz"
+_BOARDS = "total_runs bigint, board array<struct<seq: bigint, started: timestamp_ntz, status: string>>"
+_SETTINGS = "slot_text string, days_back int, recipients string"
+
 
 class Warehouse:
     """Everything that the jobs store, under one folder. Without a location it is a new scratch folder."""
@@ -23,14 +35,30 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or new_scratch_folder(spark)).rstrip("/")
-        self.facts = self.table("facts", STORED_FACTS, "day")
-        self.archived_facts = self.table("archived_facts", STORED_FACTS, "day")
-        self.undated_facts = self.table("undated_facts", STORED_FACTS)
-        self.quarantine = self.table("quarantine", QUARANTINE, "run_date")
-        self.rejected_lines = self.table("rejected_lines", REJECTED_LINES)
-        self.runs = self.table("runs", RUNS)
-        self.summary = self.table("summary", SUMMARY, "day")
-        self.account_reports = self.account_table("account_reports", f"account_id bigint, {SUMMARY}")
+
+        self.facts = self.table("facts", _STORED_FACTS, "day")
+        self.archived_facts = self.table("archived_facts", _STORED_FACTS, "day")
+        self.runs = self.table("runs", _RUNS)
+
+        # What could not be used.
+        self.quarantine = self._run_date_table("quarantine", _QUARANTINE)
+        self.undated_facts = self.table("undated_facts", _STORED_FACTS)
+        self.rejected_lines = self.table("rejected_lines", _REJECTED_LINES)
+        self.refused_posts = self.table("refused_posts", f"{INPUT_TABLES['setting_posts']}, reason string")
+
+        # Subtotals.
+        self.summary = self.table("summary", _SUMMARY, "day")
+        self.running_summary = self.table("running_summary", _RUNNING_SUMMARY)
+        self.account_reports = self._account_table("account_reports", _SUMMARY)
+        self.attachments = self._account_table("attachments", _SUMMARY)
+
+        # What the monitoring streams keep. An account's batch_id tells which batch last changed it.
+        self.response_outcomes = self._run_date_table("response_outcomes", _OUTCOMES)
+        self.response_health = self._run_date_table("response_health", _HEALTH)
+        self.run_sessions = self._run_date_table("run_sessions", _SESSIONS)
+        self.run_boards = self._account_table("run_boards", f"{_BOARDS}, batch_id bigint")
+        self.login_state = self._account_table("login_state", f"{_LOGINS}, batch_id bigint")
+        self.settings = self._account_table("settings", f"{_SETTINGS}, batch_id bigint")
 
     def path(self, *names: str) -> str:
         """A path inside the warehouse."""
@@ -40,20 +68,19 @@ class Warehouse:
         """A table inside the warehouse, whether or not it exists yet."""
         return StoredTable(self.spark, self.path(name), schema, partition_by)
 
-    def account_table(self, name: str, schema: str) -> StoredTable:
-        """A table in which one account's rows lie together. Rows for it need :func:`with_account_bucket`."""
-        return StoredTable(self.spark, self.path(name), f"{schema}, bucket int", "bucket", ("account_id",))
-
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a derived table by ``rows``, and return it as read back."""
-        table = self.table(name, schema_of(rows), partition_by)
+        table = self.table(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes), partition_by)
         table.overwrite(rows)
         return table.read()
 
+    def _run_date_table(self, name: str, schema: str) -> StoredTable:
+        return self.table(name, f"{schema}, run_date date", "run_date")
 
-def schema_of(rows: DataFrame) -> str:
-    """The column list that declares a table of these rows."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    def _account_table(self, name: str, schema: str) -> StoredTable:
+        """A table in which one account's rows lie together. Rows for it need :func:`with_account_bucket`."""
+        columns = f"account_id bigint, {schema}, bucket int"
+        return StoredTable(self.spark, self.path(name), columns, partition_by="bucket", sort_by=("account_id",))
 
 
 def with_account_bucket(rows: DataFrame) -> DataFrame:

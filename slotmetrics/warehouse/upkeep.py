@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics.functions.totals import total
-from slotmetrics.operators.backups import parse_backup
+from slotmetrics.operators.backups import Backup
 from slotmetrics.operators.facts import report_start, with_numbers
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.operators.report import full_report, publisher_summary, subtotal_rows, summary_rows
@@ -50,9 +50,9 @@ def restate_days(warehouse: Warehouse, rules: PublisherRules) -> None:
 
 def admit_backup(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Quarantine the rejected lines of a backup, and return its facts."""
-    backup = parse_backup(lines)
-    warehouse.rejected_lines.overwrite(backup.rejected)
-    return backup.facts
+    backup = Backup(lines)
+    warehouse.rejected_lines.overwrite(backup.rejected())
+    return backup.facts()
 
 
 def archive_days(warehouse: Warehouse, as_of: date) -> None:
@@ -70,9 +70,9 @@ def archive_days(warehouse: Warehouse, as_of: date) -> None:
 def inventory(warehouse: Warehouse) -> DataFrame:
     """What the live, archive and quarantine tables hold, per stored date."""
     tables = {"live": warehouse.facts, "archive": warehouse.archived_facts, "quarantine": warehouse.undated_facts}
-    facts = reduce(DataFrame.unionByName, (t.read().withColumn("destination", F.lit(name)) for name, t in tables.items()))
+    labelled = (table.read().withColumn("destination", F.lit(name)) for name, table in tables.items())
     return (
-        with_numbers(facts)
+        with_numbers(reduce(DataFrame.unionByName, labelled))
         .groupBy("destination", "ds")
         .agg(
             F.count("*").alias("fact_count"),

@@ -22,7 +22,8 @@ RATIOS = [None, "", "0.5", "0.12345", "0.00125", "0.00135", "1.5", "-0.00001", "
 BAD_RATIOS = [" ", "abc", "0,5", "0.5f", "NaN", True]
 BROKEN_BODIES = [
     *(None, "", "null", "[]", "[{}]", '"busy"', "<html>", "{} trailing", '{"data":{"clickMonitorParamList":[{"ds"'),
-    *('{"data":"{}"}', '{"info":[]}', '{"data":{"clickMonitorParamList":[null]}}', '{"data":{"clickMonitorParamList":{}}}'),
+    *('{"data":"{}"}', '{"info":[]}'),
+    *('{"data":{"clickMonitorParamList":[null]}}', '{"data":{"clickMonitorParamList":{}}}'),
 ]
 EMPTY_BODIES = ["{}", '{"data":null}', ' {"info": null, "data": {}}\n', '{"info":{"errorCode":404}}', body()]
 FORM_TEXTS = {

@@ -54,7 +54,7 @@ def crowded_data(tmp_path_factory):
     """More slots than a sketch has entries, so that it really has to estimate."""
     days = {"20250303": range(60_000), "20250311": range(35_000, 90_000), "20250401": range(100_000, 100_003)}
     keys = [(ds, str(slot)) for ds, slots in days.items() for slot in slots]
-    facts = [fact(place, ds, pid, revenue=f"{place * 7919 % 100_003}00000000.123456") for place, (ds, pid) in enumerate(keys)]
+    facts = [fact(place, *key, revenue=f"{place * 7919 % 100_003}00000000.123456") for place, key in enumerate(keys)]
     return write_tables(tmp_path_factory.mktemp("crowded"), files=4, slot_facts=facts)
 
 
@@ -87,7 +87,7 @@ def test_retention_is_within_five_percent(spark, sketched_data):
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, sketched_data):
     typed = type_facts(read_facts(spark, sketched_data), read_rules(spark, sketched_data))
     groups = {}
-    for day, publisher, revenue in typed.where("is_current and revenue is not null").select("day", "publisher", "revenue").collect():
+    for day, publisher, revenue in typed.where("is_current").select("day", "publisher", "revenue").dropna().collect():
         groups.setdefault((day.isoformat()[:7], publisher), []).append(revenue)
     found = rows(estimates.approx_revenue_quantiles(spark, sketched_data))
     assert [row[:2] for row in found] == sorted(groups)
@@ -95,7 +95,8 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, sketched_data
         values = sorted(groups[month, publisher])
         assert (count, lowest, highest) == (len(values), values[0], values[-1])
         for level, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert value in [near for rank, near in enumerate(values, 1) if abs(rank - level * count) <= 0.005 * count + 1]
+            ranks = [rank for rank, other in enumerate(values, 1) if other == value]
+            assert any(abs(rank - level * count) <= 0.005 * count + 1 for rank in ranks)
 
 
 def test_sample_is_complete_uniform_and_independent_of_row_order(spark, medium_data, tmp_path):
@@ -109,9 +110,8 @@ def test_sample_is_complete_uniform_and_independent_of_row_order(spark, medium_d
     assert (drawn.group_size == drawn.true_size).all()
     assert ((drawn["rank"] - 0.5) / drawn.group_size).mean() == pytest.approx(0.5, abs=0.02)
 
-    shuffled = write_tables(
-        tmp_path, files=5, slot_facts=rows(read_facts(spark, medium_data))[::-1], publisher_rules=rows(read_rules(spark, medium_data).table)
-    )
+    backward, rules = rows(read_facts(spark, medium_data))[::-1], rows(read_rules(spark, medium_data).table)
+    shuffled = write_tables(tmp_path, files=5, slot_facts=backward, publisher_rules=rules)
     assert rows(audits.audit_sample(spark, shuffled)) == rows(sample)
 
 
@@ -177,7 +177,9 @@ def test_stopped_slots_had_the_higher_risk(spark, large_data):
         (estimates.slot_stop_risk, ["pid", "risk"], "20250317", slice(4, 9)),
     ],
 )
-def test_predictions_are_finite_and_blind_to_held_back_days(spark, awkward_data, data, job, prediction, first_hidden, hidden_metrics):
+def test_predictions_are_finite_and_blind_to_held_back_days(
+    spark, awkward_data, data, job, prediction, first_hidden, hidden_metrics
+):
     altered = [list(row) for row in rows(read_facts(spark, awkward_data))]
     for row in altered:
         if row[1] >= first_hidden:
@@ -223,7 +225,8 @@ def test_segments_are_tight_and_stable(spark, medium_data):
 
 
 def test_identical_slots_share_one_segment(spark, data):
-    folder = data(slot_facts=[fact(1, pid="a"), fact(2, pid="b"), fact(3, pid="c", clicks="x"), fact(4, pid="d", revenue="0")])
+    unusable = [fact(3, pid="c", clicks="x"), fact(4, pid="d", revenue="0")]
+    folder = data(slot_facts=[fact(1, pid="a"), fact(2, pid="b"), *unusable])
     assert rows(estimates.slot_segments(spark, folder), "pid", "segment") == [("a", 0), ("b", 0)]
 
 
@@ -244,7 +247,8 @@ def test_planted_shifts_are_found_and_incidents_slides_and_market_moves_are_not(
         "slide": traffic(lambda day: 0.92**day),
     }
     shifts = rows(estimates.slot_level_shifts(spark, data(slot_facts=series(slots))), "pid", "day", "factor")
-    assert [(pid, (day - FIRST_DAY).days) for pid, day, _ in shifts] == [("down and back", 20), ("down and back", 41), ("up", 30)]
+    planted = [("down and back", 20), ("down and back", 41), ("up", 30)]
+    assert [(pid, (day - FIRST_DAY).days) for pid, day, _ in shifts] == planted
     assert [factor for _, _, factor in shifts] == pytest.approx([0.4, 2.5, 2], rel=0.1)
 
 
@@ -274,13 +278,22 @@ def test_publisher_words_are_proposed_but_not_formats_apps_or_placeholders(spark
         3: ["ＡＬＰＨＡ video", ""],
     }
     slots = [(f"mm_{member}_1_{zone}", name) for member, own in names.items() for zone, name in enumerate(own)]
-    folder = data(slot_facts=[fact(place, "20250330", *slot) for place, slot in enumerate(slots)], publisher_rules=RULES)
-    proposals = rows(estimates.keyword_discovery(spark, folder), "place", "keyword", "variant_of", "slot_count", "revenue")
-    assert proposals == [(1, "marrow", None, 3, Decimal("4.5")), (2, "ＡＬＰＨＡ", "alpha", 2, 3)]
+    facts = [fact(place, "20250330", *slot) for place, slot in enumerate(slots)]
+    proposals = estimates.keyword_discovery(spark, data(slot_facts=facts, publisher_rules=RULES))
+    assert rows(proposals, "place", "keyword", "variant_of", "slot_count", "revenue") == [
+        (1, "marrow", None, 3, Decimal("4.5")),
+        (2, "ＡＬＰＨＡ", "alpha", 2, 3),
+    ]
 
 
 @pytest.mark.parametrize(
-    "job", [estimates.slot_level_shifts, estimates.invalid_traffic_scores, estimates.slot_segments, estimates.keyword_discovery]
+    "job",
+    [
+        estimates.slot_level_shifts,
+        estimates.invalid_traffic_scores,
+        estimates.slot_segments,
+        estimates.keyword_discovery,
+    ],
 )
 def test_awkward_rows_give_only_finite_numbers(spark, awkward_data, job):
     values = [value for row in job(spark, awkward_data).collect() for value in row if isinstance(value, float)]

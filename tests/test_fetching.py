@@ -7,6 +7,7 @@ import urllib.request
 from datetime import time
 from email.message import Message
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,15 +53,14 @@ def test_every_entry_is_sent_once_and_a_failure_stops_no_other(spark, data, ware
         assert rows(landed.where("body is null"), "pid", "error") == [("down", "timed out")]
     payloads = [json.loads(line) for line in sent.read_text().splitlines()]
     assert len(payloads) == len(SLOTS)
-    assert {"ds": "2025-04-11", "pid": "", "type": "rtb", "mediaClick": "1", "mediaCost": "1", "mediaPV": "1"} in payloads
+    blank = {"ds": "2025-04-11", "pid": "", "type": "rtb", "mediaClick": "1", "mediaCost": "1", "mediaPV": "1"}
+    assert blank in payloads
 
 
 def test_a_fetch_that_dies_halfway_resends_only_the_rest(spark, data, warehouse, service, sent):
     landing = Path(warehouse.path("landing"))
 
     def die_once_the_other_task_has_landed(batches):
-        from time import sleep
-
         for batch in batches:
             if 1 not in set(batch["account_id"]):
                 for _ in range(600):
@@ -70,7 +70,8 @@ def test_a_fetch_that_dies_halfway_resends_only_the_rest(spark, data, warehouse,
 
     def dying_upstream(requests):
         answered = requests.withColumns({"body": F.lit("{}"), "error": F.lit(None).cast("string")})
-        return answered.repartitionByRange(2, "account_id").mapInPandas(die_once_the_other_task_has_landed, answered.schema)
+        one_task_each = answered.repartitionByRange(2, "account_id")
+        return one_task_each.mapInPandas(die_once_the_other_task_has_landed, answered.schema)
 
     folder = data(slots=SLOTS)
     with pytest.raises(Exception, match="stopped by the test"):

@@ -80,7 +80,8 @@ def test_mean_percent_is_exactly_half_even(spark, groups):
     table = frame(spark, [*values, *((key, "junk") for key in range(len(groups)))], "key int, text string")
     means = table.groupBy("key").agg(totals.mean_percent(numbers.parse_percent(F.col("text"))))
     hundredths = [round(Fraction(sum(group), 2 * len(group))) if group else None for group in groups]
-    assert [mean for _, mean in rows(means)] == ["nan%" if h is None else f"{h // 100}.{h % 100:02}%" for h in hundredths]
+    expected = ["nan%" if mean is None else f"{mean // 100}.{mean % 100:02}%" for mean in hundredths]
+    assert [mean for _, mean in rows(means)] == expected
 
 
 def test_days(spark):

@@ -74,7 +74,8 @@ def test_append_adds_every_item_once_and_rewrites_nothing(spark, folder, warehou
     for _ in range(2):
         table = ingest.daily_ingest_append(spark, folder, warehouse=warehouse.location)
         assert rows(table)[:5] == FACTS
-        assert rows(table, "id", "pid", "clicks")[5:] == [(8, "s1", "11"), (9, "s3", "30"), (10, "s3", "31"), (11, "s1", None)]
+        added = rows(table, "id", "pid", "clicks")[5:]
+        assert added == [(8, "s1", "11"), (9, "s3", "30"), (10, "s3", "31"), (11, "s1", None)]
     assert warehouse.facts.unused_folders() == []
 
 

@@ -21,7 +21,8 @@ from tests.comparing import assert_matches_sql, in_order, rows
 def skewed(spark):
     """3,000 rows in random order. Key 0 holds half of them, and few have a value."""
     chance = random.Random(2)
-    values = [(chance.choice([0, chance.randrange(40)]), turn, turn if turn % 701 < 2 else None) for turn in range(3000)]
+    keys = [chance.choice([0, chance.randrange(40)]) for _ in range(3000)]
+    values = [(key, turn, turn if turn % 701 < 2 else None) for turn, key in enumerate(keys)]
     return values, frame(spark, chance.sample(values, len(values)), "key int, turn int, value int")
 
 
@@ -101,7 +102,15 @@ def test_rules_match_literally_and_by_priority(spark, monkeypatch, inline_limit)
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_report_detail", "publisher_rule_audit", "account_reports", "missing_day_requests", "slot_list_changes", "daily_fetch"],
+    [
+        "account_reports",
+        "daily_fetch",
+        "daily_report_detail",
+        "missing_day_requests",
+        "publisher_rule_audit",
+        "slot_lineage",
+        "slot_list_changes",
+    ],
 )
 def test_jobs_give_the_same_rows_when_nothing_is_small(spark, awkward_data, monkeypatch, name):
     monkeypatch.setattr(publishers, "MAX_INLINE_RULES", 1)

@@ -98,7 +98,8 @@ def test_widths_lie_between_the_minimum_and_the_cap(spark, data):
 
 def test_one_account_report_is_read_without_the_others(spark, data, warehouse):
     slots = [(1, 0, "s1"), (1, 1, "s1"), (-2, 0, "s1"), (-2, 1, "s2")]
-    reports.account_reports(spark, data(slot_facts=FACTS, publisher_rules=RULES, slots=slots), warehouse=warehouse.location)
+    folder = data(slot_facts=FACTS, publisher_rules=RULES, slots=slots)
+    reports.account_reports(spark, folder, warehouse=warehouse.location)
     own = read_account(warehouse.account_reports, -2)
     assert rows(own, "account_id", "publisher", "requests") == [(-2, "alpha", 250), (-2, "星河", 5000000000)]
     assert len(own.inputFiles()) == 1

@@ -4,7 +4,7 @@ import json
 import random
 
 from slotmetrics.analytics.loads import response_statuses, verdicts
-from slotmetrics.functions.bodies import ITEM_FIELDS, ITEM_LIST, item_field_types, parse_response
+from slotmetrics.functions.bodies import ITEM_FIELDS, ITEM_LIST, field_types, item_shapes, parse_response
 from slotmetrics.operators.runs import run_records
 from slotmetrics.schemas import RESPONSES
 from tests.builders import body, frame, item, response
@@ -42,7 +42,8 @@ def decode_in_python(text):
 
 def test_damaged_bodies_are_decoded_as_by_a_strict_parser(spark):
     chance = random.Random(1)
-    seeds = [body(item(), error_code="x"), listing('[{"ds": -1.50e+3, "pid": true, "x": 0}, {}]'), '{"info":{},"data":null}']
+    bare_values = listing('[{"ds": -1.50e+3, "pid": true, "x": 0}, {}]')
+    seeds = [body(item(), error_code="x"), bare_values, '{"info":{},"data":null}']
     pieces = [*'{}[]",:\\ \n\t\'0.e-/', "null", "NaN", '"data":', '"info":"{}",', '"ds":1.0,', f'"{ITEM_LIST}":7,', ""]
     texts = []
     for _ in range(20_000):
@@ -88,7 +89,8 @@ def test_a_bad_ratio_loses_the_rest_of_its_answer_and_other_faults_one_item(spar
         item(pid=None, activeRatioDf=" "),
         item(),
     ]
-    assert [row[2:] for row in rows(verdicts(answers(spark, body(*items), body(item()))), "slot_pos", "item_pos", "rate", "verdict")] == [
+    judged = verdicts(answers(spark, body(*items), body(item())))
+    assert [row[2:] for row in rows(judged, "slot_pos", "item_pos", "rate", "verdict")] == [
         ("12.35%", "accepted"),
         ("0.00%", "missing_key"),
         ("0.00%", "too_long"),
@@ -101,8 +103,9 @@ def test_a_bad_ratio_loses_the_rest_of_its_answer_and_other_faults_one_item(spar
 
 def test_field_types_tell_strings_from_what_they_look_like(spark):
     text = listing(r'[{"a": "1", "b": 1e999, "c": "{}", "d": {"x": 1, "x": 2}, "e\"": "true", "f": [], "a": null}]')
-    [[fields]] = evaluate(spark, item_field_types, [text])
-    assert fields == [("a", "null"), ("b", "number"), ("c", "string"), ("d", "object"), ('e"', "string"), ("f", "array")]
+    overriding = text.replace('"data": {', f'"data": 1, "data": {{"{ITEM_LIST}": [{{"z": 1}}, 2], ')
+    fields = [("a", "null"), ("b", "number"), ("c", "string"), ("d", "object"), ('e"', "string"), ("f", "array")]
+    assert evaluate(spark, lambda text: field_types(item_shapes(text)[0]), [text, overriding]) == [fields, fields]
 
 
 def test_only_a_transport_error_fails_a_run(spark):

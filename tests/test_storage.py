@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from slotmetrics.plans import maintenance
 from slotmetrics.schemas import FACTS
 from slotmetrics.sources import database, storage
+from slotmetrics.sources.catalog import sync_catalog_table
 from slotmetrics.sources.exports import current_export, read_backup_files
 from slotmetrics.sources.tables import NULL_PARTITION, publish_version
 from tests.awkward import NAMES
@@ -19,7 +20,8 @@ from tests.comparing import rows
 
 SCHEMA = "key int, value string, day date"
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
-ODD_FACTS = [fact(place, name=name) for place, name in enumerate([*NAMES, "\\", "''", "\\'", "\0\u2028\x85", "'), (1);"])]
+ODD_NAMES = [*NAMES, "\\", "''", "\\'", "\0\u2028\x85", "'), (1);"]
+ODD_FACTS = [fact(place, name=name) for place, name in enumerate(ODD_NAMES)]
 OPENING = (
     "INSERT INTO `slot_facts` (`id`, `ds`, `pid`, `slot_name`, `requests`, `rate`, `impressions`, `clicks`, "
     "`revenue`, `create_time`) VALUES ("
@@ -75,7 +77,8 @@ def test_a_cluster_must_name_its_shared_folder_and_database():
 
 
 def test_a_backup_restores_exactly_and_replaces_what_was_there(spark, data, warehouse):
-    folder = data(slot_facts=ODD_FACTS, dump_lines=[(1, 1, f"{OPENING}999, '20240101', {', '.join(['NULL'] * 7)}, 1);".replace("NULL", "''"))])
+    older_row = OPENING + "999, '20240101', 's1', NULL, '', '', '', '', '', 1);"
+    folder = data(slot_facts=ODD_FACTS, dump_lines=[(1, 1, older_row)])
     assert maintenance.restore_dump(spark, folder, warehouse=warehouse.location).count() == 1
     maintenance.export_dump(spark, folder, warehouse=warehouse.location)
     backup = current_export(spark, warehouse.path("backup"))
@@ -111,13 +114,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     for name in "ab":
         (tmp_path / f"{name}.sql").write_bytes("".join(f"{name}{number}\r\n" for number in range(1, 800)).encode())
     lines = rows(read_backup_files(spark, str(tmp_path)), "dump_id", "line_no", "line_text")
-    assert lines == [(file, number, f"{name}{number}\r") for file, name in enumerate("ab", 1) for number in range(1, 800)]
+    assert lines == [(file, line, f"{name}{line}\r") for file, name in enumerate("ab", 1) for line in range(1, 800)]
 
 
 def test_database_is_recreated_and_keeps_values_exactly(spark):
     target = database.embedded_database(spark)
     database.write_facts(frame(spark, [fact(500)], FACTS), target)
-    database.write_facts(frame(spark, [*ODD_FACTS, fact(-(2**63), "20250330 "), fact(2**63 - 1, "20250228")], FACTS), target)
+    out_of_range = [fact(-(2**63), "20250330 "), fact(2**63 - 1, "20250228")]
+    database.write_facts(frame(spark, ODD_FACTS + out_of_range, FACTS), target)
     assert rows(database.read_facts_since(spark, target, date(2025, 3, 1)).drop("day")) == ODD_FACTS
 
 
@@ -134,3 +138,15 @@ def test_a_database_shows_no_credentials_and_takes_no_sql_as_its_table():
     assert "made-up" not in repr(database.Database("jdbc:x://h?password=made-up", {"password": "made-up"}))
     with pytest.raises(ValueError, match="table name"):
         database.Database("jdbc:x://h", table="facts; DROP TABLE runs")
+
+
+def test_a_catalog_table_follows_the_stored_table_and_removes_no_file(spark, table, warehouse):
+    earlier = table.read()
+    sync_catalog_table(table, "example")
+    assert rows(spark.table("example"), "key", "value", "day") == rows(earlier)
+    table.overwrite(frame(spark, [(9, "z", MONDAY)], SCHEMA))
+    sync_catalog_table(table, "example")
+    assert rows(spark.sql("SELECT key, day FROM example")) == [(9, MONDAY)]
+    assert earlier.count() == 3
+    with pytest.raises(ValueError, match="exists"):
+        sync_catalog_table(warehouse.facts, "example")

@@ -1,10 +1,12 @@
 """Streams give the same result as one batch, in any order of arrival and across stops."""
 
+from datetime import date
+
 import pytest
 
 from slotmetrics.plans import ingest, sql, streams
 from slotmetrics.sources.inputs import stream_table
-from slotmetrics.streaming import health, settings
+from slotmetrics.streaming import health
 from tests.awkward import awkward_tables
 from tests.builders import RULES, STARTED, body, fact, item, response
 from tests.comparing import assert_matches_sql, rows
@@ -55,7 +57,7 @@ def test_summary_restates_touched_days_only_and_drops_emptied_groups(spark, data
     streams.stream_restated_summary(spark, folder, warehouse=warehouse.location)
     data(responses=[response(1, 0, body(item(adzoneName="bravo")))])
     summary = streams.stream_restated_summary(spark, folder, warehouse=warehouse.location)
-    assert [(str(day), name) for day, name in rows(summary, "day", "publisher")] == [("2025-01-01", "alpha"), ("2025-03-30", "bravo")]
+    assert rows(summary, "day", "publisher") == [(date(2025, 1, 1), "alpha"), (date(2025, 3, 30), "bravo")]
     assert warehouse.summary.changed_since(1) == ["2025-03-30"]
 
 
@@ -75,15 +77,20 @@ def test_a_running_query_publishes_only_changed_accounts(spark, data, warehouse)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(health.login_table(warehouse).read(), "account_id", "needs_login", "batch_id") == [(1, False, 0), (32, True, 1)]
+    assert rows(warehouse.login_state.read(), "account_id", "needs_login", "batch_id") == [(1, False, 0), (32, True, 1)]
 
 
 def test_refused_posts_are_set_aside_once(spark, data, warehouse, stop_at):
-    texts = [("update_query_days", "31"), ("update_query_days", "3"), ("update_ad_slots", None), ("update_email_recipients", "x")]
+    texts = [
+        ("update_query_days", "31"),
+        ("update_query_days", "3"),
+        ("update_ad_slots", None),
+        ("update_email_recipients", "x"),
+    ]
     folder = data(setting_posts=[(post_id, 1, STARTED, *text) for post_id, text in enumerate(texts)])
     with stop_at("refused_posts", after=True):
         streams.stream_current_settings(spark, folder, warehouse=warehouse.location)
     current = streams.stream_current_settings(spark, folder, warehouse=warehouse.location)
     assert rows(current) == [(1, None, 3, "reports@example.com")]
-    refused = rows(settings.refusals_table(warehouse).read(), "post_id", "reason")
+    refused = rows(warehouse.refused_posts.read(), "post_id", "reason")
     assert refused == [(0, "invalid_look_back"), (2, "missing_field"), (3, "no_valid_address")]
