@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark free a checkpoint of this session once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a load compiles more classes than the default cache holds, so the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

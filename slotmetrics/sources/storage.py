@@ -42,7 +42,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # Joined inside the JVM, a long listing takes one call instead of several per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -124,6 +124,11 @@ class StoredTable:
         touched = self.partitions_of(rows)
         self.replace(touched, _without_keys(self.read(touched), rows, key).unionByName(rows), **marks)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have scattered over several folders. No row changes."""
+        if scattered := [name for name, folders in self.version().folders.items() if len(folders) > 1]:
+            self.replace(scattered, self.read(scattered))
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does not name. A retention job may remove them between runs."""
         used = {folder for folders in self.version().folders.values() for folder in folders}

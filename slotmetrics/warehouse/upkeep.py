@@ -12,6 +12,7 @@ from slotmetrics.operators.backups import Backup
 from slotmetrics.operators.facts import report_start, with_numbers
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.operators.report import full_report, publisher_summary, subtotal_rows, summary_rows
+from slotmetrics.schemas import FACT_COLUMNS
 from slotmetrics.sources.exports import export_report
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import NULL_PARTITION
@@ -62,8 +63,8 @@ def archive_days(warehouse: Warehouse, as_of: date) -> None:
     """
     first_day = report_start(as_of).isoformat()
     old_days = [day for day in _stored_days(warehouse) if day < first_day]
-    warehouse.archived_facts.append_new(warehouse.facts.read(old_days), ["id"])
-    warehouse.undated_facts.append_new(warehouse.facts.read([NULL_PARTITION]), ["id"])
+    warehouse.archived_facts.append_new(warehouse.facts.read(old_days), FACT_COLUMNS)
+    warehouse.undated_facts.append_new(warehouse.facts.read([NULL_PARTITION]), FACT_COLUMNS)
     warehouse.facts.drop([*old_days, NULL_PARTITION])
 
 

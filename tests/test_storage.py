@@ -55,6 +55,15 @@ def test_only_new_keys_are_appended_and_null_is_a_key(spark, table):
     assert rows(table.read([NULL_PARTITION]), "key", "value") == [(None, "c"), (4, "e")]
 
 
+def test_compacting_gathers_appends_and_changes_no_row(spark, table):
+    table.append_new(frame(spark, [(4, "e", MONDAY)], SCHEMA), ["key"])
+    before = rows(table.read())
+    table.compact()
+    assert rows(table.read()) == before
+    assert len(table.read().inputFiles()) == 3
+    assert table.changed_since(2) == ["2025-03-03"]
+
+
 def test_a_failed_write_changes_nothing(table):
     before = rows(table.read())
     with pytest.raises(Exception, match="broken"):
