@@ -33,9 +33,3 @@ def array_median(values: Column) -> Column:
 def array_mean(values: Column) -> Column:
     """The mean of an array of doubles, null if it is empty."""
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))
-
-
-def quartile_range(values: Column) -> Column:
-    """The distance between the quartiles of a sorted array, null if it is empty."""
-    quarter = F.shiftright(F.size(values), 2)
-    return F.get(values, F.size(values) - 1 - quarter) - F.get(values, quarter)

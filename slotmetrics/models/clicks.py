@@ -1,43 +1,47 @@
 """Scoring click patterns that may be invalid traffic."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotmetrics.functions.arrays import array_median, quartile_range
-from slotmetrics.functions.numbers import clip, share
-from slotmetrics.functions.windows import calendar_days
+from slotmetrics.functions.numbers import share
 from slotmetrics.operators.facts import current_numbers
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.sources.storage import materialize
 
+QUARTILES = [0.25, 0.5, 0.75]
+# The quartiles of a day's slots may be off by one in this many ranks, which keeps their summaries small.
+ACCURACY = 500
 # The quartiles of a normal distribution lie this many standard deviations apart.
 QUARTILES_APART = 1.349
 # The least standard deviation assumed for a log click ratio, so that a very steady slot is not flagged for a trifle.
 MIN_DEVIATION = 0.05
-SUSPECT_SCORE = 4.0
+# With fewer established slots on a day, a slot is judged by its own history alone.
+MIN_PEERS = 5
+SUSPECT_SCORE = 5.0
 
 
-def click_anomalies(facts: DataFrame, history_days: int = 28, min_history_days: int = 7) -> DataFrame:
-    """Score every current fact by how far its clicks per impression lie above normal.
+def click_anomalies(facts: DataFrame, min_history_days: int = 7) -> DataFrame:
+    """Score every current fact by how far its clicks per impression lie above normal, on a log scale.
 
-    ``own_z`` compares it with the slot's preceding days and ``peer_z`` with all slots on that day, both in
-    robust standard deviations of the logarithm. ``score`` is their geometric mean, so it is high only if
-    both are; with too little history it is half of ``peer_z``. Without usable counts it is 0.
+    A day's rise is its distance from the slot's median. ``own_z`` measures it against the slot's own
+    spread, and ``peer_z`` against the rises of all slots on that day, in robust standard deviations.
+    ``score`` is the lower of the two, so neither a restless slot nor a market-wide surge stands out.
+    A slot with too little history has only ``peer_z``, which then compares the ratio itself with its
+    peers'. Without usable counts the score is 0.
     """
-    observed = materialize(_click_ratios(facts))
-    peers = observed.groupBy("day").agg(F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"))
+    observed = materialize(_against_own_history(_click_ratios(facts), min_history_days))
+    quartiles = [F.percentile_approx(name, QUARTILES, ACCURACY).alias(f"peer_{name}") for name in ("rise", "value")]
+    peers = observed.groupBy("day").agg(*quartiles, F.count("rise").alias("peers"))
+
+    def against_peers(name: str) -> Column:
+        low, middle, high = (F.col(f"peer_{name}")[index] for index in range(3))
+        return _z_score(F.col(name) - middle, high - low)
 
-    history, quartiles = F.col("history"), F.col("quartiles")
-    own_z = F.when(F.size(history) >= min_history_days, _z_score(array_median(history), quartile_range(history)))
-    peer_z = _z_score(quartiles[1], quartiles[2] - quartiles[0])
-    own_excess, peer_excess = (clip(F.col(name), 0.0, math.inf) for name in ("own_z", "peer_z"))
+    peer_z = F.when(F.col("peers") >= MIN_PEERS, F.coalesce(against_peers("rise"), against_peers("value")))
     return (
         join_lookup(observed, peers, ["day"])
-        .withColumn("history", F.sort_array(F.collect_list("value").over(calendar_days(-history_days, -1))))
-        .select("pid", "day", "click_ratio", own_z.alias("own_z"), peer_z.alias("peer_z"))
-        .withColumn("score", F.coalesce(F.sqrt(own_excess * peer_excess), peer_excess / 2, F.lit(0.0)))
+        .select("pid", "day", "click_ratio", "usual_click_ratio", "own_z", peer_z.alias("peer_z"))
+        .withColumn("score", F.greatest(F.least("own_z", "peer_z"), F.lit(0.0)))
         .withColumn("is_suspect", F.col("score") >= SUSPECT_SCORE)
     )
 
@@ -54,5 +58,19 @@ def _click_ratios(facts: DataFrame) -> DataFrame:
     )
 
 
-def _z_score(center: Column, between_quartiles: Column) -> Column:
-    return (F.col("value") - center) / F.greatest(between_quartiles / QUARTILES_APART, "chance", F.lit(MIN_DEVIATION))
+def _against_own_history(ratios: DataFrame, min_history_days: int) -> DataFrame:
+    """Add each day's ``rise`` and ``own_z``, and the slot's usual ratio; all null if it has too few days."""
+    slot = Window.partitionBy("pid")
+    has_history = F.count("value").over(slot) >= min_history_days
+    quartiles = F.when(has_history, F.percentile("value", QUARTILES).over(slot))
+    low, middle, high = (F.col("quartiles")[index] for index in range(3))
+    return (
+        ratios.withColumn("quartiles", quartiles)
+        .withColumn("rise", F.col("value") - middle)
+        .withColumns({"usual_click_ratio": F.exp(middle), "own_z": _z_score(F.col("rise"), high - low)})
+        .drop("quartiles")
+    )
+
+
+def _z_score(distance: Column, between_quartiles: Column) -> Column:
+    return distance / F.greatest(between_quartiles / QUARTILES_APART, "chance", F.lit(MIN_DEVIATION))

@@ -256,11 +256,17 @@ def test_only_planted_click_bursts_are_flagged(spark, data):
     chance = random.Random(5)
 
     def clicking(ratio):
-        return lambda day: {"impressions": 100_000, "clicks": round(100_000 * ratio(day) * chance.gauss(1, 0.05))}
+        def metrics_on(day):
+            market = 3 if day == 55 else 1
+            return {"impressions": 100_000, "clicks": round(100_000 * ratio(day) * market * chance.gauss(1, 0.05))}
+
+        return metrics_on
 
     slots = {f"usual{number}": clicking(lambda _, number=number: 0.01 + number / 2000) for number in range(30)} | {
         "always high": clicking(lambda _: 0.05),
         "burst": clicking(lambda day: 0.15 if day in (40, 41) else 0.015),
+        "burst from below": clicking(lambda day: 0.005 if day == 0 else 0.001),
+        "new": lambda day: day == 69 and {"impressions": 1000, "clicks": 900},
         "tiny": lambda day: {"impressions": 9, "clicks": int(day == 30)},
         "junk": lambda _: {"impressions": "", "clicks": -1},
     }
@@ -268,7 +274,8 @@ def test_only_planted_click_bursts_are_flagged(spark, data):
     scores = estimates.invalid_traffic_scores(spark, data(slot_facts=facts))
     assert scores.where("score >= 0").count() == len(facts)
     flagged = rows(scores.where("is_suspect"), "pid", "day")
-    assert [(pid, (day - FIRST_DAY).days) for pid, day in flagged] == [("burst", 40), ("burst", 41)]
+    planted = [("burst", 40), ("burst", 41), ("burst from below", 0), ("new", 69)]
+    assert [(pid, (day - FIRST_DAY).days) for pid, day in flagged] == planted
 
 
 def test_publisher_words_are_proposed_but_not_formats_apps_or_placeholders(spark, data):
