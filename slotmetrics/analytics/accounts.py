@@ -9,7 +9,6 @@ from slotmetrics import defaults
 from slotmetrics.functions.dates import clock_seconds, second_of_day
 from slotmetrics.functions.forms import split_slot_list
 from slotmetrics.functions.totals import total_of_totals
-from slotmetrics.operators.facts import dated
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import carry_forward
 from slotmetrics.operators.responses import decode_responses, is_readable, is_refused, without_copies
@@ -36,43 +35,6 @@ def outbox(summaries: DataFrame, posts: DataFrame) -> DataFrame:
     return addressed.fillna({"recipients": ADDRESS_SEPARATOR.join(defaults.RECIPIENTS)})
 
 
-def missing_days(slots: DataFrame, facts: DataFrame, as_of: date) -> DataFrame:
-    """The days that can still be fetched and that a listed slot has no fact for.
-
-    ``is_gap`` tells a hole in the slot's history from days before it started or after it stopped.
-    """
-
-    def day_bit(days_back: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), days_back)
-
-    # A slot's whole history shrinks to one row, with a bit for each day within reach.
-    age = F.datediff(F.lit(as_of), "day")
-    coverage = (
-        dated(facts)
-        .groupBy("pid")
-        .agg(
-            F.bit_or(F.when(age.between(1, defaults.MAX_DAYS_BACK), day_bit(age))).alias("filled"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
-    )
-    listed = slots.where(F.col("pid") != "").select("account_id", "pid").distinct()
-    request_day = F.date_sub(F.lit(as_of), "days_back")
-    inside_history = request_day.between(F.col("first_day"), F.col("last_day"))
-    return (
-        join_lookup(listed, coverage, ["pid"], "left")
-        .withColumn("days_back", F.explode(F.sequence(F.lit(1), F.lit(defaults.MAX_DAYS_BACK))))
-        .where(F.coalesce("filled", F.lit(0)).bitwiseAND(day_bit(F.col("days_back"))) == 0)
-        .select(
-            "account_id",
-            "pid",
-            request_day.alias("request_day"),
-            "days_back",
-            F.coalesce(inside_history, F.lit(False)).alias("is_gap"),
-        )
-    )
-
-
 def outages(responses: DataFrame) -> DataFrame:
     """Stretches of an account's runs in which every readable answer reported an expired login."""
     runs = (

@@ -48,11 +48,12 @@ _OPTIONS = {
     "files": {"help": "a backup file, or a folder of them"},
     "files_per_batch": {"type": int, "help": "the most files to read in one batch"},
     "held_back_days": {"type": int, "help": "how many of the last days to test on instead of learning from"},
-    "labels": {"type": json.loads, "help": "column headers, as a JSON object"},
+    "labels": {"type": json.loads, "help": "your words for column names, TOTAL, other and unknown, as JSON"},
     "seed": {"type": int, "help": "picks another sample"},
     "upstream": {"type": _upstream, "help": "the address of the report service"},
     "wanted": {"nargs": "+", "help": "the texts to look for"},
     "warehouse": {"help": "the folder of the stored tables"},
+    "waves": {"type": int, "help": "in how many parts to send the requests; each lands before the next"},
 }
 
 

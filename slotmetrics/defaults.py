@@ -9,6 +9,7 @@ LOAD_DATE = date(2025, 4, 14)
 # The daily schedule, in UTC.
 FETCH_TIME = time(12, 15)
 REPORT_TIME = time(12, 30)
+BACKFILL_TIME = time(13, 0)
 
 # How many days the report reaches back.
 REPORT_DAYS = 30

@@ -5,6 +5,8 @@ A body looks like ``{"info": {"errorCode": ...}, "data": {"clickMonitorParamList
 first value and respells bare numbers. The helpers here prepare the text so that it does neither.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ _RENAMED_BODY = f"struct<info: struct<error_code: string>, data: struct<items: {
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _ANY_BARE_NUMBER = r":\s*+[-0-9]"
-_BARE_NUMBER_FIELD = rf'("(?:errorCode|{"|".join(ITEM_FIELDS)})"\s*+:\s*+)({_JSON_NUMBER})'
-_SECTION_AS_STRING = rf'"(?:info|data|{ITEM_LIST})"\s*+:\s*+"'
+# A key with escapes may spell any of the names, so it is treated like them.
+_ESCAPED_KEY = r"\w*+(?:\\u\w++)++"
+_BARE_NUMBER_FIELD = rf'("(?:errorCode|{"|".join(ITEM_FIELDS)}|{_ESCAPED_KEY})"\s*+:\s*+)({_JSON_NUMBER})'
+_SECTION_AS_STRING = rf'"(?:info|data|{ITEM_LIST}|{_ESCAPED_KEY})"\s*+:\s*+"'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _TYPE_BY_INITIAL = {"_": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -75,7 +79,7 @@ def field_types(shape: Column) -> Column:
     return F.transform(F.array_distinct(keys), describe)
 
 
-def _keep_if(value: Column, condition) -> Column:
+def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     """``value`` if it meets the condition, else null. Unlike ``when``, this evaluates it only once."""
     return F.get(F.filter(F.array(value), condition), 0)
 

@@ -31,7 +31,8 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     """Join with each hot key of ``rows`` split into shards. Only the partners of hot keys are repeated.
 
     The keys must have the same types on both sides. Null counts as a key to be split, though it matches
-    nothing. The shard follows from the row's content, so a retried task sends every row to the same place.
+    nothing. The shard follows from the row's content, so a retried task sends every row to the same place;
+    drop exact copies first, as they would all share one shard.
     """
     hot_keys = (
         rows.groupBy(F.xxhash64(*keys).alias("_key"))

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotmetrics.labels import OTHER, UNKNOWN, Labels, label
 from slotmetrics.operators.joins import join_lookup
 
-OTHER = "other"
-UNKNOWN = "unknown"
-
 MAX_INLINE_RULES = 500
 
 
@@ -28,10 +26,10 @@ class PublisherRules:
     one is matched by joining it to the substrings of the distinct names.
     """
 
-    def __init__(self, table: DataFrame, other: str = OTHER, unknown: str = UNKNOWN):
+    def __init__(self, table: DataFrame, labels: Labels = None):
         self.table = table
-        self.other = other
-        self.unknown = unknown
+        self.other = label(OTHER, labels)
+        self.unknown = label(UNKNOWN, labels)
         first = table.select("rule_pos", "keyword").orderBy("rule_pos").take(MAX_INLINE_RULES + 1)
         self._inline = dict(first) if len(first) <= MAX_INLINE_RULES else None
 

@@ -1,21 +1,18 @@
 """The daily report: slot rows grouped by day and publisher, with subtotals."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotmetrics.functions.dates import display_date
 from slotmetrics.functions.totals import report_totals, total
+from slotmetrics.labels import SUBTOTAL_MARKER, Labels, label
 from slotmetrics.operators.facts import with_numbers
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import number_rows
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.schemas import FACT_VALUES, REPORT_COLUMNS
-from slotmetrics.sources.storage import materialize
 
 GROUP = ("day", "publisher")
-SUBTOTAL_MARKER = "TOTAL"
 
 # Column widths of the two outputs, in characters.
 MINIMUM_WIDTHS = {
@@ -38,7 +35,7 @@ def publisher_summary(facts: DataFrame, rules: PublisherRules, count_as: str | N
     return with_numbers(rules.assign(facts)).groupBy(*GROUP).agg(*count, *report_totals())
 
 
-def subtotal_rows(facts: DataFrame, rules: PublisherRules, marker: str = SUBTOTAL_MARKER) -> DataFrame:
+def subtotal_rows(facts: DataFrame, rules: PublisherRules, labels: Labels = None) -> DataFrame:
     """One report row per day and publisher, with the first ids of the day and the group, which order them."""
     groups = with_numbers(rules.assign(facts)).groupBy(*GROUP).agg(F.min("id").alias("group_order"), *report_totals())
     return groups.select(
@@ -47,7 +44,7 @@ def subtotal_rows(facts: DataFrame, rules: PublisherRules, marker: str = SUBTOTA
         "group_order",
         F.lit("subtotal").alias("row_kind"),
         display_date(F.col("day")).alias("ds"),
-        F.lit(marker).alias("pid"),
+        F.lit(label(SUBTOTAL_MARKER, labels)).alias("pid"),
         F.col("publisher").alias("slot_name"),
         F.col("requests").cast("string"),
         "rate",
@@ -75,14 +72,12 @@ def summary_rows(subtotals: DataFrame) -> DataFrame:
     return number_rows(subtotals, ["day_order", "group_order"]).select("pos", *REPORT_COLUMNS)
 
 
-def full_report(facts: DataFrame, rules: PublisherRules, subtotals: DataFrame | None = None) -> DataFrame:
+def full_report(facts: DataFrame, rules: PublisherRules, subtotals: DataFrame) -> DataFrame:
     """Lay out dated facts: days and their publishers as first seen, each group's facts and then its subtotal.
 
     A blank row ends each day. The rows are range-sorted as a whole, so a large day or publisher is
-    spread over many tasks like any other stretch. Pass ``subtotals`` if they are computed already.
+    spread over many tasks like any other stretch. ``subtotals`` is read several times, so materialize it.
     """
-    if subtotals is None:
-        subtotals = materialize(subtotal_rows(facts, rules))
     places = subtotals.select(*GROUP, "day_order", "group_order")
     rows = (
         join_lookup(rules.assign(detail_rows(facts)), places, GROUP)
@@ -94,12 +89,12 @@ def full_report(facts: DataFrame, rules: PublisherRules, subtotals: DataFrame |
     return ordered.select("pos", "row_kind", *REPORT_COLUMNS)
 
 
-def display_columns(rows: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+def display_columns(rows: DataFrame, labels: Labels = None) -> DataFrame:
     """The eight report columns in order, each under its label or else its name."""
-    return rows.select(*(F.col(name).alias((labels or {}).get(name, name)) for name in REPORT_COLUMNS))
+    return rows.select(*(F.col(name).alias(label(name, labels)) for name in REPORT_COLUMNS))
 
 
-def column_widths(facts: DataFrame, rules: PublisherRules, labels: Mapping[str, str] | None = None) -> DataFrame:
+def column_widths(facts: DataFrame, rules: PublisherRules, labels: Labels = None) -> DataFrame:
     """For each output and column, the length of its longest cell or header, and the width that fits it.
 
     Widths do not depend on the order of rows, so the report is measured without being laid out.
@@ -107,11 +102,11 @@ def column_widths(facts: DataFrame, rules: PublisherRules, labels: Mapping[str,
     lengths = [F.length(name).alias(name) for name in REPORT_COLUMNS]
     cells = detail_rows(facts).select(F.lit("detail").alias("sheet"), *lengths)
     in_both = F.explode(F.lit(["detail", "summary"])).alias("sheet")
-    cells = cells.unionByName(subtotal_rows(facts, rules).select(in_both, *lengths))
+    cells = cells.unionByName(subtotal_rows(facts, rules, labels).select(in_both, *lengths))
 
     measured = []
     for name, minimum in MINIMUM_WIDTHS.items():
-        longest = F.greatest(F.max(name), F.lit(len((labels or {}).get(name, name))))
+        longest = F.greatest(F.max(name), F.lit(len(label(name, labels))))
         width = F.greatest(F.least(longest + WIDTH_PADDING, F.lit(MAXIMUM_WIDTH)), F.lit(minimum))
         measured.append(F.struct(F.lit(name).alias("column_name"), longest.alias("longest"), width.alias("width")))
     return cells.groupBy("sheet").agg(F.array(*measured).alias("columns")).select("sheet", F.inline("columns"))

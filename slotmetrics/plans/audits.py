@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotmetrics.analytics import accounts, loads, publishers, quality
+from slotmetrics.analytics import accounts, gaps, loads, publishers, quality
 from slotmetrics.defaults import REPORT_DATE
 from slotmetrics.sources.inputs import read_facts, read_responses, read_rules, read_table
 
@@ -46,7 +46,7 @@ def missed_runs(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
 
 def missing_day_requests(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The backfill to make: which listed slots lack which of the days that can still be fetched."""
-    return accounts.missing_days(read_table(spark, data_dir, "slots"), read_facts(spark, data_dir), as_of)
+    return gaps.missing_days(read_table(spark, data_dir, "slots"), read_facts(spark, data_dir), as_of)
 
 
 def slot_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Fetching answers, loading them, and the entry points that run from there to the report."""
 
-from collections.abc import Mapping
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.defaults import DAYS_BACK, FETCH_TIME, LOAD_DATE
+from slotmetrics.analytics.gaps import gap_requests, unfilled_requests
+from slotmetrics.defaults import BACKFILL_TIME, DAYS_BACK, FETCH_TIME, LOAD_DATE, MAX_DAYS_BACK
 from slotmetrics.functions.dates import lookback_date
+from slotmetrics.labels import Labels
 from slotmetrics.operators.report import publisher_summary, restated_subtotals
 from slotmetrics.operators.runs import plan_requests
-from slotmetrics.operators.settings import due_slots
+from slotmetrics.operators.settings import due_slots, slot_lists
 from slotmetrics.schemas import FACT_COLUMNS
 from slotmetrics.sources.inputs import read_facts, read_responses, read_rules, read_table
 from slotmetrics.sources.upstream import Upstream, recorded_upstream
@@ -34,6 +35,7 @@ def daily_fetch(
     at: time = FETCH_TIME,
     days_back: int = DAYS_BACK,
     upstream: Upstream | None = None,
+    waves: int = 1,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Request one day for every slot on the default lists, and land each answer or transport error.
@@ -44,7 +46,8 @@ def daily_fetch(
     request_day = lookback_date(as_of, days_back)
     due = read_table(spark, data_dir, "slots").withColumn("request_day", F.lit(request_day))
     upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
-    landed = fetch_reports(Warehouse(spark, warehouse), due, upstream, datetime.combine(as_of, at), days_back=days_back)
+    store = Warehouse(spark, warehouse)
+    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), waves, days_back=days_back)
     return landed.select("account_id", "slot_pos", "pid", "request_day", "payload", "body", "error")
 
 
@@ -85,12 +88,37 @@ def backfill_day(
     return restated_subtotals(store.facts.read(days, before), store.facts.read(days), read_rules(spark, data_dir))
 
 
+def backfill_missing_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = LOAD_DATE,
+    at: time = BACKFILL_TIME,
+    upstream: Upstream | None = None,
+    waves: int = 1,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Fetch and load every day within reach that a currently listed slot has no fact for.
+
+    Returns, per requested day, how many requests were sent and how many of them still lack their fact.
+    """
+    store = Warehouse(spark, warehouse)
+    start_fact_table(store, read_facts(spark, data_dir))
+    slots = slot_lists(read_table(spark, data_dir, "setting_posts"), read_table(spark, data_dir, "slots"))
+    due = gap_requests(slots, read_trailing_days(store, as_of), as_of)
+    upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
+    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), waves, max_days_back=MAX_DAYS_BACK)
+    upsert_responses(store, landed)
+    record_runs(store, landed)
+    return unfilled_requests(landed, read_trailing_days(store, as_of), as_of)
+
+
 def manual_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
     as_of: date = LOAD_DATE,
-    labels: Mapping[str, str] | None = None,
+    labels: Labels = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Load all landed answers and export both report outputs, even if runs failed. Returns the summary."""
@@ -98,7 +126,7 @@ def manual_refresh(
     start_fact_table(store, read_facts(spark, data_dir))
     upsert_responses(store, responses)
     record_runs(store, responses)
-    return publish_report(store, read_rules(spark, data_dir), as_of, labels)
+    return publish_report(store, read_rules(spark, data_dir, labels), as_of, labels)
 
 
 def daily_cycle(
@@ -108,7 +136,8 @@ def daily_cycle(
     as_of: date = LOAD_DATE,
     at: time = FETCH_TIME,
     upstream: Upstream | None = None,
-    labels: Mapping[str, str] | None = None,
+    waves: int = 1,
+    labels: Labels = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """The whole day's work: fetch what the settings ask for, load it, record the runs and export the report.
@@ -116,10 +145,10 @@ def daily_cycle(
     Returns the typed subtotals. Repeating a call resumes it without sending landed requests again; give
     another time ``at`` for a second cycle on the same date.
     """
-    store, rules = Warehouse(spark, warehouse), read_rules(spark, data_dir)
+    store, rules = Warehouse(spark, warehouse), read_rules(spark, data_dir, labels)
     due = due_slots(read_table(spark, data_dir, "setting_posts"), read_table(spark, data_dir, "slots"), as_of)
     upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
-    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at))
+    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), waves)
     start_fact_table(store, read_facts(spark, data_dir))
     upsert_responses(store, landed)
     record_runs(store, landed)

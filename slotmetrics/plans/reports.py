@@ -1,6 +1,5 @@
 """The daily report and its variants."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from slotmetrics.analytics.accounts import outbox
 from slotmetrics.analytics.publishers import account_summaries
 from slotmetrics.defaults import REPORT_DATE
+from slotmetrics.labels import Labels
 from slotmetrics.operators import report
 from slotmetrics.operators.facts import trailing_days
 from slotmetrics.operators.settings import slot_lists
 from slotmetrics.sources.exports import export_report
 from slotmetrics.sources.inputs import read_facts, read_rules, read_table
+from slotmetrics.sources.storage import materialize
 from slotmetrics.warehouse.layout import Warehouse, with_account_bucket
 
 
@@ -26,11 +27,12 @@ def daily_report_detail(
     data_dir: str,
     *,
     as_of: date = REPORT_DATE,
-    labels: Mapping[str, str] | None = None,
+    labels: Labels = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Export the trailing facts in order of arrival, with a subtotal per day and publisher."""
-    detail = report.full_report(trailing_days(read_facts(spark, data_dir), as_of), read_rules(spark, data_dir))
+    facts, rules = trailing_days(read_facts(spark, data_dir), as_of), read_rules(spark, data_dir, labels)
+    detail = report.full_report(facts, rules, materialize(report.subtotal_rows(facts, rules, labels)))
     export_report(Warehouse(spark, warehouse).path("report_detail"), detail=detail, labels=labels)
     return detail
 
@@ -40,21 +42,22 @@ def daily_report_summary(
     data_dir: str,
     *,
     as_of: date = REPORT_DATE,
-    labels: Mapping[str, str] | None = None,
+    labels: Labels = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Export the report's subtotal rows alone, in the same order."""
-    subtotals = report.subtotal_rows(trailing_days(read_facts(spark, data_dir), as_of), read_rules(spark, data_dir))
-    summary = report.summary_rows(subtotals)
+    facts, rules = trailing_days(read_facts(spark, data_dir), as_of), read_rules(spark, data_dir, labels)
+    summary = report.summary_rows(report.subtotal_rows(facts, rules, labels))
     export_report(Warehouse(spark, warehouse).path("report_summary"), summary=summary, labels=labels)
     return summary
 
 
 def report_column_widths(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, labels: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, labels: Labels = None
 ) -> DataFrame:
     """The width that each column of both report outputs needs in a spreadsheet."""
-    return report.column_widths(trailing_days(read_facts(spark, data_dir), as_of), read_rules(spark, data_dir), labels)
+    facts, rules = trailing_days(read_facts(spark, data_dir), as_of), read_rules(spark, data_dir, labels)
+    return report.column_widths(facts, rules, labels)
 
 
 def account_reports(

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmetrics.defaults import LOAD_DATE
+from slotmetrics.labels import Labels
 from slotmetrics.schemas import REPORT_COLUMNS
 from slotmetrics.sources.inputs import read_facts, read_rules, stream_table
 from slotmetrics.streaming import facts, health, runs, settings
@@ -44,6 +45,7 @@ def stream_report_refresh(
     data_dir: str,
     *,
     as_of: date = LOAD_DATE,
+    labels: Labels = None,
     files_per_batch: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
@@ -51,7 +53,7 @@ def stream_report_refresh(
     store = Warehouse(spark, warehouse)
     start_fact_table(store, read_facts(spark, data_dir))
     facts.follow_responses(stream_table(spark, data_dir, "responses", files_per_batch), store).awaitTermination()
-    return publish_report(store, read_rules(spark, data_dir), as_of)
+    return publish_report(store, read_rules(spark, data_dir, labels), as_of, labels)
 
 
 def stream_appended_summary(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotmetrics.labels import Labels
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.schemas import INPUT_TABLES
 
@@ -35,9 +36,9 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> PublisherRules:
+def read_rules(spark: SparkSession, data_dir: str, labels: Labels = None) -> PublisherRules:
     """Read the keywords that assign slots to publishers."""
-    return PublisherRules(read_table(spark, data_dir, "publisher_rules"))
+    return PublisherRules(read_table(spark, data_dir, "publisher_rules"), labels)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -91,9 +91,9 @@ class StoredTable:
         wanted = folders if partitions is None else partitions
         paths = [f"{self.location}/{folder}" for name in wanted for folder in folders.get(name, [])]
         if not paths:
-            return self._empty()
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.location}/data")
-        return reader.parquet(*paths).select(self._empty().columns)
+        return reader.parquet(*paths).select(no_rows(self.spark, self.schema).columns)
 
     def overwrite(self, rows: DataFrame, **marks: int) -> None:
         """Drop the table's content and marks, and recreate it from ``rows``."""
@@ -136,14 +136,11 @@ class StoredTable:
         written = (folder for write in writes for (folder,) in self._folders_in(f"data/{write}").values())
         return [f"{self.location}/{folder}" for folder in written if folder not in used]
 
-    def _empty(self) -> DataFrame:
-        return self.spark.range(0).select(F.lit(None).cast(f"struct<{self.schema}>").alias("row")).select("row.*")
-
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"data/write=w{uuid.uuid4().hex}"
         partitioning = [self.partition_by] if self.partition_by else []
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = rows.to(self._empty().schema).hint("rebalance", *partitioning)
+        arranged = rows.to(no_rows(self.spark, self.schema).schema).hint("rebalance", *partitioning)
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*partitioning, *self.sort_by)
         arranged.write.partitionBy(*partitioning).parquet(f"{self.location}/{folder}")
@@ -157,6 +154,11 @@ class StoredTable:
         return {name.removeprefix(prefix): [f"{write}/{name}"] for name in names if name.startswith(prefix)}
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
 def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     taken = others.select(F.struct(*key).alias("_taken")).distinct()
     return rows.join(taken, F.struct(*key) == F.col("_taken"), "left_anti")

@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotmetrics.functions.dates import utc_now
 from slotmetrics.operators.responses import without_copies
 from slotmetrics.operators.runs import plan_requests
 from slotmetrics.schemas import RESPONSE_KEY, RESPONSES
 from slotmetrics.sources.storage import list_names
+from slotmetrics.sources.tables import no_rows
 from slotmetrics.sources.upstream import Upstream
 from slotmetrics.warehouse.layout import Warehouse
 
@@ -23,25 +25,32 @@ _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def fetch_reports(
-    warehouse: Warehouse, due: DataFrame, upstream: Upstream, started: datetime, **arguments: int
+    warehouse: Warehouse, due: DataFrame, upstream: Upstream, started: datetime, waves: int = 1, **arguments: int
 ) -> DataFrame:
     """Ask the upstream for every due list entry, and return the answers as they have landed.
 
     ``started`` names the fetch. Its requests are stored before any is sent, so a second call with the
     same time resumes those requests, whatever ``due`` has become, and sends only what has not landed.
     It must come with the same ``arguments``, lest a different fetch be mistaken for a repeat.
+
+    Requests go out in ``waves``. Each lands before the next begins, so more waves mean less to repeat.
     """
     name = f"{started:%Y%m%dT%H%M%S}"
-    requests = warehouse.table(f"requests/{name}", REQUESTS)
+    requests = warehouse.table(f"requests/{name}", f"{REQUESTS}, wave int", "wave")
     if not requests.exists():
-        requests.overwrite(plan_requests(due, started), **arguments)
+        wave = F.pmod(F.hash(*RESPONSE_KEY), F.lit(waves))
+        requests.overwrite(plan_requests(due, started).withColumn("wave", wave), **arguments)
     elif requests.version().marks != arguments:
         raise ValueError(f"a different fetch started at {started}; give this one another time")
 
     landing = warehouse.path("landing", name)
-    reader = warehouse.spark.read.schema(LANDED)
-    pending = requests.read()
-    if list_names(warehouse.spark, landing):
-        pending = pending.join(reader.parquet(landing), list(RESPONSE_KEY), "left_anti")
-    upstream(pending).withColumn("landed_at", utc_now()).write.options(**_COMMIT_EACH_TASK).parquet(landing, "append")
-    return without_copies(reader.parquet(landing))
+    landed_before = _read_landed(warehouse.spark, landing)
+    for wave in requests.partitions():
+        pending = requests.read([wave]).drop("wave").join(landed_before, list(RESPONSE_KEY), "left_anti")
+        answers = upstream(pending).withColumn("landed_at", utc_now())
+        answers.write.options(**_COMMIT_EACH_TASK).parquet(landing, "append")
+    return without_copies(_read_landed(warehouse.spark, landing))
+
+
+def _read_landed(spark: SparkSession, landing: str) -> DataFrame:
+    return spark.read.schema(LANDED).parquet(landing) if list_names(spark, landing) else no_rows(spark, LANDED)

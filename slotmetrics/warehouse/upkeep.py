@@ -1,6 +1,5 @@
 """Reporting from, restoring and trimming the stored fact table."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics.functions.totals import total
+from slotmetrics.labels import Labels
 from slotmetrics.operators.backups import Backup
 from slotmetrics.operators.facts import report_start, with_numbers
 from slotmetrics.operators.publishers import PublisherRules
@@ -25,12 +25,10 @@ def read_trailing_days(warehouse: Warehouse, as_of: date) -> DataFrame:
     return warehouse.facts.read(day for day in _stored_days(warehouse) if day >= first_day)
 
 
-def publish_report(
-    warehouse: Warehouse, rules: PublisherRules, as_of: date, labels: Mapping[str, str] | None = None
-) -> DataFrame:
+def publish_report(warehouse: Warehouse, rules: PublisherRules, as_of: date, labels: Labels = None) -> DataFrame:
     """Build both report outputs from the stored facts and make them the current export. Returns the summary."""
     facts = read_trailing_days(warehouse, as_of)
-    subtotals = materialize(subtotal_rows(facts, rules))
+    subtotals = materialize(subtotal_rows(facts, rules, labels))
     summary = summary_rows(subtotals)
     export_report(warehouse.path("report"), full_report(facts, rules, subtotals), summary, labels)
     return summary

@@ -48,7 +48,7 @@ def service(sent):
 def test_every_entry_is_sent_once_and_a_failure_stops_no_other(spark, data, warehouse, service, sent):
     folder = data(slots=SLOTS)
     for _ in range(2):
-        landed = ingest.daily_fetch(spark, folder, days_back=3, upstream=service, warehouse=warehouse.location)
+        landed = ingest.daily_fetch(spark, folder, days_back=3, upstream=service, waves=2, warehouse=warehouse.location)
         assert rows(landed, "account_id", "slot_pos", "pid") == SLOTS
         assert rows(landed.where("body is null"), "pid", "error") == [("down", "timed out")]
     payloads = [json.loads(line) for line in sent.read_text().splitlines()]
@@ -107,6 +107,15 @@ def test_cycle_resumes_its_own_requests_and_a_later_one_follows_new_settings(
     assert warehouse.runs.read().count() == 4
 
 
+def test_backfill_asks_only_for_what_is_missing(spark, data, warehouse, service, sent):
+    folder = data(slots=[(1, 0, "s1"), (1, 1, "s1"), (1, 2, "down"), (1, 3, "")], slot_facts=[fact(1, "20250401")])
+    first = ingest.backfill_missing_days(spark, folder, upstream=service, warehouse=warehouse.location)
+    assert rows(first, F.sum("request_count"), F.sum("still_missing")) == [(59, 30)]
+    second = ingest.backfill_missing_days(spark, folder, at=time(14), upstream=service, warehouse=warehouse.location)
+    assert rows(second, F.sum("request_count"), F.sum("still_missing")) == [(30, 30)]
+    assert len(sent.read_text().splitlines()) == 89
+
+
 def test_http_transport_posts_json_and_keeps_the_cookie_out_of_the_answer(monkeypatch):
     def echo(request, timeout):
         text = f"{request.get_method()} {request.data.decode()} {request.get_header('Cookie')} {timeout}"

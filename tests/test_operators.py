@@ -88,7 +88,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(skewed, monkeypatch
 def test_rules_match_literally_and_by_priority(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(publishers, "MAX_INLINE_RULES", inline_limit)
     table = frame(spark, [(9, "bravo"), (2, "alpha"), (5, "i.o+"), (7, "😀")], INPUT_TABLES["publisher_rules"])
-    rules = publishers.PublisherRules(table, other="其他")
+    rules = publishers.PublisherRules(table, {"other": "其他"})
     expected = [
         (None, "unknown", []),
         ("", "其他", []),

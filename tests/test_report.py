@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from slotmetrics.operators.report import SUBTOTAL_MARKER
+from slotmetrics.labels import SUBTOTAL_MARKER
 from slotmetrics.plans import reports
 from slotmetrics.schemas import REPORT_COLUMNS
 from slotmetrics.sources.exports import current_export, export_report
@@ -60,6 +60,12 @@ def test_a_slot_named_like_the_marker_is_summed_like_any_other(spark, data):
     assert rows(summary, "requests", "revenue") == [("200", "0.12")]
 
 
+def test_the_marker_and_the_fallback_publishers_can_be_relabelled(spark, data):
+    labels = {"TOTAL": "Summe", "other": "sonstige", "unknown": "unbekannt"}
+    summary = reports.daily_report_summary(spark, data(slot_facts=[fact(1), fact(2, name=None)]), labels=labels)
+    assert rows(summary, "pid", "slot_name") == [("Summe", "sonstige"), ("Summe", "unbekannt")]
+
+
 def test_export_keeps_order_and_odd_text_across_many_files(spark, awkward_data, warehouse, many_partitions):
     labels = {"ds": "日期", "revenue": "revenue, est."}
     detail = reports.daily_report_detail(spark, awkward_data, labels=labels, warehouse=warehouse.location)

@@ -66,6 +66,8 @@ def test_statuses(spark):
         '{"data": null, "info": {"errorCode": 4.0}}': ("empty", "4.0", 0),
         '{"data": "busy", "data": {"clickMonitorParamList": 0, "clickMonitorParamList": [{}]}}': ("ok", None, 1),
         '{"data": {}, "data": "{}"}': ("malformed", None, 0),
+        r'{"d\u0061ta": "{}"}': ("malformed", None, 0),
+        r'{"\u0069nfo": {"error\u0043ode": 1.50}}': ("empty", "1.50", 0),
         listing("[{}, null]"): ("malformed", None, 0),
         body(item()) + "<html>": ("malformed", None, 0),
         "": ("malformed", None, 0),
