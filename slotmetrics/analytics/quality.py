@@ -7,7 +7,7 @@ from slotmetrics import defaults
 from slotmetrics.functions.dates import SECONDS_PER_DAY, clock_seconds, midnight_seconds, parse_day
 from slotmetrics.functions.numbers import NUMBER, parse_metric, to_number_or_null
 from slotmetrics.functions.totals import total
-from slotmetrics.operators.facts import current_facts, dated, type_facts, with_day, with_numbers
+from slotmetrics.operators.facts import current_facts, dated, with_day, with_numbers
 from slotmetrics.operators.ordering import last_per_key, top_per_group
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.operators.report import GROUP
@@ -51,15 +51,19 @@ def implausible(facts: DataFrame) -> DataFrame:
 
 def inflation(facts: DataFrame, rules: PublisherRules) -> DataFrame:
     """Each subtotal as the report sums it, beside what it would be without superseded writes."""
+    columns = ["day", "slot_name", "revenue"]
+    # Stacking the two sides, rather than flagging each fact, spares joining the table to itself.
+    reported = dated(facts).select(*columns, F.lit(False).alias("is_current"))
+    current = current_facts(facts, "slot_name", "revenue").select(*columns, F.lit(True).alias("is_current"))
+    is_current = F.col("is_current")
     return (
-        type_facts(facts, rules)
-        .where(F.col("day").isNotNull())
+        with_numbers(rules.assign(reported.unionByName(current)))
         .groupBy(*GROUP)
         .agg(
-            F.count("*").alias("fact_count"),
-            F.count_if("is_current").alias("current_count"),
-            total(F.col("revenue")).alias("reported_revenue"),
-            total(F.when(F.col("is_current"), F.col("revenue"))).alias("current_revenue"),
+            F.count_if(~is_current).alias("fact_count"),
+            F.count_if(is_current).alias("current_count"),
+            total(F.when(~is_current, F.col("revenue"))).alias("reported_revenue"),
+            total(F.when(is_current, F.col("revenue"))).alias("current_revenue"),
         )
         .withColumn("excess_revenue", F.try_subtract("reported_revenue", "current_revenue"))
     )

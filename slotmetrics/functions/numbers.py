@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slotmetrics.functions.reuse import built_once
+
 NUMBER = "decimal(28,6)"
 PERCENT = "decimal(18,6)"
 
@@ -30,6 +32,7 @@ def parse_percent(text: Column) -> Column:
     return F.when(text.contains("%") & digits.rlike(_UNSIGNED), digits.try_cast(PERCENT))
 
 
+@built_once
 def parse_metric(name: str) -> Column:
     """The typed value of the metric column ``name``: a percent for the rate, else a number."""
     return parse_percent(F.col(name)) if name == "rate" else to_number_or_null(F.col(name))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slotmetrics.functions.numbers import divide_half_even, from_hundredths
+from slotmetrics.functions.reuse import built_once
 from slotmetrics.schemas import COUNT_METRICS
 
 TOTAL = "decimal(38,6)"
@@ -30,12 +31,14 @@ def mean_percent(percent: Column) -> Column:
     return F.concat(F.coalesce(from_hundredths(hundredths).cast("string"), F.lit("nan")), F.lit("%"))
 
 
-def metric_totals() -> list[Column]:
+@built_once
+def metric_totals() -> tuple[Column, ...]:
     """Totals of requests, impressions, clicks and revenue."""
-    return [*(count_total(F.col(name)).alias(name) for name in COUNT_METRICS), total(F.col("revenue")).alias("revenue")]
+    return *(count_total(F.col(name)).alias(name) for name in COUNT_METRICS), total(F.col("revenue")).alias("revenue")
 
 
-def report_totals() -> list[Column]:
+@built_once
+def report_totals() -> tuple[Column, ...]:
     """The five figures of a subtotal, in report order."""
     requests, *others = metric_totals()
-    return [requests, mean_percent(F.col("rate")).alias("rate"), *others]
+    return requests, mean_percent(F.col("rate")).alias("rate"), *others

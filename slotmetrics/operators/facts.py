@@ -12,20 +12,26 @@ from slotmetrics import defaults
 from slotmetrics.functions.arrays import computed_once
 from slotmetrics.functions.dates import display_date, epoch_seconds, parse_day, stored_date
 from slotmetrics.functions.numbers import parse_metric
+from slotmetrics.functions.reuse import built_once
 from slotmetrics.operators.ordering import last_per_key, number_rows
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.schemas import FACT_COLUMNS, FACT_KEY, FACT_VALUES, ITEM_KEY, LENGTH_LIMITS, METRICS, REPORT_COLUMNS
 
 
+@built_once
+def _day_of_fact() -> Column:
+    return parse_day(F.col("ds"))
+
+
 def with_day(facts: DataFrame) -> DataFrame:
     """Add ``day``, null where ``ds`` is unreadable."""
-    return facts.withColumn("day", parse_day(F.col("ds")))
+    return facts.withColumn("day", _day_of_fact())
 
 
 def dated(facts: DataFrame) -> DataFrame:
     """The facts that have a day, with that day. Facts from a table stored by day have it already."""
     if "day" not in facts.columns:
-        facts = facts.withColumn("day", computed_once(parse_day(F.col("ds"))))
+        facts = facts.withColumn("day", computed_once(_day_of_fact()))
     return facts.where(F.col("day").isNotNull())
 
 

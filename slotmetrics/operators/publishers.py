@@ -1,18 +1,19 @@
 """Assigning slots to publishers by the keywords in their names."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotmetrics.functions.reuse import built_once
 from slotmetrics.labels import OTHER, UNKNOWN, Labels, label
 from slotmetrics.operators.joins import join_lookup
 
 MAX_INLINE_RULES = 500
 
 
-def classify_publisher(name: Column, keywords: Sequence[str], other: str = OTHER, unknown: str = UNKNOWN) -> Column:
-    """The first of ``keywords`` that the name holds literally, wherever it stands in the name."""
+@built_once
+def classify_publisher(keywords: tuple[str, ...], other: str, unknown: str) -> Column:
+    """The first of ``keywords`` that ``slot_name`` holds literally, wherever it stands in the name."""
+    name = F.col("slot_name")
     publisher = F.when(name.isNull(), unknown)
     for keyword in keywords:
         publisher = publisher.when(name.contains(keyword), keyword)
@@ -35,12 +36,11 @@ class PublisherRules:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``publisher``: the winning keyword, ``other`` without one, ``unknown`` without a name."""
-        name = F.col("slot_name")
         if self._inline is not None:
-            keywords = list(self._inline.values())
-            return rows.withColumn("publisher", classify_publisher(name, keywords, self.other, self.unknown))
+            keywords = tuple(self._inline.values())
+            return rows.withColumn("publisher", classify_publisher(keywords, self.other, self.unknown))
         winners = self._matches(rows).groupBy("slot_name").agg(F.min_by("keyword", "rule_pos").alias("publisher"))
-        publisher = F.coalesce("publisher", classify_publisher(name, [], self.other, self.unknown))
+        publisher = F.coalesce("publisher", classify_publisher((), self.other, self.unknown))
         return join_lookup(rows, winners, ["slot_name"], "left").select(*rows.columns, publisher.alias("publisher"))
 
     def with_matching_rules(self, rows: DataFrame) -> DataFrame:

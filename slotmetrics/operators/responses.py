@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotmetrics.functions.arrays import computed_once
 from slotmetrics.functions.bodies import ITEM_FIELDS, LOGIN_EXPIRED, parse_response
 from slotmetrics.functions.numbers import default_if_blank, ratio_to_percent, to_number_or_null
+from slotmetrics.functions.reuse import built_once
 from slotmetrics.operators.facts import exceeds_length_limits, with_day
 from slotmetrics.schemas import ITEM_KEY, RESPONSE_KEY
 
@@ -30,9 +31,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("item_count") == 0, "empty")
         .otherwise("ok")
     )
-    decoded = computed_once(parse_response(F.when(F.col("error").isNull(), F.col("body"))))
     return (
-        responses.withColumn("decoded", decoded)
+        responses.withColumn("decoded", computed_once(_decoded_body()))
         .select("*", "decoded.info.error_code", "decoded.data.items")
         .withColumn("item_count", F.coalesce(F.array_size("items"), F.lit(0)))
         .withColumn("status", status)
@@ -62,15 +62,13 @@ def judge_items(decoded: DataFrame, keep_empty: bool = False) -> DataFrame:
     Any other fault rejects one item. The requested pid becomes ``requested_pid``. With ``keep_empty``,
     a response without items gives one row whose ``item_pos`` and ``verdict`` are null.
     """
-    bad_ratios = F.transform("items", lambda item: to_number_or_null(default_if_blank(item.ratio)).isNull())
-    first_bad_pos = F.nullif(F.array_position(bad_ratios, True), F.lit(0)) - 1
     explode = F.posexplode_outer if keep_empty else F.posexplode
     items = (
         decoded.withColumnRenamed("pid", "requested_pid")
-        .withColumn("first_bad_pos", first_bad_pos)
+        .withColumn("first_bad_pos", _first_bad_ratio())
         .select("*", explode("items").alias("item_pos", "item"))
         .select("*", "item.*")
-        .withColumn("rate", ratio_to_percent(default_if_blank(F.col("ratio"))))
+        .withColumn("rate", _rate())
     )
     verdict = (
         F.when(F.col("item_pos").isNull(), None)
@@ -97,3 +95,19 @@ def quarantine_rows(judged: DataFrame) -> DataFrame:
         content.alias("content"),
         F.col("started").cast("date").alias("run_date"),
     )
+
+
+@built_once
+def _decoded_body() -> Column:
+    return parse_response(F.when(F.col("error").isNull(), F.col("body")))
+
+
+@built_once
+def _first_bad_ratio() -> Column:
+    is_bad = F.transform("items", lambda item: to_number_or_null(default_if_blank(item.ratio)).isNull())
+    return F.nullif(F.array_position(is_bad, True), F.lit(0)) - 1
+
+
+@built_once
+def _rate() -> Column:
+    return ratio_to_percent(default_if_blank(F.col("ratio")))

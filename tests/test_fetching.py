@@ -137,6 +137,7 @@ def test_http_transport_keeps_the_cookie_out_of_errors(monkeypatch, failure):
 
 
 def test_an_account_may_have_its_own_cookie(monkeypatch):
+    # Both cookies are made up for the test.
     monkeypatch.setenv("TEST_COOKIE", "shared")
     monkeypatch.setenv("TEST_COOKIE_7", "own")
     assert [cookie_from_environment("TEST_COOKIE")(account_id) for account_id in (7, 8)] == ["own", "shared"]
