@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from slotmetrics.sources.storage import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-ROWS_PER_SHARD = 200_000
+ROWS_PER_SHARD = 5_000
+# More shards of one key than a stage has tasks would spread it no further.
+MAX_SHARDS = 100_000
 # Any key beyond this many holds under a ten-thousandth of the rows, and is joined without salt.
 MAX_SALTED_KEYS = 10_000
 
@@ -36,7 +38,7 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     """
     hot_keys = (
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).alias("_shards"))
         .where(F.col("_shards") > 1)
         .orderBy(F.desc("_shards"), "_key")
         .limit(MAX_SALTED_KEYS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmetrics.analytics.gaps import gap_requests, unfilled_requests
-from slotmetrics.defaults import BACKFILL_TIME, DAYS_BACK, FETCH_TIME, LOAD_DATE, MAX_DAYS_BACK
+from slotmetrics.defaults import BACKFILL_TIME, DAYS_BACK, FETCH_TIME, LOAD_DATE
 from slotmetrics.functions.dates import lookback_date
 from slotmetrics.labels import Labels
 from slotmetrics.operators.report import publisher_summary, restated_subtotals
@@ -47,7 +47,7 @@ def daily_fetch(
     due = read_table(spark, data_dir, "slots").withColumn("request_day", F.lit(request_day))
     upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
     store = Warehouse(spark, warehouse)
-    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), waves, days_back=days_back)
+    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), f"default lists for {request_day}", waves)
     return landed.select("account_id", "slot_pos", "pid", "request_day", "payload", "body", "error")
 
 
@@ -107,7 +107,7 @@ def backfill_missing_days(
     slots = slot_lists(read_table(spark, data_dir, "setting_posts"), read_table(spark, data_dir, "slots"))
     due = gap_requests(slots, read_trailing_days(store, as_of), as_of)
     upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
-    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), waves, max_days_back=MAX_DAYS_BACK)
+    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), "missing days", waves)
     upsert_responses(store, landed)
     record_runs(store, landed)
     return unfilled_requests(landed, read_trailing_days(store, as_of), as_of)
@@ -148,7 +148,7 @@ def daily_cycle(
     store, rules = Warehouse(spark, warehouse), read_rules(spark, data_dir, labels)
     due = due_slots(read_table(spark, data_dir, "setting_posts"), read_table(spark, data_dir, "slots"), as_of)
     upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
-    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), waves)
+    landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), "daily cycle", waves)
     start_fact_table(store, read_facts(spark, data_dir))
     upsert_responses(store, landed)
     record_runs(store, landed)

@@ -3,12 +3,13 @@
 Overwriting a partition in place deletes it before the new files arrive, so a stop in between loses a
 day. Here Spark writes every change to a new folder, ``data/write=<id>/day=<day>``, and a small numbered
 file in ``versions`` then names the folders that make up the table. Until that file exists nothing has
-changed, and a DataFrame that was read earlier stays valid. A table takes one writer at a time.
+changed, and a DataFrame that was read earlier stays valid. A table takes one writer at a time: a change
+that is based on an outdated version finds its number taken and fails, and can simply be run again.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from slotmetrics.sources import storage
 # Spark's folder name for rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Mark = int | str
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -26,7 +30,7 @@ class Version:
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, Mark] = field(default_factory=dict)
 
 
 def read_version(spark: SparkSession, location: str, number: int | None = None) -> Version:
@@ -95,39 +99,42 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.location}/data")
         return reader.parquet(*paths).select(no_rows(self.spark, self.schema).columns)
 
-    def overwrite(self, rows: DataFrame, **marks: int) -> None:
+    def overwrite(self, rows: DataFrame, **marks: Mark) -> None:
         """Drop the table's content and marks, and recreate it from ``rows``."""
         base = self.version()
         publish_version(self.spark, self.location, Version(base.number + 1, self._write(rows), marks))
 
-    def replace(self, partitions: Iterable[str], rows: DataFrame | None, **marks: int) -> None:
-        """Drop the given partitions and add ``rows``, in one step. Files of other partitions stay as they are."""
-        base, dropped = self.version(), set(partitions)
+    def replace(self, base: Version, partitions: Iterable[str], rows: DataFrame | None, **marks: Mark) -> None:
+        """Drop partitions of version ``base`` and add ``rows``, in one step. Other partitions keep their files."""
+        dropped = set(partitions)
         folders = {name: paths for name, paths in base.folders.items() if name not in dropped}
         if rows is not None:
             for name, paths in self._write(rows).items():
                 folders[name] = folders.get(name, []) + paths
         publish_version(self.spark, self.location, Version(base.number + 1, folders, base.marks | marks))
 
-    def drop(self, partitions: Iterable[str]) -> None:
-        """Take partitions out of the table."""
-        self.replace(partitions, None)
-
-    def append_new(self, rows: DataFrame, key: Sequence[str], **marks: int) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], base: Version | None = None, **marks: Mark) -> None:
         """Add the rows whose key their partition does not hold yet, so that a repeated call adds nothing."""
-        if self.partitions():
-            rows = _without_keys(rows, self.read(self.partitions_of(rows) if self.partition_by else None), key)
-        self.replace([], rows, **marks)
+        base = base or self.version()
+        if base.folders:
+            rows = _without_keys(rows, self.read(self.partitions_of(rows) if self.partition_by else None, base), key)
+        self.replace(base, [], rows, **marks)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **marks: int) -> None:
-        """Let ``rows`` replace the stored rows with the same key, rewriting only their partitions."""
-        touched = self.partitions_of(rows)
-        self.replace(touched, _without_keys(self.read(touched), rows, key).unionByName(rows), **marks)
+    def merge(self, rows: DataFrame, combine: Combine, base: Version | None = None, **marks: Mark) -> list[str]:
+        """Replace each partition that ``rows`` touch by ``combine(stored rows, rows)``. Returns those partitions."""
+        base, touched = base or self.version(), self.partitions_of(rows)
+        self.replace(base, touched, combine(self.read(touched, base), rows), **marks)
+        return touched
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Let ``rows`` replace the stored rows with the same key."""
+        self.merge(rows, lambda stored, new: _without_keys(stored, new, key).unionByName(new))
 
     def compact(self) -> None:
         """Rewrite each partition that appends have scattered over several folders. No row changes."""
-        if scattered := [name for name, folders in self.version().folders.items() if len(folders) > 1]:
-            self.replace(scattered, self.read(scattered))
+        base = self.version()
+        if scattered := [name for name, folders in base.folders.items() if len(folders) > 1]:
+            self.replace(base, scattered, self.read(scattered, base))
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does not name. A retention job may remove them between runs."""

@@ -22,13 +22,13 @@ def follow_health(responses: DataFrame, warehouse: Warehouse, interval: str | No
 
     A narrow table remembers each answer's outcome, so a copy counts once however much later it comes.
     """
-    seen = warehouse.response_outcomes
+    seen, health = warehouse.response_outcomes, warehouse.response_health
 
     def count(batch: DataFrame, _batch_id: int) -> None:
         outcomes = materialize(_outcomes(spread(batch)))
         seen.append_new(outcomes, RESPONSE_KEY)
         dates = seen.partitions_of(outcomes)
-        warehouse.response_health.replace(dates, _hourly_counts(seen.read(dates)))
+        health.replace(health.version(), dates, _hourly_counts(seen.read(dates)))
 
     return start_query(responses, warehouse, "response_health", count, interval)
 

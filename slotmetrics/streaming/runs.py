@@ -26,8 +26,7 @@ def follow_boards(runs: DataFrame, warehouse: Warehouse, interval: str | None =
         if _is_applied(table, batch_id):
             return
         changes = materialize(with_account_bucket(_boards_of(batch)).withColumn("batch_id", F.lit(batch_id)))
-        buckets = table.partitions_of(changes)
-        table.replace(buckets, _merge_boards(table.read(buckets).unionByName(changes)), batch_id=batch_id)
+        table.merge(changes, _merge_boards, batch_id=batch_id)
 
     return start_query(runs, warehouse, "run_boards", update, interval)
 
@@ -38,8 +37,9 @@ def _boards_of(runs: DataFrame) -> DataFrame:
     return counts.join(newest_runs(runs).groupBy("account_id").agg(board), "account_id")
 
 
-def _merge_boards(boards: DataFrame) -> DataFrame:
+def _merge_boards(stored: DataFrame, changes: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.flatten(F.collect_list("board")), asc=False)
+    boards = stored.unionByName(changes)
     return boards.groupBy("bucket", "account_id").agg(
         F.sum("total_runs").alias("total_runs"),
         F.slice(newest_first, 1, defaults.RECENT_RUNS).alias("board"),
@@ -82,9 +82,7 @@ def follow_sessions(runs: DataFrame, warehouse: Warehouse, interval: str | None
         if _is_applied(table, batch_id):
             return
         quarters = materialize(_fold(batch, ["account_id", "run_date", "quarter"]).drop("quarter"))
-        dates = table.partitions_of(quarters)
-        bursts = _unite(table.read(dates).unionByName(quarters), ["account_id", "run_date"])
-        table.replace(dates, bursts, batch_id=batch_id)
+        table.merge(quarters, _merge_sessions, batch_id=batch_id)
 
     return start_query(single_runs, warehouse, "run_sessions", update, interval)
 
@@ -94,6 +92,10 @@ def read_sessions(warehouse: Warehouse) -> DataFrame:
     return _unite(warehouse.run_sessions.read(), ["account_id"])
 
 
+def _merge_sessions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return _unite(stored.unionByName(changes), ["account_id", "run_date"])
+
+
 def _unite(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge bursts that overlap or lie no more than the gap apart."""
     in_time = Window.partitionBy(*keys).orderBy("first_started", "last_started")

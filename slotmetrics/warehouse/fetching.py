@@ -25,13 +25,13 @@ _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def fetch_reports(
-    warehouse: Warehouse, due: DataFrame, upstream: Upstream, started: datetime, waves: int = 1, **arguments: int
+    warehouse: Warehouse, due: DataFrame, upstream: Upstream, started: datetime, purpose: str, waves: int = 1
 ) -> DataFrame:
     """Ask the upstream for every due list entry, and return the answers as they have landed.
 
     ``started`` names the fetch. Its requests are stored before any is sent, so a second call with the
     same time resumes those requests, whatever ``due`` has become, and sends only what has not landed.
-    It must come with the same ``arguments``, lest a different fetch be mistaken for a repeat.
+    It must come with the same ``purpose``, lest a different fetch be mistaken for a repeat.
 
     Requests go out in ``waves``. Each lands before the next begins, so more waves mean less to repeat.
     """
@@ -39,8 +39,8 @@ def fetch_reports(
     requests = warehouse.table(f"requests/{name}", f"{REQUESTS}, wave int", "wave")
     if not requests.exists():
         wave = F.pmod(F.hash(*RESPONSE_KEY), F.lit(waves))
-        requests.overwrite(plan_requests(due, started).withColumn("wave", wave), **arguments)
-    elif requests.version().marks != arguments:
+        requests.overwrite(plan_requests(due, started).withColumn("wave", wave), purpose=purpose)
+    elif requests.version().marks["purpose"] != purpose:
         raise ValueError(f"a different fetch started at {started}; give this one another time")
 
     landing = warehouse.path("landing", name)

@@ -8,6 +8,7 @@ from slotmetrics.operators.responses import decode_responses, is_accepted, judge
 from slotmetrics.operators.runs import run_records
 from slotmetrics.schemas import ITEM_KEY
 from slotmetrics.sources.storage import materialize
+from slotmetrics.sources.tables import Version
 from slotmetrics.warehouse.layout import Warehouse
 
 
@@ -34,16 +35,14 @@ def admit_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 def upsert_responses(warehouse: Warehouse, responses: DataFrame) -> list[str]:
     """Merge the accepted items into the fact table on day and slot. Returns the days, which alone are rewritten."""
-    batch, last_id = _stamp(warehouse, admit_responses(warehouse, responses))
-    days = warehouse.facts.partitions_of(batch)
-    warehouse.facts.replace(days, merge_facts(warehouse.facts.read(days), batch), last_id=last_id)
-    return days
+    base, batch, last_id = _stamp(warehouse, admit_responses(warehouse, responses))
+    return warehouse.facts.merge(batch, merge_facts, base, last_id=last_id)
 
 
 def append_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Add a fact for each accepted item, even if its day and slot are stored. No item is ever added twice."""
-    batch, last_id = _stamp(warehouse, admit_responses(warehouse, responses))
-    warehouse.facts.append_new(batch, ITEM_KEY, last_id=last_id)
+    base, batch, last_id = _stamp(warehouse, admit_responses(warehouse, responses))
+    warehouse.facts.append_new(batch, ITEM_KEY, base, last_id=last_id)
 
 
 def record_runs(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -51,7 +50,9 @@ def record_runs(warehouse: Warehouse, responses: DataFrame) -> None:
     warehouse.runs.append_new(run_records(responses), ["run_id"])
 
 
-def _stamp(warehouse: Warehouse, items: DataFrame) -> tuple[DataFrame, int]:
-    last_id = warehouse.facts.version().marks.get("last_id", 0)
+def _stamp(warehouse: Warehouse, items: DataFrame) -> tuple[Version, DataFrame, int]:
+    """The fact table's version, the items as facts whose ids continue that version's, and the last of those ids."""
+    base = warehouse.facts.version()
+    last_id = base.marks.get("last_id", 0)
     batch = stamp_rows(items, last_id)
-    return batch, last_id + batch.count()
+    return base, batch, last_id + batch.count()

@@ -38,13 +38,12 @@ def restate_days(warehouse: Warehouse, rules: PublisherRules) -> None:
     """Bring the stored subtotals up to date, recomputing only the days whose facts have changed.
 
     The summary remembers which version of the facts it shows, so it catches up after a stop, and after
-    changes by any other job.
+    changes by any other job. A change of rules reaches a day when that day is next restated.
     """
-    facts_version = warehouse.facts.version().number
-    days = warehouse.facts.changed_since(warehouse.summary.version().marks.get("facts_version", 0))
-    if days:
-        subtotals = publisher_summary(warehouse.facts.read(set(days) - {NULL_PARTITION}), rules, "slot_count")
-        warehouse.summary.replace(days, subtotals, facts_version=facts_version)
+    summary, facts = warehouse.summary.version(), warehouse.facts.version()
+    if days := warehouse.facts.changed_since(summary.marks.get("facts_version", 0)):
+        subtotals = publisher_summary(warehouse.facts.read(set(days) - {NULL_PARTITION}, facts), rules, "slot_count")
+        warehouse.summary.replace(summary, days, subtotals, facts_version=facts.number)
 
 
 def admit_backup(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -59,11 +58,11 @@ def archive_days(warehouse: Warehouse, as_of: date) -> None:
 
     Rows leave the table only after they are safe elsewhere, and copying them again adds nothing.
     """
-    first_day = report_start(as_of).isoformat()
+    base, first_day = warehouse.facts.version(), report_start(as_of).isoformat()
     old_days = [day for day in _stored_days(warehouse) if day < first_day]
-    warehouse.archived_facts.append_new(warehouse.facts.read(old_days), FACT_COLUMNS)
-    warehouse.undated_facts.append_new(warehouse.facts.read([NULL_PARTITION]), FACT_COLUMNS)
-    warehouse.facts.drop([*old_days, NULL_PARTITION])
+    warehouse.archived_facts.append_new(warehouse.facts.read(old_days, base), FACT_COLUMNS)
+    warehouse.undated_facts.append_new(warehouse.facts.read([NULL_PARTITION], base), FACT_COLUMNS)
+    warehouse.facts.replace(base, [*old_days, NULL_PARTITION], rows=None)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,5 @@
 """Stored tables, scratch space, text backups and the database copy."""
 
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +12,7 @@ from slotmetrics.schemas import FACTS
 from slotmetrics.sources import database, storage
 from slotmetrics.sources.catalog import sync_catalog_table
 from slotmetrics.sources.exports import current_export, read_backup_files
-from slotmetrics.sources.tables import NULL_PARTITION, publish_version
+from slotmetrics.sources.tables import NULL_PARTITION
 from tests.awkward import NAMES
 from tests.builders import fact, frame
 from tests.comparing import rows
@@ -71,10 +70,12 @@ def test_a_failed_write_changes_nothing(table):
     assert rows(table.read()) == before
 
 
-def test_a_version_cannot_be_published_twice(spark, table):
+def test_a_change_based_on_an_outdated_version_is_refused(spark, table):
+    outdated = table.version()
+    table.append_new(frame(spark, [(4, "e", MONDAY)], SCHEMA), ["key"])
     with pytest.raises(FileExistsError):
-        publish_version(spark, table.location, replace(table.version(), folders={}))
-    assert table.read().count() == 3
+        table.replace(outdated, ["2025-03-03"], rows=None)
+    assert table.read().count() == 4
 
 
 def test_a_cluster_must_name_its_shared_folder_and_database():
