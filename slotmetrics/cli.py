@@ -41,6 +41,7 @@ def _database(url: str) -> Database:
 _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the date of the run, as yyyy-mm-dd"},
     "at": {"type": time.fromisoformat, "help": "the time of the run in UTC, as hh:mm"},
+    "columns": {"nargs": 10, "metavar": "NAME", "help": "the column names in the backup"},
     "count": {"type": int, "help": "how many to keep, draw or form"},
     "database": {"type": _database, "help": "a JDBC address"},
     "days_back": {"type": int, "help": "how many days before the run the requested day lies"},
@@ -50,6 +51,7 @@ _OPTIONS = {
     "held_back_days": {"type": int, "help": "how many of the last days to test on instead of learning from"},
     "labels": {"type": json.loads, "help": "your words for column names, TOTAL, other and unknown, as JSON"},
     "seed": {"type": int, "help": "picks another sample"},
+    "table": {"help": "the table name in the backup"},
     "upstream": {"type": _upstream, "help": "the address of the report service"},
     "wanted": {"nargs": "+", "help": "the texts to look for"},
     "warehouse": {"help": "the folder of the stored tables"},

@@ -1,4 +1,4 @@
-"""Default dates, times and lists. No result depends on the clock, so every job can be run again."""
+"""Default dates, times and lists. No job takes its date from the clock, so any run can be repeated."""
 
 from datetime import date, time
 

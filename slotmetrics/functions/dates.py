@@ -78,7 +78,8 @@ def epoch_seconds(moment: Column) -> Column:
 
 def utc_now() -> Column:
     """The start of the running query, in UTC."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), epoch)
 
 
 def lookback_date(as_of: date, days_back: int = defaults.DAYS_BACK) -> date:

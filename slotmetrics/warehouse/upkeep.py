@@ -46,9 +46,8 @@ def restate_days(warehouse: Warehouse, rules: PublisherRules) -> None:
         warehouse.summary.replace(summary, days, subtotals, facts_version=facts.number)
 
 
-def admit_backup(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def admit_backup(warehouse: Warehouse, backup: Backup) -> DataFrame:
     """Quarantine the rejected lines of a backup, and return its facts."""
-    backup = Backup(lines)
     warehouse.rejected_lines.overwrite(backup.rejected())
     return backup.facts()
 

@@ -2,7 +2,7 @@
 
 import math
 import re
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction
 
@@ -101,6 +101,12 @@ def test_times_ignore_the_session_zone(spark, configure):
     ]
 
 
+def test_now_is_in_utc_whatever_the_session_zone(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    [(now,)] = rows(spark.range(1), dates.utc_now())
+    assert abs(now.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
+
+
 def test_look_back_names_a_single_day():
     assert [dates.lookback_date(date(2025, 3, 1), days) for days in (1, 30)] == [date(2025, 2, 28), date(2025, 1, 30)]
 

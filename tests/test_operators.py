@@ -37,6 +37,14 @@ def test_numbering_splits_a_hot_key(skewed, many_partitions):
     assert largest_task(numbered) < len(values) / 4
 
 
+def test_numbers_stay_the_same_when_all_shuffle_files_are_lost(spark, skewed, many_partitions):
+    numbered = ordering.number_rows(skewed[1], ["key", "turn"]).repartition(3, "pos").rdd
+    before = sorted(numbered.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+
+
 def test_running_totals_are_exact_at_full_width(spark, many_partitions):
     with localcontext(prec=50):
         amounts = [Decimal(10**29 - place * 10**27) + Decimal(place) / 10**6 for place in range(230)]

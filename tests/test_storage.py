@@ -97,6 +97,13 @@ def test_a_backup_restores_exactly_and_replaces_what_was_there(spark, data, ware
     assert rows(restored.drop("day")) == ODD_FACTS
 
 
+def test_a_backup_with_other_names_can_be_restored(spark, data):
+    names = ", ".join(f"`{name}`" for name in "abcdefghij")
+    line = f"INSERT INTO `legacy` ({names}) VALUES {fact(1)};"
+    restored = maintenance.restore_dump(spark, data(dump_lines=[(1, 1, line)]), table="legacy", columns="abcdefghij")
+    assert rows(restored.drop("day")) == [fact(1)]
+
+
 def test_rejected_lines_are_quarantined_with_their_place(spark, data, warehouse):
     # The damaged lines are made up for the test.
     values = [
