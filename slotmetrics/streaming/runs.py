@@ -115,4 +115,7 @@ def _fold(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _is_applied(table: StoredTable, batch_id: int) -> bool:
     """Whether the table already counts this batch. The id is published together with the rows."""
-    return batch_id <= table.version().marks.get("batch_id", -1)
+    last_applied = table.version().marks.get("batch_id", -1)
+    if batch_id < last_applied:
+        raise RuntimeError(f"{table.location} is ahead of its stream's checkpoint; rebuild both in a new warehouse")
+    return batch_id == last_applied

@@ -80,6 +80,12 @@ def test_a_running_query_publishes_only_changed_accounts(spark, data, warehouse)
     assert rows(warehouse.login_state.read(), "account_id", "needs_login", "batch_id") == [(1, False, 0), (32, True, 1)]
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, data, warehouse):
+    warehouse.run_boards.overwrite(warehouse.run_boards.read(), batch_id=7)
+    with pytest.raises(Exception, match="ahead of its stream's checkpoint"):
+        streams.stream_recent_runs(spark, data(run_log=[(1, 1, STARTED, "ok")]), warehouse=warehouse.location)
+
+
 def test_refused_posts_are_set_aside_once(spark, data, warehouse, stop_at):
     texts = [
         ("update_query_days", "31"),
