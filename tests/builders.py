@@ -16,7 +16,10 @@ STARTED = datetime(2025, 4, 14, 12, 15)
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(38,6)": pa.decimal128(38, 6),
