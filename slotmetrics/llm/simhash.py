@@ -106,7 +106,7 @@ def _small_groups(entries: DataFrame, max_distance: int, max_group: int) -> Data
     """Place the entries in groups of bounded size, such that any two near ones meet in at least one."""
     # A larger group varies in more bits than there are hands, so every hand splits it.
     max_group = max(max_group, 2**max_distance)
-    pending = entries.select(F.lit(0).cast("bigint").alias("group"), "fingerprint", "node")
+    pending = _split(entries.withColumns({"group": F.lit(0), "hands": _deal_bits(F.expr("-1L"), max_distance + 1)}))
     small = pending.limit(0)
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
@@ -117,8 +117,13 @@ def _small_groups(entries: DataFrame, max_distance: int, max_group: int) -> Data
             return small.union(pending)
         marked = join_lookup(pending, large, ["group"], "left")
         small = small.union(marked.where(F.col("hands").isNull()).drop("hands"))
-        subgroup = F.xxhash64("group", "hand", F.col("fingerprint").bitwiseAND(F.col("hand")))
-        pending = marked.withColumn("hand", F.explode("hands")).select(subgroup.alias("group"), "fingerprint", "node")
+        pending = _split(marked)
+
+
+def _split(entries: DataFrame) -> DataFrame:
+    """Move each entry that has ``hands`` into one subgroup per hand, named after its bits in that hand."""
+    subgroup = F.xxhash64("group", "hand", F.col("fingerprint").bitwiseAND(F.col("hand")))
+    return entries.withColumn("hand", F.explode("hands")).select(subgroup.alias("group"), "fingerprint", "node")
 
 
 def _deal_bits(mask: Column, hands: int) -> Column:
