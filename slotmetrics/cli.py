@@ -5,14 +5,16 @@ import inspect
 import json
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, time
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from slotmetrics.plans import accounts, audits, estimates, ingest, maintenance, reports, streams, trends
+from slotmetrics.plans import accounts, audits, estimates, ingest, maintenance, reports, routines, steps, streams, trends
 from slotmetrics.session import build_session
 from slotmetrics.sources.database import Database
-from slotmetrics.sources.upstream import Upstream, cookie_from_environment, http_transport, live_upstream
+from slotmetrics.sources.upstream import Transport, cookie_from_environment, http_transport, live_upstream
 
 # Credentials come from the environment, never from arguments, which other users of a machine can see.
 COOKIE_VARIABLE = "SLOTMETRICS_COOKIE"
@@ -20,17 +22,21 @@ DATABASE_VARIABLES = {"user": "SLOTMETRICS_DB_USER", "password": "SLOTMETRICS_DB
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+    """Every job that needs no more than the input tables, by name."""
+    return _functions_of(reports, ingest, routines, maintenance, accounts, audits, trends, estimates, streams)
+
+
+def _functions_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in (reports, ingest, maintenance, accounts, audits, trends, estimates, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _upstream(url: str) -> Upstream:
-    return live_upstream(http_transport(url, cookie_from_environment(COOKIE_VARIABLE)))
+def _transport(url: str) -> Transport:
+    return http_transport(url, cookie_from_environment(COOKIE_VARIABLE))
 
 
 def _database(url: str) -> Database:
@@ -46,13 +52,19 @@ _OPTIONS = {
     "database": {"type": _database, "help": "a JDBC address"},
     "days_back": {"type": int, "help": "how many days before the run the requested day lies"},
     "default_recipients": {"nargs": "+", "help": "the addresses of accounts that have set none"},
+    "fields": {"type": json.loads, "help": "the service's own key for each item column that differs, as JSON"},
     "files": {"help": "a backup file, or a folder of them"},
     "files_per_batch": {"type": int, "help": "the most files to read in one batch"},
     "held_back_days": {"type": int, "help": "how many of the last days to test on instead of learning from"},
     "labels": {"type": json.loads, "help": "your words for column names, TOTAL, other and unknown, as JSON"},
+    "min_history_days": {"type": int, "help": "the days that a slot needs to be judged by its own history"},
+    "min_names": {"type": int, "help": "the different names that it takes to propose a keyword"},
+    "min_peers": {"type": int, "help": "the slots that a day needs for them to be compared"},
     "seed": {"type": int, "help": "picks another sample"},
+    "span_days": {"type": int, "help": "the days that a level must hold before and after a shift"},
+    "sql_table": {"help": "the name of the fact table in Spark's catalog"},
     "table": {"help": "the table name in the backup"},
-    "upstream": {"type": _upstream, "help": "the address of the report service"},
+    "upstream": {"type": _transport, "help": "the address of the report service"},
     "wanted": {"nargs": "+", "help": "the texts to look for"},
     "warehouse": {"help": "the folder of the stored tables"},
     "waves": {"type": int, "help": "in how many parts to send the requests; each lands before the next"},
@@ -63,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser("slotmetrics", description="Daily ad-slot reporting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (jobs() | _functions_of(steps)).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -72,13 +84,21 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        parameters = inspect.signature(job).parameters
+        if "data_dir" in parameters:
+            command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--master", help="the Spark master")
         command.add_argument("--output", help="a new folder for the result, as Parquet, instead of a preview")
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
+                needed = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                command.add_argument(flag, **needed, **_OPTIONS[parameter.name])
+        if "upstream" in parameters:
+            command.add_argument("--connections", type=int, default=4, help="the open requests of each task")
+            command.add_argument("--rate", type=float, help="the most requests per second, over all tasks")
+        if "database" in parameters:
+            command.add_argument("--connections", type=int, default=8, help="the connections to the database")
     return parser
 
 
@@ -86,6 +106,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
     job, master, output = options.pop("job"), options.pop("master"), options.pop("output")
+    connections, rate = options.pop("connections", None), options.pop("rate", None)
+    if options.get("upstream"):
+        options["upstream"] = live_upstream(options["upstream"], connections, rate)
+    if options.get("database"):
+        options["database"] = replace(options["database"], connections=connections)
     result = job(build_session(master), **options)
     if output:
         result.write.parquet(output)

@@ -1,6 +1,6 @@
 """Small helpers for array columns."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if the body uses it inside a loop over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def middle_pair(values: Column) -> tuple[Column, Column]:
     """The two middle elements of a sorted array, equal if its length is odd, null if it is empty."""
     return F.get(values, F.shiftright(F.size(values) - 1, 1)), F.get(values, F.shiftright(F.size(values), 1))

@@ -5,11 +5,13 @@ A body looks like ``{"info": {"errorCode": ...}, "data": {"clickMonitorParamList
 first value and respells bare numbers. The helpers here prepare the text so that it does neither.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slotmetrics.functions.arrays import let
+
 # The upstream service's names: the list of items, the code of an expired login, and each item field
 # with the column that it becomes.
 ITEM_LIST = "clickMonitorParamList"
@@ -25,32 +27,55 @@ ITEM_FIELDS = {
     "estIncome": "revenue",
 }
 
-_UPSTREAM_ITEMS = f"array<struct<{', '.join(f'{name}: string' for name in ITEM_FIELDS)}>>"
+# For some of those columns, the key that another service uses instead.
+Fields = Mapping[str, str] | None
+
 _ITEMS = f"array<struct<{', '.join(f'{name}: string' for name in ITEM_FIELDS.values())}>>"
-_BODY = f"struct<info: struct<errorCode: string>, data: struct<{ITEM_LIST}: {_UPSTREAM_ITEMS}>>"
 _RENAMED_BODY = f"struct<info: struct<error_code: string>, data: struct<items: {_ITEMS}>>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_ANY_BARE_NUMBER = r":\s*+[-0-9]"
+# Everything up to the next number that is a value, with strings skipped whole, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
 # A key with escapes may spell any of the names, so it is treated like them.
 _ESCAPED_KEY = r"\w*+(?:\\u\w++)++"
-_BARE_NUMBER_FIELD = rf'("(?:errorCode|{"|".join(ITEM_FIELDS)}|{_ESCAPED_KEY})"\s*+:\s*+)({_JSON_NUMBER})'
 _SECTION_AS_STRING = rf'"(?:info|data|{ITEM_LIST}|{_ESCAPED_KEY})"\s*+:\s*+"'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _TYPE_BY_INITIAL = {"_": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def parse_response(body: Column) -> Column:
+def item_keys(fields: Fields = None) -> tuple[str, ...]:
+    """The JSON key of each item column, in the order of ``ITEM_FIELDS``."""
+    keys = {column: key for key, column in ITEM_FIELDS.items()} | dict(fields or {})
+    if not len(keys) == len(set(keys.values())) == len(ITEM_FIELDS):
+        raise ValueError(f"fields must give different keys to columns among {', '.join(ITEM_FIELDS.values())}")
+    return tuple(keys.values())
+
+
+def parse_response(body: Column, keys: Sequence[str] = tuple(ITEM_FIELDS)) -> Column:
     """A body as ``struct<info: struct<error_code>, data: struct<items>>``; null unless it is well formed.
 
     Well formed means one strict JSON object whose ``info`` and ``data`` are objects and whose list holds
-    only objects, as far as they are present. JSON null counts as absent, the last of a repeated key
-    counts, and a bare number keeps its spelling.
+    only objects, as far as they are present. JSON null counts as absent, and the last of a repeated key
+    counts. A field that is no string becomes its compact JSON text, in which numbers keep their spelling.
     """
-    quoted = F.when(body.rlike(_ANY_BARE_NUMBER), F.regexp_replace(body, _BARE_NUMBER_FIELD, '$1"$2"')).otherwise(body)
-    decoded = F.coalesce(_decode(quoted, _BODY), _decode(_last_sections(quoted), _BODY)).cast(_RENAMED_BODY)
-    return _keep_if(decoded, lambda it: it.data["items"].isNull() | F.forall(it.data["items"], F.isnotnull))
+    item = ", ".join(f"`{key.replace('`', '``')}`: string" for key in keys)
+    sections = f"info: struct<errorCode: string>, data: struct<{ITEM_LIST}: array<struct<{item}>>>"
+    names = "|".join(rf"\Q{key}\E" for key in ("errorCode", *keys))
+    may_hold_numbers = body.rlike(rf'"(?=[^"]*+"\s*+:\s*+[-0-9\[{{])(?:{names}|{_ESCAPED_KEY})"')
+
+    def decode(text: Column) -> Column:
+        decoded = F.coalesce(_decode(text, sections), _decode(_last_sections(text), sections)).cast(_RENAMED_BODY)
+        return _keep_if(decoded, lambda it: it.data["items"].isNull() | F.forall(it.data["items"], F.isnotnull))
+
+    def decode_with_marked_numbers(mark: Column) -> Column:
+        quoted = F.concat(F.lit('$1"'), mark, F.lit("<$2>"), mark, F.lit('"'))
+        marked = F.regexp_replace(body, F.lit(_NEXT_NUMBER), quoted)
+        decoded = let(F.when(mark.isNull(), body).otherwise(marked), decode)
+        return let(decoded, lambda it: F.when(mark.isNull(), it).otherwise(_without_marks(it, mark)))
+
+    # Numbers pass the parser as strings, between two copies of a digest that the body itself cannot hold.
+    return let(F.when(may_hold_numbers, F.md5(body)), decode_with_marked_numbers)
 
 
 def item_shapes(body: Column) -> Column:
@@ -84,21 +109,46 @@ def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(F.array(value), condition), 0)
 
 
-def _decode(text: Column, schema: str) -> Column:
-    """Parse exactly one JSON value. Inside an envelope, anything after the value is a syntax error."""
-    envelope = F.from_json(
-        F.concat(F.lit('{"enclosed":['), text, F.lit('],"sealed":true}')),
-        f"enclosed array<{schema}>, sealed boolean, corrupt string",
-        _STRICT,
-    )
-    intact = _keep_if(envelope, lambda it: it.corrupt.isNull() & it.sealed & (F.size(it.enclosed) == 1))
-    return F.get(intact.enclosed, 0)
+def _decode(text: Column, members: str) -> Column:
+    """Parse exactly one JSON object.
+
+    The text is read as the middle of three list elements. Its neighbours hold its own digest, so a text
+    that closes the list, or adds to it, cannot supply what is then missing.
+    """
+
+    def parse(bound: Column, digest: Column) -> Column:
+        seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+        listed = F.concat(F.lit('{"list":['), seal, F.lit(","), bound, F.lit(","), seal, F.lit("]}"))
+        envelope = F.from_json(listed, f"list array<struct<{members}, seal: string>>, corrupt string", _STRICT)
+
+        def is_intact(it: Column) -> Column:
+            sealed = (F.get(it.list, 0).seal == digest) & (F.get(it.list, 2).seal == digest)
+            return it.corrupt.isNull() & (F.size(it.list) == 3) & sealed
+
+        return let(F.get(_keep_if(envelope, is_intact).list, 1), lambda value: value.dropFields("seal"))
+
+    return let(text, lambda bound: let(F.md5(bound), lambda digest: parse(bound, digest)))
+
+
+def _without_marks(decoded: Column, mark: Column) -> Column:
+    opening, closing, quote = F.concat(mark, F.lit("<")), F.concat(F.lit(">"), mark), F.lit('"')
+
+    def plain(text: Column) -> Column:
+        for part in (F.concat(quote, opening), F.concat(closing, quote), opening, closing):
+            text = F.replace(text, part)
+        return text
+
+    def plain_item(item: Column) -> Column:
+        return F.struct(*(plain(item[name]).alias(name) for name in ITEM_FIELDS.values()))
+
+    with_code = decoded.withField("info.error_code", plain(decoded.info.error_code))
+    return with_code.withField("data.items", F.transform(decoded.data["items"], plain_item))
 
 
 def _last_sections(body: Column) -> Column:
     """Rebuild a body from the last value of each section, so that an overridden one cannot spoil it."""
     # Sections are read as JSON text here. The mark keeps a string such as "{}" from passing for an object.
-    sections = _decode(F.regexp_replace(body, _SECTION_AS_STRING, "$0!"), "struct<info: string, data: string>")
+    sections = _decode(F.regexp_replace(body, _SECTION_AS_STRING, "$0!"), "info: string, data: string")
 
     def member(key: str, json_text: Column) -> Column:
         return F.concat(F.lit(f'"{key}":'), F.coalesce(json_text, F.lit("null")))

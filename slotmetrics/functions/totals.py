@@ -27,7 +27,12 @@ def total_of_totals(subtotal: Column) -> Column:
 
 def mean_percent(percent: Column) -> Column:
     """The unweighted mean as ``40.12%``, rounded half-even; ``nan%`` if there is no value."""
-    hundredths = divide_half_even(F.sum(percent) * 100, F.greatest(F.count(percent), F.lit(1)))
+    return percent_from_sum(F.sum(percent), F.count(percent))
+
+
+def percent_from_sum(summed: Column, count: Column) -> Column:
+    """What :func:`mean_percent` gives for so many percents with this sum."""
+    hundredths = divide_half_even(summed.cast("decimal(28,6)") * 100, F.greatest(count, F.lit(1)))
     return F.concat(F.coalesce(from_hundredths(hundredths).cast("string"), F.lit("nan")), F.lit("%"))
 
 

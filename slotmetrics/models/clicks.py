@@ -20,7 +20,7 @@ MIN_PEERS = 5
 SUSPECT_SCORE = 5.0
 
 
-def click_anomalies(facts: DataFrame, min_history_days: int = 7) -> DataFrame:
+def click_anomalies(facts: DataFrame, min_history_days: int = 7, min_peers: int = MIN_PEERS) -> DataFrame:
     """Score every current fact by how far its clicks per impression lie above normal, on a log scale.
 
     A day's rise is its distance from the slot's median. ``own_z`` measures it against the slot's own
@@ -37,7 +37,7 @@ def click_anomalies(facts: DataFrame, min_history_days: int = 7) -> DataFrame:
         low, middle, high = (F.col(f"peer_{name}")[index] for index in range(3))
         return _z_score(F.col(name) - middle, high - low)
 
-    peer_z = F.when(F.col("peers") >= MIN_PEERS, F.coalesce(against_peers("rise"), against_peers("value")))
+    peer_z = F.when(F.col("peers") >= min_peers, F.coalesce(against_peers("rise"), against_peers("value")))
     return (
         join_lookup(observed, peers, ["day"])
         .select("pid", "day", "click_ratio", "usual_click_ratio", "own_z", peer_z.alias("peer_z"))

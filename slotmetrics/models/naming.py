@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics.analytics.publishers import with_member_and_site
@@ -11,10 +11,16 @@ from slotmetrics.operators.facts import current_numbers, dated
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import last_per_key, number_rows
 from slotmetrics.operators.publishers import PublisherRules
+from slotmetrics.schemas import LENGTH_LIMITS
 from slotmetrics.sources.storage import materialize
 
 _LETTER = r"\p{L}"
 _WORD = r"[\p{L}\p{M}\p{N}]{2,}"
+# Inside a word: a part that a change of case or a digit sets off, and a character of a script without spaces.
+_WORD_PART = r"\p{Lu}?[\p{Ll}\p{M}]{3,}|\p{Lu}{2,}(?!\p{Ll})"
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+_UNSPACED_LENGTHS = range(2, 7)
+_SHORTEST_PREFIX = 5
 _PUNCTUATION = r"[^\p{L}\p{M}\p{N}]"
 
 
@@ -86,11 +92,20 @@ def _word_uses(facts: DataFrame, rules: PublisherRules) -> DataFrame:
     return (
         with_member_and_site(rules.assign(names))
         .select("pid", "slot_name", "member_no", "revenue", (F.col("publisher") == rules.other).alias("unmatched"))
-        .withColumn("keyword", F.explode(F.array_distinct(F.regexp_extract_all("slot_name", F.lit(_WORD), 0))))
+        .withColumn("keyword", F.explode(_candidates(F.col("slot_name"))))
         .where(F.col("keyword").rlike(_LETTER))
     )
 
 
+def _candidates(name: Column) -> Column:
+    """A name's words, and since rules match anywhere, the substrings that may be words where nothing parts them."""
+    patterns = [f"({_WORD})", f"({_WORD_PART})", *(f"(?=({_UNSPACED}{{{length}}}))" for length in _UNSPACED_LENGTHS)]
+    lengths = F.sequence(F.lit(_SHORTEST_PREFIX), F.least(F.length(name), F.lit(LENGTH_LIMITS["slot_name"])))
+    is_one_word = name.rlike(rf"\A{_LETTER}{{{_SHORTEST_PREFIX},}}\z")
+    prefixes = F.when(is_one_word, F.transform(lengths, lambda length: F.left(name, length))).otherwise(F.array())
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(name, F.lit(pattern)) for pattern in patterns), prefixes))
+
+
 def _with_known_spelling(proposals: DataFrame, rules: PublisherRules) -> DataFrame:
     spelling = F.collate(F.regexp_replace("keyword", _PUNCTUATION, ""), "UNICODE_CI_AI").alias("spelling")
     known = rules.table.groupBy(spelling).agg(F.min_by("keyword", "rule_pos").alias("variant_of"))

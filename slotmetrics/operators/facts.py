@@ -13,9 +13,19 @@ from slotmetrics.functions.arrays import computed_once
 from slotmetrics.functions.dates import display_date, epoch_seconds, parse_day, stored_date
 from slotmetrics.functions.numbers import parse_metric
 from slotmetrics.functions.reuse import built_once
-from slotmetrics.operators.ordering import last_per_key, number_rows
+from slotmetrics.operators.ordering import count_and_number_rows, last_per_key
 from slotmetrics.operators.publishers import PublisherRules
-from slotmetrics.schemas import FACT_COLUMNS, FACT_KEY, FACT_VALUES, ITEM_KEY, LENGTH_LIMITS, METRICS, REPORT_COLUMNS
+from slotmetrics.schemas import (
+    CYCLE_SOURCE,
+    FACT_COLUMNS,
+    FACT_KEY,
+    FACT_VALUES,
+    ITEM_KEY,
+    LENGTH_LIMITS,
+    METRICS,
+    ORIGIN,
+    REPORT_COLUMNS,
+)
 
 
 @built_once
@@ -103,31 +113,58 @@ def type_facts(facts: DataFrame, rules: PublisherRules) -> DataFrame:
     )
 
 
-def latest_per_key(writes: DataFrame, order: Sequence[str] = ("id",), values: Sequence[str] = FACT_VALUES) -> DataFrame:
-    """Fold the writes of each key: the first gives ``id`` and ``create_time``, the last all ``values``."""
-    return last_per_key(
-        writes,
-        FACT_KEY,
-        order,
-        values,
-        F.min("id").alias("id"),
-        F.min_by("create_time", "id").alias("create_time"),
-        F.count("*").alias("write_count"),
-    ).select("id", *FACT_KEY, *values, "create_time", "write_count")
+def latest_per_key(writes: DataFrame) -> DataFrame:
+    """Fold the writes of each key: the first by id gives ``id`` and ``create_time``, the last all values."""
+    folded = last_per_key(writes, FACT_KEY, ["id"], FACT_VALUES, *_first_write(), F.count("*").alias("write_count"))
+    return folded.select(*FACT_COLUMNS, "write_count")
 
 
-def stamp_rows(items: DataFrame, last_id: int) -> DataFrame:
-    """Turn accepted items into facts, with ids that rise from ``last_id`` in the order of writing."""
-    rows = items.select(*REPORT_COLUMNS, *ITEM_KEY, epoch_seconds(F.col("landed_at")).alias("create_time"), "day")
-    numbered = number_rows(rows, ITEM_KEY).withColumn("id", F.col("pos") + last_id + 1)
-    return numbered.select(*FACT_COLUMNS, *ITEM_KEY, "day")
+def stamp_rows(items: DataFrame, last_id: int) -> tuple[DataFrame, int]:
+    """Turn accepted items into facts, with ids that rise from ``last_id`` in the order of writing; and the last id."""
+    rows = items.select(*REPORT_COLUMNS, *ORIGIN, epoch_seconds(F.col("landed_at")).alias("create_time"), "day")
+    count, numbered = count_and_number_rows(rows, ITEM_KEY)
+    return numbered.withColumn("id", F.col("pos") + last_id + 1).select(*FACT_COLUMNS, *ORIGIN, "day"), last_id + count
 
 
 def merge_facts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a stamped batch into stored facts, leaving one row per key.
 
-    Each row remembers the item that gave its values, and the latest item wins whenever it arrives.
-    That makes the merge safe to repeat, and a late answer cannot undo a later run.
+    Each source offers a key its last item. A landed item beats one from the warehouse's own fetches only if its
+    run started later, and the loser is kept as ``rival``. So the order of loads, and repeating one, change nothing.
     """
-    writes = stored.unionByName(batch)
-    return with_day(latest_per_key(writes, [*ITEM_KEY, "id"], [*FACT_VALUES, *ITEM_KEY]).drop("write_count"))
+    merged = _fold_offers(stored.unionByName(batch, allowMissingColumns=True), [*FACT_VALUES, *ORIGIN], *_first_write())
+    return with_day(merged.select("id", *FACT_KEY, "winner.*", "create_time", "rival"))
+
+
+def changing_keys(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """The keys, with their day, that merging the items would add, restate or fold. No metric is read for this."""
+    was = F.struct(F.struct(*ORIGIN).alias("winner"), _rival(ORIGIN).alias("rival"))
+    writes = stored.withColumn("was", was).unionByName(items.select(*FACT_KEY, *ORIGIN), allowMissingColumns=True)
+    merged = _fold_offers(writes, ORIGIN, F.max("was").alias("was"), F.count("was").alias("stored_rows"))
+    return with_day(merged.where((F.col("stored_rows") != 1) | (F.struct("winner", "rival") != F.col("was"))))
+
+
+def _first_write() -> tuple[Column, Column]:
+    return F.min("id").alias("id"), F.min_by("create_time", "id").alias("create_time")
+
+
+def _rival(columns: Sequence[str]) -> Column:
+    return F.when(F.col("rival.source").isNotNull(), F.struct(*(f"rival.{name}" for name in columns)))
+
+
+def _fold_offers(writes: DataFrame, columns: Sequence[str], *extra: Column) -> DataFrame:
+    """One row per key, with the ``columns`` of its ``winner`` and ``rival``, and any ``extra`` aggregates."""
+
+    def last_offer(is_own: Column) -> Column:
+        place = F.when(is_own, F.struct(*ITEM_KEY)).otherwise(_rival(ITEM_KEY))
+        offer = F.when(is_own, F.struct(*columns)).otherwise(_rival(columns))
+        return F.max_by(offer, F.when(place.isNotNull(), F.struct(place, "id")))
+
+    is_fetched, fetched, other = F.col("source").eqNullSafe(CYCLE_SOURCE), F.col("fetched"), F.col("other")
+    # This aggregate sorts by its keys. With a hash in front, hardly any comparison has to look at long text.
+    offers = writes.groupBy(F.xxhash64(*FACT_KEY).alias("hash"), *FACT_KEY).agg(
+        last_offer(is_fetched).alias("fetched"), last_offer(~is_fetched).alias("other"), *extra
+    )
+    other_wins = fetched.isNull() | (other.started > fetched.started)
+    rival = F.when(other_wins, fetched).when(other.source.isNotNull(), other)
+    return offers.withColumns({"winner": F.when(other_wins, other).otherwise(fetched), "rival": rival})

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotmetrics.sources.storage import materialize
+from slotmetrics.sources.storage import is_materialized, materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SHARD = 5_000
@@ -22,7 +22,7 @@ MAX_SALTED_KEYS = 10_000
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a derived table: by broadcast if that is measured to be small, else by a salted shuffle."""
-    lookup = materialize(lookup)
+    lookup = lookup if is_materialized(lookup) else materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)

@@ -22,12 +22,18 @@ ENTRIES_PER_PIECE = 4096
 
 def number_rows(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:
     """Number all rows from 0, without gaps. The result is sorted, so it can be written as it is."""
+    return count_and_number_rows(rows, order, name)[1]
+
+
+def count_and_number_rows(rows: DataFrame, order: Order, name: str = "pos") -> tuple[int, DataFrame]:
+    """How many rows there are, which numbering finds out anyway, and the result of :func:`number_rows`."""
     ranged = _in_ranges(rows, order)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial")).collect()
     sizes.sort()
     starts = accumulate((row.size for row in sizes), initial=0)
     shifts = {row["_range"]: start - row.first_serial for row, start in zip(sizes, starts)}
-    return ranged.withColumn(name, F.col("_serial") + _by_range(shifts, "bigint")).drop("_range", "_serial")
+    numbered = ranged.withColumn(name, F.col("_serial") + _by_range(shifts, "bigint")).drop("_range", "_serial")
+    return sum(row.size for row in sizes), numbered
 
 
 def running_total(rows: DataFrame, order: Order, value: str) -> DataFrame:

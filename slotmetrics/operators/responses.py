@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics.functions.arrays import computed_once
-from slotmetrics.functions.bodies import ITEM_FIELDS, LOGIN_EXPIRED, parse_response
+from slotmetrics.functions.bodies import ITEM_FIELDS, LOGIN_EXPIRED, Fields, item_keys, parse_response
 from slotmetrics.functions.numbers import default_if_blank, ratio_to_percent, to_number_or_null
 from slotmetrics.functions.reuse import built_once
 from slotmetrics.operators.facts import exceeds_length_limits, with_day
-from slotmetrics.schemas import ITEM_KEY, RESPONSE_KEY
+from slotmetrics.schemas import ORIGIN, RESPONSE_KEY
 
 UNREADABLE = ("transport_error", "malformed")
 
@@ -18,7 +18,7 @@ def without_copies(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(list(RESPONSE_KEY))
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, fields: Fields = None) -> DataFrame:
     """Add ``error_code``, ``items``, ``item_count`` and ``status``. Works row by row, so on streams too.
 
     The status is the first of ``transport_error``, ``malformed``, ``not_logged_in``, ``empty`` and ``ok``
@@ -32,7 +32,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        responses.withColumn("decoded", computed_once(_decoded_body()))
+        responses.withColumn("decoded", computed_once(_decoded_body(item_keys(fields))))
         .select("*", "decoded.info.error_code", "decoded.data.items")
         .withColumn("item_count", F.coalesce(F.array_size("items"), F.lit(0)))
         .withColumn("status", status)
@@ -89,17 +89,35 @@ def quarantine_rows(judged: DataFrame) -> DataFrame:
     """
     content = F.when(is_readable(), F.to_json(F.struct(*ITEM_FIELDS.values()))).otherwise(F.coalesce("error", "body"))
     return judged.where(~is_readable() | ~is_accepted()).select(
-        *ITEM_KEY,
-        "account_id",
+        *ORIGIN,
+        "landed_at",
+        "request_day",
+        "requested_pid",
         F.coalesce("verdict", "status").alias("reason"),
         content.alias("content"),
         F.col("started").cast("date").alias("run_date"),
     )
 
 
+def repair_items(quarantined: DataFrame) -> DataFrame:
+    """The quarantined items with their ``verdict`` and fields, mended where possible, and whether that ``is_usable``.
+
+    A missing date or slot becomes the requested one, and a ratio that is no number leaves the rate null.
+    """
+    fields = F.from_json("content", ", ".join(f"{name} string" for name in ITEM_FIELDS.values()))
+    items = quarantined.where(F.col("item_pos").isNotNull()).withColumn("item", fields).select("*", "item.*")
+    repairs = {
+        "ds": F.coalesce("ds", F.replace(F.col("request_day").cast("string"), F.lit("-"))),
+        "pid": F.coalesce("pid", "requested_pid"),
+        "rate": F.when(to_number_or_null(default_if_blank(F.col("ratio"))).isNotNull(), _rate()),
+    }
+    is_usable = F.col("day").isNotNull() & ~exceeds_length_limits(ITEM_FIELDS.values()).eqNullSafe(True)
+    return with_day(items.withColumns(repairs)).withColumns({"verdict": F.col("reason"), "is_usable": is_usable})
+
+
 @built_once
-def _decoded_body() -> Column:
-    return parse_response(F.when(F.col("error").isNull(), F.col("body")))
+def _decoded_body(keys: tuple[str, ...]) -> Column:
+    return parse_response(F.when(F.col("error").isNull(), F.col("body")), keys)
 
 
 @built_once

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics import defaults
@@ -10,6 +10,7 @@ from slotmetrics.functions.dates import display_time
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import number_rows, top_per_group
 from slotmetrics.operators.responses import without_copies
+from slotmetrics.schemas import LANDED_SOURCE
 
 OK = "ok"
 
@@ -40,8 +41,8 @@ def plan_requests(due: DataFrame, started: datetime) -> DataFrame:
     )
 
 
-def run_records(responses: DataFrame) -> DataFrame:
-    """One status record per run. Only a transport error fails a run; what the bodies say never does."""
+def run_records(responses: DataFrame, *extra: Column) -> DataFrame:
+    """One status record per run, with any ``extra`` aggregates. Only a transport error fails a run, never a body."""
     first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("slot_pos")))
     return (
         without_copies(responses)
@@ -51,6 +52,7 @@ def run_records(responses: DataFrame) -> DataFrame:
             display_time(F.min("started")).alias("execution_time"),
             F.count("*").alias("response_count"),
             F.coalesce(F.concat(F.lit("failed: "), first_error), F.lit(OK)).alias("status"),
+            *extra,
         )
     )
 
@@ -65,3 +67,26 @@ def status_board(run_log: DataFrame, count: int = defaults.RECENT_RUNS) -> DataF
     shown = top_per_group(newest_runs(run_log, count), ["account_id"], ["seq"], count)
     execution_time = display_time(F.col("started")).alias("execution_time")
     return shown.select("account_id", (F.col("place") - 1).alias("pos"), "seq", execution_time, "status")
+
+
+def shown_run_id() -> Column:
+    """The id of a landed run. The warehouse's own runs show none, since theirs mean nothing outside it."""
+    return F.when(F.col("source") == LANDED_SOURCE, F.col("run_id"))
+
+
+def recorded_board(records: DataFrame, count: int = defaults.RECENT_RUNS) -> DataFrame:
+    """Each account's last ``count`` recorded runs to finish, numbered from 0 with the newest last.
+
+    The warehouse's own runs come first among equal finishes.
+    """
+    order = ["finished", "source", "run_id"]
+    newest = top_per_group(records, ["account_id"], [F.desc(name) for name in order], count)
+    return top_per_group(newest, ["account_id"], order, count).select(
+        "account_id",
+        (F.col("place") - 1).alias("pos"),
+        "source",
+        shown_run_id().alias("run_id"),
+        "execution_time",
+        "response_count",
+        "status",
+    )

@@ -37,14 +37,16 @@ def slot_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.slot_and_day_effects(read_facts(spark, data_dir))
 
 
-def slot_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def slot_level_shifts(spark: SparkSession, data_dir: str, *, span_days: int = 7) -> DataFrame:
     """The days on which a slot's traffic moved to a lasting new level."""
-    return shifts.level_shifts(read_facts(spark, data_dir))
+    return shifts.level_shifts(read_facts(spark, data_dir), span_days=span_days)
 
 
-def invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_traffic_scores(
+    spark: SparkSession, data_dir: str, *, min_history_days: int = 7, min_peers: int = clicks.MIN_PEERS
+) -> DataFrame:
     """Score each slot and day for clicks unlike its own history and its peers, for fraud checks."""
-    return clicks.click_anomalies(read_facts(spark, data_dir))
+    return clicks.click_anomalies(read_facts(spark, data_dir), min_history_days, min_peers)
 
 
 def slot_stop_risk(
@@ -78,6 +80,6 @@ def publisher_suggestion(spark: SparkSession, data_dir: str, *, as_of: date = RE
     return naming.suggest_publishers(read_facts(spark, data_dir), read_rules(spark, data_dir), report_start(as_of))
 
 
-def keyword_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_discovery(spark: SparkSession, data_dir: str, *, min_names: int = 2) -> DataFrame:
     """New publisher keywords, proposed from the names of slots that match no rule."""
-    return naming.discover_keywords(read_facts(spark, data_dir), read_rules(spark, data_dir))
+    return naming.discover_keywords(read_facts(spark, data_dir), read_rules(spark, data_dir), min_names)

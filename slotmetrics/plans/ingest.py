@@ -7,17 +7,26 @@ from pyspark.sql import functions as F
 
 from slotmetrics.analytics.gaps import gap_requests, unfilled_requests
 from slotmetrics.defaults import BACKFILL_TIME, DAYS_BACK, FETCH_TIME, LOAD_DATE
+from slotmetrics.functions.bodies import Fields
 from slotmetrics.functions.dates import lookback_date
 from slotmetrics.labels import Labels
+from slotmetrics.operators.facts import merge_facts
 from slotmetrics.operators.report import publisher_summary, restated_subtotals
 from slotmetrics.operators.runs import plan_requests
 from slotmetrics.operators.settings import due_slots, slot_lists
-from slotmetrics.schemas import FACT_COLUMNS
+from slotmetrics.schemas import CYCLE_SOURCE, FACT_COLUMNS, LANDED_SOURCE
 from slotmetrics.sources.inputs import read_facts, read_responses, read_rules, read_table
 from slotmetrics.sources.upstream import Upstream, recorded_upstream
 from slotmetrics.warehouse.fetching import fetch_reports
 from slotmetrics.warehouse.layout import Warehouse
-from slotmetrics.warehouse.loading import append_responses, record_runs, start_fact_table, upsert_responses
+from slotmetrics.warehouse.loading import (
+    admit_responses,
+    append_items,
+    load_responses,
+    record_runs,
+    start_fact_table,
+    upsert_items,
+)
 from slotmetrics.warehouse.upkeep import publish_report, read_trailing_days
 
 
@@ -51,20 +60,22 @@ def daily_fetch(
     return landed.select("account_id", "slot_pos", "pid", "request_day", "payload", "body", "error")
 
 
-def daily_ingest_upsert(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+def daily_ingest_upsert(
+    spark: SparkSession, data_dir: str, *, fields: Fields = None, warehouse: str | None = None
+) -> DataFrame:
     """Merge the landed answers into the fact table, leaving one row per day and slot."""
-    store, responses = Warehouse(spark, warehouse), read_responses(spark, data_dir)
-    start_fact_table(store, read_facts(spark, data_dir))
-    upsert_responses(store, responses)
-    record_runs(store, responses)
+    store = Warehouse(spark, warehouse)
+    load_responses(store, read_responses(spark, data_dir), read_facts(spark, data_dir), fields=fields)
     return store.facts.read().select(*FACT_COLUMNS)
 
 
-def daily_ingest_append(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+def daily_ingest_append(
+    spark: SparkSession, data_dir: str, *, fields: Fields = None, warehouse: str | None = None
+) -> DataFrame:
     """Add a fact for every valid item of the landed answers, keeping all earlier writes."""
     store, responses = Warehouse(spark, warehouse), read_responses(spark, data_dir)
     start_fact_table(store, read_facts(spark, data_dir), one_row_per_key=False)
-    append_responses(store, responses)
+    append_items(store, admit_responses(store, responses, fields=fields))
     record_runs(store, responses)
     return store.facts.read().select(*FACT_COLUMNS)
 
@@ -73,19 +84,29 @@ def run_status(spark: SparkSession, data_dir: str, *, warehouse: str | None = No
     """Record when each fetch run started and whether a transport error failed it."""
     store = Warehouse(spark, warehouse)
     record_runs(store, read_table(spark, data_dir, "responses"))
-    return store.runs.read()
+    return store.runs.read().where(F.col("source") == LANDED_SOURCE).drop("source", "finished", "run_date")
 
 
 def backfill_day(
-    spark: SparkSession, data_dir: str, *, as_of: date = LOAD_DATE, days_back: int = 15, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = LOAD_DATE,
+    days_back: int = 15,
+    fields: Fields = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Load the answers for one earlier day again, and show how the subtotals of the touched days change."""
     responses = read_table(spark, data_dir, "responses").where(F.col("request_day") == lookback_date(as_of, days_back))
     store = Warehouse(spark, warehouse)
     start_fact_table(store, read_facts(spark, data_dir))
-    before = store.facts.version()
-    days = upsert_responses(store, responses)
-    return restated_subtotals(store.facts.read(days, before), store.facts.read(days), read_rules(spark, data_dir))
+    before, items = store.facts.version(), admit_responses(store, responses, fields=fields)
+    upsert_items(store, items)
+    days = store.facts.partitions_of(items)
+    earlier = store.facts.read(days, before)
+    if not before.marks.get("one_row_per_key"):
+        earlier = merge_facts(earlier, earlier.limit(0))
+    return restated_subtotals(earlier, store.facts.read(days), read_rules(spark, data_dir))
 
 
 def backfill_missing_days(
@@ -96,6 +117,7 @@ def backfill_missing_days(
     at: time = BACKFILL_TIME,
     upstream: Upstream | None = None,
     waves: int = 1,
+    fields: Fields = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Fetch and load every day within reach that a currently listed slot has no fact for.
@@ -108,8 +130,7 @@ def backfill_missing_days(
     due = gap_requests(slots, read_trailing_days(store, as_of), as_of)
     upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
     landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), "missing days", waves)
-    upsert_responses(store, landed)
-    record_runs(store, landed)
+    load_responses(store, landed, source=CYCLE_SOURCE, fields=fields)
     return unfilled_requests(landed, read_trailing_days(store, as_of), as_of)
 
 
@@ -119,14 +140,13 @@ def manual_refresh(
     *,
     as_of: date = LOAD_DATE,
     labels: Labels = None,
+    fields: Fields = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Load all landed answers and export both report outputs, even if runs failed. Returns the summary."""
-    store, responses = Warehouse(spark, warehouse), read_responses(spark, data_dir)
-    start_fact_table(store, read_facts(spark, data_dir))
-    upsert_responses(store, responses)
-    record_runs(store, responses)
-    return publish_report(store, read_rules(spark, data_dir, labels), as_of, labels)
+    store = Warehouse(spark, warehouse)
+    load_responses(store, read_responses(spark, data_dir), read_facts(spark, data_dir), fields=fields)
+    return publish_report(store, read_rules(spark, data_dir, labels), as_of, labels).summary
 
 
 def daily_cycle(
@@ -138,6 +158,7 @@ def daily_cycle(
     upstream: Upstream | None = None,
     waves: int = 1,
     labels: Labels = None,
+    fields: Fields = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """The whole day's work: fetch what the settings ask for, load it, record the runs and export the report.
@@ -149,8 +170,6 @@ def daily_cycle(
     due = due_slots(read_table(spark, data_dir, "setting_posts"), read_table(spark, data_dir, "slots"), as_of)
     upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
     landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), "daily cycle", waves)
-    start_fact_table(store, read_facts(spark, data_dir))
-    upsert_responses(store, landed)
-    record_runs(store, landed)
+    load_responses(store, landed, read_facts(spark, data_dir), CYCLE_SOURCE, fields)
     publish_report(store, rules, as_of, labels)
     return publisher_summary(read_trailing_days(store, as_of), rules, "slot_count")

@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmetrics.defaults import LOAD_DATE
+from slotmetrics.functions.bodies import Fields
 from slotmetrics.labels import Labels
-from slotmetrics.schemas import REPORT_COLUMNS
+from slotmetrics.schemas import METRICS, REPORT_COLUMNS
 from slotmetrics.sources.inputs import read_facts, read_rules, stream_table
 from slotmetrics.streaming import facts, health, runs, settings
 from slotmetrics.warehouse.layout import Warehouse
@@ -19,22 +20,34 @@ from slotmetrics.warehouse.upkeep import publish_report, restate_days
 
 
 def stream_ingest_upsert(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields: Fields = None,
+    files_per_batch: int | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Fold answers into the fact table as they land."""
     store = Warehouse(spark, warehouse)
     start_fact_table(store, read_facts(spark, data_dir))
-    facts.follow_responses(stream_table(spark, data_dir, "responses", files_per_batch), store).awaitTermination()
+    landing = stream_table(spark, data_dir, "responses", files_per_batch)
+    facts.follow_responses(landing, store, fields=fields).awaitTermination()
     return store.facts.read().select(*REPORT_COLUMNS)
 
 
 def stream_restated_summary(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields: Fields = None,
+    files_per_batch: int | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Keep the stored subtotals right while late corrections stream into the fact table."""
     store, rules = Warehouse(spark, warehouse), read_rules(spark, data_dir)
     start_fact_table(store, read_facts(spark, data_dir))
-    facts.follow_responses(stream_table(spark, data_dir, "responses", files_per_batch), store, rules).awaitTermination()
+    landing = stream_table(spark, data_dir, "responses", files_per_batch)
+    facts.follow_responses(landing, store, rules, fields=fields).awaitTermination()
     # Other jobs may have changed the facts although no answer has landed.
     restate_days(store, rules)
     return store.summary.read()
@@ -46,14 +59,16 @@ def stream_report_refresh(
     *,
     as_of: date = LOAD_DATE,
     labels: Labels = None,
+    fields: Fields = None,
     files_per_batch: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Load only the answers that landed since the last call, then export the report. Returns the summary."""
     store = Warehouse(spark, warehouse)
     start_fact_table(store, read_facts(spark, data_dir))
-    facts.follow_responses(stream_table(spark, data_dir, "responses", files_per_batch), store).awaitTermination()
-    return publish_report(store, read_rules(spark, data_dir, labels), as_of, labels)
+    landing = stream_table(spark, data_dir, "responses", files_per_batch)
+    facts.follow_responses(landing, store, fields=fields).awaitTermination()
+    return publish_report(store, read_rules(spark, data_dir, labels), as_of, labels).summary
 
 
 def stream_appended_summary(
@@ -62,7 +77,7 @@ def stream_appended_summary(
     """Keep the report's subtotals running over an append-only fact table."""
     store, appended = Warehouse(spark, warehouse), stream_table(spark, data_dir, "slot_facts", files_per_batch)
     facts.follow_appended_facts(appended, store, read_rules(spark, data_dir)).awaitTermination()
-    return store.running_summary.read()
+    return store.running_summary.read().select("day", "publisher", "fact_count", *METRICS)
 
 
 def stream_response_health(

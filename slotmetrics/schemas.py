@@ -16,6 +16,12 @@ LENGTH_LIMITS = {"ds": 32, "pid": 64, "slot_name": 255, **dict.fromkeys(METRICS,
 RESPONSE_KEY = ("run_id", "slot_pos")
 ITEM_KEY = (*RESPONSE_KEY, "item_pos")
 
+# Answers come from the warehouse's own fetches, or have landed in the input table. Each source numbers its own runs.
+CYCLE_SOURCE = "cycle"
+LANDED_SOURCE = "landed"
+# What names the item that gave a fact its values.
+ORIGIN = ("source", "account_id", "run_id", "started", "slot_pos", "item_pos")
+
 FACT_VALUES_SCHEMA = ", ".join(f"{name} string" for name in FACT_VALUES)
 FACTS = f"id bigint, ds string, pid string, {FACT_VALUES_SCHEMA}, create_time bigint"
 RESPONSES = (

@@ -37,6 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether the rows are merely selected from a checkpoint, so that another one would save nothing."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.nodeName() == "LogicalRDD" and step.rdd().isCheckpointed()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     file_system, path = _locate(spark, folder)

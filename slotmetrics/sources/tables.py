@@ -20,6 +20,9 @@ from slotmetrics.sources import storage
 # Spark's folder name for rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Tables that gain a folder with every batch are compacted beyond this many in a partition.
+FOLDERS_BEFORE_COMPACTING = 16
+
 Mark = int | str
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -130,10 +133,10 @@ class StoredTable:
         """Let ``rows`` replace the stored rows with the same key."""
         self.merge(rows, lambda stored, new: _without_keys(stored, new, key).unionByName(new))
 
-    def compact(self) -> None:
-        """Rewrite each partition that appends have scattered over several folders. No row changes."""
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each partition that appends have scattered over more than ``max_folders``. No row changes."""
         base = self.version()
-        if scattered := [name for name, folders in base.folders.items() if len(folders) > 1]:
+        if scattered := [name for name, folders in base.folders.items() if len(folders) > max_folders]:
             self.replace(base, scattered, self.read(scattered, base))
 
     def unused_folders(self) -> list[str]:

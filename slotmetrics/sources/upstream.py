@@ -4,10 +4,14 @@ An upstream is any function that takes a DataFrame of requests and returns it wi
 added. Pass one of those made here to the fetch jobs, or your own.
 """
 
+import math
 import os
+import threading
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,27 +46,39 @@ def recorded_upstream(responses: DataFrame) -> Upstream:
     return answer
 
 
-def live_upstream(transport: Transport, connections: int = 8) -> Upstream:
-    """Call ``transport`` for every request, on the executors, from at most ``connections`` tasks at once.
+def live_upstream(
+    transport: Transport, connections: int = 4, rate: float | None = None, requests_per_task: int = 200
+) -> Upstream:
+    """Call ``transport`` for every request, on the executors, over up to ``connections`` at once in each task.
 
-    An exception becomes that request's ``error`` and does not stop the others.
+    The number of tasks follows the number of requests, so a lost task repeats only about ``requests_per_task``.
+    ``rate`` limits the requests per second; it is divided among the tasks that the cluster can run at once when
+    the fetch starts. An exception becomes that request's ``error`` and does not stop the others.
     """
 
-    # These are nested so that Spark ships them by value: executors need not have this package installed.
-    def send(account_id, payload):
-        try:
-            return transport(int(account_id), payload), None
-        except Exception as failure:
-            return None, str(failure) or type(failure).__name__
-
-    def send_all(batches):
-        for batch in batches:
-            answers = [send(*request) for request in zip(batch["account_id"], batch["payload"])]
-            yield batch.assign(body=[body for body, _ in answers], error=[error for _, error in answers])
-
     def answer(requests: DataFrame) -> DataFrame:
+        tasks = max(1, math.ceil(requests.count() / requests_per_task))
+        pause = min(tasks, requests.sparkSession.sparkContext.defaultParallelism) / rate if rate else 0
+
+        # This is nested so that Spark ships it by value: executors need not have this package installed.
+        def send_all(batches):
+            turn = threading.Lock()
+
+            def send(account_id, payload):
+                with turn:
+                    time.sleep(pause)
+                try:
+                    return transport(int(account_id), payload), None
+                except Exception as failure:
+                    return None, str(failure) or type(failure).__name__
+
+            with ThreadPoolExecutor(connections) as pool:
+                for batch in batches:
+                    answers = list(pool.map(send, batch["account_id"], batch["payload"]))
+                    yield batch.assign(body=[body for body, _ in answers], error=[error for _, error in answers])
+
         schema = StructType([*requests.schema, StructField("body", StringType()), StructField("error", StringType())])
-        return requests.repartition(connections, *RESPONSE_KEY).mapInPandas(send_all, schema)
+        return requests.repartition(tasks, *RESPONSE_KEY).mapInPandas(send_all, schema)
 
     return answer
 

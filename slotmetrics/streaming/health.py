@@ -11,7 +11,8 @@ from slotmetrics.operators.responses import decode_responses, is_readable, is_re
 from slotmetrics.schemas import RESPONSE_KEY
 from slotmetrics.sources.inputs import spread
 from slotmetrics.sources.storage import materialize
-from slotmetrics.streaming.runner import start_query, upsert_accounts
+from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING
+from slotmetrics.streaming.runner import is_applied, start_query, upsert_accounts
 from slotmetrics.warehouse.layout import Warehouse
 
 LATE_AFTER = timedelta(minutes=15)
@@ -21,14 +22,18 @@ def follow_health(responses: DataFrame, warehouse: Warehouse, interval: str | No
     """Count answers by the hour of their run and by outcome.
 
     A narrow table remembers each answer's outcome, so a copy counts once however much later it comes.
+    A batch counts only the answers that it is the first to bring, and adds those counts to the stored ones.
     """
     seen, health = warehouse.response_outcomes, warehouse.response_health
 
-    def count(batch: DataFrame, _batch_id: int) -> None:
+    def count(batch: DataFrame, batch_id: int) -> None:
+        if is_applied(health, batch_id):
+            return
         outcomes = materialize(_outcomes(spread(batch)))
-        seen.append_new(outcomes, RESPONSE_KEY)
-        dates = seen.partitions_of(outcomes)
-        health.replace(health.version(), dates, _hourly_counts(seen.read(dates)))
+        seen.append_new(outcomes.withColumn("batch_id", F.lit(batch_id)), RESPONSE_KEY)
+        first_seen = seen.read(seen.partitions_of(outcomes)).where(F.col("batch_id") == batch_id)
+        health.merge(materialize(_hourly_counts(first_seen)), _add_counts, batch_id=batch_id)
+        seen.compact(FOLDERS_BEFORE_COMPACTING)
 
     return start_query(responses, warehouse, "response_health", count, interval)
 
@@ -52,6 +57,11 @@ def _hourly_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("response_count", "item_count", "late_count"))
+    return stored.unionByName(added).groupBy("run_date", "hour_start", "status").agg(*sums)
+
+
 def follow_logins(responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Track whether each account's latest readable answer was refused. Only maxima are kept, so copies do no harm."""
     logins = (

@@ -29,3 +29,11 @@ def upsert_accounts(table: StoredTable) -> BatchHandler:
         table.upsert(materialize(with_account_bucket(changed).withColumn("batch_id", F.lit(batch_id))), ["account_id"])
 
     return handle
+
+
+def is_applied(table: StoredTable, batch_id: int) -> bool:
+    """Whether the table already counts this batch. The id is published together with the rows."""
+    last_applied = table.version().marks.get("batch_id", -1)
+    if batch_id < last_applied:
+        raise RuntimeError(f"{table.location} is ahead of its stream's checkpoint; rebuild both in a new warehouse")
+    return batch_id == last_applied

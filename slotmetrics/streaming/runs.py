@@ -11,8 +11,7 @@ from slotmetrics import defaults
 from slotmetrics.functions.dates import display_time, duration, second_of_day
 from slotmetrics.operators.runs import OK, newest_runs
 from slotmetrics.sources.storage import materialize
-from slotmetrics.sources.tables import StoredTable
-from slotmetrics.streaming.runner import start_query
+from slotmetrics.streaming.runner import is_applied, start_query
 from slotmetrics.warehouse.layout import Warehouse, with_account_bucket
 
 SESSION_GAP = timedelta(minutes=15)
@@ -23,7 +22,7 @@ def follow_boards(runs: DataFrame, warehouse: Warehouse, interval: str | None =
     table = warehouse.run_boards
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if _is_applied(table, batch_id):
+        if is_applied(table, batch_id):
             return
         changes = materialize(with_account_bucket(_boards_of(batch)).withColumn("batch_id", F.lit(batch_id)))
         table.merge(changes, _merge_boards, batch_id=batch_id)
@@ -79,7 +78,7 @@ def follow_sessions(runs: DataFrame, warehouse: Warehouse, interval: str | None
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if _is_applied(table, batch_id):
+        if is_applied(table, batch_id):
             return
         quarters = materialize(_fold(batch, ["account_id", "run_date", "quarter"]).drop("quarter"))
         table.merge(quarters, _merge_sessions, batch_id=batch_id)
@@ -111,11 +110,3 @@ def _fold(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("run_count").alias("run_count"),
         F.sum("failed_count").alias("failed_count"),
     )
-
-
-def _is_applied(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table already counts this batch. The id is published together with the rows."""
-    last_applied = table.version().marks.get("batch_id", -1)
-    if batch_id < last_applied:
-        raise RuntimeError(f"{table.location} is ahead of its stream's checkpoint; rebuild both in a new warehouse")
-    return batch_id == last_applied

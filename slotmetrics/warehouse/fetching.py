@@ -35,7 +35,7 @@ def fetch_reports(
 
     Requests go out in ``waves``. Each lands before the next begins, so more waves mean less to repeat.
     """
-    name = f"{started:%Y%m%dT%H%M%S}"
+    name = _name_of_fetch(started)
     requests = warehouse.table(f"requests/{name}", f"{REQUESTS}, wave int", "wave")
     if not requests.exists():
         wave = F.pmod(F.hash(*RESPONSE_KEY), F.lit(waves))
@@ -49,7 +49,16 @@ def fetch_reports(
         pending = requests.read([wave]).drop("wave").join(landed_before, list(RESPONSE_KEY), "left_anti")
         answers = upstream(pending).withColumn("landed_at", utc_now())
         answers.write.options(**_COMMIT_EACH_TASK).parquet(landing, "append")
-    return without_copies(_read_landed(warehouse.spark, landing))
+    return fetched_answers(warehouse, started)
+
+
+def fetched_answers(warehouse: Warehouse, started: datetime) -> DataFrame:
+    """What has landed of the fetch that started at this time, one row per request; nothing if there was none."""
+    return without_copies(_read_landed(warehouse.spark, warehouse.path("landing", _name_of_fetch(started))))
+
+
+def _name_of_fetch(started: datetime) -> str:
+    return f"{started:%Y%m%dT%H%M%S}"
 
 
 def _read_landed(spark: SparkSession, landing: str) -> DataFrame:

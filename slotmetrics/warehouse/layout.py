@@ -3,22 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.schemas import FACTS, INPUT_TABLES
+from slotmetrics.schemas import FACT_VALUES_SCHEMA, FACTS, INPUT_TABLES, METRICS
 from slotmetrics.sources.storage import new_scratch_folder
 from slotmetrics.sources.tables import StoredTable
 
 ACCOUNT_BUCKETS = 31
 
-_ITEM = "run_id bigint, slot_pos int, item_pos int"
+_ANSWER = "source string, account_id bigint, run_id bigint, started timestamp_ntz, slot_pos int"
+_ORIGIN = f"{_ANSWER}, item_pos int"
 _TOTALS = "requests bigint, rate string, impressions bigint, clicks bigint, revenue decimal(38,6)"
 
 # A stored fact also names the item that last gave it values; that is null for facts from other sources.
-_STORED_FACTS = f"{FACTS}, {_ITEM}, day date"
-_QUARANTINE = f"{_ITEM}, account_id bigint, reason string, content string"
-_RUNS = "run_id bigint, account_id bigint, execution_time string, response_count bigint, status string"
+# If both sources of answers have offered values, those that lost are kept as its rival.
+_STORED_FACTS = f"{FACTS}, {_ORIGIN}, rival struct<{FACT_VALUES_SCHEMA}, {_ORIGIN}>, day date"
+_QUARANTINE = (
+    f"{_ORIGIN}, landed_at timestamp_ntz, request_day date, requested_pid string, reason string, content string"
+)
+_RUNS = (
+    "run_id bigint, account_id bigint, execution_time string, response_count bigint, status string, "
+    "source string, finished timestamp_ntz"
+)
 _REJECTED_LINES = "dump_id bigint, line_no int, reason string, line_text string"
 _SUMMARY = f"day date, publisher string, slot_count bigint, {_TOTALS}"
-_RUNNING_SUMMARY = f"day date, publisher string, fact_count bigint, {_TOTALS}"
+_RUNNING_SUMMARY = (
+    f"day date, publisher string, fact_count bigint, {_TOTALS}, rate_count bigint, "
+    + ", ".join(f"{metric}_sum decimal(38,6)" for metric in METRICS)
+)
 _OUTCOMES = "run_id bigint, slot_pos int, hour_start timestamp_ntz, status string, item_count int, is_late boolean"
 _HEALTH = "hour_start timestamp_ntz, status string, response_count bigint, item_count bigint, late_count bigint"
 _SESSIONS = (
@@ -38,7 +48,8 @@ class Warehouse:
 
         self.facts = self.table("facts", _STORED_FACTS, "day")
         self.archived_facts = self.table("archived_facts", _STORED_FACTS, "day")
-        self.runs = self.table("runs", _RUNS)
+        self.runs = self._run_date_table("runs", _RUNS)
+        self.answer_log = self._run_date_table("answer_log", f"{_ANSWER}, finished timestamp_ntz, error string")
 
         # What could not be used.
         self.quarantine = self._run_date_table("quarantine", _QUARANTINE)
@@ -48,12 +59,12 @@ class Warehouse:
 
         # Subtotals.
         self.summary = self.table("summary", _SUMMARY, "day")
-        self.running_summary = self.table("running_summary", _RUNNING_SUMMARY)
+        self.running_summary = self.table("running_summary", _RUNNING_SUMMARY, "day")
         self.account_reports = self._account_table("account_reports", _SUMMARY)
         self.attachments = self._account_table("attachments", _SUMMARY)
 
         # What the monitoring streams keep. An account's batch_id tells which batch last changed it.
-        self.response_outcomes = self._run_date_table("response_outcomes", _OUTCOMES)
+        self.response_outcomes = self._run_date_table("response_outcomes", f"{_OUTCOMES}, batch_id bigint")
         self.response_health = self._run_date_table("response_health", _HEALTH)
         self.run_sessions = self._run_date_table("run_sessions", _SESSIONS)
         self.run_boards = self._account_table("run_boards", f"{_BOARDS}, batch_id bigint")

@@ -1,21 +1,30 @@
-"""Loading landed answers into the stored fact table."""
+"""Loading answers into the stored fact table, and keeping the records of their runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmetrics.operators.facts import latest_per_key, merge_facts, stamp_rows, with_day
-from slotmetrics.operators.responses import decode_responses, is_accepted, judge_items, quarantine_rows, without_copies
+from slotmetrics.functions.bodies import Fields
+from slotmetrics.operators.facts import changing_keys, latest_per_key, merge_facts, stamp_rows, with_day
+from slotmetrics.operators.joins import join_lookup, salted_join
+from slotmetrics.operators.responses import (
+    decode_responses,
+    is_accepted,
+    judge_items,
+    quarantine_rows,
+    repair_items,
+    without_copies,
+)
 from slotmetrics.operators.runs import run_records
-from slotmetrics.schemas import ITEM_KEY
+from slotmetrics.schemas import CYCLE_SOURCE, FACT_KEY, ITEM_KEY, LANDED_SOURCE, RESPONSE_KEY
 from slotmetrics.sources.storage import materialize
-from slotmetrics.sources.tables import Version
+from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING, StoredTable
 from slotmetrics.warehouse.layout import Warehouse
 
 
 def recreate_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = False) -> None:
     """Drop the fact table's content and fill it with ``facts``, stored by day. New ids continue above theirs."""
-    last_id = facts.agg(F.max("id")).first()[0] or 0
-    warehouse.facts.overwrite(with_day(latest_per_key(facts) if one_row_per_key else facts), last_id=last_id)
+    rows = with_day(latest_per_key(facts) if one_row_per_key else facts)
+    warehouse.facts.overwrite(rows, last_id=_last_id(facts), one_row_per_key=one_row_per_key)
 
 
 def start_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = True) -> None:
@@ -24,35 +33,126 @@ def start_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bo
         recreate_fact_table(warehouse, facts, one_row_per_key)
 
 
-def admit_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+def admit_responses(
+    warehouse: Warehouse, responses: DataFrame, source: str = LANDED_SOURCE, fields: Fields = None
+) -> DataFrame:
     """Decode responses once, quarantine what cannot be stored, and return the accepted items."""
     body_if_needed = F.when(F.col("status") == "malformed", F.col("body"))
-    decoded = without_copies(decode_responses(responses).withColumn("body", body_if_needed))
-    judged = materialize(judge_items(decoded, keep_empty=True))
+    decoded = without_copies(decode_responses(responses, fields).withColumn("body", body_if_needed))
+    judged = materialize(judge_items(decoded, keep_empty=True)).withColumn("source", F.lit(source))
     warehouse.quarantine.append_new(quarantine_rows(judged), ITEM_KEY)
+    warehouse.quarantine.compact(FOLDERS_BEFORE_COMPACTING)
     return judged.where(is_accepted())
 
 
-def upsert_responses(warehouse: Warehouse, responses: DataFrame) -> list[str]:
-    """Merge the accepted items into the fact table on day and slot. Returns the days, which alone are rewritten."""
-    base, batch, last_id = _stamp(warehouse, admit_responses(warehouse, responses))
-    return warehouse.facts.merge(batch, merge_facts, base, last_id=last_id)
-
-
-def append_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Add a fact for each accepted item, even if its day and slot are stored. No item is ever added twice."""
-    base, batch, last_id = _stamp(warehouse, admit_responses(warehouse, responses))
-    warehouse.facts.append_new(batch, ITEM_KEY, base, last_id=last_id)
-
-
-def record_runs(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Append a status record for each run that has none yet."""
-    warehouse.runs.append_new(run_records(responses), ["run_id"])
-
-
-def _stamp(warehouse: Warehouse, items: DataFrame) -> tuple[Version, DataFrame, int]:
-    """The fact table's version, the items as facts whose ids continue that version's, and the last of those ids."""
+def load_responses(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    seed: DataFrame | None = None,
+    source: str = LANDED_SOURCE,
+    fields: Fields = None,
+) -> None:
+    """The whole load: quarantine what is unusable, merge the rest into the fact table, and record the runs."""
+    upsert_items(warehouse, admit_responses(warehouse, responses, source, fields), seed)
+    record_runs(warehouse, responses, source)
+
+
+def upsert_items(warehouse: Warehouse, items: DataFrame, seed: DataFrame | None = None) -> None:
+    """Merge items into the fact table, leaving one row per day and slot. Only days that change are rewritten.
+
+    A table that does not exist yet starts from ``seed`` in the same write. If a restore or an append has left
+    repeated keys, they are folded too, on whichever days they lie.
+    """
+    table, base = warehouse.facts, warehouse.facts.version()
+    if base.number == 0 and seed is not None:
+        days, last_id, stored = [], _last_id(seed), table.read([], base).unionByName(seed, allowMissingColumns=True)
+    else:
+        suspects = table.partitions_of(items) if base.marks.get("one_row_per_key") else None
+        days = table.partitions_of(changing_keys(table.read(suspects, base), items))
+        if not days and base.marks.get("one_row_per_key"):
+            return
+        last_id, stored = base.marks.get("last_id", 0), table.read(days, base)
+        items = items.where(F.col("day").cast("string").isin(days))
+    batch, last_id = stamp_rows(items, last_id)
+    table.replace(base, days, merge_facts(stored, batch), last_id=last_id, one_row_per_key=True)
+
+
+def append_items(warehouse: Warehouse, items: DataFrame) -> None:
+    """Add a fact for each item, even if its day and slot are stored. No item is ever added twice."""
     base = warehouse.facts.version()
-    last_id = base.marks.get("last_id", 0)
-    batch = stamp_rows(items, last_id)
-    return base, batch, last_id + batch.count()
+    batch, last_id = stamp_rows(items, base.marks.get("last_id", 0))
+    warehouse.facts.append_new(batch, ITEM_KEY, base, last_id=last_id, one_row_per_key=False)
+
+
+def append_missing_writes(warehouse: Warehouse, journal: DataFrame) -> None:
+    """Add, unchanged, the journal's facts whose ids the table lacks.
+
+    The table remembers how far the journal was replayed, so writes that have since been folded do not return.
+    """
+    base, newest = warehouse.facts.version(), _last_id(journal)
+    if "replayed_id" in base.marks:
+        journal = journal.where(F.col("id") > base.marks["replayed_id"])
+    missing = with_day(journal.join(warehouse.facts.read(version=base), "id", "left_anti"))
+    marks = {name: max(newest, base.marks.get(name, newest)) for name in ("last_id", "replayed_id")}
+    warehouse.facts.replace(base, [], missing, one_row_per_key=False, **marks)
+
+
+def replay_items(warehouse: Warehouse) -> DataFrame:
+    """Merge the quarantined items that can be repaired, and store and return each item's ``outcome``.
+
+    That is ``rejected``, ``stored``, or ``superseded`` by a later write. The quarantine keeps all its rows.
+    """
+    items = materialize(repair_items(warehouse.quarantine.read()).drop("content", "item"))
+    usable = items.where("is_usable")
+    upsert_items(warehouse, usable)
+
+    facts = warehouse.facts.read(warehouse.facts.partitions_of(usable))
+    winners = facts.select(*FACT_KEY, F.struct(*ITEM_KEY).alias("winner"), F.col("revenue").alias("table_revenue"))
+    outcome = F.when(~F.col("is_usable"), "rejected").when(F.struct(*ITEM_KEY) == F.col("winner"), "stored")
+    outcomes = salted_join(items, winners, FACT_KEY, "left").select(
+        *ITEM_KEY,
+        "verdict",
+        *FACT_KEY,
+        "rate",
+        outcome.otherwise("superseded").alias("outcome"),
+        F.when(F.col("is_usable"), F.col("table_revenue")).alias("table_revenue"),
+    )
+    return warehouse.publish("replay_outcomes", outcomes)
+
+
+def record_runs(warehouse: Warehouse, responses: DataFrame, source: str = LANDED_SOURCE) -> None:
+    """Keep one status record per run, and correct it when more of the run's answers come.
+
+    A narrow log of answers lets each count once, whichever load brings it. The warehouse's own runs finish at
+    the time they were given, so that no record depends on the clock.
+    """
+    finished = F.col("started" if source == CYCLE_SOURCE else "landed_at").alias("finished")
+    answers = without_copies(responses.select(*RESPONSE_KEY, "account_id", "started", finished, "error"))
+    answers = answers.withColumns({"source": F.lit(source), "run_date": F.col("started").cast("date")})
+    log = warehouse.answer_log
+    has_earlier_answers = log.exists()
+    log.append_new(answers, RESPONSE_KEY)
+    if has_earlier_answers:
+        log.compact(FOLDERS_BEFORE_COMPACTING)
+        answers = _rows_of_runs(log, materialize(answers.select("run_id").distinct()))
+    extra = F.min("source").alias("source"), F.max("finished").alias("finished"), F.min("run_date").alias("run_date")
+    records = run_records(answers, *extra)
+
+    runs, base, dates = warehouse.runs, warehouse.runs.version(), []
+    if base.folders:
+        records = materialize(records)
+        changed = materialize(records.subtract(_rows_of_runs(runs, records)))
+        dates = runs.partitions_of(changed.union(_rows_of_runs(runs, changed)))
+        records = runs.read(dates, base).join(changed, "run_id", "left_anti").union(changed)
+    runs.replace(base, dates, records)
+
+
+def _rows_of_runs(table: StoredTable, runs: DataFrame) -> DataFrame:
+    """A table's rows for some runs. Ids rise with time, so their range lets the scan skip older files."""
+    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    in_range = table.read().where(F.col("run_id").between(F.lit(first), F.lit(last)))
+    return join_lookup(in_range, runs.select("run_id"), ["run_id"], "left_semi")
+
+
+def _last_id(facts: DataFrame) -> int:
+    return facts.agg(F.max("id")).first()[0] or 0

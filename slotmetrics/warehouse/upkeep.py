@@ -2,6 +2,8 @@
 
 from datetime import date
 from functools import reduce
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +15,40 @@ from slotmetrics.operators.facts import report_start, with_numbers
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.operators.report import full_report, publisher_summary, subtotal_rows, summary_rows
 from slotmetrics.schemas import FACT_COLUMNS
+from slotmetrics.sources.catalog import sync_catalog_table
 from slotmetrics.sources.exports import export_report
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import NULL_PARTITION
 from slotmetrics.warehouse.layout import Warehouse
 
 
+class Report(NamedTuple):
+    """The two outputs of the daily report."""
+
+    detail: DataFrame
+    summary: DataFrame
+
+
 def read_trailing_days(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The stored facts that a report on ``as_of`` shows. Older days are not opened."""
     first_day = report_start(as_of).isoformat()
     return warehouse.facts.read(day for day in _stored_days(warehouse) if day >= first_day)
 
 
-def publish_report(warehouse: Warehouse, rules: PublisherRules, as_of: date, labels: Labels = None) -> DataFrame:
-    """Build both report outputs from the stored facts and make them the current export. Returns the summary."""
+def publish_report(warehouse: Warehouse, rules: PublisherRules, as_of: date, labels: Labels = None) -> Report:
+    """Build both report outputs from the stored facts, make them the current export, and return them."""
     facts = read_trailing_days(warehouse, as_of)
     subtotals = materialize(subtotal_rows(facts, rules, labels))
-    summary = summary_rows(subtotals)
-    export_report(warehouse.path("report"), full_report(facts, rules, subtotals), summary, labels)
-    return summary
+    report = Report(full_report(facts, rules, subtotals), summary_rows(subtotals))
+    export_report(warehouse.path("report"), report.detail, report.summary, labels)
+    return report
+
+
+def publish_for_sql(warehouse: Warehouse, name: str | None = None) -> DataFrame:
+    """Show the stored facts in Spark's catalog, and read them from there. By default the location gives the name."""
+    name = name or f"facts_{sha256(warehouse.location.encode()).hexdigest()[:16]}"
+    sync_catalog_table(warehouse.facts, name)
+    return warehouse.spark.table(name).select(*FACT_COLUMNS, "day")
 
 
 def restate_days(warehouse: Warehouse, rules: PublisherRules) -> None:

@@ -305,3 +305,11 @@ def test_publisher_words_are_proposed_but_not_formats_apps_or_placeholders(spark
 def test_awkward_rows_give_only_finite_numbers(spark, awkward_data, job):
     values = [value for row in job(spark, awkward_data).collect() for value in row if isinstance(value, float)]
     assert all(map(math.isfinite, values))
+
+
+def test_keywords_are_found_inside_unspaced_names(spark, data):
+    names = "marrowFeed marrowVideo splashMarrow2 quillfeed quillvideo 青岚信息流 青岚开屏 视频青岚".split()
+    names += "alphaFeed alphaVideo splashAlpha_alpha 星河信息流 星河开屏 视频星河".split()
+    facts = [fact(place, pid=f"mm_{place}_1_1", name=name) for place, name in enumerate(names)]
+    proposals = estimates.keyword_discovery(spark, data(slot_facts=facts, publisher_rules=RULES))
+    assert rows(proposals, "keyword") == [("marrow",), ("quill",), ("青岚",)]

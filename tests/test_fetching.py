@@ -7,7 +7,7 @@ import urllib.request
 from datetime import time
 from email.message import Message
 from pathlib import Path
-from time import sleep
+from time import monotonic, sleep
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slotmetrics.plans import ingest
 from slotmetrics.sources.exports import current_export
 from slotmetrics.sources.upstream import cookie_from_environment, http_transport, live_upstream
-from tests.builders import RULES, STARTED, fact
+from tests.builders import RULES, STARTED, fact, frame
 from tests.comparing import rows
 
 # This cookie is made up for the tests.
@@ -81,6 +81,15 @@ def test_a_fetch_that_dies_halfway_resends_only_the_rest(spark, data, warehouse,
     assert len(sent.read_text().splitlines()) == 2
 
 
+def test_tasks_follow_the_number_of_requests_and_keep_to_the_rate(spark):
+    columns = "run_id bigint, slot_pos int, account_id bigint, payload string"
+    requests = frame(spark, [(1, slot_pos, 1, "{}") for slot_pos in range(40)], columns)
+    upstream = live_upstream(lambda *_: str(monotonic()), rate=20, requests_per_task=10)
+    assert [upstream(requests.limit(count)).rdd.getNumPartitions() for count in (5, 40)] == [1, 4]
+    times = [float(row.body) for row in upstream(requests).collect()]
+    assert len(times) == 40 and max(times) - min(times) >= 1.7
+
+
 def test_another_look_back_is_not_mistaken_for_a_repeat(spark, data, warehouse):
     folder = data(slots=SLOTS)
     ingest.daily_fetch(spark, folder, warehouse=warehouse.location)
@@ -92,7 +101,7 @@ def test_cycle_resumes_its_own_requests_and_a_later_one_follows_new_settings(
     spark, data, warehouse, service, sent, stop_at
 ):
     folder = data(slots=SLOTS, slot_facts=[fact(1, "20250412")], publisher_rules=RULES)
-    with stop_at("facts", 2):
+    with stop_at("facts", 1):
         ingest.daily_cycle(spark, folder, upstream=service, warehouse=warehouse.location)
 
     data(setting_posts=[(1, 1, STARTED, "update_query_days", "2")])

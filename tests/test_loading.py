@@ -49,12 +49,12 @@ def test_upsert_keeps_first_ids_takes_last_values_and_can_be_repeated(spark, fol
     for _ in range(2):
         ingest.daily_ingest_upsert(spark, folder, warehouse=warehouse.location)
         assert_loaded_once(warehouse)
-    assert warehouse.facts.changed_since(1) == ["2025-03-30"]
+    assert (warehouse.facts.version().number, warehouse.facts.unused_folders()) == (1, [])
     assert {"<html>", "timeout"} < {content for (content,) in rows(warehouse.quarantine.read(), "content")}
 
 
 def test_upsert_survives_a_stop_before_each_of_its_steps(spark, folder, warehouse, stop_at):
-    for step in [("facts", 1), ("quarantine", 1), ("facts", 2), ("runs", 1)]:
+    for step in [("quarantine", 1), ("facts", 1), ("answer_log", 1), ("runs", 1)]:
         with stop_at(*step):
             ingest.daily_ingest_upsert(spark, folder, warehouse=warehouse.location)
     ingest.daily_ingest_upsert(spark, folder, warehouse=warehouse.location)
@@ -68,6 +68,7 @@ def test_a_later_load_continues_the_ids_and_never_undoes_a_newer_run(spark, data
     *earlier, added = rows(table, "id", "ds", "pid", "clicks", "create_time")
     assert earlier == UPSERTED
     assert added[2] == "s4"
+    assert warehouse.facts.changed_since(1) == ["2025-03-30"]
 
 
 def test_append_adds_every_item_once_and_rewrites_nothing(spark, folder, warehouse):

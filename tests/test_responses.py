@@ -58,6 +58,12 @@ def test_damaged_bodies_are_decoded_as_by_a_strict_parser(spark):
         assert found == decode_in_python(text), text
 
 
+def test_nested_values_keep_their_numbers(spark):
+    values = ['{"pid":7}', "[1.50]", '[-0,1E+2,"3",{"ds":"a\\":4,","x":[true,null,0.10]}]']
+    decoded = evaluate(spark, parse_response, [listing(f'[{{"adzoneName": {value}}}]') for value in values])
+    assert [answer.data["items"][0].slot_name for answer in decoded] == values
+
+
 def test_statuses(spark):
     expected = {
         body(item()): ("ok", None, 1),
@@ -70,6 +76,13 @@ def test_statuses(spark):
         r'{"\u0069nfo": {"error\u0043ode": 1.50}}': ("empty", "1.50", 0),
         listing("[{}, null]"): ("malformed", None, 0),
         body(item()) + "<html>": ("malformed", None, 0),
+        body(item()) + '],"x":[1': ("malformed", None, 0),
+        body(item()) + '],"sealed":true} <html>': ("malformed", None, 0),
+        body(item()) + ',{"seal":""}]} <html>': ("malformed", None, 0),
+        '{}],"x":[': ("malformed", None, 0),
+        '{}],"list":[{},{}': ("malformed", None, 0),
+        listing('[{"pid": 1, 2: 3}]'): ("malformed", None, 0),
+        '{"seal": [], "info": {"errorCode": {"errorCode": 1e3}}}': ("empty", '{"errorCode":1e3}', 0),
         "": ("malformed", None, 0),
         None: ("malformed", None, 0),
     }

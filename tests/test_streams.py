@@ -61,6 +61,29 @@ def test_summary_restates_touched_days_only_and_drops_emptied_groups(spark, data
     assert warehouse.summary.changed_since(1) == ["2025-03-30"]
 
 
+@pytest.mark.parametrize("rule_count", [501, 5000])
+def test_running_subtotals_take_any_number_of_rules(spark, data, warehouse, stop_at, rule_count):
+    last = f"<{rule_count - 1}>"
+    first_batch = [fact(1, name=last, clicks="10.6", rate="10%"), fact(2, "20250101", name=f"{last}<7>")]
+    data(slot_facts=first_batch, publisher_rules=[(place, f"<{place}>") for place in range(rule_count)])
+    folder = data(slot_facts=[fact(3, name=last, clicks="10.6", rate="20.05%"), fact(4, name="<>", rate="junk")])
+    with stop_at("running_summary", 2, after=True):
+        streams.stream_appended_summary(spark, folder, files_per_batch=1, warehouse=warehouse.location)
+    summary = streams.stream_appended_summary(spark, folder, warehouse=warehouse.location)
+    wanted = [(last, 2, 21, "15.02%"), ("<7>", 1, 1, "50.00%"), ("other", 1, 1, "nan%")]
+    assert rows(summary, "publisher", "fact_count", "clicks", "rate") == wanted
+
+
+def test_a_second_refresh_loads_only_new_answers(spark, data, warehouse):
+    folder = data(responses=[response(1, 0, body(item(ds="20250329")))], publisher_rules=RULES)
+    streams.stream_report_refresh(spark, folder, warehouse=warehouse.location)
+    loaded = warehouse.facts.version().number
+    data(responses=[response(2, 0, body(item(effectClk="7")))])
+    summary = streams.stream_report_refresh(spark, folder, warehouse=warehouse.location)
+    assert rows(summary, "ds", "clicks") == [("2025/03/29", "2"), ("2025/03/30", "7")]
+    assert warehouse.facts.changed_since(loaded) == ["2025-03-30"]
+
+
 def test_stream_and_batch_loads_can_share_a_warehouse(spark, data, warehouse):
     folder = data(slot_facts=[fact(1)], responses=[response(1, 0, body(item("s2"), item(None)))])
     loaded = rows(ingest.daily_ingest_upsert(spark, folder, warehouse=warehouse.location).drop("id", "create_time"))
