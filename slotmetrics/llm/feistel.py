@@ -10,7 +10,8 @@ from hashlib import sha256
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotmetrics.llm.spans import let, record
+from slotmetrics.functions.arrays import let
+from slotmetrics.llm.spans import record
 
 PASSES = 10
 

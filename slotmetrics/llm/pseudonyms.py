@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotmetrics.functions.arrays import let
 from slotmetrics.functions.reuse import built_once
 from slotmetrics.llm.feistel import permute, place
 from slotmetrics.llm.frames import unused_name
-from slotmetrics.llm.spans import let, match_spans, replace_matches
+from slotmetrics.llm.spans import match_spans, replace_matches
 
 # The 73,049 days of the years 1900 to 2099 are the product of these two sizes.
 _FIRST_DAY, _DAY_SIZES = "1900-01-01", (17, 4297)

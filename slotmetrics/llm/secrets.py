@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotmetrics.functions.arrays import constant_array
+from slotmetrics.functions.arrays import constant_array, let
 from slotmetrics.llm.frames import uniform_draw
-from slotmetrics.llm.spans import let, match_spans, record, running
+from slotmetrics.llm.spans import match_spans, record, running
 
 # A character's state is its place here, from 1. State 0 is the edge of a token, or any other character.
 ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/_-"

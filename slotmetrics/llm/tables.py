@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotmetrics.sources.inputs import spread
-
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "pages": "page_id bigint, url string, html string",
 }
+_SMALL_TABLE_BYTES = 128 * 1024 * 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,4 +18,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the documents for a job that works through their texts, on all cores even if the file is small."""
-    return spread(read_corpus_table(spark, data_dir, "documents"))
+    documents, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_TABLE_BYTES
+    return documents.repartition(cores) if is_small and 2 * len(documents.inputFiles()) < cores else documents
