@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotmetrics.functions.arrays import constant_array
 from slotmetrics.llm.batches import text_function, utf8
 from slotmetrics.llm.frames import look_up, unused_name
 from slotmetrics.llm.gray_index import GrayIndex
@@ -106,7 +107,8 @@ def _small_groups(entries: DataFrame, max_distance: int, max_group: int) -> Data
     """Place the entries in groups of bounded size, such that any two near ones meet in at least one."""
     # A larger group varies in more bits than there are hands, so every hand splits it.
     max_group = max(max_group, 2**max_distance)
-    pending = _split(entries.withColumns({"group": F.lit(0), "hands": _deal_bits(F.expr("-1L"), max_distance + 1)}))
+    all_bits = entries.sparkSession.range(0, 1, 1, 1).select(_deal_bits(F.expr("-1L"), max_distance + 1)).first()[0]
+    pending = _split(entries.withColumns({"group": F.lit(0), "hands": constant_array(all_bits, "bigint")}))
     small = pending.limit(0)
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
