@@ -95,7 +95,7 @@ def identify_language(documents: DataFrame, identifier: LanguageIdentifier, text
 def _fit(sample: DataFrame, order: int) -> tuple[tuple[str, ...], CharacterModels]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 1 << 21):
+            for part in slices(batch["text"], 1 << 20):
                 labels = batch["label"][part].dictionary_encode()
                 ngrams, texts = map(np.concatenate, zip(*SymbolStream(utf8(batch["text"][part])).ngrams(order)))
                 seen = pa.table({"label": labels.take(texts), "ngram": ngrams.view(np.int64)})
