@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from slotmetrics.operators.facts import trailing_days
 from slotmetrics.plans import accounts, audits, reports, trends
@@ -66,5 +67,14 @@ def test_bodies_of_a_large_scan_are_not_shuffled(spark, medium_data, plan_of, co
         trends.trailing_publisher_totals,
     ],
 )
-def test_no_step_runs_in_python_pairs_all_rows_or_uses_one_task(spark, small_data, plan_of, job):
-    assert not re.search("EvalPython|InPandas|NestedLoop|Cartesian|SinglePartition", plan_of(job(spark, small_data)))
+def test_no_step_runs_in_python_pairs_all_rows_or_uses_one_task(spark, small_data, plan_of, monkeypatch, job):
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def explain_and_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", explain_and_checkpoint)
+    plans.append(plan_of(job(spark, small_data)))
+    assert "Scan parquet" in "".join(plans)
+    assert not re.search("EvalPython|InPandas|NestedLoop|Cartesian|SinglePartition", "".join(plans))
