@@ -69,6 +69,7 @@ class StoredTable:
     schema: str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    has_small_partitions: bool = False
 
     def version(self) -> Version:
         """The latest published state."""
@@ -149,8 +150,13 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"data/write=w{uuid.uuid4().hex}"
         partitioning = [self.partition_by] if self.partition_by else []
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = rows.to(no_rows(self.spark, self.schema).schema).hint("rebalance", *partitioning)
+        fitted = rows.to(no_rows(self.spark, self.schema).schema)
+        if self.has_small_partitions:
+            # Creating the folders is then most of the work, and by size alone one task would get it all.
+            arranged = fitted.repartition(self.spark.sparkContext.defaultParallelism, *partitioning)
+        else:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            arranged = fitted.hint("rebalance", *partitioning)
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*partitioning, *self.sort_by)
         arranged.write.partitionBy(*partitioning).parquet(f"{self.location}/{folder}")

@@ -58,8 +58,8 @@ class Warehouse:
         self.refused_posts = self.table("refused_posts", f"{INPUT_TABLES['setting_posts']}, reason string")
 
         # Subtotals.
-        self.summary = self.table("summary", _SUMMARY, "day")
-        self.running_summary = self.table("running_summary", _RUNNING_SUMMARY, "day")
+        self.summary = self._subtotal_table("summary", _SUMMARY)
+        self.running_summary = self._subtotal_table("running_summary", _RUNNING_SUMMARY)
         self.account_reports = self._account_table("account_reports", _SUMMARY)
         self.attachments = self._account_table("attachments", _SUMMARY)
 
@@ -85,6 +85,9 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def _subtotal_table(self, name: str, schema: str) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), schema, partition_by="day", has_small_partitions=True)
+
     def _run_date_table(self, name: str, schema: str) -> StoredTable:
         return self.table(name, f"{schema}, run_date date", "run_date")
 
