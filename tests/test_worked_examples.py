@@ -35,7 +35,7 @@ def test_rollup_cuts_counts_once_per_grain(run):
 
 def test_ratios_use_only_facts_that_have_both_numbers(run):
     facts = [fact(1, clicks="3"), fact(2, pid="s2", impressions="junk", rate="10%"), fact(3, "20250331", requests="0")]
-    result = run(trends.publisher_efficiency, slot_facts=facts)
+    result = run(trends.publisher_efficiency, slot_facts=facts).drop("publisher")
     assert rows(result) == [(march(24), 0.1, 0.3, 150, 30, 40), (march(31), None, 0.1, 150, 50, 50)]
 
 
