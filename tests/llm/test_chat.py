@@ -90,7 +90,8 @@ def test_windows_fit_keep_the_system_turn_and_repeat_history(spark, tokenizer, m
 
 
 def test_a_turn_beyond_the_budget_stays_whole(spark, tokenizer):
-    turns = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi"), (1, 2, "assistant", "x" * 1_500_000), (1, 3, "user", "")]
+    turns = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi")]
+    turns += [(1, 2, "assistant", "x" * 1_500_000), (1, 3, "user", "")]
     windows = format_conversations(table(spark, turns), tokenizer)
     found = sorted(windows.select("first_turn", "new_turns", "repeated_turns", "over_budget").collect())
     assert found == [(0, 2, 0, False), (2, 1, 1, True), (3, 1, 1, False)]

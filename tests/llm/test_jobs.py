@@ -7,7 +7,12 @@ from slotmetrics.llm import queries
 from tests.llm.corpora import write_corpus
 
 BUILT_IN_ONLY = [queries.secret_scan, queries.source_mix, queries.license_scan, queries.pseudonymised_documents]
-WITH_PYTHON = [queries.near_duplicates, queries.archived_pages, queries.predicted_languages, queries.benchmark_contamination]
+WITH_PYTHON = [
+    queries.near_duplicates,
+    queries.archived_pages,
+    queries.predicted_languages,
+    queries.benchmark_contamination,
+]
 
 
 @pytest.mark.parametrize("job", BUILT_IN_ONLY + WITH_PYTHON)

@@ -103,7 +103,8 @@ def test_tiny_training_sets(spark):
     texts = documents(spark, ["same", None])
     tied, untrained = (language.train_language_identifier(table) for table in (labelled, labelled.limit(0)))
     assert rows(language.identify_language(texts, tied), "lang_pred", "score") == [("a", 0.5), ("und", 0)]
-    assert rows(language.identify_language(texts, untrained), "lang_pred", "rejected") == [("und", False), ("und", True)]
+    undecided = language.identify_language(texts, untrained)
+    assert rows(undecided, "lang_pred", "rejected") == [("und", False), ("und", True)]
 
 
 def test_models_that_are_too_large_to_send_are_refused(spark, monkeypatch):
@@ -121,4 +122,5 @@ def test_the_job_is_accurate_without_seeing_held_out_labels(spark, medium_data,
     def relabelled(row):
         return row["doc_id"], row["text"], "xx" if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1 else row["lang"]
 
-    assert rows(predicted_languages(spark, write_corpus(tmp_path, documents=map(relabelled, sample("documents"))))) == found
+    folder = write_corpus(tmp_path, documents=map(relabelled, sample("documents")))
+    assert rows(predicted_languages(spark, folder)) == found

@@ -32,9 +32,11 @@ def test_pruning_loses_no_match(spark, min_dice):
     templates = [(license, bigrams(wording)) for license, wording in default_templates()]
     wanted = []
     for doc_id, own in enumerate(map(bigrams, texts)):
-        distance, license = min((-2 * len(own & other) / (len(own) + len(other)), license) for license, other in templates)
+        distances = ((-2 * len(own & other) / (len(own) + len(other)), license) for license, other in templates)
+        distance, license = min(distances)
         wanted += [(doc_id, license, -distance)] * (-distance >= min_dice)
-    assert rows(licenses.find_licenses(documents(spark, texts), min_dice=min_dice), "doc_id", "license", "dice") == wanted
+    found = licenses.find_licenses(documents(spark, texts), min_dice=min_dice)
+    assert rows(found, "doc_id", "license", "dice") == wanted
 
 
 def test_notices_are_located_within_long_texts(spark):
@@ -57,7 +59,8 @@ def test_wrapped_licence_files_and_source_headers(spark):
 
 
 def test_odd_rows_and_ties(spark):
-    texts = [None, "", "keep", "You need a license to drive.", (7, "keep out"), (7, "keep out"), (None, "x. Keep out. keep out")]
+    texts = [None, "", "keep", "You need a license to drive."]
+    texts += [(7, "keep out"), (7, "keep out"), (None, "x. Keep out. keep out")]
     table = with_clashing_columns(documents(spark, texts))
     found = licenses.find_licenses(table, [("B", "Keep out"), ("A", "keep, out"), ("Short", "keep")])
     assert rows(found) == [(None, "A", 1, 13, 21), (7, "A", 1, 0, 8)]
@@ -72,5 +75,6 @@ def test_the_job_on_sample_documents(spark, medium_data, sample):
         "All rights reserved.": "LicenseRef-All-Rights-Reserved",
         "Released under the MIT License.": "MIT",
     }
-    wanted = {row["doc_id"]: ",".join(lines[line] for line in lines if line in row["text"]) for row in sample("documents")}
+    corpus = sample("documents")
+    wanted = {row["doc_id"]: ",".join(lines[line] for line in lines if line in row["text"]) for row in corpus}
     assert by_id(license_scan(spark, medium_data), "licenses") == wanted

@@ -18,7 +18,8 @@ def compare(spark, pairs):
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
-    texts = [None, "", "\n", "a", "a", "a\n", "a\n\n", "a\n \n", "a\r\n", "a\nb", "b\na", "ab", "x" * 2_000_000, "x\n" * 200_000]
+    texts = [None, "", "\n", "a", "a", "a\n", "a\n\n", "a\n \n", "a\r\n", "a\nb", "b\na", "ab"]
+    texts += ["x" * 2_000_000, "x\n" * 200_000]
     roots = by_id(merkle.fingerprint_documents(documents(spark, texts)), "fingerprint")
     assert len(set(roots.values())) == len({(text or "", roots[place]) for place, text in enumerate(texts)}) == 12
 

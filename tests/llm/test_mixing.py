@@ -22,7 +22,8 @@ def mix(table, weighting, **options):
 def test_the_selection_equals_a_full_sort_of_each_source(spark, many_partitions):
     draw = random.Random(4)
     sources = ["hot"] * 4 + ["b", "c", None]
-    table = frame(spark, [(n, draw.choice(sources), draw.randint(0, 50), draw.uniform(0.1, 5)) for n in range(4000)], COLUMNS)
+    drawn = [(n, draw.choice(sources), draw.randint(0, 50), draw.uniform(0.1, 5)) for n in range(4000)]
+    table = frame(spark, drawn, COLUMNS)
     mixed = mix(table, mixing.cyclic_weights([1, 2, 3])).withColumn("draw", uniform_draw(F.lit(0), F.col("doc_id")))
     before = Counter()
     for row in sorted(mixed.collect(), key=lambda row: -math.log(row.draw) / row.quality):
@@ -41,13 +42,15 @@ def test_excess_is_shared_again_until_no_target_is_too_high(spark, tmp_path):
 
 def test_better_documents_are_taken_more_often(spark):
     table = frame(spark, [(n, "s", 1, 1.0 + 3 * (n % 2)) for n in range(4000)], COLUMNS)
-    taken = Counter(row.quality for row in mix(table, mixing.fixed_weights({"s": 1}), share=0.1).where("copies = 1").collect())
+    mixed = mix(table, mixing.fixed_weights({"s": 1}), share=0.1)
+    taken = Counter(row.quality for row in mixed.where("copies = 1").collect())
     assert taken.total() == 400
     assert 3 < taken[4.0] / taken[1.0] < 5
 
 
 def test_odd_rows(spark):
-    odd = [(1, "a", 10, None), (1, "a", 10, None), (None, "a", None, 0.0), (2, "none", 0, math.nan), (3, "unwanted", 20, 1.0)]
+    odd = [(1, "a", 10, None), (1, "a", 10, None), (None, "a", None, 0.0)]
+    odd += [(2, "none", 0, math.nan), (3, "unwanted", 20, 1.0)]
     mixed = mix(with_clashing_columns(frame(spark, odd, COLUMNS)), mixing.fixed_weights({"a": 1, "none": 5}))
     assert keeps_clashing_columns(mixed)
     wanted = [(None, 40, 0), (1, 40, 20), (1, 40, 20), (2, 0, 0), (3, 0, 0)]

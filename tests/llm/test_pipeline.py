@@ -12,8 +12,8 @@ ITEM, ADDRESS = prose("item", 25), "some.one@mail.example.org"
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
-    names = ["north", "south"]
-    clean = [(doc_id, prose(doc_id, 200, names[doc_id % 2]), names[doc_id % 2], f"s{doc_id % 3}") for doc_id in range(60)]
+    names = ["north", "south"] * 30
+    clean = [(doc_id, prose(doc_id, 200, name), name, f"s{doc_id % 3}") for doc_id, name in enumerate(names)]
     cases = [
         (100, None, None, None),
         (101, "1 2 3", "north", "s0"),

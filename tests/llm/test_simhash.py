@@ -70,7 +70,8 @@ def test_components_equal_a_comparison_of_all_pairs(spark, many_partitions, dist
 def test_groups_that_span_batches_lose_no_link(spark, configure):
     configure("spark.sql.shuffle.partitions", "1")
     twins = F.xxhash64(F.shiftright("id", 1)).bitwiseXOR(F.col("id") % 2 * 15)
-    linked = simhash.link_fingerprints(spark.range(20_000).select(F.col("id").alias("doc_id"), twins.alias("fingerprint")))
+    table = spark.range(20_000).select(F.col("id").alias("doc_id"), twins.alias("fingerprint"))
+    linked = simhash.link_fingerprints(table)
     assert linked.where("component_id = doc_id - doc_id % 2").count() == 20_000
 
 
@@ -78,7 +79,8 @@ def test_groups_that_span_batches_lose_no_link(spark, configure):
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     long = prose(1, 3000)
-    texts = [(9, long), (4, long + " more"), (5, long.upper()), (6, prose(2)), (6, prose(2)), (7, None), (8, ""), (None, long)]
+    texts = [(9, long), (4, long + " more"), (5, long.upper()), (6, prose(2)), (6, prose(2))]
+    texts += [(7, None), (8, ""), (None, long)]
     kept = simhash.drop_near_duplicates(with_clashing_columns(documents(spark, texts)))
     assert rows(kept, "doc_id") == [(None,), (4,), (6,), (7,)]
     assert keeps_clashing_columns(kept)
