@@ -11,7 +11,18 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from slotmetrics.plans import accounts, audits, estimates, ingest, maintenance, reports, routines, steps, streams, trends
+from slotmetrics.plans import (
+    accounts,
+    audits,
+    estimates,
+    ingest,
+    maintenance,
+    reports,
+    routines,
+    steps,
+    streams,
+    trends,
+)
 from slotmetrics.session import build_session
 from slotmetrics.sources.database import Database
 from slotmetrics.sources.upstream import Transport, cookie_from_environment, http_transport, live_upstream

@@ -148,15 +148,18 @@ def test_only_a_strict_excess_is_implausible(run):
 
 
 def test_a_rule_loses_to_earlier_rules_wherever_they_match(run):
-    result = run(audits.publisher_rule_audit, slot_facts=[fact(1, name="bravo bravo alpha"), fact(2, pid="s2", name="Bravo")])
+    facts = [fact(1, name="bravo bravo alpha"), fact(2, pid="s2", name="Bravo")]
+    result = run(audits.publisher_rule_audit, slot_facts=facts)
     wanted = [(1, "alpha", 1, 1, 1, 1.5, 0, None), (2, "bravo", 1, 0, 0, 0, 1.5, "alpha"), (3, "星河", *[0] * 5, None)]
     assert rows(result) == wanted
 
 
 def test_the_change_feed_compares_text(run):
     stored = fact(1, requests="200", impressions="20", clicks="2", revenue="2.50")
-    result = run(audits.ingest_change_feed, slot_facts=[stored], responses=[response(1, 0, body(item(), item("s2")))] * 2)
-    assert [row[1:] for row in rows(result)] == [("s1", "update", "revenue", 1, 2.5, 2.5), ("s2", "insert", "", 1, None, 2.5)]
+    copies = [response(1, 0, body(item(), item("s2")))] * 2
+    result = run(audits.ingest_change_feed, slot_facts=[stored], responses=copies)
+    wanted = [("s1", "update", "revenue", 1, 2.5, 2.5), ("s2", "insert", "", 1, None, 2.5)]
+    assert [row[1:] for row in rows(result)] == wanted
 
 
 def test_a_run_fails_silently_only_without_a_transport_error(run):
