@@ -1,15 +1,16 @@
-"""Document fingerprints as Merkle trees: a root over sections, and sections over paragraphs.
+"""Document fingerprints as Merkle trees: a root over sections, sections over paragraphs, and those over sentences.
 
-A paragraph is a line with the line breaks after it, so the leaves tile the text and two roots are equal only
-for equal texts. A section ends at a blank line, or where a paragraph's own digest says so. Boundaries thus
-follow the content, and inserting a paragraph changes one branch instead of all later ones.
+A paragraph is a line with the line breaks after it, and a sentence keeps the white space after it, so the leaves
+tile the text and two roots are equal only for equal texts. A section ends at a blank line, or where a paragraph's
+own digest says so. Boundaries thus follow the content, and an insertion changes one branch instead of all later ones.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,34 +22,48 @@ PARAGRAPHS_PER_SECTION = 8
 BRANCH_DIGEST_BYTES = 16
 _TREES_PER_SLICE = 256
 
-_PARAGRAPH = re.compile(rb"[^\n]*\n(?:[ \t\r]*\n)*|[^\n]+")
-_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_PARAGRAPH = re.compile(r"[^\n]*\n(?:[ \t\r]*\n)*|[^\n]+")
+_SENTENCE = re.compile(r"[^.!?。！？]*[.!?。！？]+\s*|[^.!?。！？]+")
+# Each level has its own first byte, so that no text can pose as an inner node.
+_SENTENCE_TAG, _PARAGRAPH_TAG, _SECTION_TAG, _ROOT_TAG = b"\0", b"\1", b"\2", b"\3"
 
 TREE = (
     "struct<root: string, section_digests: array<binary>, section_ends: array<int>, "
-    "paragraph_digests: array<binary>, paragraph_ends: array<int>>"
-)
-_TREE = pa.struct(
-    {
-        "root": pa.string(),
-        "section_digests": pa.list_(pa.binary()),
-        "section_ends": pa.list_(pa.int32()),
-        "paragraph_digests": pa.list_(pa.binary()),
-        "paragraph_ends": pa.list_(pa.int32()),
-    }
+    "paragraph_digests: array<binary>, paragraph_ends: array<int>, "
+    "sentence_digests: array<binary>, sentence_ends: array<int>>"
 )
 COMPARISON = (
     "struct<equal: boolean, likeness: double, "
     "removed: array<struct<start: int, end: int>>, added: array<struct<start: int, end: int>>>"
 )
+
+
+class _Tree(NamedTuple):
+    root: str
+    section_digests: list[bytes]
+    section_ends: list[int]
+    paragraph_digests: list[bytes]
+    paragraph_ends: list[int]
+    sentence_digests: list[bytes]
+    sentence_ends: list[int]
+
+    def levels(self) -> Iterator[tuple[list[bytes], list[int]]]:
+        """The digests and ends of each level, from the top down."""
+        return zip(self[1::2], self[2::2])
+
+
+_TREE = pa.struct(zip(_Tree._fields, [pa.string(), *[pa.list_(pa.binary()), pa.list_(pa.int32())] * 3]))
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _COMPARISON = pa.struct({"equal": pa.bool_(), "likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
+Span = tuple[int, int]
+
 
 def merkle_tree(text: Column) -> Column:
-    """A text's tree: its ``root`` in hexadecimal, and the digests and ends of its sections and paragraphs.
+    """A text's tree: its ``root`` in hexadecimal, and the digests and ends of its sections, paragraphs and sentences.
 
-    A section's end counts paragraphs, and a paragraph's end code points. A null text has the empty text's tree.
+    A section's end counts paragraphs, a paragraph's end sentences, and a sentence's end code points. A null text
+    has the empty text's tree. A byte that is no valid UTF-8 counts as one code point, and is hashed as it is.
     """
     return text_function(lambda texts: pa.array([_build(text) for text in utf8(texts)], _TREE), TREE)(text)
 
@@ -61,69 +76,91 @@ def fingerprint_documents(documents: DataFrame, text: str = "text") -> DataFrame
 def compare_trees(old: Column, new: Column) -> Column:
     """Whether two trees are ``equal``, their ``likeness``, and the spans of text ``removed`` and ``added``.
 
-    Only sections without a match are opened. The likeness is the share of both texts' characters that lies in
-    shared paragraphs, so moving a paragraph changes the root but is no edit. A null tree gives null.
+    Only branches without a match are opened. The likeness is the share of both texts' characters that lies in
+    shared sentences, so moving a paragraph changes the root but is no edit. A null tree gives null.
     """
 
     def compare(olds, news):
         parts = (slice(start, start + _TREES_PER_SLICE) for start in range(0, len(olds) + 1, _TREES_PER_SLICE))
-        compared = (list(map(_compare, olds[part].to_pylist(), news[part].to_pylist())) for part in parts)
+        compared = (list(map(_compare, _unpack(olds[part]), _unpack(news[part]))) for part in parts)
         return pa.concat_arrays([pa.array(rows, _COMPARISON) for rows in compared])
 
     return F.arrow_udf(compare, COMPARISON).asNondeterministic()(old, new)
 
 
-def _build(text: bytes) -> tuple:
-    # Each level has its own first byte, so that no text can pose as an inner node.
-    paragraphs = _PARAGRAPH.findall(text)
-    leaves = [sha256(b"\0" + paragraph).digest()[:BRANCH_DIGEST_BYTES] for paragraph in paragraphs]
+def _build(text: bytes) -> _Tree:
+    lines = _PARAGRAPH.findall(text.decode("utf-8", "surrogateescape"))
+    by_line = list(map(_SENTENCE.findall, lines))
+    sentences = list(chain.from_iterable(by_line))
+    leaves = _digests(_SENTENCE_TAG, [sentence.encode("utf-8", "surrogateescape") for sentence in sentences])
+
+    paragraph_ends = list(accumulate(map(len, by_line)))
+    paragraphs = _parents(_PARAGRAPH_TAG, leaves, paragraph_ends)
     section_ends = [
         end
-        for end, (paragraph, leaf) in enumerate(zip(paragraphs, leaves), 1)
-        if end == len(leaves) or leaf[0] % PARAGRAPHS_PER_SECTION == 0 or paragraph.count(b"\n") > 1
+        for end, (line, digest) in enumerate(zip(lines, paragraphs), 1)
+        if end == len(lines) or digest[0] % PARAGRAPHS_PER_SECTION == 0 or line.count("\n") > 1
     ]
-    sections = [
-        sha256(b"\1" + b"".join(leaves[start:end])).digest()[:BRANCH_DIGEST_BYTES]
-        for start, end in pairwise([0, *section_ends])
-    ]
-    paragraph_ends = list(accumulate(len(paragraph.translate(None, _CONTINUATION_BYTES)) for paragraph in paragraphs))
-    return sha256(b"\2" + b"".join(sections)).hexdigest(), sections, section_ends, leaves, paragraph_ends
+    sections = _parents(_SECTION_TAG, paragraphs, section_ends)
+    root, sentence_ends = sha256(_ROOT_TAG + b"".join(sections)).hexdigest(), list(accumulate(map(len, sentences)))
+    return _Tree(root, sections, section_ends, paragraphs, paragraph_ends, leaves, sentence_ends)
+
 
+def _digests(tag: bytes, contents: Iterable[bytes]) -> list[bytes]:
+    return [sha256(tag + content).digest()[:BRANCH_DIGEST_BYTES] for content in contents]
 
-def _compare(old: dict | None, new: dict | None) -> tuple | None:
-    if old is None or new is None:
+
+def _parents(tag: bytes, children: list[bytes], ends: list[int]) -> list[bytes]:
+    return _digests(tag, [b"".join(children[start:end]) for start, end in pairwise([0, *ends])])
+
+
+def _unpack(trees: pa.StructArray) -> Iterator[_Tree]:
+    """The trees of a batch; a null one has no root. Converting whole columns is far quicker than value by value."""
+
+    def lists(column: pa.ListArray) -> list[list]:
+        values = column.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = accumulate(column.value_lengths().fill_null(0).to_numpy().tolist(), initial=0)
+        return [values[start:end] for start, end in pairwise(ends)]
+
+    roots, *levels = trees.flatten()
+    return map(_Tree, roots.to_pylist(), *map(lists, levels))
+
+
+def _compare(old: _Tree, new: _Tree) -> tuple | None:
+    if old.root is None or new.root is None:
         return None
-    if old["root"] == new["root"]:
+    if old.root == new.root:
         return True, 1.0, [], []
-    old_leaves, new_leaves = _leaves_of_other_sections(old, new), _leaves_of_other_sections(new, old)
-    removed, added = _spans_without_match(old_leaves, new_leaves), _spans_without_match(new_leaves, old_leaves)
-    length = sum(old["paragraph_ends"][-1:] + new["paragraph_ends"][-1:])
+    # The spans start as all sections. Each level narrows them to the children of its nodes that have no match.
+    removed, added = [(0, len(old.section_ends))], [(0, len(new.section_ends))]
+    for (old_digests, old_ends), (new_digests, new_ends) in zip(old.levels(), new.levels()):
+        old_nodes, new_nodes = _nodes_in(removed, old_digests), _nodes_in(added, new_digests)
+        removed = _spans_below(_without_match(old_nodes, new_nodes), old_ends)
+        added = _spans_below(_without_match(new_nodes, old_nodes), new_ends)
+    length = sum(old.sentence_ends[-1:] + new.sentence_ends[-1:])
     return False, 1 - sum(end - start for start, end in removed + added) / length, removed, added
 
 
-def _without_match(digests: list[bytes], others: list[bytes]) -> Iterator[int]:
-    """The positions of the digests that are left when each of the others has cancelled one."""
-    spare = Counter(others)
-    for position, digest in enumerate(digests):
-        spare[digest] -= 1
-        if spare[digest] < 0:
-            yield position
+def _nodes_in(spans: Sequence[Span], digests: list[bytes]) -> dict[int, bytes]:
+    return {position: digests[position] for start, end in spans for position in range(start, end)}
 
 
-def _leaves_of_other_sections(tree: dict, other: dict) -> list[tuple[bytes, int, int]]:
-    firsts, offsets = [0, *tree["section_ends"]], [0, *tree["paragraph_ends"]]
-    return [
-        (tree["paragraph_digests"][leaf], offsets[leaf], offsets[leaf + 1])
-        for section in _without_match(tree["section_digests"], other["section_digests"])
-        for leaf in range(firsts[section], firsts[section + 1])
-    ]
+def _without_match(nodes: dict[int, bytes], others: dict[int, bytes]) -> Iterator[int]:
+    """The positions of the nodes that are left when each of the others has cancelled one with its digest."""
+    spare = Counter(others.values())
+    for position, digest in nodes.items():
+        if spare.get(digest):
+            spare[digest] -= 1
+        else:
+            yield position
 
 
-def _spans_without_match(leaves: list[tuple], others: list[tuple]) -> list[tuple[int, int]]:
+def _spans_below(positions: Iterable[int], ends: list[int]) -> list[Span]:
+    """What the nodes at rising positions cover of the level below, with neighbours joined."""
     spans = []
-    for position in _without_match([leaf[0] for leaf in leaves], [leaf[0] for leaf in others]):
-        _, start, end = leaves[position]
+    for position in positions:
+        start = ends[position - 1] if position else 0
         if spans and spans[-1][1] == start:
             start = spans.pop()[0]
-        spans.append((start, end))
+        spans.append((start, ends[position]))
     return spans

@@ -32,8 +32,8 @@ def test_an_inserted_paragraph_changes_one_branch(spark):
 
 
 def test_a_blank_line_ends_a_section(spark):
-    tree = by_id(merkle.fingerprint_documents(documents(spark, ["é\n\nb\r\n\r\nc"])), "tree")[0]
-    assert (tree.section_ends, tree.paragraph_ends) == ([1, 2, 3], [3, 8, 9])
+    tree = by_id(merkle.fingerprint_documents(documents(spark, ["é\n\nb\r\n\r\nc. d"])), "tree")[0]
+    assert (tree.section_ends, tree.paragraph_ends, tree.sentence_ends) == ([1, 2, 3], [1, 2, 4], [3, 8, 11, 12])
 
 
 def test_edits_are_located(spark):
@@ -43,9 +43,25 @@ def test_edits_are_located(spark):
     assert [new[start:end] for start, end in result.added] == ["changed\n"]
 
 
-def test_likeness_equals_a_flat_comparison_of_paragraphs(spark):
+@pytest.mark.parametrize("stop", [". ", "?! ", "。"])
+def test_an_edit_within_a_paragraph_is_narrowed_to_its_sentence(spark, stop):
+    old, new = (stop.join(["one 😀", middle, "three", "four"]) for middle in ("two", "other"))
+    (result,) = compare(spark, [(old, new)])
+    assert [old[start:end] for start, end in result.removed] == [f"two{stop}"]
+    assert [new[start:end] for start, end in result.added] == [f"other{stop}"]
+
+
+def test_null_trees_and_broken_bytes(spark):
+    old, new = (merkle.merkle_tree(F.lit(text).cast("string")) for text in (b"a. \xfe", b"a. \xff"))
+    trees = spark.range(0, 2, 1, 1).select(F.when(F.col("id") == 1, old).alias("old"), new.alias("new"))
+    found = [result for (result,) in trees.select(merkle.compare_trees("old", "new")).collect()]
+    assert found == [None, (False, 0.75, [(3, 4)], [(3, 4)])]
+
+
+@pytest.mark.parametrize("leaves", [LINES[:12], LINES[:3] + ["One. ", "Two! ", "三。"]])
+def test_likeness_equals_a_flat_comparison_of_leaves(spark, leaves):
     draw = random.Random(5)
-    pairs = [[draw.choices(LINES[:12], k=draw.randint(1, 40)) for _ in range(2)] for _ in range(300)]
+    pairs = [[draw.choices(leaves, k=draw.randint(1, 40)) for _ in range(2)] for _ in range(300)]
     for (old, new), result in zip(pairs, compare(spark, [map("".join, pair) for pair in pairs])):
         shared = sum(map(len, (Counter(old) & Counter(new)).elements()))
         assert result.likeness == pytest.approx(2 * shared / len("".join(old + new)))
