@@ -1,7 +1,8 @@
 """Interpolated Kneser-Ney character models (Chen and Goodman, 1999), stored in sorted hash arrays.
 
-An n-gram packs up to four 16-bit symbols into one integer, the newest lowest. Each order has one sorted array
-of hashes for all languages, with a column of values per language, so one search serves every model.
+An n-gram packs up to four 16-bit symbols into one integer, the newest lowest. A few languages share a sorted
+array of hashes for each order, with a column of values per language, so one search serves several models.
+Further languages get arrays of their own, so that memory grows with the n-grams alone.
 """
 
 import unicodedata
@@ -10,6 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 MAX_ORDER = 4
+LANGUAGES_PER_ARRAY = 4
 _SYMBOL_BITS = 16
 _BREAK = 1
 _CHARACTERS_PER_STEP = 1 << 17
@@ -80,7 +82,27 @@ class CharacterModels:
     """One model per language, of the given order, from that order's n-gram counts."""
 
     def __init__(self, order: int, languages: int, language: np.ndarray, ngram: np.ndarray, count: np.ndarray):
-        self.order, self.languages = order, languages
+        self.order, self.languages, self.groups = order, languages, []
+        for first in range(0, languages, LANGUAGES_PER_ARRAY):
+            size = min(LANGUAGES_PER_ARRAY, languages - first)
+            own = (language >= first) & (language < first + size)
+            self.groups.append(ModelGroup(order, size, language[own] - first, ngram[own], count[own]))
+
+    def cross_entropies(self, stream: SymbolStream) -> np.ndarray:
+        """For each text and language, the mean bits per symbol; 0 for a text without symbols."""
+        totals = np.zeros((len(stream.lengths), self.languages))
+        for ngrams, texts in stream.ngrams(self.order):
+            firsts = np.flatnonzero(np.diff(texts, prepend=-1))
+            sums = [np.add.reduceat(group.bits(ngrams), firsts, dtype=np.float64) for group in self.groups]
+            totals[texts[firsts]] += np.hstack(sums)
+        return totals / np.maximum(stream.lengths, 1)[:, None]
+
+
+class ModelGroup:
+    """The models that share their arrays. They are interpolated with a group of the next lower order."""
+
+    def __init__(self, order: int, languages: int, language: np.ndarray, ngram: np.ndarray, count: np.ndarray):
+        self.order = order
         self._ngrams = SortedHashArray(np.unique(ngram))
         self._contexts = SortedHashArray(np.unique(_context(ngram)))
         self._shorter = None
@@ -88,7 +110,7 @@ class CharacterModels:
             # A shorter n-gram counts once for each different symbol that was seen before it.
             pairs = np.stack([language.astype(np.uint64), self._without_oldest(ngram)])
             (owner, suffix), continuations = np.unique(pairs, axis=1, return_counts=True)
-            self._shorter = CharacterModels(order - 1, languages, owner.astype(np.int64), suffix, continuations)
+            self._shorter = ModelGroup(order - 1, languages, owner.astype(np.int64), suffix, continuations)
 
         once, twice = (np.bincount(language[count == times], minlength=languages) for times in (1, 2))
         discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)[language]
@@ -112,14 +134,6 @@ class CharacterModels:
         bits[unseen] = self._backed_off(ngrams[unseen])
         return bits
 
-    def cross_entropies(self, stream: SymbolStream) -> np.ndarray:
-        """For each text and language, the mean bits per symbol; 0 for a text without symbols."""
-        totals = np.zeros((len(stream.lengths), self.languages))
-        for ngrams, texts in stream.ngrams(self.order):
-            firsts = np.flatnonzero(np.diff(texts, prepend=-1))
-            totals[texts[firsts]] += np.add.reduceat(self.bits(ngrams), firsts, dtype=np.float64)
-        return totals / np.maximum(stream.lengths, 1)[:, None]
-
     def _backed_off(self, ngrams: np.ndarray) -> np.ndarray:
         shorter = self._shorter.bits(self._without_oldest(ngrams)) if self._shorter else _SYMBOL_BITS
         return self._backoff_bits[self._contexts.find(_context(ngrams))] + shorter

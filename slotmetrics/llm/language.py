@@ -4,6 +4,7 @@ Spark counts the n-grams of a bounded sample and scores every whole text, withou
 sample is kept from the models and calibrates, per language, the cross-entropy beyond which a text is rejected.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 from slotmetrics.llm.batches import slices, text_function, utf8
 from slotmetrics.llm.frames import training_sample, with_fields
 from slotmetrics.llm.kneser_ney import MAX_ORDER, CharacterModels, SymbolStream
+from slotmetrics.operators.ordering import top_per_group
 from slotmetrics.sources.storage import materialize
 
 UNDETERMINED = "und"
-# The models are sent to every task. With this many values of four bytes their largest table has 128 MB.
-MAX_MODEL_VALUES = 32_000_000
 _CALIBRATION_EVERY = 5
 # The score's logistic curve has this slope, per bit of cross-entropy.
 _STEEPNESS = 3.0
@@ -62,13 +62,16 @@ def train_language_identifier(
     order: int = MAX_ORDER,
     max_documents: int = 1000,
     false_rejections: float = 0.002,
+    max_ngrams: int = 1_000_000,
 ) -> LanguageIdentifier:
     """Learn from at most ``max_documents`` different texts per language. Rows with a null are skipped.
 
     A language's threshold lies midway between held-back texts and the same texts reversed, which stand in for
     an unknown language with the same letters. It is raised if it would reject more than the share
     ``false_rejections`` of the held-back texts. A language with under five texts rejects nothing.
-    Raises ``ValueError`` if the models would exceed ``MAX_MODEL_VALUES``.
+
+    The models are sent to every task, so ``max_ngrams`` bounds them: the languages get equal shares of it, and
+    each keeps its most frequent n-grams, the lowest on a tie. The others are scored by the shorter orders.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
@@ -77,7 +80,7 @@ def train_language_identifier(
     sample = materialize(sample.repartition(documents.sparkSession.sparkContext.defaultParallelism))
     held_back = F.col("place") % _CALIBRATION_EVERY == 0
 
-    languages, models = _fit(sample.where(~held_back), order)
+    languages, models = _fit(sample.where(~held_back), order, max_ngrams)
     thresholds = _calibrate(sample.where(held_back), languages, models, false_rejections)
     return LanguageIdentifier(languages, models, np.array([thresholds.get(name, np.inf) for name in languages]))
 
@@ -92,7 +95,7 @@ def identify_language(documents: DataFrame, identifier: LanguageIdentifier, text
     return with_fields(documents, text_function(identifier.predict, _PREDICTION)(F.col(text)))
 
 
-def _fit(sample: DataFrame, order: int) -> tuple[tuple[str, ...], CharacterModels]:
+def _fit(sample: DataFrame, order: int, max_ngrams: int) -> tuple[tuple[str, ...], CharacterModels]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], 1 << 20):
@@ -103,12 +106,10 @@ def _fit(sample: DataFrame, order: int) -> tuple[tuple[str, ...], CharacterModel
                 yield from counts.set_column(0, "label", counts["label"].cast(pa.string())).to_batches()
 
     partial = sample.select("label", "text").mapInArrow(count, "label string, ngram bigint, count_all bigint")
-    counts = materialize(partial.groupBy("label", "ngram").agg(F.sum("count_all").alias("count")))
-    values = counts.agg(F.approx_count_distinct("label") * F.approx_count_distinct("ngram")).first()[0]
-    if values > MAX_MODEL_VALUES:
-        raise ValueError(f"the models would hold {values} values; lower the order or the number of documents")
+    counts = partial.groupBy("label", "ngram").agg(F.sum("count_all").alias("count"))
+    share = math.ceil(max_ngrams / max(sample.select("label").distinct().count(), 1))
+    table = top_per_group(counts, ["label"], [F.desc("count"), "ngram"], share).drop("place").toArrow()
 
-    table = counts.toArrow()
     labels = table["label"].combine_chunks().dictionary_encode()
     languages, ranks = np.unique(np.array(labels.dictionary.to_pylist(), object), return_inverse=True)
     columns = ranks[labels.indices.to_numpy()], table["ngram"].to_numpy().view(np.uint64), table["count"].to_numpy()

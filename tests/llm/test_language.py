@@ -1,6 +1,9 @@
 import math
+import pickle
+import random
 import zlib
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -55,8 +58,10 @@ def plain_entropy(training, text, order):
     return -sum(math.log2(chance(ngram)) for ngram in windows(text)) / len(windows(text))
 
 
+@pytest.mark.parametrize("languages_per_array", [1, 2, 4])
 @pytest.mark.parametrize("order", [2, 3, 4])
-def test_cross_entropy_equals_the_textbook_recursion(order, monkeypatch):
+def test_cross_entropy_equals_the_textbook_recursion(order, languages_per_array, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "LANGUAGES_PER_ARRAY", languages_per_array)
     monkeypatch.setattr(kneser_ney, "_CHARACTERS_PER_STEP", 37)
     training = [prose(1, 150, name) for name in LEARNED]
     texts = [prose(2, 8, name) for name in (*LEARNED, "west")]
@@ -66,7 +71,7 @@ def test_cross_entropy_equals_the_textbook_recursion(order, monkeypatch):
 
 
 def test_chances_add_up_to_one_after_any_context():
-    models = fit([prose(1, 200, name) for name in LEARNED], 4)
+    (models,) = fit([prose(1, 200, name) for name in LEARNED], 4).groups
     for ngram in ngrams_of("thering qq oszz", 4):
         every_symbol = ngram & ~np.uint64(0xFFFF) | np.arange(2**16, dtype=np.uint64)
         np.testing.assert_allclose(np.exp2(-models.bits(every_symbol).astype(float)).sum(axis=0), 1, rtol=1e-5)
@@ -107,10 +112,20 @@ def test_tiny_training_sets(spark):
     assert rows(undecided, "lang_pred", "rejected") == [("und", False), ("und", True)]
 
 
-def test_models_that_are_too_large_to_send_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MODEL_VALUES", 10)
-    with pytest.raises(ValueError, match="lower the order"):
-        language.train_language_identifier(frame(spark, [("north", prose(1))], "lang string, text string"))
+def test_sixty_languages_are_told_apart_by_models_of_bounded_size(spark):
+    def texts(seeds):
+        # Each made-up language spells the same words with its own shuffle of the alphabet.
+        alphabets = ("".join(random.Random(number).sample(ascii_lowercase, 26)) for number in range(60))
+        spellings = {alphabet: str.maketrans(ascii_lowercase, alphabet) for alphabet in alphabets}
+        labelled = [(name, prose(seed, 40).translate(table)) for name, table in spellings.items() for seed in seeds]
+        return frame(spark, labelled, "lang string, text string")
+
+    training = texts(range(20))
+    whole, pruned = (language.train_language_identifier(training, max_ngrams=most) for most in (1_000_000, 12_000))
+    assert len(pickle.dumps(pruned)) < 0.6 * len(pickle.dumps(whole))
+    for identifier in (whole, pruned):
+        found = language.identify_language(texts([100, 101]), identifier)
+        assert found.where("lang_pred = lang and not rejected").count() == 120
 
 
 def test_the_job_is_accurate_without_seeing_held_out_labels(spark, medium_data, sample, tmp_path):
