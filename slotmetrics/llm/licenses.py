@@ -1,9 +1,11 @@
 """Recognising licences by the Dice coefficient over word bigrams, with built-in functions only.
 
 A licence may fill a text or be one sentence of it, so every sentence, line and paragraph is a passage, and so
-is the whole text. Two filters keep the comparisons few, and neither can lose a match. Size bounds: with a
-coefficient of t, the smaller set of bigrams has at least t / (2 - t) of the larger one's size. Anchor words: a
-match shares so many of a template's bigrams that it cannot avoid all of a few words chosen beforehand.
+is the whole text. A line break may end a sentence or merely wrap it, so both readings count.
+
+Two filters keep the comparisons few, and neither can lose a match. Size bounds: with a coefficient of t, the
+smaller set of bigrams has at least t / (2 - t) of the larger one's size. Anchor words: a match shares so many
+of a template's bigrams that it cannot avoid all of a few words chosen beforehand.
 """
 
 import json
@@ -28,6 +30,7 @@ _COPYRIGHT_LINE = r"copyright[ \t]*(?:\(c\)|©)?[ \t]*\d{4}[^\n.]{0,80}?(?=all r
 # Each matches one passage. The repetitions are lazy and of single characters, which needs no stack.
 _PASSAGES = (
     r"(?s)\S.*?(?:[.!?](?=\s)|(?=\n|\z))",
+    r"(?s)\S.*?(?:[.!?](?=\s)|(?=\n[^\p{L}\p{N}\n]*\n|\z))",
     r"\S[^\n]*",
     r"(?s)\S.*?(?=\n[^\p{L}\p{N}\n]*\n|\z)",
     r"(?s)\S.*",

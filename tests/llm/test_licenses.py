@@ -58,6 +58,13 @@ def test_wrapped_licence_files_and_source_headers(spark):
     assert found == [("Apache-2.0", 1), ("BSD-2-Clause", 2), ("LicenseRef-All-Rights-Reserved", 3), ("MIT", 0)]
 
 
+def test_a_notice_that_is_wrapped_inside_a_longer_paragraph(spark):
+    notice = "This work is licensed\n# under the GNU General\n# Public License, version 3."
+    text = f"# {prose(1, 20)}. {notice} {prose(2, 20)}\n{prose(3)}"
+    (found,) = licenses.find_licenses(documents(spark, [text])).collect()
+    assert (found.license, found.dice, text[found.start : found.end]) == ("GPL-3.0", 1, notice)
+
+
 def test_odd_rows_and_ties(spark):
     texts = [None, "", "keep", "You need a license to drive."]
     texts += [(7, "keep out"), (7, "keep out"), (None, "x. Keep out. keep out")]
