@@ -22,6 +22,23 @@ _FIRST_DAY, _DAY_SIZES = "1900-01-01", (17, 4297)
 _YEAR, _OCTET = r"(?:19|20)\d\d", r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _DATE_LAYOUTS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
 _UNISSUED_AREA = 666
+# The lengths of international bank account numbers (ISO 13616), with the European countries that use them.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL CY HU PL",
+    29: "UA",
+    31: "MT",
+}
 
 
 @dataclass(frozen=True)
@@ -37,8 +54,8 @@ class _Format:
 def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in the text, and add as ``pii`` the ``kind``, ``start`` and ``end`` of each value.
 
-    The kinds are ``email``, ``phone``, ``ssn``, ``date``, ``ipv4`` and ``card``. A number that fails its check
-    is left alone. Offsets count code points from 0, with the end excluded, and hold for the old and the new
+    The kinds are ``email``, ``phone``, ``ssn``, ``date``, ``ipv4``, ``card`` and ``iban``. A number that fails its
+    check is left alone. Offsets count code points from 0, with the end excluded, and hold for the old and the new
     text. A null text stays null and has no values. Every row is treated alone, so repeated rows stay repeated.
     The query plan shows a digest that is as good as the key, so guard plans and event logs like the key itself.
     """
@@ -95,6 +112,11 @@ def _with_digits(value: Column, digits: Column) -> Column:
     return replace_matches(value, r"\d", digits.cast("array<string>"))
 
 
+def _with_last_digits(value: Column, new: Column) -> Column:
+    old = _numbers(value)
+    return _with_digits(value, F.concat(F.slice(old, 1, F.size(old) - F.size(new)), new))
+
+
 def _luhn_sum(digits: Column) -> Column:
     doubled = F.transform(
         F.reverse(digits), lambda digit, at: F.when((at % 2 == 0) | (digit == 9), digit).otherwise(2 * digit % 9)
@@ -112,6 +134,34 @@ def _write_card(value: Column, new: Column) -> Column:
     return _with_digits(value, F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), 10)))
 
 
+def _iban_pattern(length: int, countries: str) -> str:
+    """Account numbers of one length, written in one piece or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    spaced = rf"(?: [A-Z\d]{{4}}){{{groups}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+    return rf"(?:{'|'.join(countries.split())})\d\d(?:[A-Z\d]{{{length - 4}}}|{spaced})"
+
+
+def _with_iban_check(value: Column) -> Column:
+    """The account number with the check digits that its other symbols call for. Letters count from 10 to 35."""
+    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+    symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+    numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+
+    def append(remainder: Column, number: Column) -> Column:
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    return F.format_string("%s%02d%s", country, 98 - F.aggregate(numbers, F.lit(0), append), account)
+
+
+def _read_iban(value: Column) -> Column:
+    """The digits after the two check digits. Letters, which name the country and often the bank, stay."""
+    return _decimal_places(_numbers(F.substr(value, F.lit(5))))
+
+
+def _write_iban(value: Column, new: Column) -> Column:
+    return _with_iban_check(_with_last_digits(value, new))
+
+
 def _decimal_places(digits: Column) -> Column:
     return F.transform(digits, lambda digit: place(digit, 0, 10))
 
@@ -127,11 +177,6 @@ def _read_phone(value: Column) -> Column:
     return foreign.otherwise(F.transform(F.slice(_numbers(value), -10, 10), north_american))
 
 
-def _write_phone(value: Column, new: Column) -> Column:
-    old = _numbers(value)
-    return _with_digits(value, F.concat(F.slice(old, 1, F.size(old) - F.size(new)), new))
-
-
 def _read_ssn(value: Column) -> Column:
     area, group, serial = (_numbers(value, r"\d+")[part] for part in range(3))
     area_rank = area - (area > _UNISSUED_AREA).cast("int")
@@ -197,7 +242,7 @@ _FORMATS = {
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:1-)?(?:\(\d{3}\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}"
         r"|\+[2-9](?:[ .()-]{0,2}\d){8,14}",
         _read_phone,
-        _write_phone,
+        _with_last_digits,
     ),
     "ssn": _Format(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _read_ssn, _write_ssn),
     "date": _Format(
@@ -213,11 +258,17 @@ _FORMATS = {
         _write_card,
         lambda value: _luhn_sum(_numbers(value)) % 10 == 0,
     ),
+    "iban": _Format(
+        "|".join(_iban_pattern(length, countries) for length, countries in _IBAN_COUNTRIES.items()),
+        _read_iban,
+        _write_iban,
+        lambda value: _with_iban_check(value) == value,
+    ),
 }
 _NUMBER = "|".join(form.pattern for kind, form in _FORMATS.items() if kind != "email")
 # A number must stand alone: it is no part of a word, a decimal fraction or a longer chain of numbers.
 _ANY_VALUE = (
     rf"(?<![\p{{L}}\d._%+-]){_FORMATS['email'].pattern}"
-    rf"|(?=[\d+(])(?<![A-Za-z\d])(?<!\d[.-])(?:{_NUMBER})(?![.-]\d)(?:(?![A-Za-z\d])|(?=T\d\d:))"
+    rf"|(?=[\d+(]|[A-Z][A-Z]\d)(?<![A-Za-z\d])(?<!\d[.-])(?:{_NUMBER})(?![.-]\d)(?:(?![A-Za-z\d])|(?=T\d\d:))"
 )
 KINDS = tuple(_FORMATS)

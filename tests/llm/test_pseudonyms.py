@@ -18,6 +18,11 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "DE89370400440532013000": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "FR14 2004 1010 0505 0001 3M02 606": "iban",
+    "BE68 5390 0754 7034": "iban",
     "+1 (212) 555-0142": "phone",
     "212.555.0142": "phone",
     "+1 (012) 555-0142": "phone",
@@ -40,6 +45,10 @@ def passes_luhn(number):
     return sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(digits(number)[::-1])) % 10 == 0
 
 
+def passes_mod_97(account):
+    return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4] if symbol != " ")) % 97 == 1
+
+
 def shape(text):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
 
@@ -67,6 +76,8 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert all(pseudonym != value and shape(pseudonym) == shape(value) for value, pseudonym in new.items())
     assert all(passes_luhn(new[value]) for value, kind in VALUES.items() if kind == "card")
     assert new["4111111111111111"] == digits(new["4111 1111 1111 1111"])
+    assert all(passes_mod_97(new[value]) for value, kind in VALUES.items() if kind == "iban")
+    assert new["DE89370400440532013000"] == new["DE89 3704 0044 0532 0130 00"].replace(" ", "")
     assert digits(new["+1 (212) 555-0142"]) == "1" + digits(new["212.555.0142"])
     assert f"{date.fromisoformat(new['2024-02-29']):%m/%d/%Y %d.%m.%Y}" == f"{new['02/29/2024']} {new['29.02.2024']}"
     assert new["Zoë.Roe+7@mail.example.org"].lower() == new["zoë.roe+7@mail.example.org"]
@@ -78,7 +89,8 @@ def test_another_key_gives_other_pseudonyms(spark):
 
 def test_values_that_fail_their_check_are_left_alone(spark):
     texts = """4111111111111112 2023-02-29 1899-12-31 13/13/2020 256.1.1.1 1.2.3.4.5 666-12-3456 123-00-4567 a@b
-    0.4111111111111111 ab4111111111111111 +12 100-2000""".split() + [None, "", prose(1)]
+    0.4111111111111111 ab4111111111111111 +12 100-2000 DE88370400440532013000 DE8937040044053201300""".split()
+    texts += [None, "", prose(1)]
     assert [(row.text, row.pii) for row in replace(spark, texts)] == [(text, []) for text in texts]
 
 
