@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from slotmetrics.sources.storage import is_materialized, materialize
 
@@ -18,13 +19,13 @@ ROWS_PER_SHARD = 5_000
 MAX_SHARDS = 100_000
 # Any key beyond this many holds under a ten-thousandth of the rows, and is joined without salt.
 MAX_SALTED_KEYS = 10_000
+_WORD_BYTES = 8
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a derived table: by broadcast if that is measured to be small, else by a salted shuffle."""
     lookup = lookup if is_materialized(lookup) else materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if size_in_memory(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
@@ -52,3 +53,26 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), shards))
     repeated = with_salt(partners, F.explode(F.sequence(F.lit(0), shards - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def size_in_memory(rows: DataFrame) -> int:
+    """About how many bytes the rows take in Spark's row format. Only values of varying length are looked at."""
+    return rows.select(F.struct("*").alias("row")).agg(F.sum(_bytes_of(F.col("row"), rows.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """Every value takes a word, even a null. Text and nested values take their content besides."""
+    header = F.lit(_WORD_BYTES)
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), header)
+        case ArrayType():
+            content = F.aggregate(value, header, lambda so_far, element: so_far + _bytes_of(element, kind.elementType))
+        case MapType():
+            content = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+            content += _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            return header
+    return F.coalesce(content, F.lit(0)) + _WORD_BYTES

@@ -92,6 +92,21 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(skewed, monkeypatch
     assert largest_task(joined) < len(values) / 3
 
 
+@pytest.mark.parametrize(
+    "value, size",
+    [
+        ("id", 8),
+        ("cast(null as string)", 8),
+        ("repeat('é', 500)", 1008),
+        ("named_struct('a.b', unhex('00ff'))", 26),
+        ("array_repeat(0L, 100)", 816),
+        ("map('key', repeat('x', 1000))", 1059),
+    ],
+)
+def test_a_lookup_is_weighed_with_its_nulls_and_nested_values(spark, value, size):
+    assert joins.size_in_memory(spark.range(3).selectExpr(f"{value} as `odd.name`")) == 3 * (16 + size)
+
+
 @pytest.mark.parametrize("inline_limit", [500, 1])
 def test_rules_match_literally_and_by_priority(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(publishers, "MAX_INLINE_RULES", inline_limit)
