@@ -54,7 +54,7 @@ class PublisherRules:
 
     def _matches(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
-            raise ValueError(f"a stream can be matched against at most {MAX_INLINE_RULES} publisher rules")
+            raise ValueError("so many rules are matched by a join; apply them inside foreachBatch")
         keyword_lengths = self.table.agg(F.collect_set(F.length("keyword"))).scalar()
         return (
             rows.select("slot_name")

@@ -10,7 +10,7 @@ from slotmetrics.defaults import BACKFILL_TIME, DAYS_BACK, FETCH_TIME, LOAD_DATE
 from slotmetrics.functions.bodies import Fields
 from slotmetrics.functions.dates import lookback_date
 from slotmetrics.labels import Labels
-from slotmetrics.operators.facts import merge_facts
+from slotmetrics.operators.facts import merge_facts, trailing_days
 from slotmetrics.operators.report import publisher_summary, restated_subtotals
 from slotmetrics.operators.runs import plan_requests
 from slotmetrics.operators.settings import due_slots, slot_lists
@@ -98,13 +98,14 @@ def backfill_day(
 ) -> DataFrame:
     """Load the answers for one earlier day again, and show how the subtotals of the touched days change."""
     responses = read_table(spark, data_dir, "responses").where(F.col("request_day") == lookback_date(as_of, days_back))
-    store = Warehouse(spark, warehouse)
-    start_fact_table(store, read_facts(spark, data_dir))
+    store, seed = Warehouse(spark, warehouse), read_facts(spark, data_dir)
     before, items = store.facts.version(), admit_responses(store, responses, fields=fields)
-    upsert_items(store, items)
+    upsert_items(store, items, seed)
     days = store.facts.partitions_of(items)
     earlier = store.facts.read(days, before)
-    if not before.marks.get("one_row_per_key"):
+    if before.number == 0:
+        earlier = merge_facts(earlier, seed.where(F.col("ds").isin([day.replace("-", "") for day in days])))
+    elif not before.marks.get("one_row_per_key"):
         earlier = merge_facts(earlier, earlier.limit(0))
     return restated_subtotals(earlier, store.facts.read(days), read_rules(spark, data_dir))
 
@@ -124,13 +125,13 @@ def backfill_missing_days(
 
     Returns, per requested day, how many requests were sent and how many of them still lack their fact.
     """
-    store = Warehouse(spark, warehouse)
-    start_fact_table(store, read_facts(spark, data_dir))
+    store, seed = Warehouse(spark, warehouse), read_facts(spark, data_dir)
+    known = read_trailing_days(store, as_of) if store.facts.exists() else trailing_days(seed, as_of)
     slots = slot_lists(read_table(spark, data_dir, "setting_posts"), read_table(spark, data_dir, "slots"))
-    due = gap_requests(slots, read_trailing_days(store, as_of), as_of)
+    due = gap_requests(slots, known, as_of)
     upstream = upstream or recorded_upstream(read_table(spark, data_dir, "responses"))
     landed = fetch_reports(store, due, upstream, datetime.combine(as_of, at), "missing days", waves)
-    load_responses(store, landed, source=CYCLE_SOURCE, fields=fields)
+    load_responses(store, landed, seed, CYCLE_SOURCE, fields)
     return unfilled_requests(landed, read_trailing_days(store, as_of), as_of)
 
 

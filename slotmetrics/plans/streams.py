@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotmetrics.defaults import LOAD_DATE
 from slotmetrics.functions.bodies import Fields
 from slotmetrics.labels import Labels
+from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.schemas import METRICS, REPORT_COLUMNS
 from slotmetrics.sources.inputs import read_facts, read_rules, stream_table
 from slotmetrics.streaming import facts, health, runs, settings
@@ -29,9 +30,7 @@ def stream_ingest_upsert(
 ) -> DataFrame:
     """Fold answers into the fact table as they land."""
     store = Warehouse(spark, warehouse)
-    start_fact_table(store, read_facts(spark, data_dir))
-    landing = stream_table(spark, data_dir, "responses", files_per_batch)
-    facts.follow_responses(landing, store, fields=fields).awaitTermination()
+    _catch_up_facts(store, data_dir, fields, files_per_batch)
     return store.facts.read().select(*REPORT_COLUMNS)
 
 
@@ -45,9 +44,7 @@ def stream_restated_summary(
 ) -> DataFrame:
     """Keep the stored subtotals right while late corrections stream into the fact table."""
     store, rules = Warehouse(spark, warehouse), read_rules(spark, data_dir)
-    start_fact_table(store, read_facts(spark, data_dir))
-    landing = stream_table(spark, data_dir, "responses", files_per_batch)
-    facts.follow_responses(landing, store, rules, fields=fields).awaitTermination()
+    _catch_up_facts(store, data_dir, fields, files_per_batch, rules)
     # Other jobs may have changed the facts although no answer has landed.
     restate_days(store, rules)
     return store.summary.read()
@@ -65,9 +62,7 @@ def stream_report_refresh(
 ) -> DataFrame:
     """Load only the answers that landed since the last call, then export the report. Returns the summary."""
     store = Warehouse(spark, warehouse)
-    start_fact_table(store, read_facts(spark, data_dir))
-    landing = stream_table(spark, data_dir, "responses", files_per_batch)
-    facts.follow_responses(landing, store, fields=fields).awaitTermination()
+    _catch_up_facts(store, data_dir, fields, files_per_batch)
     return publish_report(store, read_rules(spark, data_dir, labels), as_of, labels).summary
 
 
@@ -124,3 +119,12 @@ def stream_current_settings(
     settings.follow_refusals(posts, store).awaitTermination()
     settings.follow_settings(posts, store).awaitTermination()
     return store.settings.read().drop("batch_id", "bucket")
+
+
+def _catch_up_facts(
+    store: Warehouse, data_dir: str, fields: Fields, files_per_batch: int | None, rules: PublisherRules | None = None
+) -> None:
+    seed, landing = read_facts(store.spark, data_dir), stream_table(store.spark, data_dir, "responses", files_per_batch)
+    facts.follow_responses(landing, store, rules, fields=fields, seed=seed).awaitTermination()
+    # While no file has landed, there is no batch to start the table.
+    start_fact_table(store, seed)

@@ -24,11 +24,15 @@ def follow_responses(
     rules: PublisherRules | None = None,
     interval: str | None = None,
     fields: Fields = None,
+    seed: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Load answers and record their runs as they land. With ``rules``, restate the changed days' subtotals too."""
+    """Load answers and record their runs as they land. With ``rules``, restate the changed days' subtotals too.
+
+    A fact table that does not exist yet starts from ``seed``, in the same write as the first batch.
+    """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        load_responses(warehouse, spread(batch), fields=fields)
+        load_responses(warehouse, spread(batch), seed, fields=fields)
         if rules:
             restate_days(warehouse, rules)
 

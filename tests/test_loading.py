@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from slotmetrics.plans import ingest, maintenance
+from slotmetrics.plans import ingest, maintenance, streams
 from slotmetrics.sources.exports import current_export
+from slotmetrics.sources.inputs import read_facts
+from slotmetrics.warehouse.loading import start_fact_table
 from tests.builders import RULES, body, fact, item, response
 from tests.comparing import read_export, rows
 
@@ -80,10 +82,19 @@ def test_append_adds_every_item_once_and_rewrites_nothing(spark, folder, warehou
     assert warehouse.facts.unused_folders() == []
 
 
+@pytest.mark.parametrize("job", [ingest.backfill_day, ingest.backfill_missing_days, streams.stream_ingest_upsert])
+def test_a_first_load_writes_each_fact_once(spark, data, warehouse, job):
+    folder = data(slot_facts=FACTS, slots=[(1, 0, "s3")], responses=[response(1, 0, body(item("s3")), pid="s3")])
+    job(spark, folder, warehouse=warehouse.location)
+    assert rows(warehouse.facts.read(["2025-03-30"]), "pid", "clicks") == [("s1", "10"), ("s2", "20"), ("s3", "2")]
+    assert (warehouse.facts.version().number, warehouse.facts.unused_folders()) == (1, [])
+
+
 def test_backfill_moves_a_renamed_slot_to_its_new_publisher(spark, data, warehouse):
     other_day = response(2, 0, body(item(ds="20250329")), day=date(2025, 3, 29))
     answers = [response(1, 0, body(item(adzoneName="bravo"))), other_day]
     folder = data(slot_facts=[fact(1), fact(2, ds="20250329")], responses=answers, publisher_rules=RULES)
+    start_fact_table(warehouse, read_facts(spark, folder))
     restated = ingest.backfill_day(spark, folder, warehouse=warehouse.location)
     assert [row[1:] for row in rows(restated)] == [
         ("alpha", 1, 1.5, 0, 0, "nan%", 0, 0, 0),

@@ -13,7 +13,7 @@ from tests.comparing import assert_matches_sql, rows
 
 # For each job, its stream, and the table and version at which its second batch is stopped.
 STOPS = {
-    "stream_ingest_upsert": ("responses", "facts", 3),
+    "stream_ingest_upsert": ("responses", "facts", 2),
     "stream_restated_summary": ("responses", "summary", 2),
     "stream_appended_summary": ("slot_facts", "running_summary", 2),
     "stream_response_health": ("responses", "response_health", 2),
@@ -48,7 +48,7 @@ def test_a_late_answer_is_loaded_but_overwrites_no_later_run(spark, data, wareho
     table = streams.stream_ingest_upsert(spark, folder, files_per_batch=1, warehouse=warehouse.location)
     assert rows(table.where("ds = '20250330'"), "pid", "clicks") == [("s1", "new"), ("s2", "late")]
     assert rows(warehouse.quarantine.read(), "reason") == [("missing_key",)]
-    assert warehouse.facts.version().number == 3
+    assert warehouse.facts.version().number == 2
     assert warehouse.facts.changed_since(1) == ["2025-03-30"]
 
 
