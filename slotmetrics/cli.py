@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, time
 from types import ModuleType
@@ -34,10 +34,11 @@ DATABASE_VARIABLES = {"user": "SLOTMETRICS_DB_USER", "password": "SLOTMETRICS_DB
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that needs no more than the input tables, by name."""
-    return _functions_of(reports, ingest, routines, maintenance, accounts, audits, trends, estimates, streams)
+    return jobs_in(reports, ingest, routines, maintenance, accounts, audits, trends, estimates, streams)
 
 
-def _functions_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
@@ -83,10 +84,17 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its keyword arguments."""
+    """The command line of the reporting jobs and the warehouse steps."""
     parser = argparse.ArgumentParser("slotmetrics", description="Daily ad-slot reporting on Spark.")
+    return with_commands(parser, jobs() | jobs_in(steps), _OPTIONS)
+
+
+def with_commands(
+    parser: argparse.ArgumentParser, offered: Mapping[str, Callable[..., DataFrame]], options: Mapping[str, dict]
+) -> argparse.ArgumentParser:
+    """Add one subcommand per job, with an option for each of its keyword arguments."""
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in (jobs() | _functions_of(steps)).items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -104,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 needed = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-                command.add_argument(flag, **needed, **_OPTIONS[parameter.name])
+                command.add_argument(flag, **needed, **options[parameter.name])
         if "upstream" in parameters:
             command.add_argument("--connections", type=int, default=4, help="the open requests of each task")
             command.add_argument("--rate", type=float, help="the most requests per second, over all tasks")
@@ -114,8 +122,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+    """Run one reporting job or warehouse step."""
+    run_command(build_parser().parse_args(arguments))
+
+
+def run_command(command: argparse.Namespace) -> None:
+    """Run the job of a parsed command, and write or show its result."""
+    options = dict(vars(command))
     job, master, output = options.pop("job"), options.pop("master"), options.pop("output")
     connections, rate = options.pop("connections", None), options.pop("rate", None)
     if options.get("upstream"):
