@@ -1,9 +1,11 @@
 """A content-addressed archive of WARC records.
 
 Two Parquet tables lie under one location. ``payloads`` holds each different payload once, under its SHA-256.
-``headers`` holds each record's exact header bytes and the address of its payload. A join restores the records.
+``headers`` holds each record's exact header bytes and the address of its payload, in one folder per crawl. A join
+restores the records.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmetrics.operators.joins import salted_join
+from slotmetrics.sources.storage import list_names
 
-_TABLES = {"headers": "address binary, header binary", "payloads": "address binary, payload binary"}
+_TABLES = {"headers": "address binary, header binary, crawl string", "payloads": "address binary, payload binary"}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,35 +27,45 @@ class ContentArchive:
     spark: SparkSession
     location: str
 
-    def store(self, records: DataFrame) -> None:
-        """Create the archive from rows of ``header`` and ``payload``. It fails if the location holds one already.
+    def store(self, records: DataFrame, crawl: str = "first") -> None:
+        """Add rows of ``header`` and ``payload`` as a crawl. Payloads that earlier crawls brought are not stored again.
 
-        Payloads count as equal only if their bytes are, and copies are folded in every task before the shuffle.
-        Raises ``ValueError`` if two different payloads turn out to have one address.
+        Within a crawl payloads count as equal only if their bytes are, and copies are folded in every task before
+        the shuffle. Raises ``ValueError`` if two different ones turn out to have one address, and
+        ``FileExistsError`` if the crawl's name is taken. An archive takes one writer at a time.
         """
+        if not re.fullmatch(r"[\w.-]+", crawl):
+            raise ValueError(f"not a plain name for a crawl: {crawl!r}")
+        if f"crawl={crawl}" in list_names(self.spark, f"{self.location}/headers"):
+            raise FileExistsError(f"the crawl {crawl!r} already exists in {self.location}")
         payloads = records.select("payload").where(F.octet_length("payload") > 0).distinct()
+        payloads = payloads.select(_address().alias("address"), "payload")
+        if "payloads" in list_names(self.spark, self.location):
+            payloads = payloads.join(self.table("payloads").select("address"), "address", "left_anti")
         with _shuffles_released(self.spark):
-            self._write("payloads", payloads.select(_address().alias("address"), "payload"))
+            self._write("payloads", payloads, "append")
         if not self.table("payloads").groupBy("address").count().where(F.col("count") > 1).isEmpty():
             raise ValueError(f"different payloads share a digest in {self.location}")
-        # The headers come last, so an archive that has them is complete.
-        self._write("headers", records.select(_address().alias("address"), "header"))
+        # The headers come last, so a crawl that has them is complete.
+        self._write(f"headers/crawl={crawl}", records.select(_address().alias("address"), "header"), "errorifexists")
 
     def table(self, name: str) -> DataFrame:
         """The stored ``headers`` or ``payloads``."""
         return self.spark.read.schema(_TABLES[name]).parquet(f"{self.location}/{name}")
 
-    def records(self) -> DataFrame:
-        """The records, byte for byte and repeats included. A payload that is missing or damaged fails the job."""
+    def records(self, crawl: str | None = None) -> DataFrame:
+        """One crawl's records or all, byte for byte and with repeats. A missing or damaged payload fails the job."""
         headers, has_payload = self.table("headers"), F.col("address").isNotNull()
+        if crawl is not None:
+            headers = headers.where(F.col("crawl") == crawl)
         intact = self.table("payloads").where(_address() == F.col("address"))
         complaint = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.lower(F.hex("address"))))
         joined = salted_join(headers.where(has_payload), intact, ["address"], "left")
         restored = joined.select("header", F.coalesce("payload", complaint).alias("payload"))
         return restored.union(headers.where(~has_payload).select("header", F.lit(b"")))
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.location}/{name}", compression="zstd")
+    def _write(self, folder: str, rows: DataFrame, mode: str) -> None:
+        rows.write.parquet(f"{self.location}/{folder}", mode, compression="zstd")
 
 
 def _address() -> Column:
