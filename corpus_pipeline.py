@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmetrics.llm import decontamination, language, mixing, pseudonyms, simhash
-from slotmetrics.llm.queries import SOURCE_WEIGHTS, pseudonym_key
+from slotmetrics.llm.queries import SOURCE_WEIGHTS
 from slotmetrics.llm.tables import read_corpus_table, read_documents
 from slotmetrics.sources.storage import new_scratch_folder
 
@@ -43,7 +43,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pseudonymise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same length. Every row stays, and a null text stays null."""
-    return _with_new_text(pseudonyms.pseudonymise(_beside_text(docs), pseudonym_key()))
+    return _with_new_text(pseudonyms.pseudonymise(_beside_text(docs), pseudonyms.configured_key()))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ original layout. A pseudonym is thus as long and as valid as its original, equal
 however they are punctuated, different values never collide, and the key's holder can undo it all.
 """
 
+import os
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +19,9 @@ from slotmetrics.llm.feistel import permute, place
 from slotmetrics.llm.frames import unused_name
 from slotmetrics.llm.spans import match_spans, replace_matches
 
+KEY_VARIABLE = "SLOTMETRICS_PSEUDONYM_KEY"
+_SAMPLE_KEY = "sample tables only"
+
 # The 73,049 days of the years 1900 to 2099 are the product of these two sizes.
 _FIRST_DAY, _DAY_SIZES = "1900-01-01", (17, 4297)
 _YEAR, _OCTET = r"(?:19|20)\d\d", r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -51,6 +56,13 @@ class _Format:
     is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
+def configured_key() -> str:
+    """The key in the environment. Without one, a public key is used that suits only sample data."""
+    if not os.environ.get(KEY_VARIABLE):
+        warnings.warn(f"{KEY_VARIABLE} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+    return os.environ.get(KEY_VARIABLE) or _SAMPLE_KEY
+
+
 def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in the text, and add as ``pii`` the ``kind``, ``start`` and ``end`` of each value.
 

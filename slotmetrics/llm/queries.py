@@ -1,28 +1,29 @@
-"""Jobs that apply the operators to the whole tables of a data folder, and report one row per input."""
+"""Jobs that apply the operators to the whole tables of a data folder."""
 
-import os
-import warnings
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.llm import decontamination, language, licenses, mixing, pseudonyms, secrets, simhash, warc
+from slotmetrics.llm import (
+    chat,
+    decontamination,
+    language,
+    licenses,
+    merkle,
+    mixing,
+    pseudonyms,
+    secrets,
+    simhash,
+    warc,
+)
 from slotmetrics.llm.archive import ContentArchive
 from slotmetrics.llm.tables import read_corpus_table, read_documents
+from slotmetrics.llm.tokens import load_tokenizer
 from slotmetrics.sources.storage import materialize, new_scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 CAPTURED_AT = datetime(2025, 3, 31)
-KEY_VARIABLE = "SLOTMETRICS_PSEUDONYM_KEY"
-_SAMPLE_KEY = "sample tables only"
-
-
-def pseudonym_key() -> str:
-    """The key in the environment. Without one, a public key is used that suits only sample data."""
-    if not os.environ.get(KEY_VARIABLE):
-        warnings.warn(f"{KEY_VARIABLE} is not set, so anyone can undo these pseudonyms", stacklevel=2)
-    return os.environ.get(KEY_VARIABLE) or _SAMPLE_KEY
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,14 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_windows(
+    spark: SparkSession, data_dir: str, *, tokenizer: str | None = None, budget: int = chat.ChatFormat.budget
+) -> DataFrame:
+    """All conversations as training windows within a token budget, each with its text and loss mask."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return chat.format_conversations(turns, load_tokenizer(tokenizer), chat.ChatFormat(budget))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes, if the sources weigh 1, 2 and 3 in turn."""
     text = F.col("text")
@@ -49,17 +58,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle root and tree. A stored tree locates later edits without the old text."""
+    return merkle.fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "fingerprint", "tree")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of four-word shingles, and the smallest id within reach by steps of four bits."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def archived_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, captured_at: datetime = CAPTURED_AT
+) -> DataFrame:
     """Archive the pages by content, restore their records to WARC files, and describe what those files hold."""
     location = location or new_scratch_folder(spark)
     archive = ContentArchive(spark, location)
-    archive.store(warc.page_records(read_corpus_table(spark, data_dir, "pages"), CAPTURED_AT))
+    archive.store(warc.page_records(read_corpus_table(spark, data_dir, "pages"), captured_at))
     warc.write_warc_files(archive.records(), f"{location}/warc")
     return warc.describe_records(warc.read_warc_files(spark, f"{location}/warc")).select(
         warc.page_id_of(F.col("record_id")).alias("page_id"),
@@ -108,7 +124,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and how many values of each kind it held."""
-    replaced = pseudonyms.pseudonymise(read_documents(spark, data_dir), pseudonym_key())
+    replaced = pseudonyms.pseudonymise(read_documents(spark, data_dir), pseudonyms.configured_key())
     counts = (_count_kind(F.col("pii"), kind) for kind in pseudonyms.KINDS)
     return replaced.select("doc_id", "text", F.size("pii").cast("bigint").alias("n_pii"), *counts)
 

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from slotmetrics.llm import queries
-from tests.llm.corpora import write_corpus
+from slotmetrics.llm.__main__ import main
+from tests.llm.corpora import prose, write_corpus
 
 BUILT_IN_ONLY = [queries.secret_scan, queries.source_mix, queries.license_scan, queries.pseudonymised_documents]
 WITH_PYTHON = [
+    queries.document_fingerprints,
     queries.near_duplicates,
     queries.archived_pages,
     queries.predicted_languages,
@@ -36,3 +38,13 @@ def test_a_row_of_nulls_gets_a_result_from_plans_that_scale(spark, tmp_path, mon
     assert len(job(spark, write_corpus(tmp_path, documents=[(1,)], pages=[(1,)], benchmark=[(1,)])).collect()) == 1
     assert not re.search("Cartesian|NestedLoop", "".join(plans))
     assert job in WITH_PYTHON or not re.search("Python|Pandas|InArrow", "".join(plans))
+
+
+def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path):
+    # The turns are made up for the test.
+    turns = [(1, turn, "assistant", prose(turn, 10)) for turn in range(8)]
+    output = str(tmp_path / "windows")
+    main(["chat_windows", write_corpus(tmp_path, conversations=turns), "--budget", "100", "--output", output])
+    windows = spark.read.parquet(output).collect()
+    assert len(windows) > 1 and all(window.n_tokens <= 100 for window in windows)
+    assert sum(len(window.loss_spans) for window in windows) == len(turns)
