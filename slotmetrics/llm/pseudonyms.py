@@ -1,8 +1,8 @@
 """Replacing personal data by pseudonyms of the same format, with built-in functions only and no shuffle.
 
 Each kind of value is validated, read as a mixed-radix number, permuted under a key, and written back in its
-original layout. A pseudonym is thus as long and as valid as its original, equal values get equal pseudonyms
-however they are punctuated, different values never collide, and the key's holder can undo it all.
+original layout. A pseudonym is thus as valid as its original, equal values get equal pseudonyms
+however they are written, different values never collide, and the key's holder can undo it all.
 """
 
 import os
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from slotmetrics.functions.arrays import let
 from slotmetrics.functions.reuse import built_once
+from slotmetrics.llm.date_layouts import ANY_DATE, read_day, write_day
 from slotmetrics.llm.feistel import permute, place
 from slotmetrics.llm.frames import unused_name
-from slotmetrics.llm.spans import match_spans, replace_matches
+from slotmetrics.llm.spans import match_spans, record, replace_matches, running
 
 KEY_VARIABLE = "SLOTMETRICS_PSEUDONYM_KEY"
 _SAMPLE_KEY = "sample tables only"
 
 # The 73,049 days of the years 1900 to 2099 are the product of these two sizes.
 _FIRST_DAY, _DAY_SIZES = "1900-01-01", (17, 4297)
-_YEAR, _OCTET = r"(?:19|20)\d\d", r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_DATE_LAYOUTS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _UNISSUED_AREA = 666
 # The lengths of international bank account numbers (ISO 13616), with the European countries that use them.
 _IBAN_COUNTRIES = {
@@ -63,20 +63,27 @@ def configured_key() -> str:
     return os.environ.get(KEY_VARIABLE) or _SAMPLE_KEY
 
 
-def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
+def pseudonymise(documents: DataFrame, key: str, text: str = "text", day_first: bool = False) -> DataFrame:
     """Replace personal data in the text, and add as ``pii`` the ``kind``, ``start`` and ``end`` of each value.
 
     The kinds are ``email``, ``phone``, ``ssn``, ``date``, ``ipv4``, ``card`` and ``iban``. A number that fails its
-    check is left alone. Offsets count code points from 0, with the end excluded, and hold for the old and the new
-    text. A null text stays null and has no values. Every row is treated alone, so repeated rows stay repeated.
-    The query plan shows a digest that is as good as the key, so guard plans and event logs like the key itself.
+    check is left alone. A date like 03/07/1985 begins with its month, unless ``day_first`` is set. Only a date with
+    a month's name or without leading zeros can change its length.
+
+    Offsets count the new text's code points from 0, with the end excluded. A null text stays null and has no values.
+    Every row is treated alone, so repeated rows stay repeated. The query plan shows a digest that is as good as the
+    key, so guard plans and event logs like the key itself.
     """
-    return _with_replaced_text(documents, text, _replacement(text, key, False))
+    return _with_replaced_text(documents, text, _replacement(text, key, day_first, False))
+
 
+def reveal(documents: DataFrame, key: str, text: str = "text", day_first: bool = False) -> DataFrame:
+    """Undo ``pseudonymise``, given the same key and reading of dates.
 
-def reveal(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Undo ``pseudonymise``, given the same key."""
-    return _with_replaced_text(documents, text, _replacement(text, key, True))
+    Every value comes back. A date's spelling may differ where its pseudonym cannot show it: 11/23/1950 does not
+    tell whether the original had leading zeros, nor 3 May 1950 whether its month was shortened.
+    """
+    return _with_replaced_text(documents, text, _replacement(text, key, day_first, True))
 
 
 def _with_replaced_text(documents: DataFrame, text: str, replacement: Column) -> DataFrame:
@@ -86,16 +93,16 @@ def _with_replaced_text(documents: DataFrame, text: str, replacement: Column) ->
 
 
 @built_once
-def _replacement(text_column: str, key: str, inverse: bool) -> Column:
+def _replacement(text_column: str, key: str, day_first: bool, inverse: bool) -> Column:
     """A struct of the new ``text`` and its ``pii``."""
-    text = F.col(text_column)
+    text, formats = F.col(text_column), _FORMATS | {"date": _date_format(day_first)}
 
     def by_kind(kind: Column, result: Callable[[_Format], Column]) -> Column:
-        return F.coalesce(*(F.when(kind == name, result(layout)) for name, layout in _FORMATS.items()))
+        return F.coalesce(*(F.when(kind == name, result(layout)) for name, layout in formats.items()))
 
     def classified(span: Column) -> Column:
         value = span["value"]
-        fits = (F.when(value.rlike(rf"\A(?:{form.pattern})\z"), name) for name, form in _FORMATS.items())
+        fits = (F.when(value.rlike(rf"\A(?:{form.pattern})\z"), name) for name, form in formats.items())
         checked = let(F.coalesce(*fits), lambda kind: F.when(by_kind(kind, lambda form: form.is_valid(value)), kind))
         return span.withField("kind", checked)
 
@@ -105,15 +112,23 @@ def _replacement(text_column: str, key: str, inverse: bool) -> Column:
         written = let(values, lambda new: by_kind(kind, lambda form: form.write(value, new)))
         return F.when(kind.isNull(), value).otherwise(written)
 
-    def replaced(spans: Column) -> Column:
-        new_text = F.when(F.size(spans) > 0, replace_matches(text, _ANY_VALUE, F.transform(spans, pseudonym)))
-        valid = F.filter(spans, lambda span: span["kind"].isNotNull())
-        pii = F.transform(valid, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-        return F.struct(new_text.otherwise(text).alias("text"), pii.alias("pii"))
+    def replaced(spans: Column, values: Column) -> Column:
+        new_text = F.when(F.size(spans) > 0, replace_matches(text, _ANY_VALUE, values)).otherwise(text)
+        return record(text=new_text, pii=F.filter(_moved(spans, values), lambda span: span["kind"].isNotNull()))
+
+    def rewritten(spans: Column) -> Column:
+        return let(F.transform(spans, pseudonym), lambda values: replaced(spans, values))
 
     # Every value holds a digit or an at sign, which is far quicker to look for.
     spans = F.when(text.rlike("[0-9@]"), match_spans(text, _ANY_VALUE)).otherwise(F.array())
-    return let(F.transform(spans, classified), replaced)
+    return let(F.transform(spans, classified), rewritten)
+
+
+def _moved(spans: Column, values: Column) -> Column:
+    """Where the spans lie once each holds its new value."""
+    growth = F.zip_with(spans, values, lambda span, value: F.length(value) - F.length(span["value"]))
+    ends = F.zip_with(spans, running(growth, lambda before, own: before + own), lambda span, grown: span["end"] + grown)
+    return F.transform(ends, lambda end, at: record(kind=spans[at]["kind"], start=end - F.length(values[at]), end=end))
 
 
 def _numbers(value: Column, pattern: str = r"\d") -> Column:
@@ -199,21 +214,17 @@ def _write_ssn(_: Column, new: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", new[0] + (new[0] >= _UNISSUED_AREA).cast("int"), new[1], new[2])
 
 
-def _day(value: Column) -> Column:
-    readings = (F.when(value.contains(mark), F.try_to_date(value, form)) for mark, form in _DATE_LAYOUTS.items())
-    return F.coalesce(*readings)
+def _date_format(day_first: bool) -> _Format:
+    small, large = _DAY_SIZES
 
+    def read(value: Column) -> Column:
+        number = F.date_diff(read_day(value, day_first), F.lit(_FIRST_DAY))
+        return let(number, lambda days: F.array(place(days % small, 0, small), place(F.floor(days / small), 0, large)))
 
-def _read_date(value: Column) -> Column:
-    days, (small, large) = F.date_diff(_day(value), F.lit(_FIRST_DAY)), _DAY_SIZES
-    return F.array(place(days % small, 0, small), place(F.floor(days / small), 0, large))
+    def write(value: Column, new: Column) -> Column:
+        return write_day(F.date_add(F.lit(_FIRST_DAY).cast("date"), new[0] + new[1] * small), value, day_first)
 
-
-def _write_date(value: Column, new: Column) -> Column:
-    day = F.date_add(F.lit(_FIRST_DAY).cast("date"), new[0] + new[1] * _DAY_SIZES[0]).cast("string")
-    year, month, day_of_month = (F.split(day, "-")[part] for part in range(3))
-    american, european = F.concat_ws("/", month, day_of_month, year), F.concat_ws(".", day_of_month, month, year)
-    return F.when(value.contains("/"), american).when(value.contains("."), european).otherwise(day)
+    return _Format(ANY_DATE, read, write, lambda value: read_day(value, day_first).isNotNull())
 
 
 def _read_ipv4(value: Column) -> Column:
@@ -252,17 +263,12 @@ _FORMATS = {
     "email": _Format(r"[\p{L}\d._%+-]{1,64}@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _read_email, _write_email),
     "phone": _Format(
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:1-)?(?:\(\d{3}\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}"
-        r"|\+[2-9](?:[ .()-]{0,2}\d){8,14}",
+        rf"|\+[2-9](?:(?! (?:{ANY_DATE}))[ .()-]{{0,2}}\d){{8,14}}",
         _read_phone,
         _with_last_digits,
     ),
     "ssn": _Format(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _read_ssn, _write_ssn),
-    "date": _Format(
-        rf"{_YEAR}-\d\d-\d\d|\d\d/\d\d/{_YEAR}|\d\d\.\d\d\.{_YEAR}",
-        _read_date,
-        _write_date,
-        lambda value: _day(value).isNotNull(),
-    ),
+    "date": _date_format(day_first=False),
     "ipv4": _Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_ipv4, _write_ipv4),
     "card": _Format(
         r"\d{16}|[3-6]\d{12,18}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
@@ -281,6 +287,7 @@ _NUMBER = "|".join(form.pattern for kind, form in _FORMATS.items() if kind != "e
 # A number must stand alone: it is no part of a word, a decimal fraction or a longer chain of numbers.
 _ANY_VALUE = (
     rf"(?<![\p{{L}}\d._%+-]){_FORMATS['email'].pattern}"
-    rf"|(?=[\d+(]|[A-Z][A-Z]\d)(?<![A-Za-z\d])(?<!\d[.-])(?:{_NUMBER})(?![.-]\d)(?:(?![A-Za-z\d])|(?=T\d\d:))"
+    r"|(?=[\d+(]|[A-Z](?:[A-Z]|[a-z]{2,8} )\d)(?<![A-Za-z\d])(?<!\d[.-])"
+    rf"(?:{_NUMBER})(?![.-]\d)(?:(?![A-Za-z\d])|(?=T\d\d:))"
 )
 KINDS = tuple(_FORMATS)

@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ VALUES = {
     "2024-02-29": "date",
     "02/29/2024": "date",
     "29.02.2024": "date",
+    "2024/02/29": "date",
+    "29-02-2024": "date",
+    "29-Feb-2024": "date",
     "192.0.2.44": "ipv4",
     "Zoë.Roe+7@mail.example.org": "email",
     "zoë.roe+7@mail.example.org": "email",
@@ -83,6 +86,33 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert new["Zoë.Roe+7@mail.example.org"].lower() == new["zoë.roe+7@mail.example.org"]
 
 
+def test_a_day_has_one_pseudonym_however_it_is_spelled(spark):
+    def spellings(day):
+        with_names = (f"{day.day} {day:%B %Y}", f"{day.day} {day:%b %Y}", f"{day:%B} {day.day}, {day.year}")
+        bare = f"{day.month}/{day.day}/{day.year}", f"{day.day}.{day.month}.{day.year}"
+        return [day.isoformat(), *with_names, f"{day:%b} {day.day}, {day.year}", *bare, f"{day:%d-%b-%Y}"]
+
+    days = [date(1901 + 3 * step, (1, 2, 3, 4, 6, 7, 8, 9)[step % 8], 1 + step % 28) for step in range(60)]
+    for day, row in zip(days, replace(spark, [" é 2023-02-29; ".join(spellings(day)) for day in days])):
+        values = [row.text[span.start : span.end] for span in row.pii]
+        assert values == spellings(date.fromisoformat(values[0])) != spellings(day)
+        assert row.text == " é 2023-02-29; ".join(values)
+
+
+def test_dates_with_names_are_restored_beside_other_numbers(spark):
+    days = (date(1900, 1, 1) + timedelta(days) for days in range(0, 73049, 301))
+    texts = [f"+44 20 7946 0958 {day.day} {day:%B %Y} {day:%B} {day.day}, {day.year} 192.0.2.44" for day in days]
+    hidden = materialize(pseudonymise(documents(spark, texts), KEY))
+    assert all([span.kind for span in row.pii] == ["phone", "date", "date", "ipv4"] for row in hidden.collect())
+    assert by_id(reveal(hidden, KEY), "text") == dict(enumerate(texts))
+
+
+def test_dates_may_begin_with_their_day(spark):
+    hidden = pseudonymise(documents(spark, ["25/12/1985 1985-12-25"]), KEY, day_first=True)
+    slashed, plain = hidden.first().text.split()
+    assert datetime.strptime(slashed, "%d/%m/%Y") == datetime.fromisoformat(plain) != datetime(1985, 12, 25)
+
+
 def test_another_key_gives_other_pseudonyms(spark):
     assert all(one.text != other.text for one, other in zip(replace(spark, VALUES), replace(spark, VALUES, "other")))
 
@@ -90,7 +120,7 @@ def test_another_key_gives_other_pseudonyms(spark):
 def test_values_that_fail_their_check_are_left_alone(spark):
     texts = """4111111111111112 2023-02-29 1899-12-31 13/13/2020 256.1.1.1 1.2.3.4.5 666-12-3456 123-00-4567 a@b
     0.4111111111111111 ab4111111111111111 +12 100-2000 DE88370400440532013000 DE8937040044053201300""".split()
-    texts += [None, "", prose(1)]
+    texts += ["30 February 2020", "Marsh 3, 2020", "in May 2020", None, "", prose(1)]
     assert [(row.text, row.pii) for row in replace(spark, texts)] == [(text, []) for text in texts]
 
 
