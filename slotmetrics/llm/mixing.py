@@ -69,12 +69,13 @@ def mix_sources(
     excess is shared again. Documents are taken whole, so a source misses its target by at most half a document.
 
     Null is a source like any other, and a source without weight gets nothing. A null or negative size is 0, a
-    null quality is 1, and a quality of 0 or less comes last. Rows with the same id, or none, draw the same number;
-    if their quality is equal too, they are taken or left together.
+    null quality is 1, and a quality of 0 or less comes last. Rows with the same id draw the same number, and rows
+    without one draw by their size and quality. Rows with equal draws and qualities are taken or left together.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     weight = F.greatest(F.coalesce(F.nanvl(quality.cast("double"), F.lit(1.0)), F.lit(1.0)), F.lit(MIN_QUALITY))
-    key = -F.log(uniform_draw(F.lit(seed), F.col(doc_id))) / F.least(weight, F.lit(1 / MIN_QUALITY))
+    stand_in = F.when(F.col(doc_id).isNull(), F.xxhash64(size, weight))
+    key = -F.log(uniform_draw(F.lit(seed), F.col(doc_id), stand_in)) / F.least(weight, F.lit(1 / MIN_QUALITY))
 
     drawn = materialize(documents.select(F.col(source).alias("source"), size.alias("size"), key.alias("key")))
     sources = weighting(drawn.groupBy("source").agg(F.sum("size").alias("source_size")))

@@ -58,6 +58,13 @@ def test_odd_rows(spark):
     assert rows(mixing.repeat_copies(mixed.where("size > 0")), "doc_id", "epoch") == [(1, 0), (1, 0), (1, 1), (1, 1)]
 
 
+def test_a_source_without_ids_still_comes_near_its_target(spark):
+    table = frame(spark, [(None, "s", words, 1.0) for words in range(1, 401)], COLUMNS)
+    mixed = mix(table, mixing.fixed_weights({"s": 1}), share=0.3)
+    taken, target = mixed.agg(F.sum("taken"), F.max("target")).first()
+    assert abs(taken - target) <= 200
+
+
 def test_words_end_only_at_ascii_white_space(spark):
     texts = [None, "", " \t\r\n", "a\u00a0b c\x0bd", "w " * 300_000]
     assert evaluate(spark, mixing.word_count, texts) == [0, 0, 0, 3, 300_000]
