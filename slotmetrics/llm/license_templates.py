@@ -1,4 +1,4 @@
-"""The licence wordings that a scan knows by default: one-line notices, and standard paragraphs."""
+"""The licence wordings that a scan knows by default: one-line notices, titles and standard paragraphs."""
 
 # SPDX identifiers, and the names under which notices usually cite those licences.
 NAMES = {
@@ -21,6 +21,18 @@ NAMES = {
 }
 NOTICES = ("Licensed under {}", "This work is licensed under {}", "Released under {}", "Distributed under {}")
 
+# The titles with which the long licences begin, and by which their files are known.
+TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 # The standard paragraphs of the licences, as their stewards publish them.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -62,6 +74,7 @@ def default_templates() -> list[tuple[str, str]]:
         *((license, notice.format(name)) for license, names in NAMES.items() for name in names for notice in NOTICES),
         *((license, f"SPDX-License-Identifier: {license}") for license in NAMES),
         *((license, _GNU_HEADER.format(*names[0].split(", "))) for license, names in NAMES.items() if "GPL" in license),
+        *TITLES.items(),
         ("MIT", _MIT_GRANT),
         ("MIT", f"{_MIT_GRANT} {_MIT_REST}"),
         ("ISC", _ISC_GRANT),

@@ -18,6 +18,7 @@ from slotmetrics.llm import (
     warc,
 )
 from slotmetrics.llm.archive import ContentArchive
+from slotmetrics.llm.frames import look_up
 from slotmetrics.llm.tables import read_corpus_table, read_documents
 from slotmetrics.llm.tokens import load_tokenizer
 from slotmetrics.sources.storage import materialize, new_scratch_folder
@@ -70,13 +71,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(
-    spark: SparkSession, data_dir: str, *, location: str | None = None, captured_at: datetime = CAPTURED_AT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: str | None = None,
+    captured_at: datetime = CAPTURED_AT,
+    seekable: bool = False,
 ) -> DataFrame:
     """Archive the pages by content, restore their records to WARC files, and describe what those files hold."""
     location = location or new_scratch_folder(spark)
     archive = ContentArchive(spark, location)
     archive.store(warc.page_records(read_corpus_table(spark, data_dir, "pages"), captured_at))
-    warc.write_warc_files(archive.records(), f"{location}/warc")
+    warc.write_warc_files(archive.records(), f"{location}/warc", seekable=seekable)
     return warc.describe_records(warc.read_warc_files(spark, f"{location}/warc")).select(
         warc.page_id_of(F.col("record_id")).alias("page_id"),
         "payload_bytes",
@@ -96,16 +102,19 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licences, and the best-matching one with its coefficient and place; null if it has none."""
+    """Each document's licences, and the best-matching one with its coefficient and place; null if it has none.
+
+    Rows that share an id, or have none, each get the licences of them all.
+    """
     found = licenses.find_licenses(read_documents(spark, data_dir))
     best = F.min_by(F.struct("license", "dice", "start", "end"), F.struct(-F.col("dice"), "start", "license"))
     summary = found.groupBy("doc_id").agg(best.alias("best"), F.sort_array(F.collect_list("license")).alias("all"))
     ids = read_corpus_table(spark, data_dir, "documents").select("doc_id")
-    return ids.join(summary, "doc_id", "left").select(
+    return look_up(ids, F.col("doc_id"), summary.select("doc_id", F.struct("best", "all")), "found").select(
         "doc_id",
-        "best.*",
-        F.coalesce(F.array_size("all"), F.lit(0)).cast("bigint").alias("n_licenses"),
-        F.concat_ws(",", "all").alias("licenses"),
+        "found.best.*",
+        F.coalesce(F.array_size("found.all"), F.lit(0)).cast("bigint").alias("n_licenses"),
+        F.concat_ws(",", "found.all").alias("licenses"),
     )
 
 

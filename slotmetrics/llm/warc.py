@@ -68,14 +68,18 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     return pages.select(header, F.when(revisits, F.lit(b"")).otherwise(F.col("payload")).alias("payload"))
 
 
-def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
+def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10_000, seekable: bool = False) -> None:
     """Write records to a new folder of gzip-compressed WARC files, which appears whole or not at all.
 
-    Spark's text sink passes the bytes on untouched. It names the files, and compresses each as a single member.
+    Spark's text sink passes the bytes on untouched, and names the files. Each file is one gzip member, which is
+    smallest. In ``seekable`` files each record is a member, as tools that index or replay archives expect.
     """
-    options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": records_per_file}
-    whole = records.select(F.concat("header", "payload").cast("string"))
-    whole.write.options(**options).text(folder, lineSep=RECORD_END)
+    whole = records.select(F.concat("header", F.coalesce("payload", F.lit(b""))).alias("content"))
+    options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": RECORD_END}
+    if seekable:
+        whole, options = map_rows(whole, _gzip_members, "content binary"), {"compression": "none", "lineSep": "\0"}
+    lines = whole.select(F.col("content").cast("string"))
+    lines.write.options(maxRecordsPerFile=records_per_file, **options).text(folder)
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
@@ -137,6 +141,15 @@ def page_id_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, f"^<{RECORD_ID_PREFIX}(.*)>$", 1).try_cast("bigint")
 
 
+def _gzip_members(records: Iterator[dict]) -> Iterator[dict]:
+    """Each record compressed, less the zero byte at its end, which the sink adds as its line separator."""
+    for record in records:
+        member = gzip.compress(record["content"] + RECORD_END.encode(), compresslevel=6, mtime=0)
+        # A member ends with the highest byte of its length. From 16 MiB on, an empty member supplies the zero.
+        padding = gzip.compress(b"", mtime=0) if member[-1] else b""
+        yield {"content": (member + padding)[:-1]}
+
+
 def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit(f"<{RECORD_ID_PREFIX}"), page_id, F.lit(">"))
 

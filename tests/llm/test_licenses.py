@@ -11,7 +11,7 @@ from slotmetrics.llm import licenses
 from slotmetrics.llm.license_templates import default_templates
 from slotmetrics.llm.queries import license_scan
 from tests.comparing import rows
-from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import by_id, documents, prose, with_clashing_columns, write_corpus
 
 
 def bigrams(text):
@@ -65,6 +65,16 @@ def test_a_notice_that_is_wrapped_inside_a_longer_paragraph(spark):
     assert (found.license, found.dice, text[found.start : found.end]) == ("GPL-3.0", 1, notice)
 
 
+def test_a_long_licence_is_known_by_its_title(spark):
+    titles = {
+        "GPL-3.0": "    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007",
+        "LGPL-3.0": "    GNU LESSER GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n==========",
+    }
+    found = licenses.find_licenses(documents(spark, [f"{title}\n\n{prose(1, 3000)}" for title in titles.values()]))
+    assert rows(found, "doc_id", "license") == list(enumerate(titles))
+
+
 def test_odd_rows_and_ties(spark):
     texts = [None, "", "keep", "You need a license to drive."]
     texts += [(7, "keep out"), (7, "keep out"), (None, "x. Keep out. keep out")]
@@ -74,6 +84,11 @@ def test_odd_rows_and_ties(spark):
     assert licenses.find_licenses(table).collect() == licenses.find_licenses(table, []).collect() == []
 
 
+def test_the_job_reports_on_a_document_without_an_id(spark, tmp_path):
+    corpus = write_corpus(tmp_path, documents=[(None, "Released under the MIT License."), (1, prose(1))])
+    assert by_id(license_scan(spark, corpus), "licenses") == {None: "MIT", 1: ""}
+
+
 def test_the_job_on_sample_documents(spark, medium_data, sample):
     lines = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
