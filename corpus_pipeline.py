@@ -36,13 +36,12 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     ``n_chars`` follows a text that was cut. All other rows stay as they are, null texts and repeats included.
     """
-    cleaned = decontamination.remove_contamination(_beside_text(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
-    return _with_new_text(cleaned.withColumn("row", F.col("row").withField("n_chars", n_chars)))
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return _with_new_text(decontamination.remove_contamination(_beside_text(docs), benchmark))
 
 
 def pseudonymise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same length. Every row stays, and a null text stays null."""
+    """Replace personal data by pseudonyms; ``n_chars`` follows. Every row stays, and a null text stays null."""
     return _with_new_text(pseudonyms.pseudonymise(_beside_text(docs), pseudonyms.configured_key()))
 
 
@@ -84,4 +83,7 @@ def _beside_text(docs: DataFrame) -> DataFrame:
 
 
 def _with_new_text(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    """Unpack each ``row`` with the text beside it, and with that text's length if it is a new one."""
+    text = F.col("text")
+    n_chars = F.when(text != F.col("row.text"), F.length(text)).otherwise(F.col("row.n_chars"))
+    return rows.select(F.inline(F.array(F.col("row").withField("text", text).withField("n_chars", n_chars))))
