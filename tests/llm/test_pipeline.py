@@ -1,4 +1,4 @@
-"""The documents, the test item and the address here are made up for the test."""
+"""The documents, the test item, the address and the date here are made up for the test."""
 
 import pytest
 
@@ -20,7 +20,7 @@ def planted(tmp_path_factory):
         (102, prose(0, 200, "west"), None, "s0"),
         (103, clean[4][1].upper(), "north", "s1"),
         (104, f"{prose('a', 100)}. {ITEM}. {prose('b', 100)}", "north", "s1"),
-        (105, f"{prose('c', 100)} {ADDRESS}", None, None),
+        (105, f"{prose('c', 100)} {ADDRESS}, 30 September 1985", None, None),
         clean[7],
     ]
     rows = [(*row, row[1] and len(row[1])) for row in clean + cases]
