@@ -1,7 +1,9 @@
 """Recognising licences by the Dice coefficient over word bigrams, with built-in functions only.
 
 A licence may fill a text or be one sentence of it, so every sentence, line and paragraph is a passage, and so
-is the whole text. A line break may end a sentence or merely wrap it, so both readings count.
+is the whole text. A line break may end a sentence or merely wrap it, so both readings count. It may also
+span several paragraphs or fill part of a sentence, so two kinds of excerpt are scored too: runs of neighbouring
+paragraphs, and windows of as many words as a template has.
 
 Two filters keep the comparisons few, and neither can lose a match. Size bounds: with a coefficient of t, the
 smaller set of bigrams has at least t / (2 - t) of the larger one's size. Anchor words: a match shares so many
@@ -16,23 +18,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.functions.arrays import computed_once
+from slotmetrics.functions.arrays import computed_once, let
 from slotmetrics.llm.license_templates import default_templates
-from slotmetrics.llm.spans import match_spans
+from slotmetrics.llm.spans import match_spans, record, running
 
 # The templates are broadcast, so their size is checked.
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 
-_VARIANTS = {"licence": "license", "https": "http"}
+# Lowering a dotted capital I leaves a combining dot, which would split its word.
+_VARIANTS = {"licence": "license", "https": "http", "i\u0307": "i"}
 _WORD = r"[\p{L}\p{N}]+"
 # The holder and year differ in every copy of a licence. The line ends early if another sentence follows.
 _COPYRIGHT_LINE = r"copyright[ \t]*(?:\(c\)|©)?[ \t]*\d{4}[^\n.]{0,80}?(?=all rights reserved|[\n.]|$)"
+_PARAGRAPH = r"(?s)\S.*?(?=\n[^\p{L}\p{N}\n]*\n|\z)"
 # Each matches one passage. The repetitions are lazy and of single characters, which needs no stack.
 _PASSAGES = (
     r"(?s)\S.*?(?:[.!?](?=\s)|(?=\n|\z))",
     r"(?s)\S.*?(?:[.!?](?=\s)|(?=\n[^\p{L}\p{N}\n]*\n|\z))",
     r"\S[^\n]*",
-    r"(?s)\S.*?(?=\n[^\p{L}\p{N}\n]*\n|\z)",
+    _PARAGRAPH,
     r"(?s)\S.*",
 )
 # Words too frequent to be useful anchors. They are still chosen if a template has no others.
@@ -40,6 +44,10 @@ _FREQUENT_WORDS = frozenset(
     "a all an and any as at be by can for if in is it may no not of on or the this to under use with work you".split()
 )
 _ROUNDING = 1e-9
+# Overlapping matches meet in blocks of this many characters. The size has no effect on the result.
+_BLOCK = 256
+# Which text a match is in, and where. Only an excerpt has a middle.
+_PLACE = ("source", "start", "end", "middle")
 
 
 def find_licenses(
@@ -52,60 +60,211 @@ def find_licenses(
     """One row per ``doc_id`` and ``license`` found, with the ``dice``, ``start`` and ``end`` of its best passage.
 
     ``templates`` pairs licence names with wordings. A passage goes to its closest template, and on a tie to the
-    first licence by name; of equally good passages the shortest, then the first, is shown. Offsets count code
-    points from 0, with the end excluded. A null text, or one of fewer than two words, has no licence. Rows that
-    share an id, or have none, count as one document. Other columns are ignored.
+    first licence by name. An excerpt gives way to a better match of similar size that covers its middle, so a part
+    of one licence does not pass for a related one. Of equally good matches a passage is shown before an excerpt,
+    then the shortest, then the first. Offsets count code points from 0, with the end excluded. A null text, or one
+    of fewer than two words, has no licence. Rows that share an id, or have none, count as one document. Other
+    columns are ignored.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     least_ratio = min_dice / (2 - min_dice) - _ROUNDING
     known = _template_bigrams(documents.sparkSession, default_templates() if templates is None else templates)
-    anchors = _anchor_words([row.wording for row in known.select("wording").collect()], least_ratio)
-
-    def has_anchor(words: Column) -> Column:
-        return F.size(F.array_intersect(words, F.split(F.lit(" ".join(anchors)), " "))) > 0
+    listed = known.select("wording", "length").collect()
+    anchors = _text_array(_anchor_words([row.wording for row in listed], least_ratio))
+    known_bigrams = _text_array(sorted({bigram for row in listed for bigram in row.wording}))
+    lengths = {row.length for row in listed} or {2}
+    wanted = F.size("wording")
+    known = known.withColumns({"least": F.ceil(wanted * least_ratio), "most": F.floor(wanted / least_ratio)})
 
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = texts.where(_has_any(_words(_respelled(F.col("text"))), anchors))
+    texts = texts.select(record(doc_id=F.col("doc_id"), digest=F.xxhash64("text")).alias("source"), "text")
+    runs = _paragraph_runs(texts, known, known_bigrams, math.floor(max(lengths) / least_ratio))
+    matches = _closest_templates(_passages(texts).unionByName(runs), known, anchors, min_dice)
+    windows = _matches(_windows(texts, known, anchors, lengths), min_dice)
+    matches = _without_outdone_excerpts(matches.unionByName(windows))
+
+    best = F.min(F.struct("rank.distance", "is_excerpt", (F.col("end") - F.col("start")).alias("size"), "start", "end"))
+    found = matches.groupBy(F.col("source.doc_id").alias("doc_id"), F.col("rank.license").alias("license"))
+    found = found.agg(best.alias("best"))
+    return found.select("doc_id", "license", (-F.col("best.distance")).alias("dice"), "best.start", "best.end")
+
+
+def normalised_words(text: Column) -> Column:
+    """The lower-case words of a text, without punctuation, copyright lines and differences in spelling."""
+    return _words(F.regexp_replace(_respelled(text), rf"(?<![\p{{L}}\p{{N}}]){_COPYRIGHT_LINE}", " "))
+
+
+def word_bigrams(words: Column) -> Column:
+    """The different pairs of neighbouring words."""
+    return F.array_distinct(_word_pairs(words))
+
+
+def _passages(texts: DataFrame) -> DataFrame:
+    """Every sentence, line and paragraph, and the whole text, as a ``value`` with its place."""
     spans = F.concat(*(match_spans(F.col("text"), pattern) for pattern in _PASSAGES))
-    passages = (
-        texts.where(has_anchor(_words(_respelled(F.col("text")))))
-        .select("doc_id", F.explode(F.array_distinct(F.transform(spans, _packed))).alias("passage"))
-        .select("doc_id", F.split("passage", " ", 3).alias("passage"))
+    return (
+        texts.select("source", F.explode(F.array_distinct(F.transform(spans, _packed))).alias("passage"))
+        .select("source", F.split("passage", " ", 3).alias("passage"))
         .select(
-            "doc_id",
+            "source",
             F.col("passage")[0].cast("int").alias("start"),
             F.col("passage")[1].cast("int").alias("end"),
-            computed_once(normalised_words(F.col("passage")[2])).alias("words"),
+            F.lit(None).cast("int").alias("middle"),
+            F.col("passage")[2].alias("value"),
         )
-        .where(has_anchor(F.col("words")))
-        .select("doc_id", "start", "end", computed_once(word_bigrams(F.col("words"))).alias("bigrams"))
     )
 
-    size, wanted = F.size("bigrams"), F.size("wording")
-    least, most = F.ceil(wanted * least_ratio), F.floor(wanted / least_ratio)
+
+def _paragraph_runs(texts: DataFrame, known: DataFrame, known_bigrams: Column, most_words: int) -> DataFrame:
+    """The runs of two or more paragraphs with up to ``most_words`` words, unless they share too little to match."""
+
+    def counted(paragraphs: Column) -> Column:
+        totals = running(paragraphs["words"], lambda before, count: before + count)
+        return F.zip_with(paragraphs, totals, lambda paragraph, total: paragraph.withField("total", total))
+
+    def tiles(paragraphs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(paragraphs), F.lit(1)), F.lit(most_words))
+        return F.transform(firsts, lambda first: F.slice(paragraphs, first, 2 * most_words))
+
+    def joined(run: Column) -> Column:
+        return F.array_join(run["value"], "\n\n")
+
+    spans = match_spans(F.col("text"), _PARAGRAPH)
+    spans = F.transform(spans, lambda span: span.withField("words", F.size(_words(span["value"]))))
+    paragraphs = let(F.filter(spans, lambda span: span["words"] > 0), counted)
+    tile, first, run = F.col("tile"), F.col("first"), F.col("run")
+    reach = tile[first]["total"] - tile[first]["words"] + most_words
+    longest = F.filter(F.slice(tile, first + 1, most_words), lambda paragraph: paragraph["total"] <= reach)
+    familiar = F.array_intersect(let(normalised_words(joined(run)), _word_pairs), known_bigrams)
+    start, end = run[0]["start"], F.element_at(run, F.col("count"))["end"]
+    return (
+        texts.select("source", F.explode(let(paragraphs, tiles)).alias("tile"))
+        .where(F.size(tile) > 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.least(F.size(tile) - 1, F.lit(most_words)) - 1)))
+        .select("source", computed_once(longest).alias("run"))
+        .where(F.size(run) > 1)
+        .withColumn("familiar", computed_once(familiar))
+        .where(F.size("familiar") > 0)
+        .join(F.broadcast(known), _shares_enough(F.col("familiar")), "left_semi")
+        .withColumn("count", F.explode(F.sequence(F.lit(2), F.size(run))))
+        .select(
+            "source",
+            start.alias("start"),
+            end.alias("end"),
+            (start + F.shiftright(end - start, 1)).alias("middle"),
+            joined(F.slice(run, 1, F.col("count"))).alias("value"),
+        )
+    )
+
+
+def _windows(texts: DataFrame, known: DataFrame, anchors: Column, lengths: set[int]) -> DataFrame:
+    """Each template beside the ``bigrams`` of the windows of its length that lie near an anchor.
+
+    Templates of similar length share a ``step``. A window that starts within one step ends within the next, so
+    a region of two steps that shares too little with a template rules out all of its windows at once.
+    """
+    steps = F.lit(sorted({1 << (length - 1).bit_length() for length in lengths}))
+
+    def regions(words: Column) -> Column:
+        def around(places: Column, step: Column) -> Column:
+            own = F.transform(places, lambda at: at - at % step)
+            firsts = F.array_union(own, F.transform(own, lambda at: F.greatest(at - step, F.lit(0))))
+            return F.transform(firsts, lambda at: record(step=step, words=F.slice(words, at + 1, 2 * step)))
+
+        def places_of(present: Column) -> Column:
+            places = F.transform(words, lambda word, at: F.when(F.array_contains(present, word["value"]), at))
+            return F.filter(places, lambda at: at.isNotNull())
+
+        places = let(F.array_intersect(words["value"], anchors), places_of)
+        return let(places, lambda places: F.flatten(F.transform(steps, lambda step: around(places, step))))
+
+    spans = match_spans(F.col("text"), _WORD)
+    spans = F.transform(spans, lambda span: span.withField("value", _respelled(span["value"])))
+    words, first, length = F.col("words"), F.col("first"), F.col("length")
+    by_step = known.withColumn("step", F.array_min(F.filter(steps, lambda step: step >= length)))
+    return (
+        texts.select("source", F.inline(let(spans, regions)))
+        .withColumn("pairs", computed_once(_word_pairs(words["value"])))
+        .join(F.broadcast(by_step), "step")
+        .where((F.size(words) >= length) & _shares_enough(F.col("pairs")))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.least(F.col("step") - 1, F.size(words) - length))))
+        .select(
+            "source",
+            words[first]["start"].alias("start"),
+            words[first + length - 1]["end"].alias("end"),
+            words[first + F.shiftright(length, 1)]["start"].alias("middle"),
+            "license",
+            "wording",
+            computed_once(F.array_distinct(F.slice("pairs", first + 1, length - 1))).alias("bigrams"),
+        )
+    )
+
+
+def _closest_templates(passages: DataFrame, known: DataFrame, anchors: Column, min_dice: float) -> DataFrame:
+    """The best match of each ``value`` that has one."""
+    passages = (
+        passages.select(*_PLACE, computed_once(normalised_words(F.col("value"))).alias("words"))
+        .where(_has_any(F.col("words"), anchors))
+        .select(*_PLACE, computed_once(word_bigrams(F.col("words"))).alias("bigrams"))
+    )
+    size, least, most = F.size("bigrams"), F.col("least"), F.col("most")
     by_size = known.withColumn("size_class", F.explode(F.sequence(_size_class(least), _size_class(most))))
     within_bounds = (_size_class(size) == F.col("size_class")) & size.between(least, most)
-    candidates = passages.join(F.broadcast(by_size), within_bounds)
-    dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (size + wanted)
-    matches = candidates.select("doc_id", "start", "end", "license", computed_once(dice).alias("dice"))
-
-    closest = F.min(F.struct((-F.col("dice")).alias("distance"), "license")).alias("closest")
-    matches = matches.where(F.col("dice") >= min_dice).groupBy("doc_id", "start", "end").agg(closest)
-    best = F.min(F.struct("closest.distance", (F.col("end") - F.col("start")).alias("length"), "start", "end"))
-    found = matches.groupBy("doc_id", F.col("closest.license").alias("license")).agg(best.alias("best"))
-    return found.select("doc_id", "license", (-F.col("best.distance")).alias("dice"), "best.start", "best.end")
+    matches = _matches(passages.join(F.broadcast(by_size), within_bounds), min_dice)
+    return matches.groupBy(*_PLACE).agg(F.min("rank").alias("rank"))
 
 
-def normalised_words(text: Column) -> Column:
-    """The lower-case words of a text, without punctuation, copyright lines and differences in spelling."""
-    return _words(F.regexp_replace(_respelled(text), rf"(?<![\p{{L}}\p{{N}}]){_COPYRIGHT_LINE}", " "))
+def _matches(candidates: DataFrame, min_dice: float) -> DataFrame:
+    """The places whose ``bigrams`` are close enough to the ``wording``. The better match has the lower ``rank``."""
+    dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (F.size("bigrams") + F.size("wording"))
+    rank = record(distance=-F.col("dice"), license=F.col("license"), size=F.size("wording"))
+    scored = candidates.withColumn("dice", computed_once(dice))
+    return scored.where(F.col("dice") >= min_dice).select(*_PLACE, rank.alias("rank"))
 
 
-def word_bigrams(words: Column) -> Column:
-    """The different pairs of neighbouring words."""
+def _without_outdone_excerpts(matches: DataFrame) -> DataFrame:
+    """Drop each excerpt whose middle lies in a better match, if neither template is over twice the other's size."""
+
+    def standing(match: Column) -> Column:
+        # On a tie the larger template wins, as it accounts for more of the text.
+        return record(distance=match["rank"]["distance"], size=-match["rank"]["size"], license=match["rank"]["license"])
+
+    def outdoes(other: Column, own: Column) -> Column:
+        sizes = other["rank"]["size"], own["rank"]["size"]
+        covers = (other["start"] <= own["middle"]) & (own["middle"] < other["end"])
+        return covers & (standing(other) < standing(own)) & (F.greatest(*sizes) <= 2 * F.least(*sizes))
+
+    def stays(own: Column) -> Column:
+        is_home = F.floor(F.coalesce(own["middle"], own["start"]) / _BLOCK) == F.col("block")
+        return is_home & (own["middle"].isNull() | ~F.exists("nearby", lambda other: outdoes(other, own)))
+
+    blocks = F.sequence(F.floor(F.col("start") / _BLOCK), F.floor(F.col("end") / _BLOCK))
+    return (
+        matches.withColumn("block", F.explode(blocks))
+        .groupBy("source", "block")
+        .agg(F.collect_set(F.struct("start", "end", "middle", "rank")).alias("nearby"))
+        .select("source", F.inline(F.filter("nearby", stays)))
+        .withColumn("is_excerpt", F.col("middle").isNotNull())
+    )
+
+
+def _shares_enough(bigrams: Column) -> Column:
+    return (F.size(bigrams) >= F.col("least")) & (F.size(F.array_intersect(bigrams, "wording")) >= F.col("least"))
+
+
+def _has_any(words: Column, wanted: Column) -> Column:
+    return F.size(F.array_intersect(words, wanted)) > 0
+
+
+def _text_array(values: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(values)), ",")
+
+
+def _word_pairs(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.concat_ws(" ", one, two))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.concat_ws(" ", one, two))
 
 
 def _respelled(text: Column) -> Column:
@@ -129,13 +288,14 @@ def _size_class(size: Column) -> Column:
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template's ``license``, and the bigrams of its ``wording``."""
+    """Each template's ``license``, the bigrams of its ``wording``, and its ``length`` in words."""
     if sum(len(license) + len(wording) for license, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     pairs = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("pair"))
     words = pairs.select(F.col("pair")[0].alias("license"), computed_once(normalised_words(F.col("pair")[1])))
-    return words.select("license", word_bigrams(F.col("col")).alias("wording")).where(F.size("wording") > 0)
+    known = words.select("license", word_bigrams(F.col("col")).alias("wording"), F.size("col").alias("length"))
+    return known.where(F.size("wording") > 0)
 
 
 def _anchor_words(wordings: list[list[str]], least_ratio: float) -> list[str]:

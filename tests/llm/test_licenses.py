@@ -22,6 +22,29 @@ def longest_wording(name):
     return max((wording for license, wording in default_templates() if license == name), key=len)
 
 
+def unpruned_scan(text, min_dice):
+    """The best coefficient of each licence in one sentence, from the whole and from every window of every template."""
+    words, whole, windows = text.split(), [], []
+    for license, wording in default_templates():
+        other, length = bigrams(wording), len(re.findall(r"[^\W_]+", wording))
+        places = [(windows, first, first + length) for first in range(len(words) - length + 1)]
+        for matches, start, end in [(whole, 0, len(words)), *places]:
+            own = bigrams(" ".join(words[start:end]))
+            if (dice := 2 * len(own & other) / (len(own) + len(other))) >= min_dice:
+                matches.append(((-dice, license, len(other)), start, end))
+    whole = sorted(whole)[:1]
+
+    def standing(distance, license, size):
+        return distance, -size, license
+
+    def is_outdone(own, middle):
+        rivals = (other for other, start, end in whole + windows if start <= middle < end)
+        return any(standing(*other) < standing(*own) and own[2] / 2 <= other[2] <= own[2] * 2 for other in rivals)
+
+    kept = whole + [(rank, start, end) for rank, start, end in windows if not is_outdone(rank, (start + end) // 2)]
+    return {license: -distance for (distance, license, _), *_ in sorted(kept, reverse=True)}
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, min_dice):
     draw, texts = random.Random(9), []
@@ -29,12 +52,8 @@ def test_pruning_loses_no_match(spark, min_dice):
         share = draw.choice([0, 0.05, 0.15, 0.3])
         words = [word for word in re.findall(r"[^\W_]+", wording) if draw.random() >= share]
         texts.append(" ".join(words + prose(len(texts), int(share * len(words))).split()))
-    templates = [(license, bigrams(wording)) for license, wording in default_templates()]
-    wanted = []
-    for doc_id, own in enumerate(map(bigrams, texts)):
-        distances = ((-2 * len(own & other) / (len(own) + len(other)), license) for license, other in templates)
-        distance, license = min(distances)
-        wanted += [(doc_id, license, -distance)] * (-distance >= min_dice)
+    scans = (sorted(unpruned_scan(text, min_dice).items()) for text in texts)
+    wanted = [(doc_id, *match) for doc_id, scan in enumerate(scans) for match in scan]
     found = licenses.find_licenses(documents(spark, texts), min_dice=min_dice)
     assert rows(found, "doc_id", "license", "dice") == wanted
 
@@ -65,6 +84,40 @@ def test_a_notice_that_is_wrapped_inside_a_longer_paragraph(spark):
     assert (found.license, found.dice, text[found.start : found.end]) == ("GPL-3.0", 1, notice)
 
 
+def test_a_header_of_several_paragraphs_is_found_above_code(spark):
+    def header(name):
+        paragraphs = re.split(r" (?=\d\. |This software is provided)", " ".join(longest_wording(name).split()))
+        return "\n#\n".join(textwrap.indent(textwrap.fill(paragraph, 70), "# ") for paragraph in paragraphs)
+
+    headers = [header("BSD-2-Clause"), header("BSD-3-Clause")]
+    # No window of the template's length holds enough of this one.
+    headers.append(headers[0].replace("# This software", f"# {prose(1, 60)}\n#\n# This software"))
+    code = "\n\n".join(f"def step_{seed}():\n    return '{prose(seed, 3)}'" for seed in range(320))
+    texts = [f"{before}# All rights reserved.\n\n{own}\n\n{code}" for before in ("", f"{code}\n\n") for own in headers]
+    found = rows(licenses.find_licenses(documents(spark, texts)))
+    assert [doc_id for doc_id, name, *_ in found if "Reserved" in name] == list(range(6))
+    shown = [(name, dice == 1, texts[at][start:end]) for at, name, dice, start, end in found if "Reserved" not in name]
+    # The third clause is a template of its own, and the shorter of that licence's exact matches.
+    third_clause = re.search(r"(?s)#\n# 3\. .*permission\.", headers[1]).group()
+    spans = [headers[0].strip("# ."), third_clause, headers[2]]
+    assert shown == list(zip(["BSD-2-Clause", "BSD-3-Clause", "BSD-2-Clause"], [True, True, False], spans)) * 2
+
+
+def test_a_notice_inside_a_longer_sentence_is_found_without_its_relatives(spark):
+    texts = [
+        "Released under the MIT License, see LICENSE for details.",
+        f"😀 {prose(1)} this work is licensed under the GNU General Public Licence, version 3 {prose(2)}",
+        "Copyright 2024 Example Org, released under the ISC License and licensed under CC BY-SA 4.0 too.",
+    ]
+    found = rows(licenses.find_licenses(documents(spark, texts)))
+    assert [(name, dice, texts[doc_id][start:end]) for doc_id, name, dice, start, end in found] == [
+        ("MIT", 1, "Released under the MIT License"),
+        ("GPL-3.0", 1, "this work is licensed under the GNU General Public Licence, version 3"),
+        ("CC-BY-SA-4.0", 1, "licensed under CC BY-SA 4.0"),
+        ("ISC", 1, "released under the ISC License"),
+    ]
+
+
 def test_a_long_licence_is_known_by_its_title(spark):
     titles = {
         "GPL-3.0": "    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007",
