@@ -7,6 +7,8 @@ from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import top_per_group
 
 _DRAWS = 1 << 52
+# Drawing this many more texts keeps chance from leaving even a tiny sample short.
+_SPARE_TEXTS = 50
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -44,12 +46,14 @@ def uniform_draw(*identity: Column) -> Column:
 
 
 def training_sample(labelled: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` different texts for each ``label``, chosen by hash and numbered from 1 as ``place``.
+    """``per_label`` different texts for each ``label``, or all it has, chosen by hash and numbered from 1 as ``place``.
 
-    The texts are thinned out where they are read, so only about twice the sample is ever shuffled.
+    Copies, null and empty texts do not count. The texts are thinned out where they are read, so apart from their
+    hashes only about twice the sample is ever shuffled.
     """
-    labelled = labelled.select("label", "text").where(F.col("label").isNotNull())
-    rates = labelled.groupBy("label").agg((2 * per_label / F.count("*")).alias("rate"))
+    labelled = labelled.select("label", "text").where(F.col("label").isNotNull() & (F.col("text") != ""))
+    rate = (2 * per_label + _SPARE_TEXTS) / F.count_distinct(F.xxhash64("text"))
+    rates = labelled.groupBy("label").agg(rate.alias("rate"))
     drawn = join_lookup(labelled, rates, ["label"]).withColumn("draw", uniform_draw(F.col("text")))
-    thinned = drawn.where((F.col("draw") < F.col("rate")) & (F.col("text") != "")).drop("rate").distinct()
+    thinned = drawn.where(F.col("draw") < F.col("rate")).drop("rate").distinct()
     return top_per_group(thinned, ["label"], ["draw", "text"], per_label).drop("draw")

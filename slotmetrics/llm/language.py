@@ -76,7 +76,7 @@ def train_language_identifier(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
     labelled = documents.select(F.col(language).cast("string").alias("label"), F.col(text).alias("text"))
-    sample = training_sample(labelled, max_documents).where(F.col("text").rlike(r"\p{L}"))
+    sample = training_sample(labelled.where(F.col("text").rlike(r"\p{L}")), max_documents)
     sample = materialize(sample.repartition(documents.sparkSession.sparkContext.defaultParallelism))
     held_back = F.col("place") % _CALIBRATION_EVERY == 0
 

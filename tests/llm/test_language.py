@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from slotmetrics.llm import kneser_ney, language
+from slotmetrics.llm.frames import training_sample
 from slotmetrics.llm.kneser_ney import CharacterModels, SortedHashArray, SymbolStream
 from slotmetrics.llm.queries import predicted_languages
 from tests.builders import frame
@@ -112,6 +113,23 @@ def test_tiny_training_sets(spark):
     assert rows(undecided, "lang_pred", "rejected") == [("und", False), ("und", True)]
 
 
+@pytest.mark.parametrize("per_label", [1, 20, 500])
+def test_copies_and_blank_texts_do_not_shrink_the_sample(spark, per_label):
+    texts = [prose(seed, 8) for seed in range(200)]
+    plain, crowded = (
+        rows(training_sample(frame(spark, [("north", text) for text in own], "label string, text string"), per_label))
+        for own in (texts, texts + [texts[0], "", None] * 2000)
+    )
+    assert crowded == plain and len(plain) == min(per_label, 200)
+
+
+def test_texts_without_letters_take_no_place_in_the_sample(spark):
+    texts = [prose(seed, 8) for seed in range(10)] + [str(number) for number in range(2000)]
+    labelled = frame(spark, [("north", text) for text in texts], "lang string, text string")
+    learned = language.train_language_identifier(labelled, max_documents=10)
+    assert learned.languages == ("north",) and np.isfinite(learned.thresholds).all()
+
+
 def test_sixty_languages_are_told_apart_by_models_of_bounded_size(spark):
     def texts(seeds):
         # Each made-up language spells the same words with its own shuffle of the alphabet.
