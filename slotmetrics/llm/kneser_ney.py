@@ -7,12 +7,13 @@ Further languages get arrays of their own, so that memory grows with the n-grams
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 
 MAX_ORDER = 4
 LANGUAGES_PER_ARRAY = 4
-_SYMBOL_BITS = 16
+SYMBOL_BITS = 16
 _BREAK = 1
 _CHARACTERS_PER_STEP = 1 << 17
 # Multiplying by an odd number mixes the bits and maps no two n-grams to the same hash.
@@ -50,7 +51,7 @@ class SymbolStream:
             texts = owners[start - context : start + _CHARACTERS_PER_STEP]
             ngrams = symbols.copy()
             for back in range(1, order):
-                ngrams[back:] |= (symbols[:-back] << np.uint64(_SYMBOL_BITS * back)) * (texts[back:] == texts[:-back])
+                ngrams[back:] |= (symbols[:-back] << np.uint64(SYMBOL_BITS * back)) * (texts[back:] == texts[:-back])
             predicted = np.concatenate([[False], texts[1:] == texts[:-1]])
             predicted[:context] = False
             yield ngrams[predicted], texts[predicted]
@@ -78,15 +79,50 @@ class SortedHashArray:
         return at
 
 
-class CharacterModels:
-    """One model per language, of the given order, from that order's n-gram counts."""
+class Counts(NamedTuple):
+    """A count for each pair of a language and a key, as parallel arrays."""
+
+    language: np.ndarray
+    key: np.ndarray
+    count: np.ndarray
+
+    def of_languages(self, first: int, size: int) -> Self:
+        """The counts of ``size`` neighbouring languages, which are numbered from 0 again."""
+        own = (self.language >= first) & (self.language < first + size)
+        return Counts(self.language[own] - first, self.key[own], self.count[own])
+
+
+class Summary(NamedTuple):
+    """What a model needs to know of all the n-grams of an order, even if it stores only some of them."""
+
+    # How often each context occurs. Only the contexts of stored n-grams are listed.
+    contexts: Counts
+    # How many n-grams occur once, and how many twice.
+    rare: Counts
+    # A shorter n-gram counts once for each different symbol that was seen before it.
+    continuations: Counts
 
-    def __init__(self, order: int, languages: int, language: np.ndarray, ngram: np.ndarray, count: np.ndarray):
+
+class CharacterModels:
+    """One model per language, of the given order, from that order's n-gram counts.
+
+    If those were pruned, ``summary`` describes them as they were before.
+    """
+
+    def __init__(
+        self,
+        order: int,
+        languages: int,
+        language: np.ndarray,
+        ngram: np.ndarray,
+        count: np.ndarray,
+        summary: Summary | None = None,
+    ):
         self.order, self.languages, self.groups = order, languages, []
         for first in range(0, languages, LANGUAGES_PER_ARRAY):
             size = min(LANGUAGES_PER_ARRAY, languages - first)
-            own = (language >= first) & (language < first + size)
-            self.groups.append(ModelGroup(order, size, language[own] - first, ngram[own], count[own]))
+            own = summary and Summary(*(counts.of_languages(first, size) for counts in summary))
+            self.groups.append(ModelGroup(order, size, Counts(language, ngram, count).of_languages(first, size), own))
 
     def cross_entropies(self, stream: SymbolStream) -> np.ndarray:
         """For each text and language, the mean bits per symbol; 0 for a text without symbols."""
@@ -101,24 +137,23 @@ class CharacterModels:
 class ModelGroup:
     """The models that share their arrays. They are interpolated with a group of the next lower order."""
 
-    def __init__(self, order: int, languages: int, language: np.ndarray, ngram: np.ndarray, count: np.ndarray):
+    def __init__(self, order: int, languages: int, stored: Counts, summary: Summary | None = None):
         self.order = order
+        language, ngram, count = stored
+        contexts, rare, continuations = summary or self._summarised(stored)
         self._ngrams = SortedHashArray(np.unique(ngram))
         self._contexts = SortedHashArray(np.unique(_context(ngram)))
-        self._shorter = None
-        if order > 1:
-            # A shorter n-gram counts once for each different symbol that was seen before it.
-            pairs = np.stack([language.astype(np.uint64), self._without_oldest(ngram)])
-            (owner, suffix), continuations = np.unique(pairs, axis=1, return_counts=True)
-            self._shorter = ModelGroup(order - 1, languages, owner.astype(np.int64), suffix, continuations)
-
-        once, twice = (np.bincount(language[count == times], minlength=languages) for times in (1, 2))
+        self._shorter = ModelGroup(order - 1, languages, continuations) if order > 1 else None
+
+        once, twice = (np.bincount(rare.language, rare.count * (rare.key == times), languages) for times in (1, 2))
         discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)[language]
         context = self._contexts.find(_context(ngram)), language
         # The extra last row answers for whatever is absent.
-        totals, freed = np.zeros((2, len(self._contexts.keys) + 1, languages))
-        np.add.at(totals, context, count)
-        np.add.at(freed, context, discount)
+        totals = np.zeros((len(self._contexts.keys) + 1, languages))
+        totals[self._contexts.find(contexts.key), contexts.language] = contexts.count
+        # The shorter order gets all that the stored n-grams leave: their discounts, and the counts of pruned ones.
+        freed = totals.copy()
+        np.subtract.at(freed, context, count - discount)
         self._backoff_bits = -np.log2(np.divide(freed, totals, np.ones_like(freed), where=totals > 0), dtype=np.float32)
 
         chances = np.ones((len(self._ngrams.keys) + 1, languages), np.float32)
@@ -134,16 +169,30 @@ class ModelGroup:
         bits[unseen] = self._backed_off(ngrams[unseen])
         return bits
 
+    def _summarised(self, counts: Counts) -> Summary:
+        language, ngram, count = counts
+        return Summary(
+            _added_up(language, _context(ngram), count),
+            _added_up(language[count <= 2], count[count <= 2]),
+            _added_up(language, self._without_oldest(ngram)),
+        )
+
     def _backed_off(self, ngrams: np.ndarray) -> np.ndarray:
-        shorter = self._shorter.bits(self._without_oldest(ngrams)) if self._shorter else _SYMBOL_BITS
+        shorter = self._shorter.bits(self._without_oldest(ngrams)) if self._shorter else SYMBOL_BITS
         return self._backoff_bits[self._contexts.find(_context(ngrams))] + shorter
 
     def _without_oldest(self, ngrams: np.ndarray) -> np.ndarray:
-        return ngrams & np.uint64((1 << _SYMBOL_BITS * (self.order - 1)) - 1)
+        return ngrams & np.uint64((1 << SYMBOL_BITS * (self.order - 1)) - 1)
+
+
+def _added_up(language: np.ndarray, key: np.ndarray, weights: np.ndarray | None = None) -> Counts:
+    pairs = np.stack([language.astype(np.uint64), key.astype(np.uint64)])
+    (owners, keys), places = np.unique(pairs, axis=1, return_inverse=True)
+    return Counts(owners.astype(np.int64), keys, np.bincount(places.ravel(), weights))
 
 
 def _context(ngrams: np.ndarray) -> np.ndarray:
-    return ngrams >> np.uint64(_SYMBOL_BITS)
+    return ngrams >> np.uint64(SYMBOL_BITS)
 
 
 def _symbol(character: str) -> int:

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotmetrics.llm.batches import slices, text_function, utf8
 from slotmetrics.llm.frames import training_sample, with_fields
-from slotmetrics.llm.kneser_ney import MAX_ORDER, CharacterModels, SymbolStream
+from slotmetrics.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, CharacterModels, Counts, Summary, SymbolStream
 from slotmetrics.operators.ordering import top_per_group
 from slotmetrics.sources.storage import materialize
 
@@ -70,8 +71,9 @@ def train_language_identifier(
     an unknown language with the same letters. It is raised if it would reject more than the share
     ``false_rejections`` of the held-back texts. A language with under five texts rejects nothing.
 
-    The models are sent to every task, so ``max_ngrams`` bounds them: the languages get equal shares of it, and
-    each keeps its most frequent n-grams, the lowest on a tie. The others are scored by the shorter orders.
+    The models are sent to every task, so ``max_ngrams`` bounds their highest order: the languages get equal shares
+    of it, and each keeps its most frequent n-grams, the lowest on a tie. The others leave their weight to the shorter
+    orders, which are never pruned. Those orders, the context totals and the discounts come from all the n-grams.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
@@ -106,14 +108,23 @@ def _fit(sample: DataFrame, order: int, max_ngrams: int) -> tuple[tuple[str, ...
                 yield from counts.set_column(0, "label", counts["label"].cast(pa.string())).to_batches()
 
     partial = sample.select("label", "text").mapInArrow(count, "label string, ngram bigint, count_all bigint")
-    counts = partial.groupBy("label", "ngram").agg(F.sum("count_all").alias("count"))
-    share = math.ceil(max_ngrams / max(sample.select("label").distinct().count(), 1))
-    table = top_per_group(counts, ["label"], [F.desc("count"), "ngram"], share).drop("place").toArrow()
-
-    labels = table["label"].combine_chunks().dictionary_encode()
-    languages, ranks = np.unique(np.array(labels.dictionary.to_pylist(), object), return_inverse=True)
-    columns = ranks[labels.indices.to_numpy()], table["ngram"].to_numpy().view(np.uint64), table["count"].to_numpy()
-    return tuple(languages), CharacterModels(order, len(languages), *columns)
+    counts = materialize(partial.groupBy("label", "ngram").agg(F.sum("count_all").alias("count")))
+    languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
+    share = math.ceil(max_ngrams / max(len(languages), 1))
+
+    in_context = counts.withColumn("context", F.shiftrightunsigned("ngram", SYMBOL_BITS))
+    in_context = in_context.withColumn("total", F.sum("count").over(Window.partitionBy("label", "context")))
+    kept = top_per_group(in_context, ["label"], [F.desc("count"), "ngram"], share).drop("place").toArrow()
+    rare = counts.where(F.col("count") <= 2).groupBy("label", F.col("count").alias("times")).count().toArrow()
+    suffix = F.col("ngram").bitwiseAND((1 << SYMBOL_BITS * (order - 1)) - 1)
+    continuations = counts.groupBy("label", suffix.alias("suffix")).count().toArrow()
+
+    def arrays(table: pa.Table, key: str, value: str = "count") -> Counts:
+        owners = pc.index_in(table["label"], pa.array(languages, pa.string())).to_numpy()
+        return Counts(owners, table[key].to_numpy().view(np.uint64), table[value].to_numpy())
+
+    summary = Summary(arrays(kept, "context", "total"), arrays(rare, "times"), arrays(continuations, "suffix"))
+    return languages, CharacterModels(order, len(languages), *arrays(kept, "ngram"), summary)
 
 
 def _calibrate(

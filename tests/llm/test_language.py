@@ -36,7 +36,7 @@ def fit(texts, order):
     return CharacterModels(order, len(texts), owners, *map(np.concatenate, zip(*counted)))
 
 
-def plain_entropy(training, text, order):
+def plain_entropy(training, text, order, most=None):
     def windows(words):
         padded = "^" * (order - 2) + f" {words} "
         return [padded[start : start + order] for start in range(len(padded) - order + 1)]
@@ -45,6 +45,10 @@ def plain_entropy(training, text, order):
     for length in range(order - 1, 0, -1):
         counts[length] = Counter(ngram[1:] for ngram in counts[length + 1])
 
+    # The padding sorts before the break, and that before every letter.
+    ranked = sorted(counts[order], key=lambda ngram: (-counts[order][ngram], ngram.replace("^", "\0")))
+    pruned = set(ranked[most:]) if most else set()
+
     def chance(ngram):
         if not ngram:
             return 2**-16
@@ -54,7 +58,9 @@ def plain_entropy(training, text, order):
         followers = [count for other, count in seen.items() if other[:-1] == ngram[:-1]]
         if not followers:
             return chance(ngram[1:])
-        return (max(seen[ngram] - discount, 0) + discount * len(followers) * chance(ngram[1:])) / sum(followers)
+        own = 0 if ngram in pruned else max(seen[ngram] - discount, 0)
+        freed = discount * len(followers) + sum(seen[other] - discount for other in pruned if other[:-1] == ngram[:-1])
+        return (own + freed * chance(ngram[1:])) / sum(followers)
 
     return -sum(math.log2(chance(ngram)) for ngram in windows(text)) / len(windows(text))
 
@@ -71,6 +77,18 @@ def test_cross_entropy_equals_the_textbook_recursion(order, languages_per_array,
     np.testing.assert_allclose(found, wanted, rtol=1e-5)
 
 
+@pytest.mark.parametrize(("order", "most"), [(2, 20), (4, 20), (4, 10_000)])
+def test_pruned_ngrams_still_count_in_shorter_orders_totals_and_discounts(spark, order, most, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "LANGUAGES_PER_ARRAY", 2)
+    training = [f"{prose(1, 150, name)} quix" for name in LEARNED]
+    labelled = frame(spark, list(zip(LEARNED, training)), "lang string, text string")
+    models = language.train_language_identifier(labelled, order=order, max_ngrams=most * len(LEARNED)).models
+    texts = ["quix", *(prose(2, 8, name) for name in LEARNED)]
+    found = models.cross_entropies(SymbolStream([text.encode() for text in texts]))
+    wanted = [[plain_entropy(known, text, order, most) for known in training] for text in texts]
+    np.testing.assert_allclose(found, wanted, rtol=1e-5)
+
+
 def test_chances_add_up_to_one_after_any_context():
     (models,) = fit([prose(1, 200, name) for name in LEARNED], 4).groups
     for ngram in ngrams_of("thering qq oszz", 4):
