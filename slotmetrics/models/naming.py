@@ -20,7 +20,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]{2,}"
 _WORD_PART = r"\p{Lu}?[\p{Ll}\p{M}]{3,}|\p{Lu}{2,}(?!\p{Ll})"
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 _UNSPACED_LENGTHS = range(2, 7)
-_SHORTEST_PREFIX = 5
+_SHORTEST_FRAGMENT = 5
 _PUNCTUATION = r"[^\p{L}\p{M}\p{N}]"
 
 
@@ -57,15 +57,22 @@ def discover_keywords(
     serves many members, whereas an app's name belongs to one. It takes ``min_names`` different names to
     propose a word, which rules out placeholders such as ``test``. ``variant_of`` is an existing keyword
     that differs only in case, accents, width or punctuation.
+
+    Rules match anywhere, so any five or more neighbouring letters of a word are a candidate too. A word that is set
+    off in the name, and that several members and ``min_names`` names use, goes before such fragments: ``marrow``
+    and ``sparrow`` are not merged into ``arrow``.
     """
     uses = materialize(_word_uses(facts, rules))
     words = uses.groupBy("keyword").agg(
         F.avg(F.col("unmatched").cast("int")).alias("precision"),
         F.count_distinct(F.when(F.col("unmatched"), F.col("member_no"))).alias("member_count"),
+        F.count_distinct(F.when(F.col("unmatched"), F.col("slot_name"))).alias("names"),
         F.count("*").alias("uses"),
     )
     candidates = join_lookup(uses.where("unmatched"), words.where(F.col("precision") >= min_precision), ["keyword"])
-    preference = ["member_count", "uses", -F.instr("slot_name", F.col("keyword")), "keyword"]
+    is_set_off = F.array_contains(_words(F.col("slot_name")), F.col("keyword"))
+    is_established = (F.col("member_count") > 1) & (F.col("names") >= min_names) & is_set_off
+    preference = [is_established, "member_count", "uses", -F.instr("slot_name", F.col("keyword")), "keyword"]
     proposals = (
         last_per_key(candidates, ["pid", "slot_name"], preference, ["keyword", "member_count", "precision", "revenue"])
         .groupBy("keyword", "member_count", "precision")
@@ -83,7 +90,7 @@ def discover_keywords(
 
 
 def _word_uses(facts: DataFrame, rules: PublisherRules) -> DataFrame:
-    """One row per slot, name and word in that name, with the revenue earned under the name."""
+    """One row per slot, name and word or fragment in that name, with the revenue earned under the name."""
     names = (
         current_numbers(facts, "slot_name", "revenue")
         .groupBy("pid", "slot_name")
@@ -92,18 +99,25 @@ def _word_uses(facts: DataFrame, rules: PublisherRules) -> DataFrame:
     return (
         with_member_and_site(rules.assign(names))
         .select("pid", "slot_name", "member_no", "revenue", (F.col("publisher") == rules.other).alias("unmatched"))
-        .withColumn("keyword", F.explode(_candidates(F.col("slot_name"))))
+        .withColumn("keyword", F.explode(F.array_union(_words(F.col("slot_name")), _fragments(F.col("slot_name")))))
         .where(F.col("keyword").rlike(_LETTER))
     )
 
 
-def _candidates(name: Column) -> Column:
-    """A name's words, and since rules match anywhere, the substrings that may be words where nothing parts them."""
+def _words(name: Column) -> Column:
+    """A name's words, their parts, and what may be words in scripts without spaces."""
     patterns = [f"({_WORD})", f"({_WORD_PART})", *(f"(?=({_UNSPACED}{{{length}}}))" for length in _UNSPACED_LENGTHS)]
-    lengths = F.sequence(F.lit(_SHORTEST_PREFIX), F.least(F.length(name), F.lit(LENGTH_LIMITS["slot_name"])))
-    is_one_word = name.rlike(rf"\A{_LETTER}{{{_SHORTEST_PREFIX},}}\z")
-    prefixes = F.when(is_one_word, F.transform(lengths, lambda length: F.left(name, length))).otherwise(F.array())
-    return F.array_distinct(F.concat(*(F.regexp_extract_all(name, F.lit(pattern)) for pattern in patterns), prefixes))
+    return F.concat(*(F.regexp_extract_all(name, F.lit(pattern)) for pattern in patterns))
+
+
+def _fragments(name: Column) -> Column:
+    """The prefixes, suffixes and inner substrings of each run of letters, which may be words that nothing parts."""
+
+    def prefixes(rest: Column) -> Column:
+        return F.transform(F.sequence(F.lit(_SHORTEST_FRAGMENT), F.length(rest)), lambda length: F.left(rest, length))
+
+    from_each_letter = f"(?=({_LETTER}{{{_SHORTEST_FRAGMENT},{LENGTH_LIMITS['slot_name']}}}))"
+    return F.flatten(F.transform(F.array_distinct(F.regexp_extract_all(name, F.lit(from_each_letter))), prefixes))
 
 
 def _with_known_spelling(proposals: DataFrame, rules: PublisherRules) -> DataFrame:

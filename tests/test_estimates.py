@@ -313,3 +313,18 @@ def test_keywords_are_found_inside_unspaced_names(spark, data):
     facts = [fact(place, pid=f"mm_{place}_1_1", name=name) for place, name in enumerate(names)]
     proposals = estimates.keyword_discovery(spark, data(slot_facts=facts, publisher_rules=RULES))
     assert rows(proposals, "keyword") == [("marrow",), ("quill",), ("青岚",)]
+
+
+@pytest.mark.parametrize(
+    ("names", "keywords"),
+    [
+        ("feedmarrow videomarrow", ["marrow"]),
+        ("marrowfeed_01 marrowvideo_02", ["marrow"]),
+        ("TOPMARROWFEED_1 2_SIDEMARROWVIDEO", ["MARROW"]),
+        ("marrow_1 marrow_2 sparrow_1 sparrow_2", ["marrow", "sparrow"]),
+    ],
+)
+def test_keywords_are_found_anywhere_in_a_word_but_whole_words_go_first(spark, data, names, keywords):
+    facts = [fact(place, pid=f"mm_{place}_1_1", name=name) for place, name in enumerate(names.split())]
+    proposals = estimates.keyword_discovery(spark, data(slot_facts=facts, publisher_rules=RULES))
+    assert rows(proposals, "keyword", "slot_count") == [(keyword, 2) for keyword in keywords]
