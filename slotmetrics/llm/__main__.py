@@ -9,6 +9,7 @@ from slotmetrics.llm import queries
 
 # How each keyword argument of a job is given on the command line.
 _OPTIONS = {
+    "anchor_every": {"type": int, "help": "rows whose id is a multiple of this are anchors"},
     "budget": {"type": int, "help": "the most tokens in a window"},
     "captured_at": {"type": datetime.fromisoformat, "help": "when the pages were fetched, in UTC"},
     "location": {"help": "a new folder for the archive and its WARC files"},

@@ -29,7 +29,7 @@ def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable
     def run(*columns):
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in slices(columns[0])])
 
-    _use_small_batches(SparkSession.active())
+    use_small_batches(SparkSession.active())
     # Without this mark Spark would run the kernel again for every filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()
 
@@ -49,11 +49,11 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dic
         while held := list(islice(results, ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    _use_small_batches(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
-def _use_small_batches(spark: SparkSession) -> None:
+def use_small_batches(spark: SparkSession) -> None:
     """Set a batch size unless the session has one. A batch is held several times over, all outside the JVM's heap."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)

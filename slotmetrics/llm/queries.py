@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from slotmetrics.llm import (
     chat,
     decontamination,
+    hard_negatives,
     language,
     licenses,
+    likelihood,
     merkle,
     mixing,
     pseudonyms,
+    repetition,
     secrets,
     simhash,
     warc,
@@ -25,6 +28,7 @@ from slotmetrics.sources.storage import materialize, new_scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 CAPTURED_AT = datetime(2025, 3, 31)
+ANCHOR_EVERY = 100
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,5 +142,21 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("pii").cast("bigint").alias("n_pii"), *counts)
 
 
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stretches that repeat four times or more, and its text with each of them said once."""
+    return repetition.find_runs(read_documents(spark, data_dir)).select("doc_id", "n_words", "runs", "collapsed")
+
+
+def training_triples(spark: SparkSession, data_dir: str, *, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """For the anchors among the embeddings, their five best positives, and five hard negatives for each of those."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model, learned without the tenth that is ``held_out``."""
+    return likelihood.score_texts(read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+
+
 def _count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

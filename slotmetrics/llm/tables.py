@@ -7,6 +7,7 @@ CORPUS_TABLES = {
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
 }
 _SMALL_TABLE_BYTES = 128 * 1024 * 1024
 

@@ -18,6 +18,7 @@ SYLLABLES = {
 }
 # Names that the operators use for working columns.
 CLASHING = ("row", "key", "value", "label", "count", "group", "_key", "_salt", "_record", "_found", "_plan", "a.b")
+_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "array<double>": pa.list_(pa.float64())}
 
 
 def prose(seed, words=80, language="north"):
@@ -48,8 +49,7 @@ def write_corpus(folder, **tables):
     """Write all corpus tables, empty unless rows are given, and return their folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, columns in CORPUS_TABLES.items():
-        fields = (field.split() for field in columns.split(","))
-        schema = pa.schema({field: pa.int64() if kind == "bigint" else pa.string() for field, kind in fields})
+        schema = pa.schema({field: _ARROW_TYPES[kind] for field, kind in map(str.split, columns.split(","))})
         content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in tables.get(name, [])], schema)
         pq.write_table(content, f"{folder}/{name}.parquet")
     return str(folder)

@@ -14,6 +14,8 @@ WITH_PYTHON = [
     queries.archived_pages,
     queries.predicted_languages,
     queries.benchmark_contamination,
+    queries.periodic_runs,
+    queries.language_model_scores,
 ]
 
 
