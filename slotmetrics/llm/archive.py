@@ -6,18 +6,16 @@ restores the records.
 """
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotmetrics.llm.frames import shuffles_released
 from slotmetrics.operators.joins import salted_join
 from slotmetrics.sources.storage import list_names
 
 _TABLES = {"headers": "address binary, header binary, crawl string", "payloads": "address binary, payload binary"}
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -42,7 +40,7 @@ class ContentArchive:
         payloads = payloads.select(_address().alias("address"), "payload")
         if "payloads" in list_names(self.spark, self.location):
             payloads = payloads.join(self.table("payloads").select("address"), "address", "left_anti")
-        with _shuffles_released(self.spark):
+        with shuffles_released(self.spark):
             self._write("payloads", payloads, "append")
         if not self.table("payloads").groupBy("address").count().where(F.col("count") > 1).isEmpty():
             raise ValueError(f"different payloads share a digest in {self.location}")
@@ -70,14 +68,3 @@ class ContentArchive:
 
 def _address() -> Column:
     return F.when(F.octet_length("payload") > 0, F.unhex(F.sha2("payload", 256)))
-
-
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files as soon as it ends. Here they are as large as the data."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)

@@ -1,6 +1,9 @@
 """DataFrame steps that several operators share. None of them assumes anything about the caller's column names."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmetrics.operators.joins import join_lookup
@@ -9,6 +12,7 @@ from slotmetrics.operators.ordering import top_per_group
 _DRAWS = 1 << 52
 # Drawing this many more texts keeps chance from leaving even a tiny sample short.
 _SPARE_TEXTS = 50
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -57,3 +61,14 @@ def training_sample(labelled: DataFrame, per_label: int) -> DataFrame:
     drawn = join_lookup(labelled, rates, ["label"]).withColumn("draw", uniform_draw(F.col("text")))
     thinned = drawn.where(F.col("draw") < F.col("rate")).drop("rate").distinct()
     return top_per_group(thinned, ["label"], ["draw", "text"], per_label).drop("draw")
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as it ends. For those as large as the data."""
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)

@@ -28,11 +28,12 @@ from pyspark.sql.types import StructType
 
 from slotmetrics.llm.backoff_automaton import BackoffAutomaton, Ngrams
 from slotmetrics.llm.batches import slices, use_small_batches
+from slotmetrics.llm.frames import shuffles_released
 from slotmetrics.llm.packing import pack, unpack
 from slotmetrics.sources.storage import materialize
 
-# A block is named by the task that made it, and a number.
-_BLOCK_KEY = ["task", "block"]
+# Spark's serial numbers hold the task above this many bits, and the count within the task below.
+_SERIAL_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -76,18 +77,22 @@ def score_texts(
     id_type = documents.schema[doc_id].dataType.simpleString()
     rows = documents.select(F.col(doc_id).alias("id"), learn_from.eqNullSafe(True).alias("learns"), _spaced(text))
     blocks = materialize(_blocks(rows, id_type, model.block_tokens))
-    sizes = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens"), F.max("task") + 1).first()
-    n_tokens, train_tokens, tasks = (size or 0 for size in sizes)
+    task, turn = F.shiftright("block", _SERIAL_BITS), F.col("block") % (1 << _SERIAL_BITS)
+    sizes = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens"), F.count("*"), F.max(task) + 1).first()
+    n_tokens, train_tokens, n_blocks, tasks = (size or 0 for size in sizes)
+    # Numbered nearly without gaps, the blocks can later be dealt out one to a task.
+    blocks = blocks.withColumn("block", (turn * tasks + task).cast("int"))
 
     shards = max(1, math.ceil(n_tokens / model.shard_tokens))
-    totals = [materialize(_total_counts(blocks, length, shards)) for length in range(1, model.order + 1)]
+    with shuffles_released(documents.sparkSession):
+        totals = [materialize(_total_counts(blocks, length, shards)) for length in range(1, model.order + 1)]
     vocabulary = totals[0].agg(F.sum("n_different")).first()[0] or 0
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(block, answers, model, train_tokens, vocabulary)
 
     def by_block(side: DataFrame) -> GroupedData:
-        return side.repartitionById(max(tasks, 1), "task").groupBy(*_BLOCK_KEY)
+        return side.repartitionById(max(n_blocks, 1), "block").groupBy("block")
 
     scores = f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint"
     met = by_block(blocks).cogroup(by_block(reduce(DataFrame.union, totals)))
@@ -118,7 +123,7 @@ def _blocks(rows: DataFrame, id_type: str, block_tokens: int) -> DataFrame:
     use_small_batches(rows.sparkSession)
     texts = f"ids array<{id_type}>, learns array<boolean>, tokens binary, word_keys binary"
     blocks = rows.mapInArrow(gather, f"{texts}, n_tokens bigint, train_tokens bigint")
-    return blocks.withColumns({"task": F.spark_partition_id(), "block": F.monotonically_increasing_id()})
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def _encode(texts: pa.Table) -> pa.RecordBatch:
@@ -147,7 +152,7 @@ def _decode(packed: bytes, order: int) -> tuple[np.ndarray, np.ndarray, Ngrams]:
 def _total_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     """For each block, the corpus-wide ``counts`` of its n-grams of one length, in pieces that rise by ``shard``."""
 
-    address = "task int, block bigint, shard int"
+    address = "block int, shard int"
     question = f"{address}, first_key bigint, gaps binary, counts binary"
     arrow_schema = to_arrow_schema(StructType.fromDDL(question))
 
@@ -171,7 +176,7 @@ def _questions(block: dict, length: int, shards: int) -> Iterator[dict]:
     numbers, firsts = np.unique((keys >> 32) * shards >> 32, return_index=True)
     for shard, (first, stop) in zip(numbers.tolist(), pairwise([*firsts, len(keys)])):
         yield {
-            **{name: block[name] for name in _BLOCK_KEY},
+            "block": block["block"],
             "shard": shard,
             "first_key": int(keys.view(np.int64)[first]),
             "gaps": pack(np.diff(keys[first:stop], prepend=keys[first])),
@@ -187,7 +192,7 @@ def _answers(questions: pa.Table) -> pa.Table:
     totals = np.bincount(ngram, np.concatenate([unpack(counts.as_py()) for counts in questions["counts"]]))
     pieces = np.split(totals[ngram], np.cumsum([len(asked) for asked in keys[:-1]], dtype=np.int64))
     n_different = [int(np.count_nonzero(totals))] + [0] * (len(pieces) - 1)
-    answers = questions.select([*_BLOCK_KEY, "shard"]).append_column("counts", pa.array(list(map(pack, pieces))))
+    answers = questions.select(["block", "shard"]).append_column("counts", pa.array(list(map(pack, pieces))))
     return answers.append_column("n_different", pa.array(n_different))
 
 
