@@ -1,36 +1,48 @@
-"""The licence wordings that a scan knows by default: one-line notices, titles and standard paragraphs."""
+"""The licence wordings that a scan knows by default: one-line notices, titles and standard paragraphs.
+
+Notices of different licences share most of their words, so the name and version in each are marked as essential.
+"""
 
 # SPDX identifiers, and the names under which notices usually cite those licences.
 NAMES = {
-    "MIT": ("the MIT License",),
-    "ISC": ("the ISC License",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "CC0-1.0": ("CC0 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "MIT": ("the [[MIT License]]",),
+    "ISC": ("the [[ISC License]]",),
+    "Apache-2.0": ("the [[Apache License, Version 2.0]]", "the [[Apache License 2.0]]"),
+    "BSD-2-Clause": ("the [[BSD 2-Clause]] License",),
+    "BSD-3-Clause": ("the [[BSD 3-Clause]] License",),
+    "MPL-2.0": ("the [[Mozilla Public License, version 2.0]]",),
+    "GPL-2.0": ("the [[GNU General Public]] License, [[version 2]]",),
+    "GPL-3.0": ("the [[GNU General Public]] License, [[version 3]]",),
+    "LGPL-2.1": ("the GNU [[Lesser General Public]] License, [[version 2.1]]",),
+    "LGPL-3.0": ("the GNU [[Lesser General Public]] License, [[version 3]]",),
+    "AGPL-3.0": ("the GNU [[Affero General Public]] License, [[version 3]]",),
+    "CC0-1.0": ("[[CC0 1.0]]",),
+}
+# The Creative Commons licences, in short and in full.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+NAMES |= {
+    f"CC-{short}-4.0": (f"[[CC {short} 4.0]]", f"a [[Creative Commons {full} 4.0]] International License")
+    for short, full in CREATIVE_COMMONS.items()
 }
 NOTICES = ("Licensed under {}", "This work is licensed under {}", "Released under {}", "Distributed under {}")
 
 # The titles with which the long licences begin, and by which their files are known.
 TITLES = {
-    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
-    "MPL-2.0": "Mozilla Public License Version 2.0",
-    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
-    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
-    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
-    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
-    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
-    "CC0-1.0": "CC0 1.0 Universal",
+    "Apache-2.0": "[[Apache License, Version 2.0]], January 2004, http://www.apache.org/licenses/",
+    "MPL-2.0": "[[Mozilla Public License Version 2.0]]",
+    "GPL-2.0": "[[GNU General Public License, Version 2, June]] 1991",
+    "GPL-3.0": "[[GNU General Public License, Version 3, 29]] June 2007",
+    "LGPL-2.1": "GNU [[Lesser General Public License, Version 2.1, February]] 1999",
+    "LGPL-3.0": "GNU [[Lesser General Public License, Version 3, 29]] June 2007",
+    "AGPL-3.0": "GNU [[Affero General Public License, Version 3, 19]] November 2007",
+    "CC0-1.0": "[[CC0 1.0]] Universal",
 }
 
 # The standard paragraphs of the licences, as their stewards publish them.
@@ -46,15 +58,15 @@ liability, whether in an action of contract, tort or otherwise, arising from, ou
 software or the use or other dealings in the software."""
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
-in compliance with the License. You may obtain a copy of the License at"""
+_APACHE_HEADER = """Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file
+except in compliance with the License. You may obtain a copy of the License at"""
 _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
 above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
 materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission."""
+[[endorse or promote]] products derived from this software without specific prior written permission."""
 _BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or
 implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
 particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
@@ -62,8 +74,8 @@ indirect, incidental, special, exemplary, or consequential damages (including, b
 substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any
 theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in
 any way out of the use of this software, even if advised of the possibility of such damage."""
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]]. If a copy
+of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of {} as
 published by the Free Software Foundation, either {} of the License, or (at your option) any later version."""
 
@@ -72,7 +84,7 @@ def default_templates() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and one of its wordings."""
     return [
         *((license, notice.format(name)) for license, names in NAMES.items() for name in names for notice in NOTICES),
-        *((license, f"SPDX-License-Identifier: {license}") for license in NAMES),
+        *((license, f"SPDX-License-[[Identifier: {license}]]") for license in NAMES),
         *((license, _GNU_HEADER.format(*names[0].split(", "))) for license, names in NAMES.items() if "GPL" in license),
         *TITLES.items(),
         ("MIT", _MIT_GRANT),

@@ -1,53 +1,48 @@
 """Recognising licences by the Dice coefficient over word bigrams, with built-in functions only.
 
-A licence may fill a text or be one sentence of it, so every sentence, line and paragraph is a passage, and so
-is the whole text. A line break may end a sentence or merely wrap it, so both readings count. It may also
-span several paragraphs or fill part of a sentence, so two kinds of excerpt are scored too: runs of neighbouring
-paragraphs, and windows of as many words as a template has.
-
-Two filters keep the comparisons few, and neither can lose a match. Size bounds: with a coefficient of t, the
-smaller set of bigrams has at least t / (2 - t) of the larger one's size. Anchor words: a match shares so many
-of a template's bigrams that it cannot avoid all of a few words chosen beforehand.
+A licence may fill a text, span several paragraphs or be part of a sentence, and it may be wrapped anywhere. So layout
+is ignored: a text is normalised and split into words once, and any span of those words may match a template.
+
+Three filters keep the comparisons few, and none can lose a match:
+
+- Size bounds. At a coefficient of t, the smaller side has at least t / (2 - t) of the larger one's bigrams. So a span
+  must share that much of a template, and cannot be much longer than it.
+- Keys. A match cannot avoid all of a few bigrams that are chosen from each template beforehand. An equi-join on
+  these keys pairs a text with the templates that it may hold.
+- Stretches. A further bigram of the template never lowers a span's coefficient, and a foreign one at its edge never
+  raises it. So only spans from the start of one stretch of the template's bigrams to the end of another are scored.
 """
 
 import json
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.functions.arrays import computed_once, let
+from slotmetrics.functions.arrays import computed_once, constant_array, let
 from slotmetrics.llm.license_templates import default_templates
-from slotmetrics.llm.spans import match_spans, record, running
+from slotmetrics.llm.spans import match_spans, record
 
 # The templates are broadcast, so their size is checked.
 MAX_TEMPLATE_CHARACTERS = 8_000_000
+# What stands for a licence where several fit a span equally well.
+AMBIGUOUS = "ambiguous(%s)"
 
-# Lowering a dotted capital I leaves a combining dot, which would split its word.
+# Lowering a dotted capital I leaves a combining dot, which no other spelling of its word has.
 _VARIANTS = {"licence": "license", "https": "http", "i\u0307": "i"}
 _WORD = r"[\p{L}\p{N}]+"
+_ESSENTIAL = r"\[\[(.*?)\]\]"
 # The holder and year differ in every copy of a licence. The line ends early if another sentence follows.
-_COPYRIGHT_LINE = r"copyright[ \t]*(?:\(c\)|©)?[ \t]*\d{4}[^\n.]{0,80}?(?=all rights reserved|[\n.]|$)"
-_PARAGRAPH = r"(?s)\S.*?(?=\n[^\p{L}\p{N}\n]*\n|\z)"
-# Each matches one passage. The repetitions are lazy and of single characters, which needs no stack.
-_PASSAGES = (
-    r"(?s)\S.*?(?:[.!?](?=\s)|(?=\n|\z))",
-    r"(?s)\S.*?(?:[.!?](?=\s)|(?=\n[^\p{L}\p{N}\n]*\n|\z))",
-    r"\S[^\n]*",
-    _PARAGRAPH,
-    r"(?s)\S.*",
-)
-# Words too frequent to be useful anchors. They are still chosen if a template has no others.
+_COPYRIGHT_LINE = r"(?i)\bcopyright[ \t]*(?:\(c\)|©)?[ \t]*\d{4}[^\n.]{0,80}?(?=all rights reserved|[\n.]|$)"
+# Words too frequent to make good keys. They are still chosen if a template has no others.
 _FREQUENT_WORDS = frozenset(
     "a all an and any as at be by can for if in is it may no not of on or the this to under use with work you".split()
 )
 _ROUNDING = 1e-9
 # Overlapping matches meet in blocks of this many characters. The size has no effect on the result.
 _BLOCK = 256
-# Which text a match is in, and where. Only an excerpt has a middle.
-_PLACE = ("source", "start", "end", "middle")
 
 
 def find_licenses(
@@ -57,253 +52,190 @@ def find_licenses(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per ``doc_id`` and ``license`` found, with the ``dice``, ``start`` and ``end`` of its best passage.
-
-    ``templates`` pairs licence names with wordings. A passage goes to its closest template, and on a tie to the
-    first licence by name. An excerpt gives way to a better match of similar size that covers its middle, so a part
-    of one licence does not pass for a related one. Of equally good matches a passage is shown before an excerpt,
-    then the shortest, then the first. Offsets count code points from 0, with the end excluded. A null text, or one
-    of fewer than two words, has no licence. Rows that share an id, or have none, count as one document. Other
-    columns are ignored.
+    """One row per ``doc_id`` and ``license`` found, with the ``dice``, ``start`` and ``end`` of its best span.
+
+    ``templates`` pairs licence names with wordings. What a wording sets in ``[[double brackets]]`` tells it from other
+    licences, and a match must have every bigram of that. A match gives way to a better one of similar size that covers
+    its middle, so a part of one licence does not pass for a related one. If several licences fit a span equally well,
+    none is named: the row says ``ambiguous(A|B)``. Of a licence's equally good matches that of the largest template is
+    shown, then the first.
+
+    Offsets count code points from 0, with the end excluded. A null text, or one of fewer than two words, has no
+    licence. The work for a text is about proportional to its length, however many notices it holds. Rows that share
+    an id, or have none, count as one document. Other columns are ignored.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     least_ratio = min_dice / (2 - min_dice) - _ROUNDING
-    known = _template_bigrams(documents.sparkSession, default_templates() if templates is None else templates)
-    listed = known.select("wording", "length").collect()
-    anchors = _text_array(_anchor_words([row.wording for row in listed], least_ratio))
-    known_bigrams = _text_array(sorted({bigram for row in listed for bigram in row.wording}))
-    lengths = {row.length for row in listed} or {2}
-    wanted = F.size("wording")
-    known = known.withColumns({"least": F.ceil(wanted * least_ratio), "most": F.floor(wanted / least_ratio)})
-
-    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    texts = texts.where(_has_any(_words(_respelled(F.col("text"))), anchors))
-    texts = texts.select(record(doc_id=F.col("doc_id"), digest=F.xxhash64("text")).alias("source"), "text")
-    runs = _paragraph_runs(texts, known, known_bigrams, math.floor(max(lengths) / least_ratio))
-    matches = _closest_templates(_passages(texts).unionByName(runs), known, anchors, min_dice)
-    windows = _matches(_windows(texts, known, anchors, lengths), min_dice)
-    matches = _without_outdone_excerpts(matches.unionByName(windows))
-
-    best = F.min(F.struct("rank.distance", "is_excerpt", (F.col("end") - F.col("start")).alias("size"), "start", "end"))
-    found = matches.groupBy(F.col("source.doc_id").alias("doc_id"), F.col("rank.license").alias("license"))
-    found = found.agg(best.alias("best"))
+    known, keys = _prepare(documents.sparkSession, default_templates() if templates is None else templates, least_ratio)
+
+    texts = (
+        documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+        .withColumn("bigrams", computed_once(_bigram_hashes(_normalised_words(F.col("text")))))
+        .withColumn("present", computed_once(F.array_intersect("bigrams", constant_array(keys, "bigint"))))
+        .where(F.size("present") > 0)
+        .withColumn("places", computed_once(_word_places(F.col("text"))))
+        .withColumn("source", computed_once(record(doc_id=F.col("doc_id"), digest=F.xxhash64("text"))))
+    )
+    # A text meets a template once for each key that they share, and the first of those stands for them all.
+    candidates = (
+        texts.select("source", "bigrams", "places", "present", F.explode("present").alias("key"))
+        .join(F.broadcast(known.select("template", F.explode("keys").alias("key"))), "key")
+        .join(F.broadcast(known), "template")
+        .where(F.col("key") == F.array_intersect("keys", "present")[0])
+    )
+    spans = candidates.select("source", F.inline(_matching_spans(min_dice)))
+
+    best = F.min(F.struct((-F.col("dice")).alias("distance"), (-F.col("size")).alias("smallness"), "start", "end"))
+    found = _without_outdone(spans).groupBy(F.col("source.doc_id").alias("doc_id"), "license").agg(best.alias("best"))
     return found.select("doc_id", "license", (-F.col("best.distance")).alias("dice"), "best.start", "best.end")
 
 
-def normalised_words(text: Column) -> Column:
-    """The lower-case words of a text, without punctuation, copyright lines and differences in spelling."""
-    return _words(F.regexp_replace(_respelled(text), rf"(?<![\p{{L}}\p{{N}}]){_COPYRIGHT_LINE}", " "))
+def _normalised_words(text: Column) -> Column:
+    """The lower-case words of a text, without punctuation and differences in spelling."""
+    words = F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_WORD), 0), " "))
+    for variant, usual in _VARIANTS.items():
+        words = F.replace(words, F.lit(variant), F.lit(usual))
+    return F.split(words, " ")
 
 
-def word_bigrams(words: Column) -> Column:
-    """The different pairs of neighbouring words."""
-    return F.array_distinct(_word_pairs(words))
+def _word_places(text: Column) -> Column:
+    return F.transform(match_spans(text, _WORD), lambda span: span.dropFields("value"))
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """Every sentence, line and paragraph, and the whole text, as a ``value`` with its place."""
-    spans = F.concat(*(match_spans(F.col("text"), pattern) for pattern in _PASSAGES))
-    return (
-        texts.select("source", F.explode(F.array_distinct(F.transform(spans, _packed))).alias("passage"))
-        .select("source", F.split("passage", " ", 3).alias("passage"))
-        .select(
-            "source",
-            F.col("passage")[0].cast("int").alias("start"),
-            F.col("passage")[1].cast("int").alias("end"),
-            F.lit(None).cast("int").alias("middle"),
-            F.col("passage")[2].alias("value"),
-        )
-    )
+def _each_bigram(words: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    def paired(words: Column) -> Column:
+        count = F.size(words) - 1
+        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), combine)
 
+    return let(words, paired)
 
-def _paragraph_runs(texts: DataFrame, known: DataFrame, known_bigrams: Column, most_words: int) -> DataFrame:
-    """The runs of two or more paragraphs with up to ``most_words`` words, unless they share too little to match."""
 
-    def counted(paragraphs: Column) -> Column:
-        totals = running(paragraphs["words"], lambda before, count: before + count)
-        return F.zip_with(paragraphs, totals, lambda paragraph, total: paragraph.withField("total", total))
+def _bigram_hashes(words: Column) -> Column:
+    return _each_bigram(words, lambda first, second: F.xxhash64(first, second))
 
-    def tiles(paragraphs: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(paragraphs), F.lit(1)), F.lit(most_words))
-        return F.transform(firsts, lambda first: F.slice(paragraphs, first, 2 * most_words))
 
-    def joined(run: Column) -> Column:
-        return F.array_join(run["value"], "\n\n")
+def _matching_spans(min_dice: float) -> Column:
+    """The spans of a text's ``bigrams`` that are close enough to the template beside them: the best from each start."""
+    bigrams, wording, places = F.col("bigrams"), F.col("wording"), F.col("places")
 
-    spans = match_spans(F.col("text"), _PARAGRAPH)
-    spans = F.transform(spans, lambda span: span.withField("words", F.size(_words(span["value"]))))
-    paragraphs = let(F.filter(spans, lambda span: span["words"] > 0), counted)
-    tile, first, run = F.col("tile"), F.col("first"), F.col("run")
-    reach = tile[first]["total"] - tile[first]["words"] + most_words
-    longest = F.filter(F.slice(tile, first + 1, most_words), lambda paragraph: paragraph["total"] <= reach)
-    familiar = F.array_intersect(let(normalised_words(joined(run)), _word_pairs), known_bigrams)
-    start, end = run[0]["start"], F.element_at(run, F.col("count"))["end"]
-    return (
-        texts.select("source", F.explode(let(paragraphs, tiles)).alias("tile"))
-        .where(F.size(tile) > 1)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.least(F.size(tile) - 1, F.lit(most_words)) - 1)))
-        .select("source", computed_once(longest).alias("run"))
-        .where(F.size(run) > 1)
-        .withColumn("familiar", computed_once(familiar))
-        .where(F.size("familiar") > 0)
-        .join(F.broadcast(known), _shares_enough(F.col("familiar")), "left_semi")
-        .withColumn("count", F.explode(F.sequence(F.lit(2), F.size(run))))
-        .select(
-            "source",
-            start.alias("start"),
-            end.alias("end"),
-            (start + F.shiftright(end - start, 1)).alias("middle"),
-            joined(F.slice(run, 1, F.col("count"))).alias("value"),
-        )
-    )
+    def scored(first: Column, last: Column) -> Column:
+        def judged(own: Column) -> Column:
+            dice = 2 * F.size(F.array_intersect(own, wording)) / (F.size(own) + F.size(wording))
+            return F.when(F.size(F.array_except("essential", own)) == 0, dice)
 
+        dice = let(F.array_distinct(F.transform(F.sequence(first, last), lambda at: bigrams[at])), judged)
+        start, middle = places[first]["start"], places[F.shiftright(first + last + 2, 1)]["start"]
+        match = {"license": F.col("license"), "size": F.size(wording)}
+        return record(dice=dice, start=start, end=places[last + 1]["end"], middle=middle, **match)
 
-def _windows(texts: DataFrame, known: DataFrame, anchors: Column, lengths: set[int]) -> DataFrame:
-    """Each template beside the ``bigrams`` of the windows of its length that lie near an anchor.
+    def best_from(stretches: Column, at: Column) -> Column:
+        def is_within_bounds(closing: Column) -> Column:
+            is_near = closing["first"] - stretches[at]["last"] < F.col("reach")
+            return is_near & (closing["hits_through"] - stretches[at]["hits_before"] >= F.col("least"))
 
-    Templates of similar length share a ``step``. A window that starts within one step ends within the next, so
-    a region of two steps that shares too little with a template rules out all of its windows at once.
-    """
-    steps = F.lit(sorted({1 << (length - 1).bit_length() for length in lengths}))
+        # Stretches are at least two places apart.
+        later = F.sequence(at, F.least(at + F.shiftright("reach", 1), F.size(stretches) - 1))
+        closings = F.filter(F.transform(later, lambda other: stretches[other]), is_within_bounds)
+        spans = F.transform(closings, lambda closing: scored(stretches[at]["first"], closing["last"]))
+        close = F.filter(spans, lambda span: span["dice"] >= min_dice)
+        return let(close, lambda it: F.get(it, F.array_position(it["dice"], F.array_max(it["dice"])).cast("int") - 1))
 
-    def regions(words: Column) -> Column:
-        def around(places: Column, step: Column) -> Column:
-            own = F.transform(places, lambda at: at - at % step)
-            firsts = F.array_union(own, F.transform(own, lambda at: F.greatest(at - step, F.lit(0))))
-            return F.transform(firsts, lambda at: record(step=step, words=F.slice(words, at + 1, 2 * step)))
+    def from_each(stretches: Column) -> Column:
+        return F.transform(stretches, lambda _, at: best_from(stretches, at))
 
-        def places_of(present: Column) -> Column:
-            places = F.transform(words, lambda word, at: F.when(F.array_contains(present, word["value"]), at))
-            return F.filter(places, lambda at: at.isNotNull())
+    def found(shared: Column) -> Column:
+        hits = _present(F.transform(bigrams, lambda bigram, at: F.when(F.array_contains(shared, bigram), at)))
+        return F.when(F.size(shared) >= F.col("least"), _present(let(let(hits, _stretches), from_each)))
 
-        places = let(F.array_intersect(words["value"], anchors), places_of)
-        return let(places, lambda places: F.flatten(F.transform(steps, lambda step: around(places, step))))
+    return let(F.array_intersect(bigrams, wording), found)
 
-    spans = match_spans(F.col("text"), _WORD)
-    spans = F.transform(spans, lambda span: span.withField("value", _respelled(span["value"])))
-    words, first, length = F.col("words"), F.col("first"), F.col("length")
-    by_step = known.withColumn("step", F.array_min(F.filter(steps, lambda step: step >= length)))
-    return (
-        texts.select("source", F.inline(let(spans, regions)))
-        .withColumn("pairs", computed_once(_word_pairs(words["value"])))
-        .join(F.broadcast(by_step), "step")
-        .where((F.size(words) >= length) & _shares_enough(F.col("pairs")))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.least(F.col("step") - 1, F.size(words) - length))))
-        .select(
-            "source",
-            words[first]["start"].alias("start"),
-            words[first + length - 1]["end"].alias("end"),
-            words[first + F.shiftright(length, 1)]["start"].alias("middle"),
-            "license",
-            "wording",
-            computed_once(F.array_distinct(F.slice("pairs", first + 1, length - 1))).alias("bigrams"),
-        )
-    )
 
+def _stretches(hits: Column) -> Column:
+    """The unbroken stretches of rising places, each with the prefix sums of the hits before it and through it."""
 
-def _closest_templates(passages: DataFrame, known: DataFrame, anchors: Column, min_dice: float) -> DataFrame:
-    """The best match of each ``value`` that has one."""
-    passages = (
-        passages.select(*_PLACE, computed_once(normalised_words(F.col("value"))).alias("words"))
-        .where(_has_any(F.col("words"), anchors))
-        .select(*_PLACE, computed_once(word_bigrams(F.col("words"))).alias("bigrams"))
-    )
-    size, least, most = F.size("bigrams"), F.col("least"), F.col("most")
-    by_size = known.withColumn("size_class", F.explode(F.sequence(_size_class(least), _size_class(most))))
-    within_bounds = (_size_class(size) == F.col("size_class")) & size.between(least, most)
-    matches = _matches(passages.join(F.broadcast(by_size), within_bounds), min_dice)
-    return matches.groupBy(*_PLACE).agg(F.min("rank").alias("rank"))
+    def edges(step: int) -> Column:
+        is_edge = F.transform(hits, lambda hit, at: ~F.get(hits, at + step).eqNullSafe(hit + step))
+        return _present(F.transform(is_edge, lambda edge, at: F.when(edge, at)))
+
+    def stretch(opening: Column, closing: Column) -> Column:
+        return record(first=hits[opening], last=hits[closing], hits_before=opening, hits_through=closing + 1)
+
+    return F.zip_with(edges(-1), edges(1), stretch)
 
 
-def _matches(candidates: DataFrame, min_dice: float) -> DataFrame:
-    """The places whose ``bigrams`` are close enough to the ``wording``. The better match has the lower ``rank``."""
-    dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (F.size("bigrams") + F.size("wording"))
-    rank = record(distance=-F.col("dice"), license=F.col("license"), size=F.size("wording"))
-    scored = candidates.withColumn("dice", computed_once(dice))
-    return scored.where(F.col("dice") >= min_dice).select(*_PLACE, rank.alias("rank"))
+def _present(values: Column) -> Column:
+    return F.filter(values, lambda value: value.isNotNull())
 
 
-def _without_outdone_excerpts(matches: DataFrame) -> DataFrame:
-    """Drop each excerpt whose middle lies in a better match, if neither template is over twice the other's size."""
+def _without_outdone(matches: DataFrame) -> DataFrame:
+    """Drop each match whose middle lies in a better one, if neither template is over twice the other's size."""
 
     def standing(match: Column) -> Column:
         # On a tie the larger template wins, as it accounts for more of the text.
-        return record(distance=match["rank"]["distance"], size=-match["rank"]["size"], license=match["rank"]["license"])
+        return record(dice=match["dice"], size=match["size"])
 
-    def outdoes(other: Column, own: Column) -> Column:
-        sizes = other["rank"]["size"], own["rank"]["size"]
+    def competes(other: Column, own: Column) -> Column:
+        sizes = other["size"], own["size"]
         covers = (other["start"] <= own["middle"]) & (own["middle"] < other["end"])
-        return covers & (standing(other) < standing(own)) & (F.greatest(*sizes) <= 2 * F.least(*sizes))
+        return covers & (standing(other) >= standing(own)) & (F.greatest(*sizes) <= 2 * F.least(*sizes))
 
-    def stays(own: Column) -> Column:
-        is_home = F.floor(F.coalesce(own["middle"], own["start"]) / _BLOCK) == F.col("block")
-        return is_home & (own["middle"].isNull() | ~F.exists("nearby", lambda other: outdoes(other, own)))
+    def judged(own: Column) -> Column:
+        def named(rivals: Column) -> Column:
+            names = F.array_sort(F.array_distinct(rivals["license"]))
+            name = F.when(F.size(names) > 1, F.format_string(AMBIGUOUS, F.array_join(names, "|"))).otherwise(names[0])
+            is_best = F.forall(rivals, lambda other: standing(other) == standing(own))
+            return F.when(is_best, own.withField("license", name))
+
+        is_home = F.floor(own["middle"] / _BLOCK) == F.col("block")
+        return F.when(is_home, let(F.filter("nearby", lambda other: competes(other, own)), named))
 
     blocks = F.sequence(F.floor(F.col("start") / _BLOCK), F.floor(F.col("end") / _BLOCK))
     return (
         matches.withColumn("block", F.explode(blocks))
         .groupBy("source", "block")
-        .agg(F.collect_set(F.struct("start", "end", "middle", "rank")).alias("nearby"))
-        .select("source", F.inline(F.filter("nearby", stays)))
-        .withColumn("is_excerpt", F.col("middle").isNotNull())
+        .agg(F.collect_set(F.struct("license", "dice", "size", "start", "end", "middle")).alias("nearby"))
+        .select("source", F.inline(_present(F.transform("nearby", judged))))
     )
 
 
-def _shares_enough(bigrams: Column) -> Column:
-    return (F.size(bigrams) >= F.col("least")) & (F.size(F.array_intersect(bigrams, "wording")) >= F.col("least"))
-
-
-def _has_any(words: Column, wanted: Column) -> Column:
-    return F.size(F.array_intersect(words, wanted)) > 0
-
-
-def _text_array(values: Sequence[str]) -> Column:
-    return F.split(F.lit(",".join(values)), ",")
-
-
-def _word_pairs(words: Column) -> Column:
-    count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.concat_ws(" ", one, two))
-
-
-def _respelled(text: Column) -> Column:
-    text = F.lower(text)
-    for variant, usual in _VARIANTS.items():
-        text = F.replace(text, F.lit(variant), F.lit(usual))
-    return text
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
-def _packed(span: Column) -> Column:
-    """A span as one text. Spark finds repeats among texts by hashing, but among structs by comparing all pairs."""
-    return F.concat_ws(" ", span["start"], span["end"], span["value"])
+def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], least_ratio: float) -> tuple[DataFrame, list[int]]:
+    """The templates with their hashed bigrams, their ``keys`` and their size bounds; and the keys of them all.
 
-
-def _size_class(size: Column) -> Column:
-    return F.floor(4 * F.log2(size))
-
-
-def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template's ``license``, the bigrams of its ``wording``, and its ``length`` in words."""
+    A match shares at ``least`` so many bigrams, and what lies between its outer stretches is shorter than ``reach``.
+    """
     if sum(len(license) + len(wording) for license, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
-    listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    pairs = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("pair"))
-    words = pairs.select(F.col("pair")[0].alias("license"), computed_once(normalised_words(F.col("pair")[1])))
-    known = words.select("license", word_bigrams(F.col("col")).alias("wording"), F.size("col").alias("length"))
-    return known.where(F.size("wording") > 0)
-
-
-def _anchor_words(wordings: list[list[str]], least_ratio: float) -> list[str]:
-    """Words that occur in so many of each template's bigrams that the others are too few for a match."""
-    anchors = set()
-    for bigrams in wordings:
-        pairs = [set(bigram.split(" ")) for bigram in bigrams]
-        while len(free := [pair for pair in pairs if not pair & anchors]) >= math.ceil(least_ratio * len(pairs)):
-            uses = Counter(word for pair in free for word in pair)
-            anchors.add(max(uses, key=lambda word: (word not in _FREQUENT_WORDS, uses[word] * len(word), word)))
-    return sorted(anchors)
+    given = F.col("col")[1]
+    words = _normalised_words(F.regexp_replace(given, _COPYRIGHT_LINE, " "))
+    phrases = F.regexp_extract_all(given, F.lit(f"(?s){_ESSENTIAL}"))
+    listed = _literal_rows(spark, list(templates), "array<string>").select(
+        F.col("col")[0],
+        _each_bigram(words, lambda first, second: F.array(first, second)),
+        _bigram_hashes(words),
+        F.flatten(F.transform(phrases, lambda phrase: _bigram_hashes(_normalised_words(phrase)))),
+    ).collect()
+
+    uses = Counter(bigram for _, _, bigrams, _ in listed for bigram in set(bigrams))
+    prepared = []
+    for license, pairs, bigrams, essential in (row for row in listed if row[2]):
+        commonness = {bigram: _commonness(pair, uses[bigram]) for pair, bigram in zip(pairs, bigrams)}
+        wording = sorted(commonness, key=commonness.get)
+        least = math.ceil(len(wording) * least_ratio)
+        keys = [bigram for bigram in wording if bigram in essential][:1] or wording[: len(wording) - least + 1]
+        bounds = {"least": least, "reach": math.floor(len(bigrams) / least_ratio)}
+        prepared.append({"license": license, "wording": wording, "essential": essential, "keys": keys, **bounds})
+
+    hashes = ", ".join(f"{name}: array<bigint>" for name in ("wording", "essential", "keys"))
+    known = _literal_rows(spark, prepared, f"struct<license: string, {hashes}, least: int, reach: int>")
+    return known.select(F.col("pos").alias("template"), "col.*"), sorted({key for row in prepared for key in row["keys"]})
+
+
+def _commonness(words: list[str], templates: int) -> tuple[int, int, int]:
+    """A guess at how often a bigram occurs in texts that hold no licence, or another one."""
+    return sum(word in _FREQUENT_WORDS or word.isdigit() for word in words), templates, -len("".join(words))
+
+
+def _literal_rows(spark: SparkSession, values: list, data_type: str) -> DataFrame:
+    """The values as ``col``, numbered by ``pos``. Unlike ``createDataFrame``, this starts no Python worker."""
+    return spark.range(0, 1, 1, 1).select(F.posexplode(F.from_json(F.lit(json.dumps(values)), f"array<{data_type}>")))

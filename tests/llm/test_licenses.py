@@ -14,52 +14,96 @@ from tests.comparing import rows
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns, write_corpus
 
 
-def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("https", "http"))))
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("https", "http"))
 
 
-def longest_wording(name):
-    return max((wording for license, wording in default_templates() if license == name), key=len)
+def plain(wording):
+    return wording.replace("[[", "").replace("]]", "")
 
 
-def unpruned_scan(text, min_dice):
-    """The best coefficient of each licence in one sentence, from the whole and from every window of every template."""
-    words, whole, windows = text.split(), [], []
+def longest_wording(name):
+    return plain(max((wording for license, wording in default_templates() if license == name), key=len))
+
+
+def best_of_all_spans(text, wording, min_dice):
+    """The best coefficient that any span within the size bound has, if it holds the essential bigrams."""
+    own, other = list(pairwise(words_of(text))), list(pairwise(words_of(wording)))
+    essential = {bigram for phrase in re.findall(r"\[\[(.*?)\]\]", wording) for bigram in pairwise(words_of(phrase))}
+    wanted, best = set(other), 0
+    for first in range(len(own)):
+        span = set()
+        for bigram in own[first : first + int(len(other) * (2 - min_dice) / min_dice)]:
+            span.add(bigram)
+            if essential <= span:
+                best = max(best, 2 * len(span & wanted) / (len(span) + len(wanted)))
+    return best
+
+
+def damaged(draw, wording):
+    """The wording with some words left out or added, over lines and paragraphs of any length."""
+    share = draw.choice([0, 0.05, 0.15, 0.3])
+    changes = ((word, draw.choice(["", f"{word} {prose(draw.random(), 1)}"])) for word in words_of(wording))
+    words = [changed if draw.random() < share else word for word, changed in changes]
+    return "".join(word + draw.choice([" ", " ", " ", ". ", "\n", "\n\n"]) for word in words)
+
+
+@pytest.mark.parametrize(
+    "name, min_dice", [("MIT", 0.5), ("Unlicense", 0.6), ("GPL-3.0", 0.8), ("ISC", 0.8), ("CC-BY-4.0", 1.0)]
+)
+def test_pruning_loses_no_match_in_any_lines_or_paragraphs(spark, name, min_dice):
+    draw, short = random.Random(9), [template for template in default_templates() if len(template[1]) < 450]
+    wording = max((wording for license, wording in short if license == name), key=len)
+    choices = (draw.sample([(name, wording), *draw.sample(short, 2)], 2) for _ in range(120))
+    texts = [" ".join(damaged(draw, one) for _, one in chosen) for chosen in choices]
+    matches = licenses.find_licenses(documents(spark, texts), [(name, wording)], min_dice)
+    found = {row.doc_id: row for row in matches.collect()}
+    assert 15 < len(found) < len(texts)
+    for doc_id, text in enumerate(texts):
+        best = best_of_all_spans(text, wording, min_dice)
+        assert best < min_dice or found[doc_id].dice >= best
+    for doc_id, row in found.items():
+        own, other = (set(pairwise(words_of(text))) for text in (texts[doc_id][row.start : row.end], wording))
+        assert min_dice <= row.dice == 2 * len(own & other) / (len(own) + len(other))
+
+
+def test_every_template_gives_its_own_licence_and_no_other_wherever_it_is_wrapped(spark):
+    cases = []
     for license, wording in default_templates():
-        other, length = bigrams(wording), len(re.findall(r"[^\W_]+", wording))
-        places = [(windows, first, first + length) for first in range(len(words) - length + 1)]
-        for matches, start, end in [(whole, 0, len(words)), *places]:
-            own = bigrams(" ".join(words[start:end]))
-            if (dice := 2 * len(own & other) / (len(own) + len(other))) >= min_dice:
-                matches.append(((-dice, license, len(other)), start, end))
-    whole = sorted(whole)[:1]
-
-    def standing(distance, license, size):
-        return distance, -size, license
-
-    def is_outdone(own, middle):
-        rivals = (other for other, start, end in whole + windows if start <= middle < end)
-        return any(standing(*other) < standing(*own) and own[2] / 2 <= other[2] <= own[2] * 2 for other in rivals)
-
-    kept = whole + [(rank, start, end) for rank, start, end in windows if not is_outdone(rank, (start + end) // 2)]
-    return {license: -distance for (distance, license, _), *_ in sorted(kept, reverse=True)}
-
-
-@pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
-def test_pruning_loses_no_match(spark, min_dice):
-    draw, texts = random.Random(9), []
-    for _, wording in default_templates() * 3:
-        share = draw.choice([0, 0.05, 0.15, 0.3])
-        words = [word for word in re.findall(r"[^\W_]+", wording) if draw.random() >= share]
-        texts.append(" ".join(words + prose(len(texts), int(share * len(words))).split()))
-    scans = (sorted(unpruned_scan(text, min_dice).items()) for text in texts)
-    wanted = [(doc_id, *match) for doc_id, scan in enumerate(scans) for match in scan]
-    found = licenses.find_licenses(documents(spark, texts), min_dice=min_dice)
-    assert rows(found, "doc_id", "license", "dice") == wanted
+        words = words_of(wording)
+        for cut in range(1, len(words), 1 + len(words) // 20):
+            cases.append((f"{prose(cut, 3)} {' '.join(words[:cut])}\n\n# {' '.join(words[cut:])}", license))
+    found = licenses.find_licenses(documents(spark, [text for text, _ in cases]))
+    assert rows(found, "doc_id", "license", "dice") == [(doc_id, name, 1) for doc_id, (_, name) in enumerate(cases)]
+
+
+def test_the_shared_words_of_notices_name_no_licence(spark):
+    cases = {
+        "This work is licensed under the\nAcme Proprietary Terms and may not be copied.": [],
+        "SPDX-License-Identifier:\nProprietary": [],
+        "This work is licensed under the\nGNU General Public License, version 3.": ["GPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-\nNonCommercial 4.0 International License.": [
+            "CC-BY-NC-4.0"
+        ],
+        "This work is licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        "This work is licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under the GNU General Public License.": [],
+        "This work is licensed under CC BY-SA 3.0.": [],
+        "Licensed under the Apache License, Version 1.1": [],
+    }
+    found = rows(licenses.find_licenses(documents(spark, cases)), "doc_id", "license")
+    assert found == [(doc_id, name) for doc_id, names in enumerate(cases.values()) for name in names]
+
+
+def test_files_of_many_notices_or_paragraphs_are_scanned_whole(spark):
+    last = "Licensed under the ISC License"
+    texts = ["Released under the MIT License.\n\n" * 3000, "word\n\n" * 20_000, f"{longest_wording('MIT')}\n\n" * 100]
+    found = rows(licenses.find_licenses(documents(spark, [text + last for text in texts])), "license", "doc_id", "start")
+    assert found == [*(("ISC", doc_id, len(text)) for doc_id, text in enumerate(texts)), ("MIT", 0, 0), ("MIT", 2, 0)]
 
 
 def test_notices_are_located_within_long_texts(spark):
-    notices = {"MIT": "RELEASED under the MIT Licence!", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0."}
+    notices = {"MIT": "RELEASED under the MIT Licence", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0"}
     text = f"😀 {prose(1, 100_000)}. {notices['MIT']} {prose(2)}\n" + "Line.\n" * 20_000 + notices["CC-BY-NC-4.0"]
     found = licenses.find_licenses(documents(spark, [text])).collect()
     assert {row.license: text[row.start : row.end] for row in found} == notices
@@ -78,8 +122,8 @@ def test_wrapped_licence_files_and_source_headers(spark):
 
 
 def test_a_notice_that_is_wrapped_inside_a_longer_paragraph(spark):
-    notice = "This work is licensed\n# under the GNU General\n# Public License, version 3."
-    text = f"# {prose(1, 20)}. {notice} {prose(2, 20)}\n{prose(3)}"
+    notice = "This work is licensed\n# under the GNU General\n# Public License, version 3"
+    text = f"# {prose(1, 20)}. {notice}. {prose(2, 20)}\n{prose(3)}"
     (found,) = licenses.find_licenses(documents(spark, [text])).collect()
     assert (found.license, found.dice, text[found.start : found.end]) == ("GPL-3.0", 1, notice)
 
@@ -97,9 +141,7 @@ def test_a_header_of_several_paragraphs_is_found_above_code(spark):
     found = rows(licenses.find_licenses(documents(spark, texts)))
     assert [doc_id for doc_id, name, *_ in found if "Reserved" in name] == list(range(6))
     shown = [(name, dice == 1, texts[at][start:end]) for at, name, dice, start, end in found if "Reserved" not in name]
-    # The third clause is a template of its own, and the shorter of that licence's exact matches.
-    third_clause = re.search(r"(?s)#\n# 3\. .*permission\.", headers[1]).group()
-    spans = [headers[0].strip("# ."), third_clause, headers[2]]
+    spans = [own.strip("# .") for own in headers]
     assert shown == list(zip(["BSD-2-Clause", "BSD-3-Clause", "BSD-2-Clause"], [True, True, False], spans)) * 2
 
 
@@ -133,7 +175,7 @@ def test_odd_rows_and_ties(spark):
     texts += [(7, "keep out"), (7, "keep out"), (None, "x. Keep out. keep out")]
     table = with_clashing_columns(documents(spark, texts))
     found = licenses.find_licenses(table, [("B", "Keep out"), ("A", "keep, out"), ("Short", "keep")])
-    assert rows(found) == [(None, "A", 1, 13, 21), (7, "A", 1, 0, 8)]
+    assert rows(found) == [(None, "ambiguous(A|B)", 1, 3, 11), (7, "ambiguous(A|B)", 1, 0, 8)]
     assert licenses.find_licenses(table).collect() == licenses.find_licenses(table, []).collect() == []
 
 
