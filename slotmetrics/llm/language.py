@@ -21,6 +21,8 @@ from slotmetrics.operators.ordering import top_per_group
 from slotmetrics.sources.storage import materialize
 
 UNDETERMINED = "und"
+# The models pass through the driver and go to every task, so their n-grams are counted first.
+MAX_MODEL_NGRAMS = 5_000_000
 _CALIBRATION_EVERY = 5
 # The score's logistic curve has this slope, per bit of cross-entropy.
 _STEEPNESS = 3.0
@@ -63,17 +65,19 @@ def train_language_identifier(
     order: int = MAX_ORDER,
     max_documents: int = 1000,
     false_rejections: float = 0.002,
-    max_ngrams: int = 1_000_000,
+    max_ngrams: int | None = None,
 ) -> LanguageIdentifier:
     """Learn from at most ``max_documents`` different texts per language. Rows with a null are skipped.
 
     A language's threshold lies midway between held-back texts and the same texts reversed, which stand in for
     an unknown language with the same letters. It is raised if it would reject more than the share
-    ``false_rejections`` of the held-back texts. A language with under five texts rejects nothing.
+    ``false_rejections`` of the held-back texts. A language with under five texts has none to hold back. Its model
+    is nearly flat and wins any unknown script, so it gets the median threshold of the others. Only if no language
+    has five texts is nothing rejected.
 
-    The models are sent to every task, so ``max_ngrams`` bounds their highest order: the languages get equal shares
-    of it, and each keeps its most frequent n-grams, the lowest on a tie. The others leave their weight to the shorter
-    orders, which are never pruned. Those orders, the context totals and the discounts come from all the n-grams.
+    Every n-gram of the sample is kept, and more than ``MAX_MODEL_NGRAMS`` raise a ``ValueError``. To learn that many
+    anyway, let ``max_ngrams`` prune the highest order: the languages get equal shares of it, and each keeps its most
+    frequent n-grams, the lowest on a tie. The others leave their weight to the shorter orders, which are never pruned.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
@@ -84,7 +88,8 @@ def train_language_identifier(
 
     languages, models = _fit(sample.where(~held_back), order, max_ngrams)
     thresholds = _calibrate(sample.where(held_back), languages, models, false_rejections)
-    return LanguageIdentifier(languages, models, np.array([thresholds.get(name, np.inf) for name in languages]))
+    usual = np.median(list(thresholds.values())) if thresholds else np.inf
+    return LanguageIdentifier(languages, models, np.array([thresholds.get(name, usual) for name in languages]))
 
 
 def identify_language(documents: DataFrame, identifier: LanguageIdentifier, text: str = "text") -> DataFrame:
@@ -110,14 +115,18 @@ def _fit(sample: DataFrame, order: int, max_ngrams: int) -> tuple[tuple[str, ...
     partial = sample.select("label", "text").mapInArrow(count, "label string, ngram bigint, count_all bigint")
     counts = materialize(partial.groupBy("label", "ngram").agg(F.sum("count_all").alias("count")))
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
-    share = math.ceil(max_ngrams / max(len(languages), 1))
 
-    in_context = counts.withColumn("context", F.shiftrightunsigned("ngram", SYMBOL_BITS))
-    in_context = in_context.withColumn("total", F.sum("count").over(Window.partitionBy("label", "context")))
-    kept = top_per_group(in_context, ["label"], [F.desc("count"), "ngram"], share).drop("place").toArrow()
-    rare = counts.where(F.col("count") <= 2).groupBy("label", F.col("count").alias("times")).count().toArrow()
+    kept = counts.withColumn("context", F.shiftrightunsigned("ngram", SYMBOL_BITS))
+    kept = kept.withColumn("total", F.sum("count").over(Window.partitionBy("label", "context")))
+    if max_ngrams is not None:
+        share = math.ceil(max_ngrams / max(len(languages), 1))
+        kept = top_per_group(kept, ["label"], [F.desc("count"), "ngram"], share).drop("place")
     suffix = F.col("ngram").bitwiseAND((1 << SYMBOL_BITS * (order - 1)) - 1)
-    continuations = counts.groupBy("label", suffix.alias("suffix")).count().toArrow()
+    continuations = counts.groupBy("label", suffix.alias("suffix")).count()
+    if (size := kept.count() + continuations.count()) > MAX_MODEL_NGRAMS:
+        raise ValueError(f"{size} n-grams are too many to send to every task; lower max_documents or max_ngrams")
+    rare = counts.where(F.col("count") <= 2).groupBy("label", F.col("count").alias("times")).count()
+    kept, rare, continuations = (table.toArrow() for table in (kept, rare, continuations))
 
     def arrays(table: pa.Table, key: str, value: str = "count") -> Counts:
         owners = pc.index_in(table["label"], pa.array(languages, pa.string())).to_numpy()

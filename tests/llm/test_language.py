@@ -113,6 +113,19 @@ def test_learned_languages_are_accepted_and_an_unknown_one_is_rejected(spark, id
         assert (row.lang_pred == names[row.doc_id], not row.rejected, 0.5 < row.score <= 1) == (known,) * 3
 
 
+def test_one_stray_label_does_not_switch_rejection_off(spark):
+    labelled = [(name, prose(seed, 40, name)) for name in ("north", "south") for seed in range(40)] + [("xx", "ok thanks")]
+    learned = language.train_language_identifier(frame(spark, labelled, "lang string, text string"))
+    found = language.identify_language(documents(spark, [prose(1, 30, "east"), "漢字" * 20, prose(99, 30)]), learned)
+    assert by_id(found, "rejected") == {0: True, 1: True, 2: False}
+
+
+def test_models_that_are_too_large_to_send_are_refused_and_not_pruned(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_MODEL_NGRAMS", 100)
+    with pytest.raises(ValueError, match="too many"):
+        language.train_language_identifier(frame(spark, [("north", prose(1))], "lang string, text string"))
+
+
 def test_odd_texts(spark, identifier):
     texts = [None, "", "12 + 3 😀 ²", "\u0301", prose(1, 200_000).upper(), (None, prose(2, 9, "east")), "𐌰𐌱𐌲 漢字"]
     found = language.identify_language(with_clashing_columns(documents(spark, texts)), identifier)
@@ -157,7 +170,7 @@ def test_sixty_languages_are_told_apart_by_models_of_bounded_size(spark):
         return frame(spark, labelled, "lang string, text string")
 
     training = texts(range(20))
-    whole, pruned = (language.train_language_identifier(training, max_ngrams=most) for most in (1_000_000, 12_000))
+    whole, pruned = (language.train_language_identifier(training, max_ngrams=most) for most in (None, 12_000))
     assert len(pickle.dumps(pruned)) < 0.6 * len(pickle.dumps(whole))
     for identifier in (whole, pruned):
         found = language.identify_language(texts([100, 101]), identifier)
