@@ -3,8 +3,9 @@
 Prefix sums of the turns' tokens choose spans of whole turns. Every window repeats the conversation's system
 turn and a little history, and only the targets that are new in a window are under its loss mask.
 
-Turns are shuffled once, by conversation. A very long conversation is first numbered in parallel and cut into
-sections, each with copies of the context that it needs, so no task ever holds more than a section.
+Turns are shuffled once, by conversation. A very long conversation is first numbered and counted in parallel. Its
+token counts alone then tell where windows begin, and it is cut into sections at such places, each with copies of
+the context that it needs. So no task ever holds more text than a section, and the windows are the same as uncut.
 """
 
 from bisect import bisect_left, bisect_right
@@ -14,14 +15,17 @@ from hashlib import sha256
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
+import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmetrics.llm.batches import map_rows
+from slotmetrics.llm.batches import map_rows, text_function
 from slotmetrics.llm.chat_template import ChatTemplate, unescape
 from slotmetrics.llm.frames import look_up
 from slotmetrics.llm.tokens import count_tokens
+from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import number_rows
 from slotmetrics.sources.storage import materialize
 
@@ -34,13 +38,15 @@ _DIGESTS = (
     "n_windows: bigint, max_tokens: bigint"
 )
 _WINDOWS_HELD = 256
+# Turns meet their sections in blocks of neighbours. The system turn belongs to all sections, and has its own block.
+_SYSTEM_BLOCK = -1
 
 
 @dataclass(frozen=True)
 class ChatFormat:
     """A window has at most ``budget`` tokens, of which ``history_tokens`` may repeat up to ``history_turns`` turns.
 
-    A new window always begins after every ``section_turns`` turns of a conversation.
+    A task formats about ``section_turns`` turns of a long conversation at once. That has no effect on the windows.
     """
 
     budget: int = 2048
@@ -75,7 +81,7 @@ def format_conversations(
             yield from _windows(list(section), shared.value, layout)
 
     plain = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    arranged = _sections(plain, layout).repartition("conv_id", "section")
+    arranged = _sections(plain, shared, layout).repartition("conv_id", "section")
     arranged = arranged.sortWithinPartitions("conv_id", "section", *_turn_order()).drop("turn")
     return map_rows(arranged, pack, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {_WINDOW}")
 
@@ -111,8 +117,8 @@ def _turn_order() -> list:
     return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def _sections(turns: DataFrame, layout: ChatFormat) -> DataFrame:
-    """Give each turn its ``section``, with copies marked ``is_context`` for the later sections that repeat it."""
+def _sections(turns: DataFrame, tokenizer: Broadcast, layout: ChatFormat) -> DataFrame:
+    """Give each turn the position at which its ``section`` begins. Later sections get copies marked ``is_context``."""
     conversation, size = F.col("conv_id"), layout.section_turns
     whole = {"section": F.expr("0L"), "is_context": F.lit(False), "ends_here": F.lit(True)}
     lengths = materialize(turns.groupBy("conv_id").count().where(F.col("count") > size))
@@ -122,16 +128,59 @@ def _sections(turns: DataFrame, layout: ChatFormat) -> DataFrame:
     marked = look_up(turns, conversation, lengths, "length")
     numbered = number_rows(marked.where(F.col("length").isNotNull()), [conversation, *_turn_order()])
     numbered = look_up(numbered, conversation, numbered.groupBy("conv_id").agg(F.min("pos")), "first")
-    position = F.col("pos") - F.col("first")
-    own, last = F.floor(position / size), F.floor((F.col("length") - 1) / size)
+    numbered = numbered.withColumn("position", F.col("pos") - F.col("first"))
+    position, start, end = F.col("position"), F.col("start"), F.col("end")
     is_system = (position == 0) & (F.col("role") == layout.system_role)
-    reach = F.when(is_system, last).otherwise(F.least(F.floor((position + layout.history_turns) / size), last))
-    section = F.col("section")
-    long = numbered.withColumn("section", F.explode(F.sequence(own, reach)))
-    long = long.select(*turns.columns, section, section != own, section == last)
+    numbered = numbered.withColumns({"is_system": is_system, "block": F.floor(position / size)})
+
+    block = F.when(F.col("is_system"), _SYSTEM_BLOCK).otherwise(F.col("block")).alias("block")
+    bounds = _section_bounds(numbered, tokenizer, layout).select(F.struct("conv_id", "block").alias("place"), start, end)
+    long = join_lookup(numbered.withColumn("place", F.struct("conv_id", block)), bounds, ["place"])
+    long = long.where(F.col("is_system") | position.between(start - layout.history_turns, end - 1))
+    long = long.select(*turns.columns, start, position < start, end == F.col("length"))
     return marked.where(F.col("length").isNull()).select(turns.columns).withColumns(whole).union(long)
 
 
+def _section_bounds(numbered: DataFrame, tokenizer: Broadcast, layout: ChatFormat) -> DataFrame:
+    """The ``start`` and ``end`` of each section, once for each ``block`` of turns that it draws on.
+
+    Where a window begins depends on all before it, so a conversation's counts are streamed in order, a row per block.
+    """
+
+    def count(texts: pa.Array, roles: pa.Array) -> pa.Array:
+        rendered = map(layout.template.render, roles.to_pylist(), texts.to_pylist())
+        return pa.array([count_tokens(tokenizer.value, text) for text, _, _ in rendered], pa.int64())
+
+    def cut(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, blocks in groupby(rows, itemgetter("conv_id")):
+            for start, end in _cuts(blocks, layout):
+                first, last = (turn // layout.section_turns for turn in (max(start - layout.history_turns, 0), end - 1))
+                for block in (_SYSTEM_BLOCK, *range(first, last + 1)):
+                    yield {"conv_id": conv_id, "block": block, "start": start, "end": end}
+
+    counted = numbered.withColumn("tokens", text_function(count, "bigint")("text", "role"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "tokens")))["tokens"].alias("tokens")
+    blocks = counted.groupBy("conv_id", "block").agg(in_order, F.bool_or("is_system").alias("has_system"))
+    id_type = numbered.schema["conv_id"].dataType.simpleString()
+    arranged = blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block")
+    return map_rows(arranged, cut, f"conv_id {id_type}, block bigint, start bigint, end bigint")
+
+
+def _cuts(blocks: Iterator[dict], layout: ChatFormat) -> Iterator[tuple[int, int]]:
+    """The sections of a conversation. Each ends where the last window begins that the next block of turns opens."""
+    head = next(blocks)
+    retained, tokens, context, start = int(head["has_system"]), head["tokens"], 0, 0
+    for block in blocks:
+        tokens = tokens + block["tokens"]
+        *_, (_, last_start, _) = _spans(list(accumulate(tokens, initial=0)), retained, context, layout)
+        if last_start - context >= layout.section_turns:
+            yield start, start + last_start - context
+            start += last_start - context
+            tokens = tokens[:retained] + tokens[last_start - layout.history_turns :]
+            context = retained + layout.history_turns
+    yield start, start + len(tokens) - context
+
+
 def _windows(section: list[dict], tokenizer: tiktoken.Encoding, layout: ChatFormat) -> Iterator[dict]:
     head, context = section[0], sum(turn["is_context"] for turn in section)
     opens_conversation = head["section"] == 0 or context > layout.history_turns
@@ -145,7 +194,7 @@ def _windows(section: list[dict], tokenizer: tiktoken.Encoding, layout: ChatForm
         tokens = sum(before[turn + 1] - before[turn] for turn in shown)
         yield {
             "conv_id": head["conv_id"],
-            "first_turn": head["section"] * layout.section_turns + start - context,
+            "first_turn": head["section"] + start - context,
             "new_turns": end - start,
             "repeated_turns": len(shown) - (end - start),
             "is_last": head["ends_here"] and end == len(section),

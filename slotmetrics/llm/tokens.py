@@ -2,14 +2,16 @@
 
 import base64
 import os
+from itertools import pairwise
 
+import regex
 import tiktoken
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the ranks files expect a text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The splitter gives up on runs of about a million characters, so a longer text is counted in parts.
-_CHARACTERS_PER_PART = 200_000
+# The tokenizer gives up on a single piece of about a million characters.
+LONGEST_PIECE = 200_000
 
 
 def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
@@ -23,6 +25,10 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
 
 
 def count_tokens(tokenizer: tiktoken.Encoding, text: str) -> int:
-    """The number of tokens in a text. The strings of special tokens are ordinary text."""
-    starts = range(0, len(text), _CHARACTERS_PER_PART)
-    return sum(len(tokenizer.encode_ordinary(text[start : start + _CHARACTERS_PER_PART])) for start in starts)
+    """The number of tokens in a text of any length. The strings of special tokens are ordinary text.
+
+    Only an unbroken run of over ``LONGEST_PIECE`` letters, digits, signs or spaces is counted in parts.
+    """
+    pieces = regex.finditer(SPLIT_PATTERN, text) if len(text) > LONGEST_PIECE else ()
+    cuts = [cut for piece in pieces for cut in range(piece.start() + LONGEST_PIECE, piece.end(), LONGEST_PIECE)]
+    return sum(len(tokenizer.encode_ordinary(text[start:end])) for start, end in pairwise([0, *cuts, len(text)]))

@@ -13,6 +13,7 @@ from slotmetrics.llm.chat_template import ChatTemplate
 from slotmetrics.llm.tables import CORPUS_TABLES
 from slotmetrics.llm.tokens import count_tokens, load_tokenizer
 from tests.builders import frame
+from tests.comparing import rows
 from tests.llm.corpora import prose, with_clashing_columns
 
 PIECES = ["#", "### ", "</turn>", "</turn", "\\", ":\n", ":", "\n", "assistant", "😀", " "]
@@ -82,13 +83,25 @@ def test_windows_fit_keep_the_system_turn_and_repeat_history(spark, tokenizer, m
         assert (window.first_turn, list(layout.template.parse(window.text))) == (start, shown)
         assert window.n_tokens == len(tokenizer.encode_ordinary(window.text)) <= layout.budget
         assert history == max(count for count in range(3) if tokens(said[start - count : start]) <= 60) or start == 0
-        assert end in (60, *range(0, 60, section_turns)) or tokens([*shown, said[end]]) > layout.budget
+        assert end == 60 or tokens([*shown, said[end]]) > layout.budget
         targets = [text for role, text in said[start:end] if role == "assistant"]
         assert [window.text[span.start : span.end] for span in window.loss_spans] == targets
         start = end
     assert (start, [window.is_last for window in windows].index(True)) == (60, len(windows) - 1)
 
 
+@pytest.mark.parametrize("budget", [70, 400, 32_768])
+def test_windows_do_not_depend_on_the_size_of_sections(spark, tokenizer, budget):
+    turns = table(spark, dialogue(1, 1030) + dialogue(None, 90)[1:])
+    whole, cut = (rows(format_conversations(turns, tokenizer, ChatFormat(budget, section_turns=size))) for size in (5000, 3))
+    assert cut == whole
+
+
+def test_a_long_text_is_counted_exactly(tokenizer):
+    texts = ["hello " * 100_000, "漢字，かな。" * 50_000]
+    assert [count_tokens(tokenizer, text) for text in texts] == [100_001, len(tokenizer.encode_ordinary(texts[1]))]
+
+
 def test_a_turn_beyond_the_budget_stays_whole(spark, tokenizer):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi")]
     turns += [(1, 2, "assistant", "x" * 1_500_000), (1, 3, "user", "")]
