@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics.llm.batches import text_function, utf8
+from slotmetrics.llm.spans import record
 
 PARAGRAPHS_PER_SECTION = 8
 BRANCH_DIGEST_BYTES = 16
@@ -88,6 +89,13 @@ def compare_trees(old: Column, new: Column) -> Column:
     return F.arrow_udf(compare, COMPARISON).asNondeterministic()(old, new)
 
 
+def compare_texts(rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
+    """Replace a text by its root, and each of the ``others`` by its own ``root`` and its ``edits`` from that text."""
+    trees = rows.withColumns({name: merkle_tree(F.col(name)) for name in (text, *others)})
+    compared = {name: record(root=F.col(name)["root"], edits=compare_trees(F.col(text), F.col(name))) for name in others}
+    return trees.withColumns(compared | {text: F.col(text)["root"]})
+
+
 def _build(text: bytes) -> _Tree:
     lines = _PARAGRAPH.findall(text.decode("utf-8", "surrogateescape"))
     by_line = list(map(_SENTENCE.findall, lines))

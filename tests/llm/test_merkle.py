@@ -1,11 +1,14 @@
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from slotmetrics.llm import merkle
+from slotmetrics.llm.neighbours import with_next_text
 from tests.builders import frame
+from tests.comparing import rows
 from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
 
 LINES = [f"{prose(line, 6, 'south')} 😀\n" for line in range(400)]
@@ -75,3 +78,28 @@ def test_empty_equal_and_reordered_texts(spark):
 def test_other_columns_stay_and_no_rows_give_none(spark):
     assert keeps_clashing_columns(merkle.fingerprint_documents(with_clashing_columns(documents(spark, [(None, "a")]))))
     assert merkle.fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_the_root_equals_that_of_a_tree_built_from_known_sentences(spark):
+    def node(tag, *children):
+        return sha256(bytes([tag]) + b"".join(children)).digest()
+
+    draw, text, sections, section = random.Random(2), "", [], []
+    for line in range(200):
+        sentences = [f"{prose((line, place), 4, 'south')}. " for place in range(draw.randint(1, 4))]
+        sentences[-1] += draw.choice(["\n", "\n", "\n\n"]) if line < 199 else "\n\n"
+        text += "".join(sentences)
+        section.append(node(1, *(node(0, sentence.encode())[:16] for sentence in sentences))[:16])
+        if text.endswith("\n\n") or section[-1][0] % 8 == 0:
+            sections, section = [*sections, node(2, *section)[:16]], []
+    assert merkle.fingerprint_documents(documents(spark, [text])).first().fingerprint == node(3, *sections).hex()
+
+
+def test_each_document_is_compared_with_the_next_despite_null_and_repeated_ids(spark):
+    texts = [(None, "a"), (None, "b"), (0, None), (0, "c"), *((doc_id // 2, f"Same. {doc_id:03}") for doc_id in range(2, 90))]
+    paired = with_next_text(with_clashing_columns(documents(spark, texts[::-1])))
+    following = [text or "" for _, text in texts[1:] + texts[2:3]]
+    assert rows(paired) == [(doc_id, text or "", after) for (doc_id, text), after in zip(texts, following)]
+    compared = merkle.compare_texts(paired.where("text = 'Same. 002'"), "text", ["next_text"]).first()
+    assert compared.next_text.edits == (False, pytest.approx(2 / 3), [(6, 9)], [(6, 9)])
+    assert len(compared.text) == len(compared.next_text.root) == 64
