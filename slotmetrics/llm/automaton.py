@@ -40,6 +40,13 @@ class SuffixAutomaton:
             is_marked = self._mark_starts[state] < self._mark_starts[state + 1]
             self._marked[state] = state if is_marked else self._marked[links[state]]
 
+    @classmethod
+    def from_tables(cls, tables: dict[str, array]) -> "SuffixAutomaton":
+        """The automaton whose attributes these are. Unlike the class, they can be sent with plain pickling."""
+        automaton = cls.__new__(cls)
+        vars(automaton).update(tables)
+        return automaton
+
     def matches(self, words: Sequence[int]) -> Iterator[tuple[int, int, int]]:
         """Stream words, tracking the longest match, and yield the start, end and number of each window met."""
         starts, labels, targets = self._move_starts, self._move_words, self._move_targets

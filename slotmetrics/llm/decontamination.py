@@ -1,10 +1,12 @@
 """Finding and removing passages of a benchmark's test items in training texts.
 
-The items become a suffix automaton that is sent to the tasks, and the texts stream through it where they
-are read. A benchmark too large for one automaton is split, at the price of one more pass for each part.
+Executors turn the items into suffix automata, one per part of bounded size. Their flat tables are measured and
+broadcast, and each text streams through all of them where it is read. Only a benchmark whose tables exceed what a
+task may hold takes further passes over the texts.
 """
 
 import math
+import pickle
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -13,6 +15,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,40 +52,46 @@ Span = tuple[int, int]
 class Limits:
     """A run of an item's words counts from ``window`` words on, or from the share ``coverage`` of that item.
 
-    ``automaton_bytes`` is about the most item text that one automaton holds. It does not change what is found.
+    ``automaton_bytes`` is about the most item text that one automaton holds, and ``pass_bytes`` the most bytes of
+    automata that a task holds at once; they take about ten times their text. Neither changes what is found.
     """
 
     window: int = 10
     coverage: float = 1.0
     automaton_bytes: int = 2_000_000
+    pass_bytes: int = 400_000_000
 
     def window_of(self, item_words: int) -> int:
         """The least number of words that count for an item of this length."""
         return max(1, min(self.window, math.ceil(self.coverage * item_words)))
 
 
+def _build_tables(items: pa.Table, limits: Limits) -> tuple:
+    """The arguments of a matcher for these items, made of built-in types only."""
+    vocabulary = {}
+    numbered = [[vocabulary.setdefault(word, len(vocabulary)) for word in _words(text)] for text in utf8(items["text"])]
+    windows = [limits.window_of(len(words)) for words in numbered]
+    shortest = min((window for window, words in zip(windows, numbered) if words), default=1)
+    return vars(SuffixAutomaton(numbered, windows)), vocabulary, items["item_id"].to_pylist(), shortest
+
+
 class _Matcher:
     """An automaton with the words and item ids behind its numbers."""
 
-    def __init__(self, items: pa.Table, limits: Limits):
-        self._vocabulary = {}
-        texts = map(_words, utf8(items["text"]))
-        numbered = [[self._vocabulary.setdefault(word, len(self._vocabulary)) for word in words] for words in texts]
-        windows = [limits.window_of(len(words)) for words in numbered]
-        self._automaton = SuffixAutomaton(numbered, windows)
-        self._item_ids = items["item_id"].to_pylist()
-        self._shortest = min((window for window, words in zip(windows, numbered) if words), default=1)
-
-    def find(self, text: bytes) -> tuple[int, list[Span], set[str]]:
-        """A text's number of words, the spans of words that are hit, and the items that hit them."""
-        words = list(map(self._vocabulary.get, _words(text), repeat(-1)))
+    def __init__(self, tables: dict, vocabulary: dict[bytes, int], item_ids: list[str | None], shortest: int):
+        self._automaton = SuffixAutomaton.from_tables(tables)
+        self._vocabulary, self._item_ids, self._shortest = vocabulary, item_ids, shortest
+
+    def find(self, text_words: list[bytes]) -> tuple[list[Span], set[str]]:
+        """The spans of a text's words that are hit, and the items that hit them."""
+        words = list(map(self._vocabulary.get, text_words, repeat(-1)))
         hits, windows = [], set()
         for first, stop in self._known_stretches(words):
             for start, end, window in self._automaton.matches(words[first:stop]):
                 hits.append((first + start, first + end))
                 windows.add(window)
         owners = set(chain.from_iterable(map(self._automaton.owners, windows)))
-        return len(words), _merged(hits), {self._item_ids[owner] for owner in owners} - {None}
+        return _merged(hits), {self._item_ids[owner] for owner in owners} - {None}
 
     def _known_stretches(self, words: list[int]) -> Iterable[Span]:
         """A word that no item has resets the automaton, so only long enough stretches between them can match."""
@@ -101,14 +110,14 @@ def find_contamination(
     A null or empty text has no words, and such an item hits nothing. An item without an id hits words but is
     not listed. Repeated items count once, and repeated documents get equal results.
     """
-    *earlier, last = _parts(benchmark, limits)
+    *earlier, last = _passes(benchmark, limits)
     name = unused_name(documents, "earlier")
     inputs = [F.col(text)]
     if earlier:
         digest = F.sha2(F.col(text), 256)
-        documents = look_up(documents, digest, _earlier_findings(documents, earlier, limits, F.col(text), digest), name)
+        documents = look_up(documents, digest, _earlier_findings(documents, earlier, F.col(text), digest), name)
         inputs.append(F.col(name))
-    found = with_fields(documents, _findings(_Matcher(last.toArrow(), limits), *inputs)).drop(name)
+    found = with_fields(documents, _findings(_shared(last), *inputs)).drop(name)
     return found.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), text))
 
 
@@ -128,39 +137,59 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISED).split()
 
 
-def _parts(benchmark: DataFrame, limits: Limits) -> list[DataFrame]:
-    """The different items, dealt by hash into as many parts as their measured size needs."""
+def _passes(benchmark: DataFrame, limits: Limits) -> list[DataFrame]:
+    """The automata for each pass over the texts. Items are dealt by hash into as many parts as their size needs."""
+
+    def build(key: tuple[pa.Scalar], items: pa.Table) -> pa.Table:
+        return pa.table({"part": pa.array(key), "tables": [pickle.dumps(_build_tables(items, limits))]})
+
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     count = math.ceil(size / limits.automaton_bytes)
-    items = items.where(F.col("text") != "").distinct()
-    return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == part) for part in range(count)]
+    part = F.pmod(F.xxhash64("item_id", "text"), count).cast("int")
+    dealt = items.where(F.col("text") != "").distinct().withColumn("part", part).repartitionById(count, "part")
+    automata = materialize(dealt.groupBy("part").applyInArrow(build, "part int, tables binary"))
 
+    passes, held = [[]], 0
+    for number, size in sorted(automata.select("part", F.octet_length("tables")).collect()):
+        if passes[-1] and held + size > limits.pass_bytes:
+            passes, held = [*passes, []], 0
+        passes[-1].append(number)
+        held += size
+    return [automata.where(F.col("part").isin(numbers)) for numbers in passes]
 
-def _earlier_findings(
-    documents: DataFrame, parts: list[DataFrame], limits: Limits, text: Column, digest: Column
-) -> DataFrame:
-    """For the digest of each contaminated text, what the passes over these parts found in it."""
-    passes = []
-    for part in parts:
-        findings = _findings(_Matcher(part.toArrow(), limits), text)
-        found = documents.select(digest.alias("digest"), findings.alias("found"))
-        hit = found.where("found.n_hit > 0").select("digest", F.struct("found.items", "found.hits").alias("found"))
-        passes.append(materialize(hit.distinct()))
-    return reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("found"))
 
+def _shared(automata: DataFrame) -> list[Broadcast]:
+    context = automata.sparkSession.sparkContext
+    return [context.broadcast(pickle.loads(row.tables)) for row in automata.toLocalIterator()]
 
-def _findings(matcher: _Matcher, text: Column, *earlier: Column) -> Column:
-    def describe(text: bytes, others: list[dict] | None = None) -> tuple:
-        n_words, hits, items = matcher.find(text)
-        for other in others or ():
-            hits = _merged(hits + [(hit["start"], hit["end"]) for hit in other["hits"]])
-            items.update(other["items"])
+
+def _earlier_findings(documents: DataFrame, passes: list[DataFrame], text: Column, digest: Column) -> DataFrame:
+    """For the digest of each contaminated text, what these passes found in it."""
+    results = []
+    for shared in map(_shared, passes):
+        found = documents.select(digest.alias("digest"), _findings(shared, text).alias("found"))
+        hit = found.where("found.n_hit > 0").select("digest", F.struct("found.items", "found.hits").alias("found"))
+        results.append(materialize(hit.distinct()))
+        for automaton in shared:
+            automaton.unpersist()
+    return reduce(DataFrame.union, results).groupBy("digest").agg(F.collect_list("found"))
+
+
+def _findings(automata: list[Broadcast], text: Column, *earlier: Column) -> Column:
+    def describe(matchers: list[_Matcher], text: bytes, others: list[dict] | None = None) -> tuple:
+        words = _words(text)
+        found = [matcher.find(words) for matcher in matchers]
+        found += [([(hit["start"], hit["end"]) for hit in other["hits"]], other["items"]) for other in others or ()]
+        hits = _merged([span for spans, _ in found for span in spans])
+        items = {item for _, owners in found for item in owners}
         clean_text = OMISSION.encode().join(_pieces_between(text, hits)) if hits else None
-        return n_words, sum(end - start for start, end in hits), sorted(items), hits, clean_text
+        return len(words), sum(end - start for start, end in hits), sorted(items), hits, clean_text
 
     def kernel(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        return pa.array(list(map(describe, utf8(texts), *(other.to_pylist() for other in others))), _ARROW_FINDINGS)
+        matchers = [_Matcher(*automaton.value) for automaton in automata]
+        described = map(describe, repeat(matchers), utf8(texts), *(other.to_pylist() for other in others))
+        return pa.array(list(described), _ARROW_FINDINGS)
 
     return text_function(kernel, _FINDINGS)(text, *earlier)
 

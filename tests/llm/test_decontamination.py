@@ -53,7 +53,9 @@ def test_the_automaton_reports_every_window_and_its_items(items, words):
     }
 
 
-@pytest.mark.parametrize("limits", [Limits(), Limits(6, 0.7), Limits(automaton_bytes=300)])
+@pytest.mark.parametrize(
+    "limits", [Limits(), Limits(6, 0.7), Limits(automaton_bytes=300), Limits(automaton_bytes=300, pass_bytes=9000)]
+)
 def test_findings_equal_a_search_for_every_window(spark, limits):
     draw = random.Random(10)
 
@@ -68,6 +70,20 @@ def test_findings_equal_a_search_for_every_window(spark, limits):
     assert found.select("n_words", "n_hit", "items").collect() == list(wanted)
 
 
+def test_many_automata_take_one_pass_over_the_texts(spark):
+    items, reads = [(item_id, prose(item_id, 12)) for item_id in range(40)], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    table = documents(spark, items)
+    found = find_contamination(table.mapInArrow(counting, table.schema), benchmark(spark, items), Limits(automaton_bytes=200))
+    assert rows(found, "doc_id", "items") == [(item_id, [str(item_id)]) for item_id, _ in items]
+    assert reads.value == len(items)
+
+
 def test_passages_are_cut_and_everything_else_stays(spark):
     item, long = prose(1, 30, "south"), prose(2, 300_000)
     texts = [f"😀 {long}, {item}! {long}", f"Answer: {item}", "clean", None, "", (None, "clean"), (2, "clean")]
