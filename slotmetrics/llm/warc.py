@@ -5,7 +5,6 @@ included, and ``payload`` the rest of the block. The two empty lines that end ea
 """
 
 import gzip
-import io
 import re
 from collections.abc import Iterator
 from datetime import datetime
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmetrics.llm.batches import map_rows
+from slotmetrics.llm.file_streams import map_files
 from slotmetrics.llm.frames import look_up
 from slotmetrics.operators.joins import salted_join
 from slotmetrics.sources.storage import materialize
@@ -41,7 +41,7 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     Of equal payloads of at least ``min_revisit_bytes``, the page with the smallest id is a response, and the
     others revisit it without a payload. Null html is an empty payload, and a missing address is ``about:blank``.
     White space and control characters in an address are written as ``%20``. A page without an id is always a
-    response, and repeated rows give repeated records.
+    response, and its address and payload give it a record id. Repeated rows give the same record again.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"))
@@ -53,9 +53,10 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     revisits = F.coalesce(F.col("original") < F.col("page_id"), F.lit(False))
     target = F.regexp_replace(F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
     http = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": length})
+    stand_in = F.concat(F.lit("sha1:"), F.sha1(F.concat(F.concat(target, F.lit(" ")).cast("binary"), "payload")))
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
-        "WARC-Record-ID": _record_id(F.coalesce(F.col("page_id").cast("string"), F.lit("none"))),
+        "WARC-Record-ID": _record_id(F.coalesce(F.col("page_id").cast("string"), stand_in)),
         "WARC-Date": F.lit(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"),
         "WARC-Target-URI": target,
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32_sha1(F.col("payload"))),
@@ -85,16 +86,9 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzip-compressed WARC files. A damaged file fails the job.
 
-    Each file is read by one task, which holds its compressed bytes and unpacks one record at a time.
+    Each file is streamed through one task, in memory that follows its largest record and not its size.
     """
-
-    def unpack(files: Iterator[dict]) -> Iterator[dict]:
-        for file in files:
-            stream = io.BytesIO(file["content"])
-            yield from split_records(gzip.open(stream) if file["content"].startswith(b"\x1f\x8b") else stream)
-
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return map_rows(files, unpack, "header binary, payload binary")
+    return map_files(spark, path, split_records, "header binary, payload binary")
 
 
 def split_records(stream: BinaryIO) -> Iterator[dict]:
