@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from slotmetrics.functions.arrays import let
 from slotmetrics.functions.reuse import built_once
+from slotmetrics.llm.alphabets import read_symbol, write_symbol
 from slotmetrics.llm.date_layouts import ANY_DATE, read_day, write_day
 from slotmetrics.llm.feistel import permute, place
 from slotmetrics.llm.frames import unused_name
-from slotmetrics.llm.spans import match_spans, record, replace_matches, running
+from slotmetrics.llm.spans import record, replace_matches, running
 
 KEY_VARIABLE = "SLOTMETRICS_PSEUDONYM_KEY"
 _SAMPLE_KEY = "sample tables only"
@@ -27,6 +28,14 @@ _SAMPLE_KEY = "sample tables only"
 _FIRST_DAY, _DAY_SIZES = "1900-01-01", (17, 4297)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _UNISSUED_AREA = 666
+_ISO_DATE = r"(?:19|20)\d\d-\d\d-\d\d"
+_DATE_RANGE = f"{_ISO_DATE}-{_ISO_DATE}"
+# More groups of four digits than a card has, and the first digits that card networks issue.
+_GROUPS = r"\d{4}(?: \d{4}){4,}(?![/@])"
+_ISSUED = "[3-6]|2[2-7]"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
+# Thai, Japanese and Chinese set no space between the words before an address and the address.
+_UNSPACED = r"[\u0E00-\u0E7F\u3000-\u30FF\u4E00-\u9FFF]"
 # The lengths of international bank account numbers (ISO 13616), with the European countries that use them.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -66,9 +75,11 @@ def configured_key() -> str:
 def pseudonymise(documents: DataFrame, key: str, text: str = "text", day_first: bool = False) -> DataFrame:
     """Replace personal data in the text, and add as ``pii`` the ``kind``, ``start`` and ``end`` of each value.
 
-    The kinds are ``email``, ``phone``, ``ssn``, ``date``, ``ipv4``, ``card`` and ``iban``. A number that fails its
-    check is left alone. A date like 03/07/1985 begins with its month, unless ``day_first`` is set. Only a date with
-    a month's name or without leading zeros can change its length.
+    The kinds are ``email``, ``phone``, ``ssn``, ``date``, ``ipv4``, ``ipv6``, ``card`` and ``iban``. The letters of a mail
+    address are exchanged within their script. A number that fails its check is left alone, and in a longer row of
+    four-digit groups a card is sought from each group on. Only a date with a month's name or without leading zeros can
+    change its length. Each layout of a date has one reading: 03/07/1985 begins with its month, unless ``day_first``
+    is set, and 03-07-1985 with its day. So 12-25-1985 is no date, and stays.
 
     Offsets count the new text's code points from 0, with the end excluded. A null text stays null and has no values.
     Every row is treated alone, so repeated rows stay repeated. The query plan shows a digest that is as good as the
@@ -80,8 +91,9 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text", day_first:
 def reveal(documents: DataFrame, key: str, text: str = "text", day_first: bool = False) -> DataFrame:
     """Undo ``pseudonymise``, given the same key and reading of dates.
 
-    Every value comes back. A date's spelling may differ where its pseudonym cannot show it: 11/23/1950 does not
-    tell whether the original had leading zeros, nor 3 May 1950 whether its month was shortened.
+    A date's spelling may differ where its pseudonym cannot show it: 11/23/1950 does not tell whether the original had
+    leading zeros, nor 3 May 1950 whether its month was shortened. Every value comes back but for one case: if a card
+    directly follows a group of four digits that could begin a card too, one pseudonym in ten is misread with it.
     """
     return _with_replaced_text(documents, text, _replacement(text, key, day_first, True))
 
@@ -100,35 +112,66 @@ def _replacement(text_column: str, key: str, day_first: bool, inverse: bool) ->
     def by_kind(kind: Column, result: Callable[[_Format], Column]) -> Column:
         return F.coalesce(*(F.when(kind == name, result(layout)) for name, layout in formats.items()))
 
-    def classified(span: Column) -> Column:
-        value = span["value"]
+    def classified(value: Column) -> Column:
         fits = (F.when(value.rlike(rf"\A(?:{form.pattern})\z"), name) for name, form in formats.items())
         checked = let(F.coalesce(*fits), lambda kind: F.when(by_kind(kind, lambda form: form.is_valid(value)), kind))
-        return span.withField("kind", checked)
+        return record(value=value, kind=checked)
 
-    def pseudonym(span: Column) -> Column:
-        value, kind = span["value"], span["kind"]
+    def pseudonym(piece: Column) -> Column:
+        value, kind = piece["value"], piece["kind"]
         values = permute(by_kind(kind, lambda form: form.read(value)), key, kind, inverse)
         written = let(values, lambda new: by_kind(kind, lambda form: form.write(value, new)))
-        return F.when(kind.isNull(), value).otherwise(written)
+        return record(value=F.when(kind.isNull(), value).otherwise(written), kind=kind)
 
-    def replaced(spans: Column, values: Column) -> Column:
-        new_text = F.when(F.size(spans) > 0, replace_matches(text, _ANY_VALUE, values)).otherwise(text)
-        return record(text=new_text, pii=F.filter(_moved(spans, values), lambda span: span["kind"].isNotNull()))
-
-    def rewritten(spans: Column) -> Column:
-        return let(F.transform(spans, pseudonym), lambda values: replaced(spans, values))
+    def rewritten(gap: Column, match: Column) -> Column:
+        found = F.transform(F.transform(_values_in(match), classified), pseudonym)
+        return F.array_prepend(found, record(value=gap, kind=F.lit(None).cast("string")))
 
     # Every value holds a digit or an at sign, which is far quicker to look for.
-    spans = F.when(text.rlike("[0-9@]"), match_spans(text, _ANY_VALUE)).otherwise(F.array())
-    return let(F.transform(spans, classified), rewritten)
+    pieces = F.flatten(F.zip_with(F.split(text, _ANY_VALUE), F.regexp_extract_all(text, F.lit(_ANY_VALUE), 0), rewritten))
+    return F.when(text.rlike("[0-9@]"), let(pieces, _joined)).otherwise(record(text=text, pii=F.array()))
+
+
+def _values_in(match: Column) -> Column:
+    """A match cut into the pieces that may each be a value, and those between them."""
+    return (
+        F.when(match.isNull(), F.array())
+        .when(match.rlike(rf"\A{_DATE_RANGE}\z"), F.regexp_extract_all(match, F.lit(f"{_ISO_DATE}|-"), 0))
+        .when(match.rlike(rf"\A{_GROUPS}\z"), let(F.split(match, " "), _cards_apart))
+        .otherwise(F.array(match))
+    )
+
+
+def _cards_apart(groups: Column) -> Column:
+    """Groups of four digits, cut around each card among them. After a failed check the next group is tried."""
+
+    def card_from(at: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(groups, at + step) for step in range(4)))
+
+    def with_card(starts: Column, at: Column) -> Column:
+        is_free = at >= F.coalesce(F.try_element_at(starts, F.lit(-1)) + 4, F.lit(0))
+        is_card = groups[at].rlike(rf"\A(?:{_ISSUED})") & _passes_luhn(card_from(at))
+        return F.when(is_free & is_card, F.array_append(starts, at)).otherwise(starts)
 
+    def set_apart(starts: Column) -> Column:
+        def marked(group: Column, at: Column) -> Column:
+            before, after = (F.when(F.array_contains(starts, start), "|") for start in (at, at - 3))
+            return F.concat_ws("", before, group, after)
 
-def _moved(spans: Column, values: Column) -> Column:
-    """Where the spans lie once each holds its new value."""
-    growth = F.zip_with(spans, values, lambda span, value: F.length(value) - F.length(span["value"]))
-    ends = F.zip_with(spans, running(growth, lambda before, own: before + own), lambda span, grown: span["end"] + grown)
-    return F.transform(ends, lambda end, at: record(kind=spans[at]["kind"], start=end - F.length(values[at]), end=end))
+        return F.split(F.array_join(F.transform(groups, marked), " "), r"\|")
+
+    return let(F.aggregate(F.sequence(F.lit(0), F.size(groups) - 4), F.array().cast("array<int>"), with_card), set_apart)
+
+
+def _joined(pieces: Column) -> Column:
+    """The ``text`` that the pieces make, and as ``pii`` where those of a kind lie in it."""
+
+    def located(piece: Column, end: Column) -> Column:
+        return record(kind=piece["kind"], start=end - F.length(piece["value"]), end=end)
+
+    ends = running(F.transform(pieces, lambda piece: F.length(piece["value"])), lambda before, own: before + own)
+    spans = F.filter(F.zip_with(pieces, ends, located), lambda span: span["kind"].isNotNull())
+    return record(text=F.array_join(pieces["value"], ""), pii=spans)
 
 
 def _numbers(value: Column, pattern: str = r"\d") -> Column:
@@ -151,9 +194,18 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda so_far, digit: so_far + digit)
 
 
+def _passes_luhn(value: Column) -> Column:
+    return _luhn_sum(_numbers(value)) % 10 == 0
+
+
 def _read_card(value: Column) -> Column:
-    """All digits but the first, which names the network, and the last, which is the check digit."""
-    return let(_numbers(value), lambda digits: _decimal_places(F.slice(digits, 2, F.size(digits) - 2)))
+    """All digits but the first, which names the network, and the check digit. What starts with 22 to 27 still will."""
+
+    def of_network(digit: Column, at: Column) -> Column:
+        second = F.when(digit < 2, place(digit, 0, 2)).when(digit < 8, place(digit, 2, 6)).otherwise(place(digit, 8, 2))
+        return F.when((at == 0) & value.startswith("2"), second).otherwise(place(digit, 0, 10))
+
+    return let(_numbers(value), lambda digits: F.transform(F.slice(digits, 2, F.size(digits) - 2), of_network))
 
 
 def _write_card(value: Column, new: Column) -> Column:
@@ -239,42 +291,72 @@ def _write_ipv4(_: Column, new: Column) -> Column:
     return F.array_join(new.cast("array<string>"), ".")
 
 
-# The ASCII letters and digits of an address, up to its top-level domain.
-_MAIL_SYMBOL = r"[A-Za-z0-9](?=.*\.)"
+# Zeros stay, so that an address has one pseudonym however many of them are left out.
+_IPV6_SYMBOL = "[1-9A-Fa-f]"
 
 
-def _read_email(value: Column) -> Column:
+def _is_ipv6(value: Column) -> Column:
+    """Two groups of digits alone, as in 1000::2, are more likely the slice of an array."""
+    groups = F.regexp_count(value, F.lit(_HEXTET))
+    return value.rlike(r"\d") & ((groups > 2) | value.rlike("[A-Fa-f]")) & ((groups < 8) | ~value.contains("::"))
+
+
+def _read_ipv6(value: Column) -> Column:
     def same_class(symbol: Column) -> Column:
         code = F.ascii(F.lower(symbol))
-        return F.when(code < ord("a"), place(code, ord("0"), 10)).otherwise(place(code, ord("a"), 26))
+        return F.when(code < ord("a"), place(code, ord("1"), 9)).otherwise(place(code, ord("a"), 6))
 
-    return F.transform(F.regexp_extract_all(value, F.lit(_MAIL_SYMBOL), 0), same_class)
+    return F.transform(F.regexp_extract_all(value, F.lit(_IPV6_SYMBOL), 0), same_class)
 
 
-def _write_email(value: Column, new: Column) -> Column:
+def _write_ipv6(value: Column, new: Column) -> Column:
     def same_case(old: Column, code: Column) -> Column:
         return F.char(code + F.ascii(old) - F.ascii(F.lower(old)))
 
+    symbols = F.regexp_extract_all(value, F.lit(_IPV6_SYMBOL), 0)
+    return replace_matches(value, _IPV6_SYMBOL, F.zip_with(symbols, new, same_case))
+
+
+# The letters and digits of an address, up to its top-level domain.
+_MAIL_SYMBOL = r"[\p{L}\p{M}0-9](?=.*\.)"
+
+
+def _read_email(value: Column) -> Column:
+    return F.transform(F.regexp_extract_all(value, F.lit(_MAIL_SYMBOL), 0), read_symbol)
+
+
+def _write_email(value: Column, new: Column) -> Column:
     symbols = F.regexp_extract_all(value, F.lit(_MAIL_SYMBOL), 0)
-    return replace_matches(value, _MAIL_SYMBOL, F.zip_with(symbols, new, same_case))
+    return replace_matches(value, _MAIL_SYMBOL, F.zip_with(symbols, new, write_symbol))
 
 
 _FORMATS = {
-    "email": _Format(r"[\p{L}\d._%+-]{1,64}@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _read_email, _write_email),
+    "email": _Format(
+        rf"[\p{{L}}\d._%+-](?:(?!(?<={_UNSPACED})[A-Za-z])[\p{{L}}\p{{M}}\d._%+-]){{0,63}}"
+        r"@(?:[\p{L}\p{M}\d-]{1,63}\.){1,8}\p{L}{2,24}",
+        _read_email,
+        _write_email,
+    ),
     "phone": _Format(
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:1-)?(?:\(\d{3}\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}"
-        rf"|\+[2-9](?:(?! (?:{ANY_DATE}))[ .()-]{{0,2}}\d){{8,14}}",
+        rf"|[2-9]\d\d [2-9]\d\d \d{{4}}|\+[2-9](?:(?! (?:{ANY_DATE}))[ .()-]{{0,2}}\d){{8,14}}",
         _read_phone,
         _with_last_digits,
     ),
     "ssn": _Format(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _read_ssn, _write_ssn),
     "date": _date_format(day_first=False),
     "ipv4": _Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_ipv4, _write_ipv4),
+    "ipv6": _Format(
+        rf"[0-9A-Fa-f]{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
+        _read_ipv6,
+        _write_ipv6,
+        _is_ipv6,
+    ),
     "card": _Format(
         r"\d{16}|[3-6]\d{12,18}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
         _read_card,
         _write_card,
-        lambda value: _luhn_sum(_numbers(value)) % 10 == 0,
+        _passes_luhn,
     ),
     "iban": _Format(
         "|".join(_iban_pattern(length, countries) for length, countries in _IBAN_COUNTRIES.items()),
@@ -283,10 +365,11 @@ _FORMATS = {
         lambda value: _with_iban_check(value) == value,
     ),
 }
-_NUMBER = "|".join(form.pattern for kind, form in _FORMATS.items() if kind != "email")
+_NUMBER = "|".join([_DATE_RANGE, _GROUPS, *(_FORMATS[kind].pattern for kind in _FORMATS if kind not in ("email", "ipv6"))])
 # A number must stand alone: it is no part of a word, a decimal fraction or a longer chain of numbers.
 _ANY_VALUE = (
-    rf"(?<![\p{{L}}\d._%+-]){_FORMATS['email'].pattern}"
+    rf"(?:(?<![\p{{L}}\d._%+-])|(?<={_UNSPACED})(?=[A-Za-z]))(?=[^\s@]{{1,64}}+@){_FORMATS['email'].pattern}"
+    rf"|(?<![\w:]){_FORMATS['ipv6'].pattern}(?!\w|[.:]\w|::)"
     r"|(?=[\d+(]|[A-Z](?:[A-Z]|[a-z]{2,8} )\d)(?<![A-Za-z\d])(?<!\d[.-])"
     rf"(?:{_NUMBER})(?![.-]\d)(?:(?![A-Za-z\d])|(?=T\d\d:))"
 )

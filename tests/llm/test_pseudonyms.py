@@ -2,7 +2,10 @@
 
 import random
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
+from hashlib import sha256
+from ipaddress import ip_address
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from slotmetrics.llm.feistel import permute, place
 from slotmetrics.llm.pseudonyms import pseudonymise, reveal
 from slotmetrics.llm.queries import pseudonymised_documents
 from slotmetrics.sources.storage import materialize
-from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns, write_corpus
 
 KEY = "key for tests"
 VALUES = {
@@ -35,6 +38,10 @@ VALUES = {
     "29-02-2024": "date",
     "29-Feb-2024": "date",
     "192.0.2.44": "ipv4",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6",
+    "415 555 2671": "phone",
+    "2223 0031 2200 3222": "card",
     "Zoë.Roe+7@mail.example.org": "email",
     "zoë.roe+7@mail.example.org": "email",
 }
@@ -53,7 +60,63 @@ def passes_mod_97(account):
 
 
 def shape(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    return re.sub("[A-Z]", "A", re.sub("[a-zà-ÿ]", "a", re.sub(r"\d", "9", text)))
+
+
+def script_and_case(symbol):
+    return unicodedata.name(symbol).split()[0], symbol.isupper()
+
+
+def plain_permutation(places, tweak):
+    """The Feistel network over triples of a value, the lowest value and the number of values."""
+
+    def digest(*parts):
+        return sha256(",".join(map(str, parts)).encode()).hexdigest()
+
+    values = [value for value, _, _ in places]
+    for number in range(10):
+        seed = digest(digest(KEY), tweak, number, len(values), *values[1 - number % 2 :: 2])
+        for at in range(number % 2, len(values), 2):
+            _, low, size = places[at]
+            values[at] = low + (values[at] - low + int(digest(seed, at)[:15], 16)) % size
+    return values
+
+
+def plain_pseudonym(match):
+    value, kind = match[0], match.lastgroup
+    if kind == "email":
+        name, _, top = value.rpartition(".")
+        places = [(ord(one), *((48, 10) if one.isdigit() else (97, 26))) for one in name if one.isalnum()]
+        new = iter(plain_permutation(places, kind))
+        return f"{re.sub('[a-z0-9]', lambda _: chr(next(new)), name)}.{top}"
+    if kind == "ipv4":
+        places = [(int(octet), *[(0, 10), (10, 90), (100, 156)][len(octet) - 1]) for octet in value.split(".")]
+        return ".".join(map(str, plain_permutation(places, kind))) if max(places)[0] < 256 else value
+    if kind == "phone":
+        places = [(int(digit), 0, 10) for digit in digits(value)[1:]]
+        for at in (0, 3):
+            places[at] = places[at][0], *((0, 2) if places[at][0] < 2 else (2, 8))
+        return "+1 ({}{}{}) {}{}{}-{}{}{}{}".format(*plain_permutation(places, kind))
+    if kind == "date":
+        large, small = divmod((date.fromisoformat(value) - date(1900, 1, 1)).days, 17)
+        small, large = plain_permutation([(small, 0, 17), (large, 0, 4297)], kind)
+        return str(date(1900, 1, 1) + timedelta(small + 17 * large))
+    places = [(int(digit), 0, 10) for digit in value[1:-1]]
+    if value[0] == "2":
+        places[0] = places[0][0], *((0, 2) if value[1] < "2" else (2, 6) if value[1] < "8" else (8, 2))
+    body = value[0] + "".join(map(str, plain_permutation(places, kind)))
+    return next(filter(passes_luhn, (f"{body}{check}" for check in range(10)))) if passes_luhn(value) else value
+
+
+def plain_pseudonymise(text):
+    patterns = {
+        "email": r"[a-z0-9._]+@[a-z0-9.]+[a-z]",
+        "ipv4": r"\d+\.\d+\.\d+\.\d+",
+        "phone": r"\+1 \(\d{3}\) \d{3}-\d{4}",
+        "date": r"\d{4}-\d\d-\d\d",
+        "card": r"\b\d{16}\b",
+    }
+    return re.sub("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in patterns.items()), plain_pseudonym, text)
 
 
 def replace(spark, texts, key=KEY):
@@ -84,6 +147,32 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert digits(new["+1 (212) 555-0142"]) == "1" + digits(new["212.555.0142"])
     assert f"{date.fromisoformat(new['2024-02-29']):%m/%d/%Y %d.%m.%Y}" == f"{new['02/29/2024']} {new['29.02.2024']}"
     assert new["Zoë.Roe+7@mail.example.org"].lower() == new["zoë.roe+7@mail.example.org"]
+    assert len({ip_address(new[value]) for value, kind in VALUES.items() if kind == "ipv6"}) == 1
+
+
+def test_names_in_any_script_are_exchanged_within_it_and_restored(spark):
+    names = ["иван.петров", "Иван.Петров", "张伟", "Σοφίας", "Łukasz.Żółć", "김민준", "さくら", "محمد", "राजेश", "Müller"]
+    texts = [f"{name}@почта.рф" for name in names] + ["请联系john@example.com", "Straße.İı.ǅK@example.org"]
+    hidden = materialize(pseudonymise(documents(spark, texts), KEY))
+    new = by_id(hidden, "text")
+    for doc_id, name in enumerate(names):
+        pseudonym, domain = new[doc_id].split("@")
+        assert sum(old != changed for old, changed in zip(name, pseudonym, strict=True)) > len(name) / 2
+        assert list(map(script_and_case, pseudonym)) == list(map(script_and_case, name))
+        assert domain.endswith(".рф") and "почта" not in domain
+    assert new[0] == new[1].lower()
+    assert re.fullmatch(r"请联系(?!john)[a-z]{4}@[a-z]{7}\.com", new[len(names)])
+    assert by_id(reveal(hidden, KEY), "text") == dict(enumerate(texts))
+
+
+def test_values_in_a_row_of_numbers_keep_their_pseudonyms(spark):
+    layouts = ["ref 2024 {0}", "5024 {0} 1999", "{0} {1}", "1111 2222 {1} 0001 {0} {2}", "{2}-{3}", "1998 1999 2000 2001 2002"]
+    values = ["4111 1111 1111 1111", "2223 0031 2200 3222", "2020-01-01", "2020-12-31"]
+    texts = values + [layout.format(*values) for layout in layouts]
+    hidden = materialize(pseudonymise(documents(spark, texts), KEY))
+    new = [row.text for row in hidden.orderBy("doc_id").collect()]
+    assert new[len(values) :] == [layout.format(*new) for layout in layouts]
+    assert by_id(reveal(hidden, KEY), "text") == dict(enumerate(texts))
 
 
 def test_a_day_has_one_pseudonym_however_it_is_spelled(spark):
@@ -154,3 +243,11 @@ def test_the_job_replaces_all_personal_data_in_sample_documents(spark, medium_da
         values = re.findall(personal, row["text"]) + list(filter(passes_luhn, re.findall(r"\b\d{16}\b", row["text"])))
         assert not any(value in found[row["doc_id"]] for value in values)
         assert values or found[row["doc_id"]] == row["text"]
+
+
+def test_the_job_agrees_with_a_plain_detector_and_network(spark, sample, tmp_path):
+    draw = random.Random(3)
+    texts = [row["text"] for row in sample("documents") if row["text"].isascii()]
+    texts += [f"On {date(1900, 1, 1) + timedelta(draw.randrange(73049))}: {draw.randrange(10**16):016}" for _ in range(500)]
+    found = by_id(pseudonymised_documents(spark, write_corpus(tmp_path, documents=enumerate(texts))), "text")
+    assert [text for doc_id, text in enumerate(texts) if found[doc_id] != plain_pseudonymise(text)] == []
