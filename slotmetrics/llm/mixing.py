@@ -2,26 +2,36 @@
 
 A source that is wanted more than once is first taken in complete epochs. The rest of its budget is a weighted
 sample without replacement (Efraimidis and Spirakis, 2006): each document draws an exponential key, divided by
-its quality, and documents are taken by rising key until their sizes reach the budget.
+its quality, and documents are taken by rising key. One that would overshoot the budget is passed over.
 
 No source is ever sorted in one task. Keys fall into ordered buckets, a prefix sum over the buckets finds the
-one in which the budget ends, and only that bucket is sorted. What remains is one cutoff per source.
+one in which the budget ends, and only that bucket is sorted. That gives one cutoff per source. What is left of
+the budget is then less than one document, and is filled from the next keys, a bounded number at a time.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotmetrics.llm.frames import look_up, uniform_draw, unused_name
-from slotmetrics.operators.ordering import number_rows
+from slotmetrics.llm.frames import look_up, uniform_draw, unused_name, with_fields
+from slotmetrics.llm.spans import record
+from slotmetrics.operators.ordering import number_rows, top_per_group
 from slotmetrics.sources.storage import materialize
 
 # Adds a ``weight`` to a table with one row for each ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
 
 MIN_QUALITY = 1e-6
+# How many further keys of a source are tried in one pass. It has no effect on the result.
+KEYS_PER_PASS = 1000
+
+# Sizes are whole numbers, so a source that is this near its target cannot come nearer.
+_NEAR_ENOUGH = 0.5
+# Rows that agree in these cannot be told apart by the sample. They are counted, and taken by number.
+_GROUP = ("source", "key", "size")
 
 
 def word_count(text: Column) -> Column:
@@ -66,28 +76,33 @@ def mix_sources(
     """Add each row's ``size``, its source's ``source_size`` and ``target``, its ``copies`` and the size ``taken``.
 
     The sources divide ``share`` of all sizes by weight. No target exceeds ``max_epochs`` times its source; the
-    excess is shared again. Documents are taken whole, so a source misses its target by at most half a document.
+    excess is shared again. Documents are taken whole. When no further one fits, the smallest of the others is
+    exchanged for the last ones taken, if that comes nearer. So a source misses its target by at most half a document,
+    and mostly by a word or two.
 
     Null is a source like any other, and a source without weight gets nothing. A null or negative size is 0, a
     null quality is 1, and a quality of 0 or less comes last. Rows with the same id draw the same number, and rows
-    without one draw by their size and quality. Rows with equal draws and qualities are taken or left together.
+    without one draw by their size and quality. Of rows with equal keys, as many are taken as the budget pays for.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     weight = F.greatest(F.coalesce(F.nanvl(quality.cast("double"), F.lit(1.0)), F.lit(1.0)), F.lit(MIN_QUALITY))
     stand_in = F.when(F.col(doc_id).isNull(), F.xxhash64(size, weight))
     key = -F.log(uniform_draw(F.lit(seed), F.col(doc_id), stand_in)) / F.least(weight, F.lit(1 / MIN_QUALITY))
 
-    drawn = materialize(documents.select(F.col(source).alias("source"), size.alias("size"), key.alias("key")))
+    group = F.col(source).alias("source"), key.alias("key"), size.alias("size")
+    drawn = materialize(documents.select(*group))
     sources = weighting(drawn.groupBy("source").agg(F.sum("size").alias("source_size")))
     budgets = materialize(_budgets(materialize(sources), share, max_epochs))
-    plans = look_up(budgets, F.col("source"), _cutoffs(drawn, budgets), "cutoff")
+    plans = materialize(_with_cutoffs(drawn, budgets))
 
-    name = unused_name(documents, "plan")
-    plan = F.col(name)
-    copies = plan["epochs"] + F.when(key <= plan["cutoff"], 1).otherwise(0)
-    planned = look_up(documents, F.col(source), plans.select("source", F.struct("*")), name)
-    mixed = {"size": size, "source_size": plan["source_size"], "target": plan["target"], "copies": copies}
-    return planned.withColumns(mixed).withColumn("taken", F.col("size") * F.col("copies")).drop(name)
+    packed = documents.select(F.struct("*").alias("row"), *group)
+    planned = look_up(packed, F.col("source"), plans.select("source", F.struct("*")), "plan")
+    sampled = _with_verdicts(planned, _corrections(drawn, plans))
+    copies = F.col("plan.epochs") + F.col("is_sampled").cast("int")
+    taken = (copies * F.col("size")).alias("taken")
+    figures = F.struct("size", "plan.source_size", "plan.target", copies.alias("copies"), taken)
+    name = unused_name(documents, "figures")
+    return with_fields(sampled.select("row.*", figures.alias(name)), F.col(name)).drop(name)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -117,8 +132,8 @@ def _budgets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     )
 
 
-def _cutoffs(drawn: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Each source's greatest key that its remainder pays for."""
+def _with_cutoffs(drawn: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Add the ``cutoff`` up to which a source's remainder pays for all keys, and what is ``left`` of it then."""
     # On this scale both the rows of a bucket and the buckets of a source grow with the root of all rows.
     buckets_per_doubling = max(1, math.isqrt(drawn.count()) // 8)
     bucketed = drawn.withColumn("bucket", F.floor(F.log2("key") * buckets_per_doubling))
@@ -134,5 +149,79 @@ def _cutoffs(drawn: DataFrame, budgets: DataFrame) -> DataFrame:
     place = F.struct("source", "bucket")
     last = look_up(bucketed, place, buckets.where(size > left).select(place, left), "left").where(left.isNotNull())
     last = last.groupBy("source", "key", "left").agg(F.sum(size).alias("size"))
-    paid = last.withColumn("left", left - size_before("key")).where(size / 2 <= left).select("source", "key")
-    return paid.union(buckets.where(size <= left).select("source", "key")).groupBy("source").agg(F.max("key"))
+    last = last.withColumn("left", left - size_before("key"))
+    paid = last.unionByName(buckets.drop("bucket")).where(size <= left)
+    ends = paid.groupBy("source").agg(F.max(record(cutoff=F.col("key"), left=left - size)))
+    planned = look_up(budgets, F.col("source"), ends, "end")
+    return planned.select(*budgets.columns, "end.cutoff", F.coalesce("end.left", "remainder").alias("left"))
+
+
+def _is_within_cutoff() -> Column:
+    return (F.col("key") <= F.col("plan.cutoff")).eqNullSafe(True)
+
+
+def _corrections(drawn: DataFrame, plans: DataFrame) -> DataFrame:
+    """The groups that bring a source nearer than its cutoff, each with its ``count`` and the ``change`` in rows taken."""
+    size, count, change = F.col("size"), F.col("count"), F.col("change")
+    planned = look_up(drawn, F.col("source"), plans.select("source", F.struct("cutoff", "left")), "plan")
+    groups = planned.where((F.col("plan.left") > _NEAR_ENOUGH) & (size > 0)).groupBy(*_GROUP, "plan").count()
+    groups = materialize(groups.select(*_GROUP, count, "plan.left", (count * _is_within_cutoff().cast("int")).alias("paid")))
+    fillers = _walk(groups.withColumn("offered", count - F.col("paid")))
+
+    totals = (F.max(name).alias(name) for name in ("count", "left", "paid", "change"))
+    filled = groups.withColumn("change", F.lit(0)).unionByName(fillers, allowMissingColumns=True)
+    filled = filled.groupBy(*_GROUP).agg(*totals).withColumn("offered", F.col("paid") + change)
+    smallest = F.min(F.when(F.col("offered") < count, F.struct("size", "key", "count"))).alias("smallest")
+    ends = filled.groupBy("source").agg(smallest, (F.max("left") - F.sum(change * size)).alias("missing"))
+    added = ends.where(F.col("smallest").isNotNull() & (F.col("missing") > _NEAR_ENOUGH))
+    added = materialize(added.select("source", "smallest.*", "missing", F.lit(1).alias("change")))
+
+    backwards = {"key": -F.col("key")}
+    overshot = look_up(filled, F.col("source"), added.select("source", size - F.col("missing")), "left")
+    given_back = _walk(overshot.withColumns(backwards)).withColumns(backwards | {"change": -change})
+    of_source = Window.partitionBy("source")
+    is_nearer = F.sum(change * size).over(of_source) <= 2 * F.max("missing").over(of_source)
+    exchanges = added.unionByName(given_back, allowMissingColumns=True).withColumn("is_nearer", is_nearer)
+    changes = fillers.union(exchanges.where("is_nearer").select(fillers.columns))
+    return materialize(changes.groupBy(*_GROUP).agg(F.max(count).alias("count"), F.sum(change).alias("change")))
+
+
+def _walk(groups: DataFrame) -> DataFrame:
+    """Go through each source's groups by key, and pick as ``change`` the ``offered`` rows that fit what is ``left``."""
+
+    def pick(so_far: Column, group: Column) -> Column:
+        change = F.least(group["offered"], F.floor(so_far["left"] / group["size"]))
+        picks = F.array_append(so_far["picks"], group.withField("change", change).dropFields("offered"))
+        return F.when(change > 0, record(left=so_far["left"] - change * group["size"], picks=picks)).otherwise(so_far)
+
+    no_picks = F.array().cast("array<struct<key: double, size: bigint, count: bigint, change: bigint>>")
+    in_order, place = F.sort_array(F.collect_list(F.struct("key", "size", "count", "offered"))), F.struct("key", "size")
+    walked = F.aggregate(in_order, record(left=F.max("left"), picks=no_picks), pick).alias("walked")
+    pending, passes = groups, []
+    while True:
+        fitting = pending.where((F.col("offered") > 0) & F.col("size").between(1, F.col("left")))
+        following = top_per_group(fitting, ["source"], ["key", "size"], KEYS_PER_PASS).groupBy("source")
+        done = materialize(following.agg(walked, F.max(place).alias("tried"), F.count("*").alias("keys")))
+        passes.append(done.select("source", F.inline("walked.picks")))
+        unfinished = done.where((F.col("keys") == KEYS_PER_PASS) & (F.col("walked.left") >= 1))
+        if unfinished.isEmpty():
+            return reduce(DataFrame.union, passes)
+        pending = look_up(groups, F.col("source"), unfinished.select("source", F.struct("walked.left", "tried")), "state")
+        pending = pending.where(place > F.col("state.tried")).withColumn("left", F.col("state.left"))
+
+
+def _with_verdicts(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add whether each row ``is_sampled``. Only the rows of groups that are taken in part have to be numbered."""
+    group, count, change = F.struct(*_GROUP), F.col("correction.count"), F.col("correction.change")
+    corrections = corrections.select(group, F.struct("count", "change").alias("correction")).where(change != 0)
+    marked = look_up(rows, group, corrections, "correction")
+    marked = marked.withColumn("is_sampled", F.coalesce(change > 0, _is_within_cutoff()))
+    is_split = (F.abs(change) < count).eqNullSafe(True)
+    if corrections.where(is_split).isEmpty():
+        return marked
+    # The serial number only spreads equal rows over several tasks; which of them are taken makes no difference.
+    split = materialize(marked.where(is_split).withColumn("serial", F.monotonically_increasing_id()))
+    numbered = number_rows(split, [*_GROUP, F.xxhash64(F.to_json("row")), "serial"])
+    numbered = look_up(numbered, group, numbered.groupBy(group.alias("group")).agg(F.min("pos")), "first")
+    numbered = numbered.withColumn("is_sampled", F.col("pos") - F.col("first") < F.pmod(change, count))
+    return marked.where(~is_split).union(numbered.select(marked.columns))

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,18 +20,46 @@ def mix(table, weighting, **options):
     return mixing.mix_sources(table, weighting, F.col("words"), F.col("quality"), **options)
 
 
-def test_the_selection_equals_a_full_sort_of_each_source(spark, many_partitions):
+def walk(documents, left):
+    picked = set()
+    for row in documents:
+        if row.size <= left:
+            picked.add(row)
+            left -= row.size
+    return picked, left
+
+
+@pytest.mark.parametrize("keys_per_pass", [1000, 8])
+def test_the_selection_equals_a_walk_through_each_sorted_source(spark, many_partitions, monkeypatch, keys_per_pass):
+    monkeypatch.setattr(mixing, "KEYS_PER_PASS", keys_per_pass)
     draw = random.Random(4)
     sources = ["hot"] * 4 + ["b", "c", None]
     drawn = [(n, draw.choice(sources), draw.randint(0, 50), draw.uniform(0.1, 5)) for n in range(4000)]
+    drawn += [(-n, f"few{n % 20}", int(30 * draw.paretovariate(1)), 1.0) for n in range(1, 200)]
     table = frame(spark, drawn, COLUMNS)
-    mixed = mix(table, mixing.cyclic_weights([1, 2, 3])).withColumn("draw", uniform_draw(F.lit(0), F.col("doc_id")))
-    before = Counter()
-    for row in sorted(mixed.collect(), key=lambda row: -math.log(row.draw) / row.quality):
-        epochs, remainder = divmod(row.target, row.source_size)
-        assert row.copies == epochs + (before[row.source] + row.size / 2 <= remainder > 0)
-        assert row.taken == row.copies * row.words
-        before[row.source] += row.size
+    mixed = mix(table, mixing.cyclic_weights([1, 2, 3]), share=0.3)
+    by_key = mixed.withColumn("key", -F.log(uniform_draw(F.lit(0), F.col("doc_id"))) / F.col("quality")).where("size > 0")
+    for _, source in groupby(by_key.orderBy("source", "key").collect(), lambda row: row.source):
+        source = list(source)
+        epochs, remainder = divmod(source[0].target, source[0].source_size)
+        taken, missing = walk(source, remainder)
+        smallest = min((row for row in source if row not in taken), key=lambda row: row.size)
+        given_back, excess = walk((row for row in source[::-1] if row in taken), smallest.size - missing)
+        if missing > 0.5 and excess <= missing:
+            taken = taken - given_back | {smallest}
+        assert {row for row in source if row.copies > epochs} == taken
+        assert all(row.copies - epochs in (0, 1) and row.taken == row.copies * row.words for row in source)
+
+
+def test_equal_rows_are_taken_by_number(spark, many_partitions):
+    table = frame(spark, [(1, "a", 10, 1.0)] * 1000 + [(None, None, 10, 1.0)] * 1000, COLUMNS)
+    mixed = mix(with_clashing_columns(table), mixing.cyclic_weights([1, 2]))
+    assert rows(mixed.groupBy("source").agg(F.count("*"), F.sum("taken"))) == [(None, 1000, 13_330), ("a", 1000, 6670)]
+
+
+def test_a_small_corpus_with_long_documents_comes_near_its_targets(spark, small_data):
+    totals = source_mix(spark, small_data).groupBy("source", "target").agg(F.sum("taken")).collect()
+    assert all(abs(taken - target) <= 0.05 * target for _, target, taken in totals)
 
 
 def test_excess_is_shared_again_until_no_target_is_too_high(spark, tmp_path):
