@@ -2,13 +2,15 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the data folder. Its result is written
 as Parquet to the session's shared folder and read again, so a lost executor never repeats an earlier stage.
-An empty table stays empty, and columns beyond those of ``documents`` pass through.
+An empty table stays empty, columns beyond those of ``documents`` pass through, and every stage works on whole texts,
+however long. No stage looks for credentials; run the secret scan where the corpus may hold any.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmetrics.llm import decontamination, language, mixing, pseudonyms, simhash
+from slotmetrics.llm.frames import unused_name
 from slotmetrics.llm.queries import SOURCE_WEIGHTS
 from slotmetrics.llm.tables import read_corpus_table, read_documents
 from slotmetrics.sources.storage import new_scratch_folder
@@ -41,21 +43,26 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pseudonymise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms; ``n_chars`` follows. Every row stays, and a null text stays null."""
+    """Replace personal data by pseudonyms; ``n_chars`` follows. Every row stays, and a null text stays null.
+
+    Passwords and access keys are no personal data, and stay as they are.
+    """
     return _with_new_text(pseudonyms.pseudonymise(_beside_text(docs), pseudonyms.configured_key()))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each copy of a document that the mix takes, with its ``size`` in words and its ``epoch``.
 
-    The sources weigh 1, 2 and 3 in turn, with the null source last. A null text has size 0.
+    The sources weigh 1, 2 and 3 in turn, with the null source last. A null text has size 0, and a very long one is
+    taken whole or passed over. Where the documents have a column of either name, the new one gets an underscore.
     """
     text = F.col("text")
     weighting = mixing.cyclic_weights(SOURCE_WEIGHTS)
     rows = _beside_text(docs).select("*", "row.doc_id", "row.source")
     mixed = mixing.mix_sources(rows, weighting, mixing.word_count(text), mixing.prose_quality(text))
-    row = F.col("row").withField("size", F.col("size")).withField("epoch", F.col("epoch"))
-    return mixing.repeat_copies(mixed).select(row.alias("row")).select("row.*")
+    taken = {name.lower() for name in docs.columns}
+    added = (F.col(name).alias(unused_name(docs, name) if name in taken else name) for name in ("size", "epoch"))
+    return mixing.repeat_copies(mixed).select("row.*", *added)
 
 
 STAGES = [
