@@ -1,6 +1,7 @@
 """The documents, the test item, the address and the date here are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from slotmetrics.llm.tables import read_corpus_table
@@ -40,7 +41,18 @@ def test_each_stage_acts_on_its_own_cases_only(spark, planted):
     assert effects == [({100, 101, 102}, set()), ({103}, set()), (set(), {104}), (set(), {105})]
     assert docs.count() == len(after) == 62
     assert ITEM not in after[104] and ADDRESS not in after[105]
-    assert keeps_clashing_columns(corpus_pipeline.mix_sources(spark, docs, planted))
+    mix = corpus_pipeline.mix_sources(spark, docs.withColumns({"size": F.lit("XL"), "Epoch": F.lit("E9")}), planted)
+    assert keeps_clashing_columns(mix)
+    assert mix.select("size", "Epoch").distinct().collect() == [("XL", "E9")] and mix.columns[-2:] == ["_size", "_epoch"]
+
+
+def test_a_very_long_text_is_cleaned_to_its_end(spark, tmp_path):
+    long = prose("long", 150_000)
+    texts = [f"{long} {ITEM} and {ADDRESS}"] * 2 + [prose(seed) for seed in range(10)]
+    rows = [(doc_id, text, "north", "s0", len(text)) for doc_id, text in enumerate(texts)]
+    mix = by_id(corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, benchmark=[(1, ITEM)])), "text")
+    assert mix.keys() == {0, *range(2, 12)}
+    assert mix[0][: -len(ADDRESS)] == f"{long} […] and " and not mix[0].endswith(ADDRESS)
 
 
 def test_the_mix_repeats_and_leaves_out_documents_by_weight(spark, planted):
