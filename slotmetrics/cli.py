@@ -25,7 +25,7 @@ from slotmetrics.plans import (
 )
 from slotmetrics.session import build_session
 from slotmetrics.sources.database import Database
-from slotmetrics.sources.upstream import Transport, cookie_from_environment, http_transport, live_upstream
+from slotmetrics.sources.upstream import Retries, Transport, cookie_from_environment, http_transport, live_upstream
 
 # Credentials come from the environment, never from arguments, which other users of a machine can see.
 COOKIE_VARIABLE = "SLOTMETRICS_COOKIE"
@@ -59,14 +59,16 @@ def _database(url: str) -> Database:
 _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the date of the run, as yyyy-mm-dd"},
     "at": {"type": time.fromisoformat, "help": "the time of the run in UTC, as hh:mm"},
+    "buckets": {"type": int, "help": "into how many parts to divide each day's facts; by default by their number"},
     "columns": {"nargs": 10, "metavar": "NAME", "help": "the column names in the backup"},
-    "count": {"type": int, "help": "how many to keep, draw or form"},
+    "count": {"type": int, "help": "how many to keep, draw, form or run"},
     "database": {"type": _database, "help": "a JDBC address"},
     "days_back": {"type": int, "help": "how many days before the run the requested day lies"},
     "default_recipients": {"nargs": "+", "help": "the addresses of accounts that have set none"},
     "fields": {"type": json.loads, "help": "the service's own key for each item column that differs, as JSON"},
     "files": {"help": "a backup file, or a folder of them"},
     "files_per_batch": {"type": int, "help": "the most files to read in one batch"},
+    "folded": {"action": "store_true", "help": "keep one row per day and slot"},
     "held_back_days": {"type": int, "help": "how many of the last days to test on instead of learning from"},
     "labels": {"type": json.loads, "help": "your words for column names, TOTAL, other and unknown, as JSON"},
     "min_history_days": {"type": int, "help": "the days that a slot needs to be judged by its own history"},
@@ -75,6 +77,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "picks another sample"},
     "span_days": {"type": int, "help": "the days that a level must hold before and after a shift"},
     "sql_table": {"help": "the name of the fact table in Spark's catalog"},
+    "stored": {"action": "store_true", "help": "work on the warehouse's live facts instead of slot_facts"},
     "table": {"help": "the table name in the backup"},
     "upstream": {"type": _transport, "help": "the address of the report service"},
     "wanted": {"nargs": "+", "help": "the texts to look for"},
@@ -116,6 +119,7 @@ def with_commands(
         if "upstream" in parameters:
             command.add_argument("--connections", type=int, default=4, help="the open requests of each task")
             command.add_argument("--rate", type=float, help="the most requests per second, over all tasks")
+            command.add_argument("--attempts", type=int, default=Retries.attempts, help="the most tries per request")
         if "database" in parameters:
             command.add_argument("--connections", type=int, default=8, help="the connections to the database")
     return parser
@@ -130,9 +134,9 @@ def run_command(command: argparse.Namespace) -> None:
     """Run the job of a parsed command, and write or show its result."""
     options = dict(vars(command))
     job, master, output = options.pop("job"), options.pop("master"), options.pop("output")
-    connections, rate = options.pop("connections", None), options.pop("rate", None)
+    connections, rate, attempts = (options.pop(name, None) for name in ("connections", "rate", "attempts"))
     if options.get("upstream"):
-        options["upstream"] = live_upstream(options["upstream"], connections, rate)
+        options["upstream"] = live_upstream(options["upstream"], connections, rate, retries=Retries(attempts))
     if options.get("database"):
         options["database"] = replace(options["database"], connections=connections)
     result = job(build_session(master), **options)

@@ -13,6 +13,7 @@ from slotmetrics.functions.arrays import computed_once
 from slotmetrics.functions.dates import display_date, epoch_seconds, parse_day, stored_date
 from slotmetrics.functions.numbers import parse_metric
 from slotmetrics.functions.reuse import built_once
+from slotmetrics.functions.totals import metric_totals
 from slotmetrics.operators.ordering import count_and_number_rows, last_per_key
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.schemas import (
@@ -113,10 +114,17 @@ def type_facts(facts: DataFrame, rules: PublisherRules) -> DataFrame:
     )
 
 
-def latest_per_key(writes: DataFrame) -> DataFrame:
-    """Fold the writes of each key: the first by id gives ``id`` and ``create_time``, the last all values."""
-    folded = last_per_key(writes, FACT_KEY, ["id"], FACT_VALUES, *_first_write(), F.count("*").alias("write_count"))
-    return folded.select(*FACT_COLUMNS, "write_count")
+def totals_by_date(facts: DataFrame) -> DataFrame:
+    """For each ``ds``, readable or not, its numbers of facts and of slots, and its totals."""
+    counts = F.count("*").alias("fact_count"), F.count_distinct("pid").alias("slot_count")
+    return with_numbers(facts).groupBy("ds").agg(*counts, *metric_totals())
+
+
+def latest_per_key(writes: DataFrame, *carried: str) -> DataFrame:
+    """Fold each key's writes: the first by id gives ``id`` and ``create_time``, the last the values and ``carried``."""
+    write_count = F.count("*").alias("write_count")
+    folded = last_per_key(writes, FACT_KEY, ["id"], [*FACT_VALUES, *carried], *_first_write(), write_count)
+    return folded.select(*FACT_COLUMNS, *carried, "write_count")
 
 
 def stamp_rows(items: DataFrame, last_id: int) -> tuple[DataFrame, int]:

@@ -1,5 +1,7 @@
 """Assigning slots to publishers by the keywords in their names."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,13 @@ class PublisherRules:
         first = table.select("rule_pos", "keyword").orderBy("rule_pos").take(MAX_INLINE_RULES + 1)
         self._inline = dict(first) if len(first) <= MAX_INLINE_RULES else None
 
+    def digest(self) -> str:
+        """A text that changes whenever the rules or their labels do."""
+        listed = self._inline
+        if listed is None:
+            listed = self.table.agg(F.bit_xor(F.xxhash64("rule_pos", "keyword"))).first()[0]
+        return sha256(repr((listed, self.other, self.unknown)).encode()).hexdigest()
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``publisher``: the winning keyword, ``other`` without one, ``unknown`` without a name."""
         if self._inline is not None:

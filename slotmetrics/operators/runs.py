@@ -9,8 +9,7 @@ from slotmetrics import defaults
 from slotmetrics.functions.dates import display_time
 from slotmetrics.operators.joins import join_lookup
 from slotmetrics.operators.ordering import number_rows, top_per_group
-from slotmetrics.operators.responses import without_copies
-from slotmetrics.schemas import LANDED_SOURCE
+from slotmetrics.schemas import CYCLE_SOURCE, LANDED_SOURCE
 
 OK = "ok"
 
@@ -18,6 +17,7 @@ OK = "ok"
 REQUEST_CONSTANTS = {"type": "rtb", "mediaClick": "1", "mediaCost": "1", "mediaPV": "1"}
 
 RUN_IDS_PER_SECOND = 10**9
+RUN_KEY = ("source", "run_id", "run_date")
 
 
 def plan_requests(due: DataFrame, started: datetime) -> DataFrame:
@@ -41,20 +41,66 @@ def plan_requests(due: DataFrame, started: datetime) -> DataFrame:
     )
 
 
-def run_records(responses: DataFrame, *extra: Column) -> DataFrame:
-    """One status record per run, with any ``extra`` aggregates. Only a transport error fails a run, never a body."""
-    first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("slot_pos")))
-    return (
-        without_copies(responses)
-        .groupBy("run_id")
-        .agg(
-            F.min_by("account_id", "slot_pos").alias("account_id"),
-            display_time(F.min("started")).alias("execution_time"),
-            F.count("*").alias("response_count"),
-            F.coalesce(F.concat(F.lit("failed: "), first_error), F.lit(OK)).alias("status"),
-            *extra,
-        )
+def run_date() -> Column:
+    """The date on which a response's run started."""
+    return F.col("started").cast("date").alias("run_date")
+
+
+def with_bitmap_place(responses: DataFrame, source: str) -> DataFrame:
+    """Add the rest of ``RUN_KEY``, and each response's place in a bitmap of its run: one of the ``bits`` of a ``word``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot_pos").bitwiseAND(63))
+    place = F.shiftright("slot_pos", 6).alias("word"), bit.alias("bits")
+    return responses.select("*", F.lit(source).alias("source"), run_date(), *place)
+
+
+def run_records(responses: DataFrame, source: str = LANDED_SOURCE, stored: DataFrame | None = None) -> DataFrame:
+    """One record per run and date, merged with any ``stored`` ones; it ``has_grown`` if it gained an answer.
+
+    A record holds a bitmap of the positions that are ``answered``, and the ``failure`` at the lowest of them. Merging
+    only unites bitmaps and takes extremes, so neither the order of answers nor their copies matter. The warehouse's
+    own runs finish at the time they were given, so that no record depends on the clock.
+    """
+    pieces = with_bitmap_place(responses, source).select(
+        *RUN_KEY,
+        "word",
+        "bits",
+        F.lit(0).alias("known_bits"),
+        "account_id",
+        "started",
+        F.col("started" if source == CYCLE_SOURCE else "landed_at").alias("finished"),
+        F.col("slot_pos").alias("first_pos"),
+        F.when(F.col("error").isNotNull(), F.struct("slot_pos", "error")).alias("failure"),
     )
+    if stored is not None:
+        words = stored.select("*", F.inline("answered")).withColumn("known_bits", F.col("bits"))
+        pieces = pieces.union(words.select(pieces.columns))
+    extremes, united = _extremes(), (F.bit_or(name).alias(name) for name in ("bits", "known_bits"))
+    words = pieces.groupBy(*RUN_KEY, "word").agg(*extremes, *united)
+    records = words.groupBy(*RUN_KEY).agg(
+        *extremes,
+        F.sum(F.bit_count("bits")).alias("response_count"),
+        F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("answered"),
+        F.bool_or(F.col("bits") != F.col("known_bits")).alias("has_grown"),
+    )
+    return _with_status(records)
+
+
+def run_statuses(records: DataFrame) -> DataFrame:
+    """One row per run, even if its answers disagree about the date of its start and so have several records."""
+    runs = records.groupBy("source", "run_id").agg(*_extremes(), F.sum("response_count").alias("response_count"))
+    shown = "run_id", "account_id", "execution_time", "response_count", "status"
+    return _with_status(runs).select(*shown, "source", "finished")
+
+
+def _extremes() -> tuple[Column, ...]:
+    least = (F.min(name).alias(name) for name in ("started", "first_pos", "failure"))
+    return F.min_by("account_id", "first_pos").alias("account_id"), F.max("finished").alias("finished"), *least
+
+
+def _with_status(records: DataFrame) -> DataFrame:
+    """Only a transport error fails a run, never a body."""
+    status = F.coalesce(F.concat(F.lit("failed: "), "failure.error"), F.lit(OK))
+    return records.withColumns({"execution_time": display_time(F.col("started")), "status": status})
 
 
 def newest_runs(run_log: DataFrame, count: int = defaults.RECENT_RUNS) -> DataFrame:
@@ -80,7 +126,7 @@ def recorded_board(records: DataFrame, count: int = defaults.RECENT_RUNS) -> Dat
     The warehouse's own runs come first among equal finishes.
     """
     order = ["finished", "source", "run_id"]
-    newest = top_per_group(records, ["account_id"], [F.desc(name) for name in order], count)
+    newest = top_per_group(run_statuses(records), ["account_id"], [F.desc(name) for name in order], count)
     return top_per_group(newest, ["account_id"], order, count).select(
         "account_id",
         (F.col("place") - 1).alias("pos"),

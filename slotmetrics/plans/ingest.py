@@ -12,16 +12,18 @@ from slotmetrics.functions.dates import lookback_date
 from slotmetrics.labels import Labels
 from slotmetrics.operators.facts import merge_facts, trailing_days
 from slotmetrics.operators.report import publisher_summary, restated_subtotals
-from slotmetrics.operators.runs import plan_requests
+from slotmetrics.operators.runs import plan_requests, run_statuses
 from slotmetrics.operators.settings import due_slots, slot_lists
 from slotmetrics.schemas import CYCLE_SOURCE, FACT_COLUMNS, LANDED_SOURCE
 from slotmetrics.sources.inputs import read_facts, read_responses, read_rules, read_table
 from slotmetrics.sources.upstream import Upstream, recorded_upstream
+from slotmetrics.warehouse.commits import Commit
 from slotmetrics.warehouse.fetching import fetch_reports
 from slotmetrics.warehouse.layout import Warehouse
+from slotmetrics.warehouse.ledger import enter_responses
 from slotmetrics.warehouse.loading import (
     admit_responses,
-    append_items,
+    append_responses,
     load_responses,
     record_runs,
     start_fact_table,
@@ -63,7 +65,10 @@ def daily_fetch(
 def daily_ingest_upsert(
     spark: SparkSession, data_dir: str, *, fields: Fields = None, warehouse: str | None = None
 ) -> DataFrame:
-    """Merge the landed answers into the fact table, leaving one row per day and slot."""
+    """Merge the landed answers into the fact table, leaving one row per day and slot.
+
+    Answers that any load has taken before are not even decoded. One for an archived day corrects the archive.
+    """
     store = Warehouse(spark, warehouse)
     load_responses(store, read_responses(spark, data_dir), read_facts(spark, data_dir), fields=fields)
     return store.facts.read().select(*FACT_COLUMNS)
@@ -72,11 +77,10 @@ def daily_ingest_upsert(
 def daily_ingest_append(
     spark: SparkSession, data_dir: str, *, fields: Fields = None, warehouse: str | None = None
 ) -> DataFrame:
-    """Add a fact for every valid item of the landed answers, keeping all earlier writes."""
-    store, responses = Warehouse(spark, warehouse), read_responses(spark, data_dir)
+    """Add a fact for every valid item of the answers that no load has taken yet, keeping all earlier writes."""
+    store = Warehouse(spark, warehouse)
     start_fact_table(store, read_facts(spark, data_dir), one_row_per_key=False)
-    append_items(store, admit_responses(store, responses, fields=fields))
-    record_runs(store, responses)
+    append_responses(store, read_responses(spark, data_dir), fields)
     return store.facts.read().select(*FACT_COLUMNS)
 
 
@@ -84,7 +88,7 @@ def run_status(spark: SparkSession, data_dir: str, *, warehouse: str | None = No
     """Record when each fetch run started and whether a transport error failed it."""
     store = Warehouse(spark, warehouse)
     record_runs(store, read_table(spark, data_dir, "responses"))
-    return store.runs.read().where(F.col("source") == LANDED_SOURCE).drop("source", "finished", "run_date")
+    return run_statuses(store.runs.read()).where(F.col("source") == LANDED_SOURCE).drop("source", "finished")
 
 
 def backfill_day(
@@ -99,15 +103,18 @@ def backfill_day(
     """Load the answers for one earlier day again, and show how the subtotals of the touched days change."""
     responses = read_table(spark, data_dir, "responses").where(F.col("request_day") == lookback_date(as_of, days_back))
     store, seed = Warehouse(spark, warehouse), read_facts(spark, data_dir)
-    before, items = store.facts.version(), admit_responses(store, responses, fields=fields)
-    upsert_items(store, items, seed)
+    commit, items = Commit(store), admit_responses(store, responses, fields=fields)
+    enter_responses(commit, responses, LANDED_SOURCE)
+    upsert_items(commit, items, seed)
+    commit.publish()
+
     days = store.facts.partitions_of(items)
-    earlier = store.facts.read(days, before)
-    if before.number == 0:
+    earlier = commit.all_facts(days)
+    if commit.base.number == 0:
         earlier = merge_facts(earlier, seed.where(F.col("ds").isin([day.replace("-", "") for day in days])))
-    elif not before.marks.get("one_row_per_key"):
+    elif commit.unfolded_days:
         earlier = merge_facts(earlier, earlier.limit(0))
-    return restated_subtotals(earlier, store.facts.read(days), read_rules(spark, data_dir))
+    return restated_subtotals(earlier, Commit(store).all_facts(days), read_rules(spark, data_dir))
 
 
 def backfill_missing_days(

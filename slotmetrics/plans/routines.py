@@ -1,14 +1,21 @@
 """Routines of several jobs and steps that share nothing but one warehouse. After a stop, run the routine again."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotmetrics.defaults import LOAD_DATE
 from slotmetrics.functions.bodies import Fields
+from slotmetrics.operators.backups import statement_totals
+from slotmetrics.operators.facts import totals_by_date
 from slotmetrics.plans import ingest, maintenance, steps, streams
-from slotmetrics.sources.storage import new_scratch_folder
+from slotmetrics.schemas import FACT_KEY, METRICS
+from slotmetrics.sources.storage import materialize, new_scratch_folder
 from slotmetrics.sources.upstream import Upstream
+from slotmetrics.warehouse.layout import Warehouse
+from slotmetrics.warehouse.upkeep import sql_name
 
 
 def fetch_load_report(
@@ -69,3 +76,67 @@ def replay_quarantine(spark: SparkSession, data_dir: str, *, warehouse: str | No
     warehouse = warehouse or new_scratch_folder(spark)
     ingest.daily_ingest_upsert(spark, data_dir, warehouse=warehouse)
     return steps.retry_quarantine(spark, data_dir, warehouse=warehouse)
+
+
+def live_sql_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = LOAD_DATE,
+    sql_table: str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Name the fact table once, then append, upsert, replay and archive; return what SQL shows after each stage.
+
+    No stage knows the name or refreshes it. Each returns a row per stored date, with its counts and totals.
+    """
+    store = Warehouse(spark, warehouse)
+    name = sql_name(store, sql_table)
+
+    def start(spark: SparkSession, data_dir: str, warehouse: str) -> None:
+        steps.create_facts(spark, data_dir, warehouse=warehouse)
+        steps.publish_facts(spark, sql_table=name, warehouse=warehouse)
+
+    stages = {
+        "start": start,
+        "append": ingest.daily_ingest_append,
+        "upsert": ingest.daily_ingest_upsert,
+        "replay": steps.retry_quarantine,
+        "archive": partial(maintenance.archive_old_days, as_of=as_of),
+    }
+    shown = []
+    for stage, job in stages.items():
+        job(spark, data_dir, warehouse=store.location)
+        shown.append(materialize(totals_by_date(spark.table(name)).select(F.lit(stage).alias("stage"), "*")))
+    return reduce(DataFrame.union, shown)
+
+
+def nightly_upkeep(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Append the landed answers, back up the live facts as text, fold them, and rebuild the analysts' typed table.
+
+    Returns each day and slot as the two tables then hold it, beside its statements and revenue in the backup.
+    """
+    warehouse = warehouse or new_scratch_folder(spark)
+    ingest.daily_ingest_append(spark, data_dir, warehouse=warehouse)
+    backup = maintenance.export_dump(spark, data_dir, stored=True, warehouse=warehouse)
+    folded = steps.fold_stored_facts(spark, warehouse=warehouse).select("id", *FACT_KEY, "create_time")
+    typed = maintenance.typed_facts(spark, data_dir, stored=True, warehouse=warehouse)
+    joined = folded.join(typed.drop("pid"), "id").join(statement_totals(backup), list(FACT_KEY), "left")
+    return joined.select(*folded.columns, "day", "publisher", *METRICS, "backup_rows", "backup_revenue")
+
+
+def retention_cycle(
+    spark: SparkSession, data_dir: str, *, as_of: date = LOAD_DATE, count: int = 2, warehouse: str | None = None
+) -> DataFrame:
+    """Archive old days, then load and archive ``count`` times over; return the whole history by destination.
+
+    Late answers correct archived facts where they lie, so each day and slot stays stored once. A pass that finds no
+    new answer changes nothing.
+    """
+    warehouse = warehouse or new_scratch_folder(spark)
+    steps.create_facts(spark, data_dir, folded=True, warehouse=warehouse)
+    maintenance.archive_old_days(spark, data_dir, as_of=as_of, warehouse=warehouse)
+    for _ in range(count):
+        ingest.daily_ingest_upsert(spark, data_dir, warehouse=warehouse)
+        maintenance.archive_old_days(spark, data_dir, as_of=as_of, warehouse=warehouse)
+    return steps.stored_history(spark, warehouse=warehouse)

@@ -7,6 +7,7 @@ cuts a backlog into smaller batches. To keep a query running, start it from :mod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotmetrics.defaults import LOAD_DATE
 from slotmetrics.functions.bodies import Fields
@@ -26,10 +27,11 @@ def stream_ingest_upsert(
     *,
     fields: Fields = None,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Fold answers into the fact table as they land."""
-    store = Warehouse(spark, warehouse)
+    """Fold answers into the fact table as they land. A batch rewrites only the buckets of the slots that it changes."""
+    store = Warehouse(spark, warehouse, buckets)
     _catch_up_facts(store, data_dir, fields, files_per_batch)
     return store.facts.read().select(*REPORT_COLUMNS)
 
@@ -47,7 +49,7 @@ def stream_restated_summary(
     _catch_up_facts(store, data_dir, fields, files_per_batch, rules)
     # Other jobs may have changed the facts although no answer has landed.
     restate_days(store, rules)
-    return store.summary.read()
+    return store.summary.read().select("day", "publisher", F.col("fact_count").alias("slot_count"), *METRICS)
 
 
 def stream_report_refresh(

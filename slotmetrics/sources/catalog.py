@@ -1,39 +1,47 @@
-"""Making stored tables available to SQL users through Spark's catalog."""
+"""Views in Spark's catalog that show one version of a stored table to SQL users.
 
-from pyspark.sql import functions as F
+A view lists the very folders of its version, and is switched to the next by one ``ALTER VIEW``. So a query sees a
+commit whole or not at all, and a filter on the partition column still skips folders.
+"""
 
-from slotmetrics.sources.tables import NULL_PARTITION, StoredTable
+from collections.abc import Sequence
 
-_SOURCE_PROPERTY = "slotmetrics.source"
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+_SOURCE, _VERSION = "slotmetrics.source", "slotmetrics.version"
 
-def sync_catalog_table(table: StoredTable, name: str) -> None:
-    """Create an external table over a stored table, or point it at the latest version. No file is touched.
 
-    Its partitions are the version's folders, so it has one more column, ``write``.
-    """
+def show_version(
+    spark: SparkSession, name: str, location: str, schema: StructType, number: int, folders: Sequence[str]
+) -> None:
+    """Create the view ``name`` over the folders of a table's version, or switch it to them if it shows another."""
     if not all(part.isidentifier() for part in name.split(".")):
         raise ValueError(f"not a plain table name: {name!r}")
-    spark, data = table.spark, f"{table.location}/data"
-    partitioning = ", ".join(filter(None, ["write", table.partition_by]))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}, write string) USING parquet "
-        f"PARTITIONED BY ({partitioning}) LOCATION {{data}} TBLPROPERTIES ('{_SOURCE_PROPERTY}' = {{data}})",
-        data=data,
+    query = _select_folders(location, schema, folders)
+    properties = f"TBLPROPERTIES ('{_SOURCE}' = {_literal(location)}, '{_VERSION}' = '{number}')"
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE VIEW {name} {properties} AS {query}")
+        return
+    shown = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if shown.get(_SOURCE) != location:
+        raise ValueError(f"{name} exists and is not a view of {location}")
+    if shown.get(_VERSION) != str(number):
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+        spark.sql(f"ALTER VIEW {name} SET {properties}")
+
+
+def _select_folders(location: str, schema: StructType, folders: Sequence[str]) -> str:
+    columns = ", ".join(
+        f"CAST({f'`{field.name}`' if folders else 'NULL'} AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for field in schema
     )
-    is_source = (F.col("key") == _SOURCE_PROPERTY) & (F.col("value") == data)
-    if spark.sql(f"SHOW TBLPROPERTIES {name}").where(is_source).isEmpty():
-        raise ValueError(f"{name} exists and is not a table over {table.location}")
-
-    wanted = {folder.removeprefix("data/") for folders in table.version().folders.values() for folder in folders}
-    listed = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    if stale := listed - wanted:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_clause, sorted(stale)))}")
-    if missing := wanted - listed:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, sorted(missing)))}")
-
-
-def _partition_clause(folder: str) -> str:
-    values = (part.split("=") for part in folder.split("/"))
-    listed = ", ".join(f"{column} = {'NULL' if value == NULL_PARTITION else repr(value)}" for column, value in values)
-    return f"PARTITION ({listed})"
+    if not folders:
+        return f"SELECT {columns} WHERE false"
+    pattern = f"{location}/{{{','.join(folders)}}}".replace("`", "``")
+    return f"SELECT {columns} FROM parquet.`{pattern}` WITH (basePath {_literal(f'{location}/data')})"
+
+
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

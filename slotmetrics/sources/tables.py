@@ -10,12 +10,12 @@ that is based on an outdated version finds its number taken and fails, and can s
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.sources import storage
+from slotmetrics.sources import catalog, storage
 
 # Spark's folder name for rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -23,18 +23,49 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Tables that gain a folder with every batch are compacted beyond this many in a partition.
 FOLDERS_BEFORE_COMPACTING = 16
 
-Mark = int | str
+_BUCKET = "key_bucket"
+
+Mark = int | str | list[str] | None
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state: the folders of each part, and marks that the writer stored with them."""
+    """One state of a table: the folders of each part, and marks that the writer stored with them.
+
+    A part is a partition, named by the text of its value, such as ``2025-03-30``; or else one bucket of a
+    partition, such as ``2025-03-30/key_bucket=3``.
+    """
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Mark] = field(default_factory=dict)
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return sorted(set(map(partition_of, self.folders)))
+
+    @property
+    def buckets(self) -> int:
+        """Into how many parts each partition is divided."""
+        return self.marks.get("buckets", 1)
+
+    def folders_of(self, wanted: Iterable[str] | None = None) -> list[str]:
+        """The folders of some parts or whole partitions, or of all."""
+        kept = {} if wanted is None else self.without(wanted)
+        return [folder for part, folders in self.folders.items() if part not in kept for folder in folders]
+
+    def without(self, dropped: Iterable[str]) -> dict[str, list[str]]:
+        """The folders of each part that is neither named itself nor by its partition."""
+        dropped = set(dropped)
+        return {part: paths for part, paths in self.folders.items() if dropped.isdisjoint({part, partition_of(part)})}
+
+
+def partition_of(part: str) -> str:
+    """The partition that a part is, or is a bucket of."""
+    return part.partition("/")[0]
+
 
 def read_version(spark: SparkSession, location: str, number: int | None = None) -> Version:
     """The given or else the latest version at a location. Version 0 is the empty state."""
@@ -60,14 +91,15 @@ def _version_file(location: str, number: int) -> str:
 class StoredTable:
     """A table with a declared schema, optionally partitioned by a date or integer column.
 
-    Partitions are named by the text of their value, such as ``2025-03-30``. Rows that are written are
-    fitted to the schema: further columns are dropped, and missing ones are null.
+    With ``bucket_by``, the mark ``buckets`` divides each partition by a hash of that column, so that a small change
+    rewrites less. Rows that are written are fitted to the schema: further columns are dropped, and missing ones are null.
     """
 
     spark: SparkSession
     location: str
     schema: str
     partition_by: str | None = None
+    bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
     has_small_partitions: bool = False
 
@@ -81,58 +113,66 @@ class StoredTable:
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self.version().folders)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which ``rows`` would go."""
-        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-        return sorted(value or NULL_PARTITION for (value,) in values)
-
-    def changed_since(self, number: int) -> list[str]:
-        """The partitions that were written or dropped after version ``number``."""
-        before, now = read_version(self.spark, self.location, number).folders, self.version().folders
-        return sorted(name for name in before.keys() | now.keys() if before.get(name) != now.get(name))
-
-    def read(self, partitions: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of some or all partitions, now or in an earlier version. Other partitions are not even listed."""
-        folders = (version or self.version()).folders
-        wanted = folders if partitions is None else partitions
-        paths = [f"{self.location}/{folder}" for name in wanted for folder in folders.get(name, [])]
+        return self.version().partitions
+
+    def partitions_of(self, rows: DataFrame, buckets: int = 1) -> list[str]:
+        """The partitions into which ``rows`` would go, or their parts if they have several ``buckets``."""
+        return sorted(part for (part,) in rows.select(self._part(buckets)).distinct().collect())
+
+    def lies_in(self, parts: Iterable[str], buckets: int = 1) -> Column:
+        """Whether a row belongs to one of the results of :meth:`partitions_of`."""
+        return self._part(buckets).isin(sorted(parts))
+
+    def changed_since(self, number: int, until: int | None = None) -> list[str]:
+        """The partitions that were written or dropped after version ``number``, up to the latest or a given one."""
+        before, now = (read_version(self.spark, self.location, which).folders for which in (number, until))
+        return sorted({partition_of(part) for part in before.keys() | now.keys() if before.get(part) != now.get(part)})
+
+    def read(self, parts: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of some or all parts, now or in an earlier version. Other parts are not even listed."""
+        paths = [f"{self.location}/{folder}" for folder in (version or self.version()).folders_of(parts)]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.location}/data")
         return reader.parquet(*paths).select(no_rows(self.spark, self.schema).columns)
 
+    def draft(self, base: Version, parts: Iterable[str], rows: DataFrame | None, **marks: Mark) -> Version:
+        """Write ``rows``, and return what ``base`` becomes with them and without ``parts``. Nothing shows yet."""
+        changed = Version(base.number, base.without(parts), base.marks | marks)
+        if rows is not None:
+            for part, folder in self._write(rows, changed.buckets).items():
+                changed.folders[part] = [*changed.folders.get(part, []), folder]
+        return changed
+
+    def publish(self, draft: Version) -> None:
+        """Make a draft the successor of the version that it came from, under the table's SQL names too."""
+        publish_version(self.spark, self.location, replace(draft, number=draft.number + 1))
+        self.update_sql_names()
+
     def overwrite(self, rows: DataFrame, **marks: Mark) -> None:
         """Drop the table's content and marks, and recreate it from ``rows``."""
-        base = self.version()
-        publish_version(self.spark, self.location, Version(base.number + 1, self._write(rows), marks))
+        self.replace(Version(self.version().number), [], rows, **marks)
 
-    def replace(self, base: Version, partitions: Iterable[str], rows: DataFrame | None, **marks: Mark) -> None:
-        """Drop partitions of version ``base`` and add ``rows``, in one step. Other partitions keep their files."""
-        dropped = set(partitions)
-        folders = {name: paths for name, paths in base.folders.items() if name not in dropped}
-        if rows is not None:
-            for name, paths in self._write(rows).items():
-                folders[name] = folders.get(name, []) + paths
-        publish_version(self.spark, self.location, Version(base.number + 1, folders, base.marks | marks))
+    def replace(self, base: Version, parts: Iterable[str], rows: DataFrame | None, **marks: Mark) -> None:
+        """Drop parts of version ``base`` and add ``rows``, in one step. Other parts keep their files."""
+        self.publish(self.draft(base, parts, rows, **marks))
 
     def append_new(self, rows: DataFrame, key: Sequence[str], base: Version | None = None, **marks: Mark) -> None:
         """Add the rows whose key their partition does not hold yet, so that a repeated call adds nothing."""
         base = base or self.version()
         if base.folders:
-            rows = _without_keys(rows, self.read(self.partitions_of(rows) if self.partition_by else None, base), key)
+            rows = without_keys(rows, self.read(self.partitions_of(rows) if self.partition_by else None, base), key)
         self.replace(base, [], rows, **marks)
 
-    def merge(self, rows: DataFrame, combine: Combine, base: Version | None = None, **marks: Mark) -> list[str]:
-        """Replace each partition that ``rows`` touch by ``combine(stored rows, rows)``. Returns those partitions."""
-        base, touched = base or self.version(), self.partitions_of(rows)
+    def merge(self, rows: DataFrame, combine: Combine, base: Version | None = None, **marks: Mark) -> None:
+        """Replace each partition that ``rows`` touch by ``combine(stored rows, rows)``."""
+        base = base or self.version()
+        touched = self.partitions_of(rows) if base.folders else []
         self.replace(base, touched, combine(self.read(touched, base), rows), **marks)
-        return touched
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows with the same key."""
-        self.merge(rows, lambda stored, new: _without_keys(stored, new, key).unionByName(new))
+        self.merge(rows, lambda stored, new: without_keys(stored, new, key).unionByName(new))
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite each partition that appends have scattered over more than ``max_folders``. No row changes."""
@@ -142,15 +182,44 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does not name. A retention job may remove them between runs."""
-        used = {folder for folders in self.version().folders.values() for folder in folders}
+        used = set(self.version().folders_of())
         writes = storage.list_names(self.spark, f"{self.location}/data")
-        written = (folder for write in writes for (folder,) in self._folders_in(f"data/{write}").values())
+        written = (folder for write in writes for folder in self._folders_in(f"data/{write}").values())
         return [f"{self.location}/{folder}" for folder in written if folder not in used]
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def add_sql_name(self, name: str) -> None:
+        """Show the table in Spark's catalog. The name is stored with it, so every later writer keeps it current."""
+        self._show(name, self.version())
+        if name not in self.sql_names():
+            storage.create_text(self.spark, f"{self.location}/sql_names/{name}.name", "")
+
+    def sql_names(self) -> list[str]:
+        """The names that were given to the table."""
+        files = storage.list_names(self.spark, f"{self.location}/sql_names")
+        return [file.removesuffix(".name") for file in files if file.endswith(".name")]
+
+    def update_sql_names(self) -> None:
+        """Let each name show the latest version, also in a catalog that does not know it yet."""
+        for name in self.sql_names():
+            self._show(name, self.version())
+
+    def _show(self, name: str, version: Version) -> None:
+        schema = no_rows(self.spark, self.schema).schema
+        catalog.show_version(self.spark, name, self.location, schema, version.number, version.folders_of())
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
+
+    def _part(self, buckets: int) -> Column:
+        partition = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        return F.concat_ws(f"/{_BUCKET}=", partition, self._bucket(buckets)) if buckets > 1 else partition
+
+    def _write(self, rows: DataFrame, buckets: int) -> dict[str, str]:
         folder = f"data/write=w{uuid.uuid4().hex}"
         partitioning = [self.partition_by] if self.partition_by else []
         fitted = rows.to(no_rows(self.spark, self.schema).schema)
+        if buckets > 1:
+            fitted, partitioning = fitted.withColumn(_BUCKET, self._bucket(buckets)), [*partitioning, _BUCKET]
         if self.has_small_partitions:
             # Creating the folders is then most of the work, and by size alone one task would get it all.
             arranged = fitted.repartition(self.spark.sparkContext.defaultParallelism, *partitioning)
@@ -162,12 +231,48 @@ class StoredTable:
         arranged.write.partitionBy(*partitioning).parquet(f"{self.location}/{folder}")
         return self._folders_in(folder)
 
-    def _folders_in(self, write: str) -> dict[str, list[str]]:
+    def _folders_in(self, write: str) -> dict[str, str]:
+        """The folder of each part that one write has made. All its partitions have buckets, or none has."""
         if not self.partition_by:
-            return {"all": [write]}
+            return {"all": write}
         prefix = f"{self.partition_by}="
-        names = storage.list_names(self.spark, f"{self.location}/{write}")
-        return {name.removeprefix(prefix): [f"{write}/{name}"] for name in names if name.startswith(prefix)}
+
+        def names_in(folder: str, start: str) -> list[str]:
+            return [name for name in storage.list_names(self.spark, f"{self.location}/{folder}") if name.startswith(start)]
+
+        parts = [name.removeprefix(prefix) for name in names_in(write, prefix)]
+        if self.bucket_by and parts and names_in(f"{write}/{prefix}{parts[0]}", _BUCKET):
+            parts = [f"{part}/{bucket}" for part in parts for bucket in names_in(f"{write}/{prefix}{part}", _BUCKET)]
+        return {part: f"{write}/{prefix}{part}" for part in parts}
+
+
+@dataclass(frozen=True, kw_only=True)
+class PinnedTable(StoredTable):
+    """A table that changes in the same step as its ``owner``, because a mark of the owner names its valid version."""
+
+    owner: StoredTable
+    mark: str
+
+    def version(self) -> Version:
+        """The state that belongs to the owner's latest."""
+        return self.version_with(self.owner.version())
+
+    def version_with(self, owners: Version) -> Version:
+        """The state that belongs to a version of the owner."""
+        return read_version(self.spark, self.location, owners.marks.get(self.mark, 0))
+
+    def prepare(self, draft: Version) -> dict[str, Mark]:
+        """Store a draft, and return the mark with which the owner's next version puts it into effect."""
+        number = read_version(self.spark, self.location).number + 1
+        publish_version(self.spark, self.location, replace(draft, number=number))
+        return {self.mark: number}
+
+    def publish(self, draft: Version) -> None:
+        """Put a change of this table alone into effect."""
+        base = self.owner.version()
+        if draft.number != self.version_with(base).number:
+            raise FileExistsError(_version_file(self.location, draft.number + 1))
+        self.owner.replace(base, [], None, **self.prepare(draft))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -175,6 +280,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key none of the ``others`` has. Null equals null."""
     taken = others.select(F.struct(*key).alias("_taken")).distinct()
     return rows.join(taken, F.struct(*key) == F.col("_taken"), "left_anti")

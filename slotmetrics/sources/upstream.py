@@ -6,12 +6,14 @@ added. Pass one of those made here to the fetch jobs, or your own.
 
 import math
 import os
+import random
 import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,32 @@ from slotmetrics.schemas import RESPONSE_KEY
 
 Upstream = Callable[[DataFrame], DataFrame]
 
-# Sends one account's JSON payload and returns the body of the answer, or raises.
+# Sends one account's JSON payload and returns the body of the answer, or raises. The exception may have attributes:
+# is_final if another attempt is useless, retry_after in seconds, and a body to land if no attempt does better.
 Transport = Callable[[int, str], str | None]
 
 NO_ANSWER = "no answer"
 
+# The HTTP statuses with which a service says that it cannot answer just now.
+PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+
+
+@dataclass(frozen=True)
+class Retries:
+    """A request gets up to ``attempts``. The wait between them starts at about ``first_wait`` seconds and doubles."""
+
+    attempts: int = 3
+    first_wait: float = 0.5
+    longest_wait: float = 30.0
+
+    def __post_init__(self):
+        if self.attempts < 1 or not 0 <= self.first_wait <= self.longest_wait:
+            raise ValueError("a request needs an attempt, and the first wait must lie between 0 and the longest")
+
+    def waits(self) -> list[float]:
+        """The seconds before each further attempt, of which a random half at most is left out."""
+        return [min(self.first_wait * 2**failures, self.longest_wait) for failures in range(self.attempts - 1)]
+
 
 def recorded_upstream(responses: DataFrame) -> Upstream:
     """Answer from recorded responses, without a network: for rehearsals, and to rebuild a warehouse.
@@ -47,14 +70,20 @@ def recorded_upstream(responses: DataFrame) -> Upstream:
 
 
 def live_upstream(
-    transport: Transport, connections: int = 4, rate: float | None = None, requests_per_task: int = 200
+    transport: Transport,
+    connections: int = 4,
+    rate: float | None = None,
+    requests_per_task: int = 200,
+    retries: Retries = Retries(),
 ) -> Upstream:
     """Call ``transport`` for every request, on the executors, over up to ``connections`` at once in each task.
 
     The number of tasks follows the number of requests, so a lost task repeats only about ``requests_per_task``.
-    ``rate`` limits the requests per second; it is divided among the tasks that the cluster can run at once when
-    the fetch starts. An exception becomes that request's ``error`` and does not stop the others.
+    ``rate`` limits the attempts per second; it is divided among the tasks that the cluster can run at once when
+    the fetch starts. A request that raises is tried again, and only its last exception becomes its ``error``,
+    which does not stop the others.
     """
+    waits, longest_wait = retries.waits(), retries.longest_wait
 
     def answer(requests: DataFrame) -> DataFrame:
         tasks = max(1, math.ceil(requests.count() / requests_per_task))
@@ -65,12 +94,18 @@ def live_upstream(
             turn = threading.Lock()
 
             def send(account_id, payload):
-                with turn:
-                    time.sleep(pause)
-                try:
-                    return transport(int(account_id), payload), None
-                except Exception as failure:
-                    return None, str(failure) or type(failure).__name__
+                for wait in [*waits, None]:
+                    with turn:
+                        time.sleep(pause)
+                    try:
+                        return transport(int(account_id), payload), None
+                    except Exception as failure:
+                        if wait is None or getattr(failure, "is_final", False):
+                            body = getattr(failure, "body", None)
+                            return (body, None) if isinstance(body, str) else (None, str(failure) or type(failure).__name__)
+                        # Chance keeps requests that failed together from returning together.
+                        asked_for = getattr(failure, "retry_after", None) or 0
+                        time.sleep(min(max(wait * random.uniform(0.5, 1), asked_for), longest_wait))
 
             with ThreadPoolExecutor(connections) as pool:
                 for batch in batches:
@@ -87,7 +122,8 @@ def http_transport(url: str, cookie_for: Callable[[int], str], timeout_seconds:
     """POST each payload to ``url`` with the account's session cookie.
 
     The cookie is looked up on the executor for each request, so it is in no plan or column, and it is
-    blanked out of any body or error that echoes it. An HTTP error status still has a body, which is kept.
+    blanked out of any body or error that echoes it. An HTTP error status still has a body, which is kept;
+    with one of ``PASSING_STATUSES``, only after the request's further attempts have failed as well.
     """
 
     def post(account_id: int, payload: str) -> str:
@@ -96,6 +132,11 @@ def http_transport(url: str, cookie_for: Callable[[int], str], timeout_seconds:
         def without_cookie(text: str) -> str:
             return text.replace(cookie, "[redacted]") if cookie else text
 
+        def failed(message: str, **hints: object) -> ConnectionError:
+            failure = ConnectionError(without_cookie(message))
+            vars(failure).update(hints)
+            return failure
+
         request = urllib.request.Request(url, payload.encode(), {"Content-Type": "application/json"})
         request.add_unredirected_header("Cookie", cookie)
         try:
@@ -103,11 +144,15 @@ def http_transport(url: str, cookie_for: Callable[[int], str], timeout_seconds:
         except urllib.error.HTTPError as error_reply:
             reply = error_reply
         except ValueError:
-            raise ConnectionError("the address or the cookie is not valid in a request") from None
+            raise failed("the address or the cookie is not valid in a request", is_final=True) from None
         except Exception as failure:
-            raise ConnectionError(without_cookie(str(failure))) from None
+            raise failed(str(failure)) from None
         with reply:
-            return without_cookie(reply.read().decode(reply.headers.get_content_charset("utf-8"), "replace"))
+            body = without_cookie(reply.read().decode(reply.headers.get_content_charset("utf-8"), "replace"))
+        if reply.status in PASSING_STATUSES:
+            seconds = reply.headers.get("Retry-After", "")
+            raise failed(f"status {reply.status}", body=body, retry_after=int(seconds) if seconds.isdecimal() else None)
+        return body
 
     return post
 

@@ -1,15 +1,12 @@
 """Streams into the fact table, and subtotals that follow it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotmetrics.functions.bodies import Fields
-from slotmetrics.functions.totals import percent_from_sum, total, total_of_totals
-from slotmetrics.operators.facts import dated, with_numbers
+from slotmetrics.operators.facts import dated
 from slotmetrics.operators.publishers import PublisherRules
-from slotmetrics.operators.report import GROUP
-from slotmetrics.schemas import COUNT_METRICS, SUMMED_METRICS
+from slotmetrics.operators.subtotals import add_sums, uncut_sums
 from slotmetrics.sources.inputs import spread
 from slotmetrics.sources.storage import materialize
 from slotmetrics.streaming.runner import is_applied, start_query
@@ -42,35 +39,13 @@ def follow_responses(
 def follow_appended_facts(
     facts: DataFrame, warehouse: Warehouse, rules: PublisherRules, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep subtotals running over facts that are only ever added. A batch rewrites only the days that it touches.
-
-    Exact, uncut sums are stored beside the subtotals, so counts are cut once and not per batch.
-    """
+    """Keep subtotals running over facts that are only ever added. A batch rewrites only the days that it touches."""
     table = warehouse.running_summary
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(table, batch_id):
-            table.merge(materialize(_uncut_sums(dated(batch), rules)), _add_sums, batch_id=batch_id)
+            sums = uncut_sums(dated(batch), rules)
+            # Only a table that has rows asks for the batch's days before it merges.
+            table.merge(materialize(sums) if table.partitions() else sums, add_sums, batch_id=batch_id)
 
     return start_query(facts, warehouse, "running_summary", add, interval)
-
-
-def _uncut_sums(facts: DataFrame, rules: PublisherRules) -> DataFrame:
-    groups = with_numbers(rules.assign(facts)).groupBy(*GROUP)
-    return groups.agg(
-        F.count("*").alias("fact_count"),
-        F.count("rate").alias("rate_count"),
-        F.sum("rate").alias("rate_sum"),
-        *(total(F.col(name)).alias(f"{name}_sum") for name in SUMMED_METRICS),
-    )
-
-
-def _add_sums(stored: DataFrame, added: DataFrame) -> DataFrame:
-    groups = stored.select(added.columns).union(added).groupBy(*GROUP)
-    sums = groups.agg(
-        *(F.sum(name).alias(name) for name in ("fact_count", "rate_count", "rate_sum")),
-        *(total_of_totals(F.col(f"{name}_sum")).alias(f"{name}_sum") for name in SUMMED_METRICS),
-    )
-    counts = {name: F.col(f"{name}_sum").try_cast("bigint") for name in COUNT_METRICS}
-    rate = percent_from_sum(F.col("rate_sum"), F.col("rate_count"))
-    return sums.withColumns({**counts, "rate": rate, "revenue": F.col("revenue_sum")})

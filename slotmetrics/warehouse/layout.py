@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from slotmetrics.schemas import FACT_VALUES_SCHEMA, FACTS, INPUT_TABLES, METRICS
 from slotmetrics.sources.storage import new_scratch_folder
-from slotmetrics.sources.tables import StoredTable
+from slotmetrics.sources.tables import PinnedTable, StoredTable
 
 ACCOUNT_BUCKETS = 31
+# About one Parquet file of the usual size.
+FACTS_PER_BUCKET = 2_000_000
 
-_ANSWER = "source string, account_id bigint, run_id bigint, started timestamp_ntz, slot_pos int"
-_ORIGIN = f"{_ANSWER}, item_pos int"
+_ORIGIN = "source string, account_id bigint, run_id bigint, started timestamp_ntz, slot_pos int, item_pos int"
 _TOTALS = "requests bigint, rate string, impressions bigint, clicks bigint, revenue decimal(38,6)"
 
 # A stored fact also names the item that last gave it values; that is null for facts from other sources.
@@ -21,8 +22,11 @@ _QUARANTINE = (
 )
 _RUNS = (
     "run_id bigint, account_id bigint, execution_time string, response_count bigint, status string, "
-    "source string, finished timestamp_ntz"
+    "source string, started timestamp_ntz, finished timestamp_ntz, first_pos int, "
+    "failure struct<slot_pos: int, error: string>, answered array<struct<word: int, bits: bigint>>"
 )
+_LEDGER = "source string, run_id bigint, word int, bits bigint, run_date date"
+_FACT_CHANGES = f"day date, pid string, {FACT_VALUES_SCHEMA}, is_retracted boolean, facts_version int"
 _REJECTED_LINES = "dump_id bigint, line_no int, reason string, line_text string"
 _SUMMARY = f"day date, publisher string, slot_count bigint, {_TOTALS}"
 _RUNNING_SUMMARY = (
@@ -40,26 +44,36 @@ _SETTINGS = "slot_text string, days_back int, recipients string"
 
 
 class Warehouse:
-    """Everything that the jobs store, under one folder. Without a location it is a new scratch folder."""
+    """Everything that the jobs store, under one folder. Without a location it is a new scratch folder.
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
+    When the fact table is created or folded, each of its days is divided into ``buckets`` by slot. By default their
+    number follows the largest day, and a small table has just one.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None, buckets: int | None = None):
+        if buckets is not None and buckets < 1:
+            raise ValueError("a day needs at least one bucket")
+        self.spark, self.buckets = spark, buckets
         self.location = (location or new_scratch_folder(spark)).rstrip("/")
 
-        self.facts = self.table("facts", _STORED_FACTS, "day")
-        self.archived_facts = self.table("archived_facts", _STORED_FACTS, "day")
+        # The facts, and the tables that change in one step with them.
+        self.facts = StoredTable(spark, self.path("facts"), _STORED_FACTS, "day", bucket_by="pid")
+        self.archived_facts = self._pinned_table("archived_facts", _STORED_FACTS, "day", bucket_by="pid")
+        self.undated_facts = self._pinned_table("undated_facts", _STORED_FACTS, "day", bucket_by="pid")
+        self.retired_facts = self.archived_facts, self.undated_facts
+        self.ledger = self._pinned_table("ledger", _LEDGER, "run_date")
+        self.fact_changes = self._pinned_table("fact_changes", _FACT_CHANGES, "facts_version")
+
         self.runs = self._run_date_table("runs", _RUNS)
-        self.answer_log = self._run_date_table("answer_log", f"{_ANSWER}, finished timestamp_ntz, error string")
 
         # What could not be used.
         self.quarantine = self._run_date_table("quarantine", _QUARANTINE)
-        self.undated_facts = self.table("undated_facts", _STORED_FACTS)
         self.rejected_lines = self.table("rejected_lines", _REJECTED_LINES)
         self.refused_posts = self.table("refused_posts", f"{INPUT_TABLES['setting_posts']}, reason string")
 
         # Subtotals.
-        self.summary = self._subtotal_table("summary", _SUMMARY)
-        self.running_summary = self._subtotal_table("running_summary", _RUNNING_SUMMARY)
+        self.summary = self._subtotal_table("summary")
+        self.running_summary = self._subtotal_table("running_summary")
         self.account_reports = self._account_table("account_reports", _SUMMARY)
         self.attachments = self._account_table("attachments", _SUMMARY)
 
@@ -85,8 +99,11 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def _subtotal_table(self, name: str, schema: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), schema, partition_by="day", has_small_partitions=True)
+    def _pinned_table(self, name: str, schema: str, partition_by: str, bucket_by: str | None = None) -> PinnedTable:
+        return PinnedTable(self.spark, self.path(name), schema, partition_by, bucket_by, owner=self.facts, mark=name)
+
+    def _subtotal_table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), _RUNNING_SUMMARY, "day", has_small_partitions=True)
 
     def _run_date_table(self, name: str, schema: str) -> StoredTable:
         return self.table(name, f"{schema}, run_date date", "run_date")

@@ -1,4 +1,10 @@
-"""Loading answers into the stored fact table, and keeping the records of their runs."""
+"""Loading answers into the stored facts, and keeping the records of their runs.
+
+A load writes the quarantine and the run records first, which a repeat leaves as they are. Its facts and its entries
+in the ledger then take effect together. So a load that stopped anywhere is completed by the next.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +20,31 @@ from slotmetrics.operators.responses import (
     repair_items,
     without_copies,
 )
-from slotmetrics.operators.runs import run_records
-from slotmetrics.schemas import CYCLE_SOURCE, FACT_KEY, ITEM_KEY, LANDED_SOURCE, RESPONSE_KEY
+from slotmetrics.operators.runs import run_date, run_records
+from slotmetrics.schemas import FACT_KEY, ITEM_KEY, LANDED_SOURCE, ORIGIN
 from slotmetrics.sources.storage import materialize
-from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING, StoredTable
-from slotmetrics.warehouse.layout import Warehouse
+from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING
+from slotmetrics.warehouse.commits import Commit
+from slotmetrics.warehouse.layout import FACTS_PER_BUCKET, Warehouse
+from slotmetrics.warehouse.ledger import enter_responses
 
 
 def recreate_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = False) -> None:
-    """Drop the fact table's content and fill it with ``facts``, stored by day. New ids continue above theirs."""
-    rows = with_day(latest_per_key(facts) if one_row_per_key else facts)
-    warehouse.facts.overwrite(rows, last_id=_last_id(facts), one_row_per_key=one_row_per_key)
+    """Drop the live facts and store ``facts`` in their place, by day. New ids continue above all that are stored.
+
+    The archive stays. The ledger is emptied, so the next load applies all answers again.
+    """
+    commit, (last_id, buckets) = Commit(warehouse), _survey(facts)
+    retired_days = {day for table in warehouse.retired_facts for day in table.partitions()}
+    if retired_days:
+        commit.mark(last_id=max(last_id, commit.last_id))
+    else:
+        commit.mark(last_id=last_id, buckets=warehouse.buckets or max(buckets, commit.base.buckets))
+    live = commit.replace_live(commit.base.folders, with_day(latest_per_key(facts) if one_row_per_key else facts))
+    unfolded = {day for day in live.partitions if not one_row_per_key or day in retired_days}
+    commit.mark(unfolded_days=sorted(unfolded | retired_days.intersection(commit.unfolded_days)), replayed_id=None)
+    commit.replace_pinned(warehouse.ledger, warehouse.ledger.partitions(), None)
+    commit.publish()
 
 
 def start_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = True) -> None:
@@ -33,68 +53,102 @@ def start_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bo
         recreate_fact_table(warehouse, facts, one_row_per_key)
 
 
+def load_responses(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    seed: DataFrame | None = None,
+    source: str = LANDED_SOURCE,
+    fields: Fields = None,
+) -> None:
+    """Merge the answers that were never loaded into the facts, quarantine what is unusable, and record the runs."""
+    commit = Commit(warehouse)
+    upsert_items(commit, _new_items(commit, responses, source, fields), seed)
+    commit.publish()
+
+
+def append_responses(warehouse: Warehouse, responses: DataFrame, fields: Fields = None) -> None:
+    """Add a fact for each item of the answers that were never loaded, even if its day and slot are stored."""
+    commit = Commit(warehouse)
+    if (items := _new_items(commit, responses, LANDED_SOURCE, fields)) is not None:
+        batch, last_id = stamp_rows(items, commit.last_id)
+        commit.add_facts(batch)
+        commit.mark(last_id=last_id)
+        if warehouse.summary.exists():
+            commit.log_changes(batch.limit(0), batch)
+    commit.publish()
+
+
 def admit_responses(
     warehouse: Warehouse, responses: DataFrame, source: str = LANDED_SOURCE, fields: Fields = None
 ) -> DataFrame:
-    """Decode responses once, quarantine what cannot be stored, and return the accepted items."""
+    """Decode responses once, quarantine what cannot be stored, record their runs, and return the accepted items."""
     body_if_needed = F.when(F.col("status") == "malformed", F.col("body"))
     decoded = without_copies(decode_responses(responses, fields).withColumn("body", body_if_needed))
     judged = materialize(judge_items(decoded, keep_empty=True)).withColumn("source", F.lit(source))
     warehouse.quarantine.append_new(quarantine_rows(judged), ITEM_KEY)
     warehouse.quarantine.compact(FOLDERS_BEFORE_COMPACTING)
-    return judged.where(is_accepted())
-
-
-def load_responses(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    seed: DataFrame | None = None,
-    source: str = LANDED_SOURCE,
-    fields: Fields = None,
-) -> None:
-    """The whole load: quarantine what is unusable, merge the rest into the fact table, and record the runs."""
-    upsert_items(warehouse, admit_responses(warehouse, responses, source, fields), seed)
     record_runs(warehouse, responses, source)
+    return judged.where(is_accepted())
 
 
-def upsert_items(warehouse: Warehouse, items: DataFrame, seed: DataFrame | None = None) -> None:
-    """Merge items into the fact table, leaving one row per day and slot. Only days that change are rewritten.
+def upsert_items(commit: Commit, items: DataFrame | None, seed: DataFrame | None = None) -> None:
+    """Merge any items into the facts, live or archived, leaving one row per day and slot.
 
-    A table that does not exist yet starts from ``seed`` in the same write. If a restore or an append has left
-    repeated keys, they are folded too, on whichever days they lie.
+    Only the days that change are rewritten, or in a bucketed table only their changing buckets. A table that does not
+    exist yet starts from ``seed`` in the same write. Repeated keys that a restore or an append has left are folded too.
     """
-    table, base = warehouse.facts, warehouse.facts.version()
-    if base.number == 0 and seed is not None:
-        days, last_id, stored = [], _last_id(seed), table.read([], base).unionByName(seed, allowMissingColumns=True)
+    warehouse, batch = commit.warehouse, commit.live_facts([])
+    if commit.base.number == 0 and seed is not None:
+        last_id, buckets = _survey(seed)
+        commit.mark(buckets=warehouse.buckets or buckets)
+        parts, stored = [], batch.unionByName(seed, allowMissingColumns=True)
     else:
-        suspects = table.partitions_of(items) if base.marks.get("one_row_per_key") else None
-        days = table.partitions_of(changing_keys(table.read(suspects, base), items))
-        if not days and base.marks.get("one_row_per_key"):
+        parts, last_id = _changing_parts(commit, items), commit.last_id
+        if not parts:
+            commit.mark(unfolded_days=[])
             return
-        last_id, stored = base.marks.get("last_id", 0), table.read(days, base)
-        items = items.where(F.col("day").cast("string").isin(days))
-    batch, last_id = stamp_rows(items, last_id)
-    table.replace(base, days, merge_facts(stored, batch), last_id=last_id, one_row_per_key=True)
+        stored = commit.all_facts(parts)
+        items = None if items is None else items.where(warehouse.facts.lies_in(parts, commit.base.buckets))
+
+    if items is not None:
+        batch, last_id = stamp_rows(items, last_id)
+    commit.replace_facts(parts, merge_facts(stored, batch))
+    commit.mark(last_id=last_id, unfolded_days=[])
+    if parts and not commit.unfolded_days and warehouse.summary.exists():
+        replaced = join_lookup(stored, batch.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi")
+        commit.log_changes(replaced, merge_facts(replaced, batch))
 
 
-def append_items(warehouse: Warehouse, items: DataFrame) -> None:
-    """Add a fact for each item, even if its day and slot are stored. No item is ever added twice."""
-    base = warehouse.facts.version()
-    batch, last_id = stamp_rows(items, base.marks.get("last_id", 0))
-    warehouse.facts.append_new(batch, ITEM_KEY, base, last_id=last_id, one_row_per_key=False)
+def fold_facts(warehouse: Warehouse) -> None:
+    """Fold the repeated writes of each day and slot: the first by id gives ``id`` and ``create_time``, the last the rest.
+
+    Only parts with repeats are rewritten, unless the days have outgrown their buckets or the warehouse names
+    another number of them. Then all facts are dealt out anew.
+    """
+    commit = Commit(warehouse)
+    buckets = warehouse.buckets or max(_survey(commit.live_facts())[1], commit.base.buckets)
+    if buckets == commit.base.buckets:
+        writes = commit.all_facts(commit.unfolded_days).groupBy("day", *FACT_KEY).count()
+        parts = commit.parts_of(writes.where(F.col("count") > 1))
+    else:
+        parts = {day for table in (warehouse.facts, *warehouse.retired_facts) for day in table.partitions()}
+    commit.mark(buckets=buckets, unfolded_days=[])
+    if parts:
+        commit.replace_facts(parts, with_day(latest_per_key(commit.all_facts(parts), *ORIGIN, "rival")))
+    commit.publish()
 
 
 def append_missing_writes(warehouse: Warehouse, journal: DataFrame) -> None:
-    """Add, unchanged, the journal's facts whose ids the table lacks.
+    """Add, unchanged, the journal's facts whose ids the warehouse lacks.
 
     The table remembers how far the journal was replayed, so writes that have since been folded do not return.
     """
-    base, newest = warehouse.facts.version(), _last_id(journal)
-    if "replayed_id" in base.marks:
-        journal = journal.where(F.col("id") > base.marks["replayed_id"])
-    missing = with_day(journal.join(warehouse.facts.read(version=base), "id", "left_anti"))
-    marks = {name: max(newest, base.marks.get(name, newest)) for name in ("last_id", "replayed_id")}
-    warehouse.facts.replace(base, [], missing, one_row_per_key=False, **marks)
+    commit, (newest, _) = Commit(warehouse), _survey(journal)
+    if (replayed_id := commit.base.marks.get("replayed_id")) is not None:
+        journal, newest = journal.where(F.col("id") > replayed_id), max(newest, replayed_id)
+    commit.add_facts(materialize(with_day(journal.join(commit.all_facts(), "id", "left_anti"))))
+    commit.mark(last_id=max(newest, commit.last_id), replayed_id=newest)
+    commit.publish()
 
 
 def replay_items(warehouse: Warehouse) -> DataFrame:
@@ -103,10 +157,11 @@ def replay_items(warehouse: Warehouse) -> DataFrame:
     That is ``rejected``, ``stored``, or ``superseded`` by a later write. The quarantine keeps all its rows.
     """
     items = materialize(repair_items(warehouse.quarantine.read()).drop("content", "item"))
-    usable = items.where("is_usable")
-    upsert_items(warehouse, usable)
+    usable, commit = items.where("is_usable"), Commit(warehouse)
+    upsert_items(commit, usable)
+    commit.publish()
 
-    facts = warehouse.facts.read(warehouse.facts.partitions_of(usable))
+    facts = Commit(warehouse).all_facts(commit.parts_of(usable))
     winners = facts.select(*FACT_KEY, F.struct(*ITEM_KEY).alias("winner"), F.col("revenue").alias("table_revenue"))
     outcome = F.when(~F.col("is_usable"), "rejected").when(F.struct(*ITEM_KEY) == F.col("winner"), "stored")
     outcomes = salted_join(items, winners, FACT_KEY, "left").select(
@@ -123,36 +178,34 @@ def replay_items(warehouse: Warehouse) -> DataFrame:
 def record_runs(warehouse: Warehouse, responses: DataFrame, source: str = LANDED_SOURCE) -> None:
     """Keep one status record per run, and correct it when more of the run's answers come.
 
-    A narrow log of answers lets each count once, whichever load brings it. The warehouse's own runs finish at
-    the time they were given, so that no record depends on the clock.
+    Only the dates on which these runs started are opened, and only those with a new answer are rewritten.
     """
-    finished = F.col("started" if source == CYCLE_SOURCE else "landed_at").alias("finished")
-    answers = without_copies(responses.select(*RESPONSE_KEY, "account_id", "started", finished, "error"))
-    answers = answers.withColumns({"source": F.lit(source), "run_date": F.col("started").cast("date")})
-    log = warehouse.answer_log
-    has_earlier_answers = log.exists()
-    log.append_new(answers, RESPONSE_KEY)
-    if has_earlier_answers:
-        log.compact(FOLDERS_BEFORE_COMPACTING)
-        answers = _rows_of_runs(log, materialize(answers.select("run_id").distinct()))
-    extra = F.min("source").alias("source"), F.max("finished").alias("finished"), F.min("run_date").alias("run_date")
-    records = run_records(answers, *extra)
-
-    runs, base, dates = warehouse.runs, warehouse.runs.version(), []
-    if base.folders:
-        records = materialize(records)
-        changed = materialize(records.subtract(_rows_of_runs(runs, records)))
-        dates = runs.partitions_of(changed.union(_rows_of_runs(runs, changed)))
-        records = runs.read(dates, base).join(changed, "run_id", "left_anti").union(changed)
-    runs.replace(base, dates, records)
-
-
-def _rows_of_runs(table: StoredTable, runs: DataFrame) -> DataFrame:
-    """A table's rows for some runs. Ids rise with time, so their range lets the scan skip older files."""
-    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
-    in_range = table.read().where(F.col("run_id").between(F.lit(first), F.lit(last)))
-    return join_lookup(in_range, runs.select("run_id"), ["run_id"], "left_semi")
-
-
-def _last_id(facts: DataFrame) -> int:
-    return facts.agg(F.max("id")).first()[0] or 0
+    runs, base = warehouse.runs, warehouse.runs.version()
+    if not base.folders:
+        runs.replace(base, [], run_records(responses, source))
+        return
+    stored = runs.read(runs.partitions_of(responses.select(run_date())), base)
+    records = materialize(run_records(responses, source, stored))
+    if dates := runs.partitions_of(records.where("has_grown")):
+        runs.replace(base, dates, records.where(runs.lies_in(dates)))
+
+
+def _new_items(commit: Commit, responses: DataFrame, source: str, fields: Fields) -> DataFrame | None:
+    new = enter_responses(commit, responses, source)
+    return None if new is None else admit_responses(commit.warehouse, new, source, fields)
+
+
+def _changing_parts(commit: Commit, items: DataFrame | None) -> list[str]:
+    """The parts in which merging would add, restate or fold a key."""
+    suspects = commit.unfolded_days + ([] if items is None else commit.parts_of(items))
+    if not suspects:
+        return []
+    stored = commit.all_facts(suspects)
+    return commit.parts_of(changing_keys(stored, stored.limit(0) if items is None else items))
+
+
+def _survey(facts: DataFrame) -> tuple[int, int]:
+    """The greatest id, and the buckets that the largest day needs. A power of two seldom has to be raised."""
+    days = facts.groupBy("ds").agg(F.max("id").alias("id"), F.count("*").alias("facts"))
+    last_id, largest = days.agg(F.max("id"), F.max("facts")).first()
+    return last_id or 0, 1 << (math.ceil((largest or 1) / FACTS_PER_BUCKET) - 1).bit_length()

@@ -13,12 +13,13 @@ from slotmetrics.labels import Labels
 from slotmetrics.operators.backups import Backup
 from slotmetrics.operators.facts import report_start, with_numbers
 from slotmetrics.operators.publishers import PublisherRules
-from slotmetrics.operators.report import full_report, publisher_summary, subtotal_rows, summary_rows
+from slotmetrics.operators.report import full_report, subtotal_rows, summary_rows
+from slotmetrics.operators.subtotals import add_sums, uncut_sums
 from slotmetrics.schemas import FACT_COLUMNS
-from slotmetrics.sources.catalog import sync_catalog_table
 from slotmetrics.sources.exports import export_report
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import NULL_PARTITION
+from slotmetrics.warehouse.commits import Commit
 from slotmetrics.warehouse.layout import Warehouse
 
 
@@ -44,23 +45,46 @@ def publish_report(warehouse: Warehouse, rules: PublisherRules, as_of: date, lab
     return report
 
 
+def sql_name(warehouse: Warehouse, name: str | None = None) -> str:
+    """The given name for the facts in SQL, else one that they have already, else one made from their location."""
+    return name or min(warehouse.facts.sql_names(), default=f"facts_{sha256(warehouse.location.encode()).hexdigest()[:16]}")
+
+
 def publish_for_sql(warehouse: Warehouse, name: str | None = None) -> DataFrame:
-    """Show the stored facts in Spark's catalog, and read them from there. By default the location gives the name."""
-    name = name or f"facts_{sha256(warehouse.location.encode()).hexdigest()[:16]}"
-    sync_catalog_table(warehouse.facts, name)
+    """Give the live facts a name in Spark's catalog that every later commit keeps current, and read them by it."""
+    name = sql_name(warehouse, name)
+    warehouse.facts.add_sql_name(name)
     return warehouse.spark.table(name).select(*FACT_COLUMNS, "day")
 
 
 def restate_days(warehouse: Warehouse, rules: PublisherRules) -> None:
-    """Bring the stored subtotals up to date, recomputing only the days whose facts have changed.
+    """Bring the stored subtotals of the live facts up to date, rewriting only the days that change.
 
-    The summary remembers which version of the facts it shows, so it catches up after a stop, and after
-    changes by any other job. A change of rules reaches a day when that day is next restated.
+    A load logs the rows that it takes away and adds. These are taken off and added to the uncut sums, so no fact
+    is read. Days that changed in any other way, as by a restore or a fold, are summed anew, and so are all days
+    under new rules. The summary remembers which version of the facts it shows, so it catches up after a stop.
     """
-    summary, facts = warehouse.summary.version(), warehouse.facts.version()
-    if days := warehouse.facts.changed_since(summary.marks.get("facts_version", 0)):
-        subtotals = publisher_summary(warehouse.facts.read(set(days) - {NULL_PARTITION}, facts), rules, "slot_count")
-        warehouse.summary.replace(summary, days, subtotals, facts_version=facts.number)
+    table, log = warehouse.summary, warehouse.fact_changes
+    summary, facts = table.version(), warehouse.facts.version()
+    marks = {"facts_version": facts.number, "rules": rules.digest()}
+    if summary.marks == marks:
+        return
+    changes = log.version_with(facts)
+    if summary.marks.get("rules") == marks["rules"]:
+        commits = range(summary.marks["facts_version"] + 1, facts.number + 1)
+        logged = [number for number in commits if str(number) in changes.folders]
+        others = (warehouse.facts.changed_since(number - 1, number) for number in commits if number not in logged)
+        stale = set().union(*others)
+    else:
+        logged, stale = [], {*facts.partitions, *summary.partitions}
+
+    live_days, corrected = set(facts.partitions) - {NULL_PARTITION}, []
+    sums = uncut_sums(warehouse.facts.read(stale & live_days, facts), rules)
+    if logged:
+        changed_rows = log.read(map(str, logged), changes).where(table.lies_in(live_days - stale))
+        corrections = materialize(uncut_sums(changed_rows, rules))
+        sums, corrected = sums.union(corrections), table.partitions_of(corrections)
+    table.replace(summary, stale.union(corrected), add_sums(table.read(corrected, summary), sums), **marks)
 
 
 def admit_backup(warehouse: Warehouse, backup: Backup) -> DataFrame:
@@ -72,21 +96,30 @@ def admit_backup(warehouse: Warehouse, backup: Backup) -> DataFrame:
 def archive_days(warehouse: Warehouse, as_of: date) -> None:
     """Move days that no report on or after ``as_of`` shows, and facts without a day, out of the fact table.
 
-    Rows leave the table only after they are safe elsewhere, and copying them again adds nothing.
+    They leave and arrive in one commit, so at no time is a fact in both places or in neither.
     """
-    base, first_day = warehouse.facts.version(), report_start(as_of).isoformat()
-    old_days = [day for day in _stored_days(warehouse) if day < first_day]
-    warehouse.archived_facts.append_new(warehouse.facts.read(old_days, base), FACT_COLUMNS)
-    warehouse.undated_facts.append_new(warehouse.facts.read([NULL_PARTITION], base), FACT_COLUMNS)
-    warehouse.facts.replace(base, [*old_days, NULL_PARTITION], rows=None)
+    commit, first_day = Commit(warehouse), report_start(as_of).isoformat()
+    days = set(commit.base.partitions)
+    old_days = {day for day in days - {NULL_PARTITION} if day < first_day}
+    for table, moved in (warehouse.archived_facts, old_days), (warehouse.undated_facts, days & {NULL_PARTITION}):
+        if moved:
+            commit.replace_pinned(table, [], commit.live_facts(moved))
+            commit.replace_live(moved, None)
+    commit.publish()
+
+
+def whole_history(warehouse: Warehouse) -> DataFrame:
+    """Every fact of one commit, with its ``destination``: ``live``, ``archive`` or ``quarantine``."""
+    version = warehouse.facts.version()
+    retired = (table.read(version=table.version_with(version)) for table in warehouse.retired_facts)
+    tables = zip(("live", "archive", "quarantine"), (warehouse.facts.read(version=version), *retired))
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("destination"), *FACT_COLUMNS) for name, rows in tables))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """What the live, archive and quarantine tables hold, per stored date."""
-    tables = {"live": warehouse.facts, "archive": warehouse.archived_facts, "quarantine": warehouse.undated_facts}
-    labelled = (table.read().withColumn("destination", F.lit(name)) for name, table in tables.items())
     return (
-        with_numbers(reduce(DataFrame.unionByName, labelled))
+        with_numbers(whole_history(warehouse))
         .groupBy("destination", "ds")
         .agg(
             F.count("*").alias("fact_count"),

@@ -1,10 +1,12 @@
 import os
+from collections import defaultdict
 from contextlib import contextmanager
 
 import pytest
 
 from slotmetrics.session import build_session
 from slotmetrics.sources import storage
+from slotmetrics.sources.tables import StoredTable
 from slotmetrics.warehouse.layout import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -85,6 +87,21 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """For each stored table, by name, the partition folders that have been read."""
+    folders, read = defaultdict(set), StoredTable.read
+
+    def recording(table, parts=None, version=None):
+        parts = None if parts is None else list(parts)
+        listed = (version or table.version()).folders_of(parts)
+        folders[os.path.basename(table.location)].update(folder.split("/", 2)[-1] for folder in listed)
+        return read(table, parts, version)
+
+    monkeypatch.setattr(StoredTable, "read", recording)
+    return folders
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Within the block, make a job die just before, or ``after``, it publishes the given version of a table."""

@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 from datetime import time
 from email.message import Message
+from itertools import pairwise
 from pathlib import Path
 from time import monotonic, sleep
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slotmetrics.plans import ingest
 from slotmetrics.sources.exports import current_export
-from slotmetrics.sources.upstream import cookie_from_environment, http_transport, live_upstream
+from slotmetrics.sources.upstream import Retries, cookie_from_environment, http_transport, live_upstream
 from tests.builders import RULES, STARTED, fact, frame
 from tests.comparing import rows
 
@@ -42,7 +43,7 @@ def service(sent):
         fields = {"ds": request["ds"].replace("-", ""), "pid": request["pid"], "effectClk": account_id}
         return json.dumps({"data": {"clickMonitorParamList": [fields]}})
 
-    return live_upstream(transport, connections=2)
+    return live_upstream(transport, connections=2, retries=Retries(attempts=1))
 
 
 def test_every_entry_is_sent_once_and_a_failure_stops_no_other(spark, data, warehouse, service, sent):
@@ -90,6 +91,43 @@ def test_tasks_follow_the_number_of_requests_and_keep_to_the_rate(spark):
     assert len(times) == 40 and max(times) - min(times) >= 1.7
 
 
+def test_a_request_is_tried_again_with_growing_waits_and_lands_once(spark, data, warehouse, tmp_path):
+    def transport(_, payload):
+        log = tmp_path / json.loads(payload)["pid"]
+        with log.open("a") as attempts:
+            attempts.write(f"{monotonic()}\n")
+        if log.name == "down" or (log.name == "shaky" and len(log.read_text().split()) < 3):
+            raise TimeoutError(f"attempt {len(log.read_text().split())}")
+        return "{}"
+
+    folder = data(slots=[(1, 0, "down"), (1, 1, "shaky"), (1, 2, "sound")])
+    upstream = live_upstream(transport, retries=Retries(attempts=4, first_wait=0.2))
+    for _ in range(2):
+        landed = ingest.daily_fetch(spark, folder, upstream=upstream, warehouse=warehouse.location)
+        assert rows(landed, "slot_pos", "body", "error") == [(0, None, "attempt 4"), (1, "{}", None), (2, "{}", None)]
+    down, shaky, sound = (list(map(float, (tmp_path / pid).read_text().split())) for pid in ("down", "shaky", "sound"))
+    assert (len(down), len(shaky), len(sound)) == (4, 3, 1)
+    assert all(later - earlier >= least for (earlier, later), least in zip(pairwise(down), (0.1, 0.2, 0.4)))
+
+
+@pytest.mark.parametrize(
+    "hints, attempts, answer",
+    [({"is_final": True}, 1, (None, "busy")), ({"body": "<html>", "retry_after": 3600}, 3, ("<html>", None))],
+)
+def test_a_failure_can_rule_out_further_attempts_or_bring_a_body(spark, sent, hints, attempts, answer):
+    def transport(*_):
+        with sent.open("a") as log:
+            log.write(f"{monotonic()}\n")
+        failure = ConnectionError("busy")
+        vars(failure).update(hints)
+        raise failure
+
+    request = frame(spark, [(1, 0, 1, "{}")], "run_id bigint, slot_pos int, account_id bigint, payload string")
+    assert rows(live_upstream(transport, retries=Retries(3, 0, 0.2))(request), "body", "error") == [answer]
+    times = list(map(float, sent.read_text().split()))
+    assert len(times) == attempts and all(0.2 <= later - earlier < 60 for earlier, later in pairwise(times))
+
+
 def test_another_look_back_is_not_mistaken_for_a_repeat(spark, data, warehouse):
     folder = data(slots=SLOTS)
     ingest.daily_fetch(spark, folder, warehouse=warehouse.location)
@@ -128,12 +166,24 @@ def test_backfill_asks_only_for_what_is_missing(spark, data, warehouse, service,
 def test_http_transport_posts_json_and_keeps_the_cookie_out_of_the_answer(monkeypatch):
     def echo(request, timeout):
         text = f"{request.get_method()} {request.data.decode()} {request.get_header('Cookie')} {timeout}"
-        raise urllib.error.HTTPError(request.full_url, 502, "Bad Gateway", Message(), io.BytesIO(text.encode()))
+        raise urllib.error.HTTPError(request.full_url, 403, "Forbidden", Message(), io.BytesIO(text.encode()))
 
     monkeypatch.setattr(urllib.request, "urlopen", echo)
     assert http_transport("https://reports.example", lambda _: COOKIE, 5)(1, "{}") == "POST {} [redacted] 5"
 
 
+def test_http_transport_asks_for_another_attempt_while_the_service_is_busy(monkeypatch):
+    def refuse(request, timeout):
+        headers = Message()
+        headers["Retry-After"] = "7"
+        raise urllib.error.HTTPError(request.full_url, 502, "Bad Gateway", headers, io.BytesIO(COOKIE.encode()))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    with pytest.raises(ConnectionError) as raised:
+        http_transport("https://reports.example", lambda _: COOKIE)(1, "{}")
+    assert vars(raised.value) == {"body": "[redacted]", "retry_after": 7}
+
+
 @pytest.mark.parametrize("failure", [OSError, ValueError])
 def test_http_transport_keeps_the_cookie_out_of_errors(monkeypatch, failure):
     def refuse(request, timeout):

@@ -56,7 +56,7 @@ def test_upsert_keeps_first_ids_takes_last_values_and_can_be_repeated(spark, fol
 
 
 def test_upsert_survives_a_stop_before_each_of_its_steps(spark, folder, warehouse, stop_at):
-    for step in [("quarantine", 1), ("facts", 1), ("answer_log", 1), ("runs", 1)]:
+    for step in [("quarantine", 1), ("runs", 1), ("ledger", 1), ("facts", 1)]:
         with stop_at(*step):
             ingest.daily_ingest_upsert(spark, folder, warehouse=warehouse.location)
     ingest.daily_ingest_upsert(spark, folder, warehouse=warehouse.location)

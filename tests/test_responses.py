@@ -5,7 +5,7 @@ import random
 
 from slotmetrics.analytics.loads import response_statuses, verdicts
 from slotmetrics.functions.bodies import ITEM_FIELDS, ITEM_LIST, field_types, item_shapes, parse_response
-from slotmetrics.operators.runs import run_records
+from slotmetrics.operators.runs import run_records, run_statuses
 from slotmetrics.schemas import RESPONSES
 from tests.builders import body, frame, item, response
 from tests.comparing import evaluate, rows
@@ -126,7 +126,7 @@ def test_field_types_tell_strings_from_what_they_look_like(spark):
 def test_only_a_transport_error_fails_a_run(spark):
     expired = response(1, 0, body(error_code="user_not_login"))
     landed = [expired, expired, response(2, 5, None, "refused"), response(2, 3, body(), "timeout"), response(2, 0, "")]
-    assert rows(run_records(frame(spark, landed, RESPONSES))) == [
+    assert rows(run_statuses(run_records(frame(spark, landed, RESPONSES))).drop("source", "finished")) == [
         (1, 1, "2025-04-14 12:15:00", 1, "ok"),
         (2, 1, "2025-04-14 12:15:00", 3, "failed: timeout"),
     ]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from slotmetrics.plans import maintenance
 from slotmetrics.schemas import FACTS
 from slotmetrics.sources import database, storage
-from slotmetrics.sources.catalog import sync_catalog_table
 from slotmetrics.sources.exports import current_export, read_backup_files
 from slotmetrics.sources.tables import NULL_PARTITION
 from tests.awkward import NAMES
@@ -159,11 +158,10 @@ def test_a_database_shows_no_credentials_and_takes_no_sql_as_its_table():
 
 def test_a_catalog_table_follows_the_stored_table_and_removes_no_file(spark, table, warehouse):
     earlier = table.read()
-    sync_catalog_table(table, "example")
+    table.add_sql_name("example")
     assert rows(spark.table("example"), "key", "value", "day") == rows(earlier)
     table.overwrite(frame(spark, [(9, "z", MONDAY)], SCHEMA))
-    sync_catalog_table(table, "example")
     assert rows(spark.sql("SELECT key, day FROM example")) == [(9, MONDAY)]
     assert earlier.count() == 3
     with pytest.raises(ValueError, match="exists"):
-        sync_catalog_table(warehouse.facts, "example")
+        warehouse.facts.add_sql_name("example")
