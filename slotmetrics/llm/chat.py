@@ -134,7 +134,8 @@ def _sections(turns: DataFrame, tokenizer: Broadcast, layout: ChatFormat) -> Dat
     numbered = numbered.withColumns({"is_system": is_system, "block": F.floor(position / size)})
 
     block = F.when(F.col("is_system"), _SYSTEM_BLOCK).otherwise(F.col("block")).alias("block")
-    bounds = _section_bounds(numbered, tokenizer, layout).select(F.struct("conv_id", "block").alias("place"), start, end)
+    bounds = _section_bounds(numbered, tokenizer, layout)
+    bounds = bounds.select(F.struct("conv_id", "block").alias("place"), start, end)
     long = join_lookup(numbered.withColumn("place", F.struct("conv_id", block)), bounds, ["place"])
     long = long.where(F.col("is_system") | position.between(start - layout.history_turns, end - 1))
     long = long.select(*turns.columns, start, position < start, end == F.col("length"))

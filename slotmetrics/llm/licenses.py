@@ -199,7 +199,9 @@ def _without_outdone(matches: DataFrame) -> DataFrame:
     )
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], least_ratio: float) -> tuple[DataFrame, list[int]]:
+def _prepare(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], least_ratio: float
+) -> tuple[DataFrame, list[int]]:
     """The templates with their hashed bigrams, their ``keys`` and their size bounds; and the keys of them all.
 
     A match shares at ``least`` so many bigrams, and what lies between its outer stretches is shorter than ``reach``.
@@ -209,16 +211,17 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], least_ra
     given = F.col("col")[1]
     words = _normalised_words(F.regexp_replace(given, _COPYRIGHT_LINE, " "))
     phrases = F.regexp_extract_all(given, F.lit(f"(?s){_ESSENTIAL}"))
-    listed = _literal_rows(spark, list(templates), "array<string>").select(
-        F.col("col")[0],
-        _each_bigram(words, lambda first, second: F.array(first, second)),
-        _bigram_hashes(words),
-        F.flatten(F.transform(phrases, lambda phrase: _bigram_hashes(_normalised_words(phrase)))),
-    ).collect()
-
-    uses = Counter(bigram for _, _, bigrams, _ in listed for bigram in set(bigrams))
+    parsed = _literal_rows(spark, list(templates), "array<string>").select(
+        F.col("col")[0].alias("license"),
+        _each_bigram(words, lambda first, second: F.array(first, second)).alias("pairs"),
+        _bigram_hashes(words).alias("bigrams"),
+        F.flatten(F.transform(phrases, lambda phrase: _bigram_hashes(_normalised_words(phrase)))).alias("essential"),
+    )
+    listed = [template for template in parsed.collect() if template.bigrams]
+
+    uses = Counter(bigram for template in listed for bigram in set(template.bigrams))
     prepared = []
-    for license, pairs, bigrams, essential in (row for row in listed if row[2]):
+    for license, pairs, bigrams, essential in listed:
         commonness = {bigram: _commonness(pair, uses[bigram]) for pair, bigram in zip(pairs, bigrams)}
         wording = sorted(commonness, key=commonness.get)
         least = math.ceil(len(wording) * least_ratio)
@@ -228,7 +231,8 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], least_ra
 
     hashes = ", ".join(f"{name}: array<bigint>" for name in ("wording", "essential", "keys"))
     known = _literal_rows(spark, prepared, f"struct<license: string, {hashes}, least: int, reach: int>")
-    return known.select(F.col("pos").alias("template"), "col.*"), sorted({key for row in prepared for key in row["keys"]})
+    all_keys = sorted({key for template in prepared for key in template["keys"]})
+    return known.select(F.col("pos").alias("template"), "col.*"), all_keys
 
 
 def _commonness(words: list[str], templates: int) -> tuple[int, int, int]:

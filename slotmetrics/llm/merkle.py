@@ -92,8 +92,9 @@ def compare_trees(old: Column, new: Column) -> Column:
 def compare_texts(rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
     """Replace a text by its root, and each of the ``others`` by its own ``root`` and its ``edits`` from that text."""
     trees = rows.withColumns({name: merkle_tree(F.col(name)) for name in (text, *others)})
-    compared = {name: record(root=F.col(name)["root"], edits=compare_trees(F.col(text), F.col(name))) for name in others}
-    return trees.withColumns(compared | {text: F.col(text)["root"]})
+    own, compared = F.col(text), {name: F.col(name) for name in others}
+    compared = {name: record(root=tree["root"], edits=compare_trees(own, tree)) for name, tree in compared.items()}
+    return trees.withColumns(compared | {text: own["root"]})
 
 
 def _build(text: bytes) -> _Tree:

@@ -161,11 +161,12 @@ def _is_within_cutoff() -> Column:
 
 
 def _corrections(drawn: DataFrame, plans: DataFrame) -> DataFrame:
-    """The groups that bring a source nearer than its cutoff, each with its ``count`` and the ``change`` in rows taken."""
+    """Groups that bring a source nearer than its cutoff, with their ``count`` and the ``change`` in rows taken."""
     size, count, change = F.col("size"), F.col("count"), F.col("change")
     planned = look_up(drawn, F.col("source"), plans.select("source", F.struct("cutoff", "left")), "plan")
     groups = planned.where((F.col("plan.left") > _NEAR_ENOUGH) & (size > 0)).groupBy(*_GROUP, "plan").count()
-    groups = materialize(groups.select(*_GROUP, count, "plan.left", (count * _is_within_cutoff().cast("int")).alias("paid")))
+    paid = F.when(_is_within_cutoff(), count).otherwise(0).alias("paid")
+    groups = materialize(groups.select(*_GROUP, count, "plan.left", paid))
     fillers = _walk(groups.withColumn("offered", count - F.col("paid")))
 
     totals = (F.max(name).alias(name) for name in ("count", "left", "paid", "change"))
@@ -206,8 +207,9 @@ def _walk(groups: DataFrame) -> DataFrame:
         unfinished = done.where((F.col("keys") == KEYS_PER_PASS) & (F.col("walked.left") >= 1))
         if unfinished.isEmpty():
             return reduce(DataFrame.union, passes)
-        pending = look_up(groups, F.col("source"), unfinished.select("source", F.struct("walked.left", "tried")), "state")
-        pending = pending.where(place > F.col("state.tried")).withColumn("left", F.col("state.left"))
+        states = unfinished.select("source", F.struct("walked.left", "tried"))
+        pending = look_up(groups, F.col("source"), states, "state").where(place > F.col("state.tried"))
+        pending = pending.withColumn("left", F.col("state.left"))
 
 
 def _with_verdicts(rows: DataFrame, corrections: DataFrame) -> DataFrame:

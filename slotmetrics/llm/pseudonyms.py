@@ -75,11 +75,11 @@ def configured_key() -> str:
 def pseudonymise(documents: DataFrame, key: str, text: str = "text", day_first: bool = False) -> DataFrame:
     """Replace personal data in the text, and add as ``pii`` the ``kind``, ``start`` and ``end`` of each value.
 
-    The kinds are ``email``, ``phone``, ``ssn``, ``date``, ``ipv4``, ``ipv6``, ``card`` and ``iban``. The letters of a mail
-    address are exchanged within their script. A number that fails its check is left alone, and in a longer row of
-    four-digit groups a card is sought from each group on. Only a date with a month's name or without leading zeros can
-    change its length. Each layout of a date has one reading: 03/07/1985 begins with its month, unless ``day_first``
-    is set, and 03-07-1985 with its day. So 12-25-1985 is no date, and stays.
+    The kinds are ``email``, ``phone``, ``ssn``, ``date``, ``ipv4``, ``ipv6``, ``card`` and ``iban``. The letters of a
+    mail address are exchanged within their script. A number that fails its check is left alone, and in a longer row
+    of four-digit groups a card is sought from each group on. Only a date with a month's name or without leading zeros
+    can change its length. Each layout of a date has one reading: 03/07/1985 begins with its month, unless
+    ``day_first`` is set, and 03-07-1985 with its day. So 12-25-1985 is no date, and stays.
 
     Offsets count the new text's code points from 0, with the end excluded. A null text stays null and has no values.
     Every row is treated alone, so repeated rows stay repeated. The query plan shows a digest that is as good as the
@@ -127,8 +127,9 @@ def _replacement(text_column: str, key: str, day_first: bool, inverse: bool) ->
         found = F.transform(F.transform(_values_in(match), classified), pseudonym)
         return F.array_prepend(found, record(value=gap, kind=F.lit(None).cast("string")))
 
+    matches = F.regexp_extract_all(text, F.lit(_ANY_VALUE), 0)
+    pieces = F.flatten(F.zip_with(F.split(text, _ANY_VALUE), matches, rewritten))
     # Every value holds a digit or an at sign, which is far quicker to look for.
-    pieces = F.flatten(F.zip_with(F.split(text, _ANY_VALUE), F.regexp_extract_all(text, F.lit(_ANY_VALUE), 0), rewritten))
     return F.when(text.rlike("[0-9@]"), let(pieces, _joined)).otherwise(record(text=text, pii=F.array()))
 
 
@@ -160,7 +161,8 @@ def _cards_apart(groups: Column) -> Column:
 
         return F.split(F.array_join(F.transform(groups, marked), " "), r"\|")
 
-    return let(F.aggregate(F.sequence(F.lit(0), F.size(groups) - 4), F.array().cast("array<int>"), with_card), set_apart)
+    possible_starts = F.sequence(F.lit(0), F.size(groups) - 4)
+    return let(F.aggregate(possible_starts, F.array().cast("array<int>"), with_card), set_apart)
 
 
 def _joined(pieces: Column) -> Column:
@@ -365,7 +367,8 @@ _FORMATS = {
         lambda value: _with_iban_check(value) == value,
     ),
 }
-_NUMBER = "|".join([_DATE_RANGE, _GROUPS, *(_FORMATS[kind].pattern for kind in _FORMATS if kind not in ("email", "ipv6"))])
+_PLAIN_NUMBERS = [form.pattern for kind, form in _FORMATS.items() if kind not in ("email", "ipv6")]
+_NUMBER = "|".join([_DATE_RANGE, _GROUPS, *_PLAIN_NUMBERS])
 # A number must stand alone: it is no part of a word, a decimal fraction or a longer chain of numbers.
 _ANY_VALUE = (
     rf"(?:(?<![\p{{L}}\d._%+-])|(?<={_UNSPACED})(?=[A-Za-z]))(?=[^\s@]{{1,64}}+@){_FORMATS['email'].pattern}"

@@ -93,8 +93,8 @@ def test_windows_fit_keep_the_system_turn_and_repeat_history(spark, tokenizer, m
 @pytest.mark.parametrize("budget", [70, 400, 32_768])
 def test_windows_do_not_depend_on_the_size_of_sections(spark, tokenizer, budget):
     turns = table(spark, dialogue(1, 1030) + dialogue(None, 90)[1:])
-    whole, cut = (rows(format_conversations(turns, tokenizer, ChatFormat(budget, section_turns=size))) for size in (5000, 3))
-    assert cut == whole
+    whole, cut = (format_conversations(turns, tokenizer, ChatFormat(budget, section_turns=size)) for size in (5000, 3))
+    assert rows(cut) == rows(whole)
 
 
 def test_a_long_text_is_counted_exactly(tokenizer):

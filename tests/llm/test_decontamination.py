@@ -78,8 +78,8 @@ def test_many_automata_take_one_pass_over_the_texts(spark):
             reads.add(len(batch))
             yield batch
 
-    table = documents(spark, items)
-    found = find_contamination(table.mapInArrow(counting, table.schema), benchmark(spark, items), Limits(automaton_bytes=200))
+    table = documents(spark, items).mapInArrow(counting, "doc_id bigint, text string")
+    found = find_contamination(table, benchmark(spark, items), Limits(automaton_bytes=200))
     assert rows(found, "doc_id", "items") == [(item_id, [str(item_id)]) for item_id, _ in items]
     assert reads.value == len(items)
 

@@ -114,7 +114,8 @@ def test_learned_languages_are_accepted_and_an_unknown_one_is_rejected(spark, id
 
 
 def test_one_stray_label_does_not_switch_rejection_off(spark):
-    labelled = [(name, prose(seed, 40, name)) for name in ("north", "south") for seed in range(40)] + [("xx", "ok thanks")]
+    labelled = [(name, prose(seed, 40, name)) for name in ("north", "south") for seed in range(40)]
+    labelled.append(("xx", "ok thanks"))
     learned = language.train_language_identifier(frame(spark, labelled, "lang string, text string"))
     found = language.identify_language(documents(spark, [prose(1, 30, "east"), "漢字" * 20, prose(99, 30)]), learned)
     assert by_id(found, "rejected") == {0: True, 1: True, 2: False}

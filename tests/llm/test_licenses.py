@@ -98,8 +98,9 @@ def test_the_shared_words_of_notices_name_no_licence(spark):
 def test_files_of_many_notices_or_paragraphs_are_scanned_whole(spark):
     last = "Licensed under the ISC License"
     texts = ["Released under the MIT License.\n\n" * 3000, "word\n\n" * 20_000, f"{longest_wording('MIT')}\n\n" * 100]
-    found = rows(licenses.find_licenses(documents(spark, [text + last for text in texts])), "license", "doc_id", "start")
-    assert found == [*(("ISC", doc_id, len(text)) for doc_id, text in enumerate(texts)), ("MIT", 0, 0), ("MIT", 2, 0)]
+    found = licenses.find_licenses(documents(spark, [text + last for text in texts]))
+    wanted = [("ISC", doc_id, len(text)) for doc_id, text in enumerate(texts)] + [("MIT", 0, 0), ("MIT", 2, 0)]
+    assert rows(found, "license", "doc_id", "start") == wanted
 
 
 def test_notices_are_located_within_long_texts(spark):

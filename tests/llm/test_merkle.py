@@ -96,7 +96,8 @@ def test_the_root_equals_that_of_a_tree_built_from_known_sentences(spark):
 
 
 def test_each_document_is_compared_with_the_next_despite_null_and_repeated_ids(spark):
-    texts = [(None, "a"), (None, "b"), (0, None), (0, "c"), *((doc_id // 2, f"Same. {doc_id:03}") for doc_id in range(2, 90))]
+    texts = [(None, "a"), (None, "b"), (0, None), (0, "c")]
+    texts += [(number // 2, f"Same. {number:03}") for number in range(2, 90)]
     paired = with_next_text(with_clashing_columns(documents(spark, texts[::-1])))
     following = [text or "" for _, text in texts[1:] + texts[2:3]]
     assert rows(paired) == [(doc_id, text or "", after) for (doc_id, text), after in zip(texts, following)]

@@ -37,8 +37,8 @@ def test_the_selection_equals_a_walk_through_each_sorted_source(spark, many_part
     drawn = [(n, draw.choice(sources), draw.randint(0, 50), draw.uniform(0.1, 5)) for n in range(4000)]
     drawn += [(-n, f"few{n % 20}", int(30 * draw.paretovariate(1)), 1.0) for n in range(1, 200)]
     table = frame(spark, drawn, COLUMNS)
-    mixed = mix(table, mixing.cyclic_weights([1, 2, 3]), share=0.3)
-    by_key = mixed.withColumn("key", -F.log(uniform_draw(F.lit(0), F.col("doc_id"))) / F.col("quality")).where("size > 0")
+    mixed = mix(table, mixing.cyclic_weights([1, 2, 3]), share=0.3).where("size > 0")
+    by_key = mixed.withColumn("key", -F.log(uniform_draw(F.lit(0), F.col("doc_id"))) / F.col("quality"))
     for _, source in groupby(by_key.orderBy("source", "key").collect(), lambda row: row.source):
         source = list(source)
         epochs, remainder = divmod(source[0].target, source[0].source_size)

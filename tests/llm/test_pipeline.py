@@ -43,7 +43,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark, planted):
     assert ITEM not in after[104] and ADDRESS not in after[105]
     mix = corpus_pipeline.mix_sources(spark, docs.withColumns({"size": F.lit("XL"), "Epoch": F.lit("E9")}), planted)
     assert keeps_clashing_columns(mix)
-    assert mix.select("size", "Epoch").distinct().collect() == [("XL", "E9")] and mix.columns[-2:] == ["_size", "_epoch"]
+    assert mix.select("size", "Epoch").distinct().collect() == [("XL", "E9")]
+    assert mix.columns[-2:] == ["_size", "_epoch"]
 
 
 def test_a_very_long_text_is_cleaned_to_its_end(spark, tmp_path):

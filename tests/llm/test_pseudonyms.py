@@ -166,7 +166,8 @@ def test_names_in_any_script_are_exchanged_within_it_and_restored(spark):
 
 
 def test_values_in_a_row_of_numbers_keep_their_pseudonyms(spark):
-    layouts = ["ref 2024 {0}", "5024 {0} 1999", "{0} {1}", "1111 2222 {1} 0001 {0} {2}", "{2}-{3}", "1998 1999 2000 2001 2002"]
+    layouts = ["ref 2024 {0}", "5024 {0} 1999", "{0} {1}", "1111 2222 {1} 0001 {0} {2}", "{2}-{3}"]
+    layouts.append("1998 1999 2000 2001 2002")
     values = ["4111 1111 1111 1111", "2223 0031 2200 3222", "2020-01-01", "2020-12-31"]
     texts = values + [layout.format(*values) for layout in layouts]
     hidden = materialize(pseudonymise(documents(spark, texts), KEY))
@@ -248,6 +249,7 @@ def test_the_job_replaces_all_personal_data_in_sample_documents(spark, medium_da
 def test_the_job_agrees_with_a_plain_detector_and_network(spark, sample, tmp_path):
     draw = random.Random(3)
     texts = [row["text"] for row in sample("documents") if row["text"].isascii()]
-    texts += [f"On {date(1900, 1, 1) + timedelta(draw.randrange(73049))}: {draw.randrange(10**16):016}" for _ in range(500)]
+    days = (date(1900, 1, 1) + timedelta(draw.randrange(73049)) for _ in range(500))
+    texts += [f"On {day}: {draw.randrange(10**16):016}" for day in days]
     found = by_id(pseudonymised_documents(spark, write_corpus(tmp_path, documents=enumerate(texts))), "text")
     assert [text for doc_id, text in enumerate(texts) if found[doc_id] != plain_pseudonymise(text)] == []
