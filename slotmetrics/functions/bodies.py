@@ -2,7 +2,8 @@
 
 A body looks like ``{"info": {"errorCode": ...}, "data": {"clickMonitorParamList": [{...}]}}``.
 ``from_json`` does the parsing. It is more forgiving than a load may be: it ignores text after the
-first value and respells bare numbers. The helpers here prepare the text so that it does neither.
+first value and respells bare numbers, and so does ``try_parse_json``. An ordinary body has neither, which one
+scan shows, and is parsed as it is. For any other, the helpers here prepare the text so that both come out.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -41,6 +42,9 @@ _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})(?=\s
 _ESCAPED_KEY = r"\w*+(?:\\u\w++)++"
 _SECTION_AS_STRING = rf'"(?:info|data|{ITEM_LIST}|{_ESCAPED_KEY})"\s*+:\s*+"'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MAY_REPEAT_SECTION = rf'(?s)"{_ESCAPED_KEY}"\s*+:|"(info|data|{ITEM_LIST})".*"\1"'
+# The body, its data, their list and an item.
+_ORDINARY_DEPTH = 4
 _TYPE_BY_INITIAL = {"_": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
@@ -65,8 +69,11 @@ def parse_response(body: Column, keys: Sequence[str] = tuple(ITEM_FIELDS)) -> Co
     may_hold_numbers = body.rlike(rf'"(?=[^"]*+"\s*+:\s*+[-0-9\[{{])(?:{names}|{_ESCAPED_KEY})"')
 
     def decode(text: Column) -> Column:
-        decoded = F.coalesce(_decode(text, sections), _decode(_last_sections(text), sections)).cast(_RENAMED_BODY)
-        return _keep_if(decoded, lambda it: it.data["items"].isNull() | F.forall(it.data["items"], F.isnotnull))
+        def attempt(earlier: Column, is_first: Column) -> Column:
+            prepared = F.when(is_first, text).when(text.rlike(_MAY_REPEAT_SECTION), _last_sections(text))
+            return F.coalesce(earlier, _decode(prepared, sections).cast(_RENAMED_BODY))
+
+        return F.aggregate(F.lit([True, False]), F.lit(None).cast(_RENAMED_BODY), attempt)
 
     def decode_with_marked_numbers(mark: Column) -> Column:
         quoted = F.concat(F.lit('$1"'), mark, F.lit("<$2>"), mark, F.lit('"'))
@@ -75,7 +82,9 @@ def parse_response(body: Column, keys: Sequence[str] = tuple(ITEM_FIELDS)) -> Co
         return let(decoded, lambda it: F.when(mark.isNull(), it).otherwise(_without_marks(it, mark)))
 
     # Numbers pass the parser as strings, between two copies of a digest that the body itself cannot hold.
-    return let(F.when(may_hold_numbers, F.md5(body)), decode_with_marked_numbers)
+    careful = let(F.when(may_hold_numbers, F.md5(body)), decode_with_marked_numbers)
+    decoded = F.coalesce(_decode_ordinary(body, sections).cast(_RENAMED_BODY), careful)
+    return _keep_if(decoded, lambda it: it.data["items"].isNull() | F.forall(it.data["items"], F.isnotnull))
 
 
 def item_shapes(body: Column) -> Column:
@@ -109,6 +118,17 @@ def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(F.array(value), condition), 0)
 
 
+def _decode_ordinary(body: Column, members: str) -> Column:
+    """Parse a body without bare numbers or anything outside its outer braces. Null for any other, or a broken one."""
+    plain = r'[^"{}\[\]0-9-]++|"(?:[^"\\]++|\\.)*+"'
+    content = f"(?:{plain})*+"
+    for _ in range(_ORDINARY_DEPTH - 1):
+        content = rf"(?:{plain}|[{{\[]{content}[}}\]])*+"
+    is_ordinary = body.rlike(rf"\A\{{{content}\}}[ \t\r\n]*+\z")
+    parsed = F.from_json(body, f"struct<{members}, corrupt: string>", _STRICT)
+    return F.when(is_ordinary, let(parsed, lambda it: F.when(it.corrupt.isNull(), it.dropFields("corrupt"))))
+
+
 def _decode(text: Column, members: str) -> Column:
     """Parse exactly one JSON object.
 
