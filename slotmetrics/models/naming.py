@@ -1,6 +1,7 @@
 """Help with slots whose names match no publisher rule."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +59,11 @@ def discover_keywords(
     propose a word, which rules out placeholders such as ``test``. ``variant_of`` is an existing keyword
     that differs only in case, accents, width or punctuation.
 
-    Rules match anywhere, so any five or more neighbouring letters of a word are a candidate too. A word that is set
-    off in the name, and that several members and ``min_names`` names use, goes before such fragments: ``marrow``
-    and ``sparrow`` are not merged into ``arrow``.
+    Rules match anywhere, so five or more neighbouring letters that ``min_names`` unmatched names share are a candidate
+    too. A word that is set off in the name, and that several members and that many names use, goes before such
+    fragments: ``marrow`` and ``sparrow`` are not merged into ``arrow``.
     """
-    uses = materialize(_word_uses(facts, rules))
+    uses = materialize(_word_uses(facts, rules, min_names))
     words = uses.groupBy("keyword").agg(
         F.avg(F.col("unmatched").cast("int")).alias("precision"),
         F.count_distinct(F.when(F.col("unmatched"), F.col("member_no"))).alias("member_count"),
@@ -89,19 +90,16 @@ def discover_keywords(
     return ranked.select((F.col("pos") + 1).alias("place"), *shown)
 
 
-def _word_uses(facts: DataFrame, rules: PublisherRules) -> DataFrame:
+def _word_uses(facts: DataFrame, rules: PublisherRules, min_names: int) -> DataFrame:
     """One row per slot, name and word or fragment in that name, with the revenue earned under the name."""
-    names = (
-        current_numbers(facts, "slot_name", "revenue")
-        .groupBy("pid", "slot_name")
-        .agg(total(F.col("revenue")).alias("revenue"))
-    )
-    return (
-        with_member_and_site(rules.assign(names))
-        .select("pid", "slot_name", "member_no", "revenue", (F.col("publisher") == rules.other).alias("unmatched"))
-        .withColumn("keyword", F.explode(F.array_union(_words(F.col("slot_name")), _fragments(F.col("slot_name")))))
-        .where(F.col("keyword").rlike(_LETTER))
-    )
+    earned = current_numbers(facts, "slot_name", "revenue").groupBy("pid", "slot_name")
+    slots = with_member_and_site(rules.assign(earned.agg(total(F.col("revenue")).alias("revenue"))))
+    unmatched = (F.col("publisher") == rules.other).alias("unmatched")
+    slots = materialize(slots.select("pid", "slot_name", "member_no", "revenue", unmatched))
+    names = slots.select("slot_name", "unmatched").distinct()
+    words = names.select("slot_name", F.explode(_words(F.col("slot_name"))).alias("keyword"))
+    keywords = words.where(F.col("keyword").rlike(_LETTER)).union(_shared_fragments(names, min_names)).distinct()
+    return join_lookup(slots, keywords, ["slot_name"])
 
 
 def _words(name: Column) -> Column:
@@ -110,14 +108,26 @@ def _words(name: Column) -> Column:
     return F.concat(*(F.regexp_extract_all(name, F.lit(pattern)) for pattern in patterns))
 
 
-def _fragments(name: Column) -> Column:
-    """The prefixes, suffixes and inner substrings of each run of letters, which may be words that nothing parts."""
+def _shared_fragments(names: DataFrame, min_names: int) -> DataFrame:
+    """Each name's runs of letters that ``min_names`` unmatched names hold, which may be words that nothing parts.
+
+    A fragment is lengthened only while it is shared, and then to twice its length, so a few passes reach any length.
+    """
 
-    def prefixes(rest: Column) -> Column:
-        return F.transform(F.sequence(F.lit(_SHORTEST_FRAGMENT), F.length(rest)), lambda length: F.left(rest, length))
+    def shared(fragments: DataFrame) -> DataFrame:
+        users = fragments.where("unmatched").groupBy("keyword").agg(F.count_distinct("slot_name").alias("names"))
+        return join_lookup(fragments, users.where(F.col("names") >= min_names), ["keyword"], "left_semi")
 
     from_each_letter = f"(?=({_LETTER}{{{_SHORTEST_FRAGMENT},{LENGTH_LIMITS['slot_name']}}}))"
-    return F.flatten(F.transform(F.array_distinct(F.regexp_extract_all(name, F.lit(from_each_letter))), prefixes))
+    rests = names.withColumn("rest", F.explode(F.regexp_extract_all("slot_name", F.lit(from_each_letter))))
+    length, found = _SHORTEST_FRAGMENT, []
+    while not found or not rests.isEmpty():
+        rests = materialize(shared(rests.withColumn("keyword", F.left("rest", F.lit(length)))))
+        lengths = F.sequence(F.lit(length), F.least(F.length("rest"), F.lit(2 * length - 1)))
+        found.append(rests.withColumn("keyword", F.explode(F.transform(lengths, lambda size: F.left("rest", size)))))
+        length *= 2
+        rests = rests.where(F.length("rest") >= length)
+    return shared(reduce(DataFrame.unionByName, found).drop("rest").distinct()).select("slot_name", "keyword")
 
 
 def _with_known_spelling(proposals: DataFrame, rules: PublisherRules) -> DataFrame:
