@@ -47,7 +47,7 @@ def run_date() -> Column:
 
 
 def with_bitmap_place(responses: DataFrame, source: str) -> DataFrame:
-    """Add the rest of ``RUN_KEY``, and each response's place in a bitmap of its run: one of the ``bits`` of a ``word``."""
+    """Complete ``RUN_KEY``, and add each response's place in its run's bitmap: one of the ``bits`` of a ``word``."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot_pos").bitwiseAND(63))
     place = F.shiftright("slot_pos", 6).alias("word"), bit.alias("bits")
     return responses.select("*", F.lit(source).alias("source"), run_date(), *place)

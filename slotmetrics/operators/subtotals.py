@@ -16,7 +16,7 @@ from slotmetrics.schemas import COUNT_METRICS, SUMMED_METRICS
 
 
 def uncut_sums(facts: DataFrame, rules: PublisherRules) -> DataFrame:
-    """What dated facts contribute to each subtotal. If they have a column ``is_retracted``, such rows count against it."""
+    """What dated facts contribute to each subtotal. Rows that are marked ``is_retracted`` count against it."""
     return with_numbers(rules.assign(facts)).groupBy(*GROUP).agg(*_contributions("is_retracted" in facts.columns))
 
 

@@ -92,7 +92,7 @@ class StoredTable:
     """A table with a declared schema, optionally partitioned by a date or integer column.
 
     With ``bucket_by``, the mark ``buckets`` divides each partition by a hash of that column, so that a small change
-    rewrites less. Rows that are written are fitted to the schema: further columns are dropped, and missing ones are null.
+    rewrites less. Written rows are fitted to the schema: further columns are dropped, and missing ones are null.
     """
 
     spark: SparkSession
@@ -238,7 +238,8 @@ class StoredTable:
         prefix = f"{self.partition_by}="
 
         def names_in(folder: str, start: str) -> list[str]:
-            return [name for name in storage.list_names(self.spark, f"{self.location}/{folder}") if name.startswith(start)]
+            names = storage.list_names(self.spark, f"{self.location}/{folder}")
+            return [name for name in names if name.startswith(start)]
 
         parts = [name.removeprefix(prefix) for name in names_in(write, prefix)]
         if self.bucket_by and parts and names_in(f"{write}/{prefix}{parts[0]}", _BUCKET):

@@ -101,8 +101,8 @@ def live_upstream(
                         return transport(int(account_id), payload), None
                     except Exception as failure:
                         if wait is None or getattr(failure, "is_final", False):
-                            body = getattr(failure, "body", None)
-                            return (body, None) if isinstance(body, str) else (None, str(failure) or type(failure).__name__)
+                            body, error = getattr(failure, "body", None), str(failure) or type(failure).__name__
+                            return (body, None) if isinstance(body, str) else (None, error)
                         # Chance keeps requests that failed together from returning together.
                         asked_for = getattr(failure, "retry_after", None) or 0
                         time.sleep(min(max(wait * random.uniform(0.5, 1), asked_for), longest_wait))

@@ -120,7 +120,7 @@ def upsert_items(commit: Commit, items: DataFrame | None, seed: DataFrame | None
 
 
 def fold_facts(warehouse: Warehouse) -> None:
-    """Fold the repeated writes of each day and slot: the first by id gives ``id`` and ``create_time``, the last the rest.
+    """Fold the writes of each day and slot: the first by id gives ``id`` and ``create_time``, the last the rest.
 
     Only parts with repeats are rewritten, unless the days have outgrown their buckets or the warehouse names
     another number of them. Then all facts are dealt out anew.

@@ -47,7 +47,8 @@ def publish_report(warehouse: Warehouse, rules: PublisherRules, as_of: date, lab
 
 def sql_name(warehouse: Warehouse, name: str | None = None) -> str:
     """The given name for the facts in SQL, else one that they have already, else one made from their location."""
-    return name or min(warehouse.facts.sql_names(), default=f"facts_{sha256(warehouse.location.encode()).hexdigest()[:16]}")
+    derived = f"facts_{sha256(warehouse.location.encode()).hexdigest()[:16]}"
+    return name or min(warehouse.facts.sql_names(), default=derived)
 
 
 def publish_for_sql(warehouse: Warehouse, name: str | None = None) -> DataFrame:
@@ -113,7 +114,8 @@ def whole_history(warehouse: Warehouse) -> DataFrame:
     version = warehouse.facts.version()
     retired = (table.read(version=table.version_with(version)) for table in warehouse.retired_facts)
     tables = zip(("live", "archive", "quarantine"), (warehouse.facts.read(version=version), *retired))
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("destination"), *FACT_COLUMNS) for name, rows in tables))
+    labelled = (rows.select(F.lit(name).alias("destination"), *FACT_COLUMNS) for name, rows in tables)
+    return reduce(DataFrame.union, labelled)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

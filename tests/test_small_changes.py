@@ -55,8 +55,8 @@ def test_buckets_follow_the_largest_day_and_the_archive_is_dealt_out_too(spark,
 
 
 def test_a_correction_retracts_the_old_row_without_reading_any_fact(spark, data, warehouse, opened):
-    facts = [fact(1, clicks="10.6"), fact(2, pid="s2", clicks="10.6"), fact(3, pid="s3", name="bravo"), fact(4, DAYS[1])]
-    folder = data(slot_facts=facts, publisher_rules=RULES)
+    facts = [fact(1, clicks="10.6"), fact(2, pid="s2", clicks="10.6"), fact(3, pid="s3", name="bravo")]
+    folder = data(slot_facts=[*facts, fact(4, DAYS[1])], publisher_rules=RULES)
     streams.stream_restated_summary(spark, folder, warehouse=warehouse.location)
     data(responses=[response(1, 0, body(item("s2", effectClk="0.4", activeRatioDf="0.2"), item("s3", effectClk="x")))])
     ingest.daily_ingest_upsert(spark, folder, warehouse=warehouse.location)
