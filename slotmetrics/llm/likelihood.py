@@ -3,9 +3,8 @@
 No n-gram is pruned or sampled, so the model grows with the corpus and is never held in one place:
 
 1. Texts are read once and packed into blocks of about a million tokens.
-2. For each length of n-gram, every block sends its different n-grams, with their counts in its training texts, to
-   shards chosen by hash. A shard adds them up and answers each block with the totals. Even the most frequent word
-   is sent only once per block, so all shards get the same load.
+2. For each length of n-gram, every block counts its different n-grams in its training texts, and gets their totals
+   over all blocks in return.
 3. From those totals each block builds the part of the backoff automaton that its texts can reach, and traverses it.
 
 N-grams are told apart by 64-bit hashes. Among a billion different ones, the chance that any two collide is 3%.
@@ -14,8 +13,7 @@ N-grams are told apart by 64-bit hashes. Among a billion different ones, the cha
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +21,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from slotmetrics.llm.backoff_automaton import BackoffAutomaton, Ngrams
 from slotmetrics.llm.batches import slices, use_small_batches
 from slotmetrics.llm.frames import shuffles_released
 from slotmetrics.llm.packing import pack, unpack
+from slotmetrics.llm.shared_counts import total_counts, totals_in
 from slotmetrics.sources.storage import materialize
 
 # Spark's serial numbers hold the task above this many bits, and the count within the task below.
@@ -41,7 +38,8 @@ class NgramModel:
     """The longest n-gram has ``order`` tokens. The higher ``novelty`` is, the more is left to shorter histories.
 
     The baseline is a unigram model that adds ``base_count`` to every count. A block holds about ``block_tokens``
-    tokens, and a shard the n-grams of ``shard_tokens``; these bound a task's memory and have no effect on the result.
+    tokens, a shard adds up the n-grams of ``shard_tokens``, and a task writes to at most ``fan_out`` others. These
+    three bound a task's memory and overhead, and have no effect on the result.
     """
 
     order: int = 3
@@ -49,10 +47,11 @@ class NgramModel:
     base_count: float = 0.1
     block_tokens: int = 1 << 20
     shard_tokens: int = 1 << 21
+    fan_out: int = 1024
 
     def __post_init__(self):
-        if min(self.order, self.block_tokens, self.shard_tokens) < 1 or self.base_count <= 0:
-            raise ValueError("the order, the sizes and base_count must be positive")
+        if min(self.order, self.block_tokens, self.shard_tokens) < 1 or self.base_count <= 0 or self.fan_out < 2:
+            raise ValueError("the order, the sizes and base_count must be positive, and fan_out at least 2")
         if not 0 <= self.novelty <= 1:
             raise ValueError("novelty must lie between 0 and 1")
 
@@ -77,22 +76,26 @@ def score_texts(
     id_type = documents.schema[doc_id].dataType.simpleString()
     rows = documents.select(F.col(doc_id).alias("id"), learn_from.eqNullSafe(True).alias("learns"), _spaced(text))
     blocks = materialize(_blocks(rows, id_type, model.block_tokens))
-    task, turn = F.shiftright("block", _SERIAL_BITS), F.col("block") % (1 << _SERIAL_BITS)
+    task, turn = F.shiftright("serial", _SERIAL_BITS), F.col("serial") % (1 << _SERIAL_BITS)
     sizes = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens"), F.count("*"), F.max(task) + 1).first()
     n_tokens, train_tokens, n_blocks, tasks = (size or 0 for size in sizes)
     # Numbered nearly without gaps, the blocks can later be dealt out one to a task.
-    blocks = blocks.withColumn("block", (turn * tasks + task).cast("int"))
+    blocks = blocks.withColumn("sender", (turn * tasks + task).cast("int"))
+
+    def totals_of(length: int) -> DataFrame:
+        shards = max(1, math.ceil(n_tokens / model.shard_tokens))
+        answers = total_counts(blocks.drop("ids"), partial(_count_ngrams, length=length), shards, model.fan_out)
+        return answers.withColumn("length", F.lit(length))
 
-    shards = max(1, math.ceil(n_tokens / model.shard_tokens))
     with shuffles_released(documents.sparkSession):
-        totals = [materialize(_total_counts(blocks, length, shards)) for length in range(1, model.order + 1)]
-    vocabulary = totals[0].agg(F.sum("n_different")).first()[0] or 0
+        totals = list(map(totals_of, range(1, model.order + 1)))
+    vocabulary = totals[0].agg(F.sum("n_counted")).first()[0] or 0
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(block, answers, model, train_tokens, vocabulary)
 
     def by_block(side: DataFrame) -> GroupedData:
-        return side.repartitionById(max(n_blocks, 1), "block").groupBy("block")
+        return side.repartitionById(max(n_blocks, 1), "sender").groupBy("sender")
 
     scores = f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint"
     met = by_block(blocks).cogroup(by_block(reduce(DataFrame.union, totals)))
@@ -123,7 +126,7 @@ def _blocks(rows: DataFrame, id_type: str, block_tokens: int) -> DataFrame:
     use_small_batches(rows.sparkSession)
     texts = f"ids array<{id_type}>, learns array<boolean>, tokens binary, word_keys binary"
     blocks = rows.mapInArrow(gather, f"{texts}, n_tokens bigint, train_tokens bigint")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    return blocks.withColumn("serial", F.monotonically_increasing_id())
 
 
 def _encode(texts: pa.Table) -> pa.RecordBatch:
@@ -149,60 +152,22 @@ def _decode(packed: bytes, order: int) -> tuple[np.ndarray, np.ndarray, Ngrams]:
     return tokens, np.diff(np.flatnonzero(tokens == end), prepend=-1), Ngrams(tokens, end, order)
 
 
-def _total_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each block, the corpus-wide ``counts`` of its n-grams of one length, in pieces that rise by ``shard``."""
-
-    address = "block int, shard int"
-    question = f"{address}, first_key bigint, gaps binary, counts binary"
-    arrow_schema = to_arrow_schema(StructType.fromDDL(question))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            yield pa.RecordBatch.from_pylist(list(_questions(block, length, shards)), arrow_schema)
-
-    by_shard = blocks.drop("ids").mapInArrow(ask, question).repartitionById(shards, "shard").groupBy("shard")
-    answers = by_shard.applyInArrow(_answers, f"{address}, counts binary, n_different bigint")
-    return answers.withColumn("length", F.lit(length))
-
-
-def _questions(block: dict, length: int, shards: int) -> Iterator[dict]:
-    """A block's n-grams for each shard. Shards are ranges of keys, so that keys can be sent as small gaps."""
+def _count_ngrams(block: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rising keys of a block's n-grams of one length, and how often its training texts hold each."""
     _, sizes, ngrams = _decode(block["tokens"], length)
     level = ngrams.levels[-1]
     counts = np.bincount(ngrams.longest[np.repeat(block["learns"], sizes)], minlength=level.stop)[level]
     keys = ngrams.keys(unpack(block["word_keys"]))[level]
     rising = np.argsort(keys)
-    keys, counts = keys[rising], counts[rising]
-    numbers, firsts = np.unique((keys >> 32) * shards >> 32, return_index=True)
-    for shard, (first, stop) in zip(numbers.tolist(), pairwise([*firsts, len(keys)])):
-        yield {
-            "block": block["block"],
-            "shard": shard,
-            "first_key": int(keys.view(np.int64)[first]),
-            "gaps": pack(np.diff(keys[first:stop], prepend=keys[first])),
-            "counts": pack(counts[first:stop]),
-        }
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    """Each question's counts, summed over all blocks. The first answer also tells how many n-grams the shard knows."""
-    first_keys = questions["first_key"].to_numpy().view(np.uint64)
-    keys = [first + np.cumsum(unpack(gaps.as_py())) for first, gaps in zip(first_keys, questions["gaps"])]
-    ngram = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    totals = np.bincount(ngram, np.concatenate([unpack(counts.as_py()) for counts in questions["counts"]]))
-    pieces = np.split(totals[ngram], np.cumsum([len(asked) for asked in keys[:-1]], dtype=np.int64))
-    n_different = [int(np.count_nonzero(totals))] + [0] * (len(pieces) - 1)
-    answers = questions.select(["block", "shard"]).append_column("counts", pa.array(list(map(pack, pieces))))
-    return answers.append_column("n_different", pa.array(n_different))
+    return keys[rising], counts[rising]
 
 
 def _score_block(block: pa.Table, answers: pa.Table, model: NgramModel, train_tokens: int, vocabulary: int) -> pa.Table:
     tokens, sizes, ngrams = _decode(block["tokens"][0].as_py(), model.order)
-    pieces = answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"]
     keys = ngrams.keys(unpack(block["word_keys"][0].as_py()))
-    asked = np.concatenate([level.start + np.argsort(keys[level]) for level in ngrams.levels])
     counts = np.full(len(keys), train_tokens)
-    counts[asked] = np.concatenate([unpack(piece.as_py()) for piece in pieces])
+    for length, level in enumerate(ngrams.levels, 1):
+        counts[level.start + np.argsort(keys[level])] = totals_in(answers.filter(pc.equal(answers["length"], length)))
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(sizes) - sizes)

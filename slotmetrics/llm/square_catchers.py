@@ -1,9 +1,9 @@
 """Finding the runs of a sequence of words online, with square catchers over dyadic blocks (after Kosolobov, 2015).
 
-The words fall into aligned blocks of 2, 4, 8, ... words. A catcher stands over each completed block and knows the
+The words fall into aligned blocks of 1, 2, 4, ... words. A catcher stands over each completed block and knows the
 longest suffix of the text that repeats the block's beginning. Once that suffix is half of all words since the block
 began, they form a square. When two blocks complete one of twice the size, the left catcher takes it over and the
-right one soon retires, so only a few catchers of each size are alive.
+right one soon retires, at once if its block is a single word. So only a few catchers of each size are alive.
 
 A run of three or more periods is long enough for one of its squares to begin with a block of about the period's
 size, so no run escapes. That square is extended to the left, and the run then grows with every word that keeps

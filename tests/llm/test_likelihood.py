@@ -88,6 +88,13 @@ def test_a_text_far_longer_than_a_block_is_scored_whole_and_alike_in_any_layout(
     assert found == rows(score_texts(table.coalesce(1), learn_from)) == plain_scores(texts, lambda doc_id: doc_id != 1)
 
 
+def test_counts_that_pass_through_two_hops_of_relays_give_the_same_scores(spark):
+    texts = [(doc_id, f"{prose(doc_id % 40, 30)} the same end") for doc_id in range(60)] + [(60, None)]
+    model = NgramModel(2, block_tokens=100, shard_tokens=200, fan_out=3)
+    found = score_texts(documents(spark, texts), F.col("doc_id") > 5, model)
+    assert rows(found) == plain_scores(texts, lambda doc_id: doc_id > 5, model)
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     found = score_texts(documents(spark, ["some words", None]), F.lit(False))
     assert rows(found) == [(0, True, 3, 0, 0, 0, 0, 1), (1, True, 1, 0, 0, 0, 0, 1)]
