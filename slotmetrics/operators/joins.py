@@ -34,8 +34,8 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     """Join with each hot key of ``rows`` split into shards. Only the partners of hot keys are repeated.
 
     The keys must have the same types on both sides. Null counts as a key to be split, though it matches
-    nothing. The shard follows from the row's content, so a retried task sends every row to the same place;
-    drop exact copies first, as they would all share one shard.
+    nothing. The shard follows from the row's content and the number of its partition, so a retried task sends
+    every row to the same place, and even exact copies are spread as widely as they were before.
     """
     hot_keys = (
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
@@ -50,7 +50,7 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
         sharded = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key", "left")
         return sharded.select(*side.columns, salt.alias("_salt"))
 
-    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), shards))
+    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), shards))
     repeated = with_salt(partners, F.explode(F.sequence(F.lit(0), shards - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

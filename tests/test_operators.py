@@ -92,6 +92,13 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(skewed, monkeypatch
     assert largest_task(joined) < len(values) / 3
 
 
+def test_exact_copies_of_one_row_are_spread_too(spark, monkeypatch, many_partitions, configure):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 30)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = spark.range(0, 3000, 1, 30).select(F.shiftright("id", 20).alias("key"))
+    assert largest_task(joins.salted_join(copies, copies.distinct(), ["key"])) < 1000
+
+
 @pytest.mark.parametrize(
     "value, size",
     [
