@@ -45,6 +45,12 @@ def is_materialized(rows: DataFrame) -> bool:
     return step.nodeName() == "LogicalRDD" and step.rdd().isCheckpointed()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The one absolute spelling of a location, with its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     file_system, path = _locate(spark, folder)

@@ -204,8 +204,8 @@ class StoredTable:
             self._show(name, self.version())
 
     def _show(self, name: str, version: Version) -> None:
-        schema = no_rows(self.spark, self.schema).schema
-        catalog.show_version(self.spark, name, self.location, schema, version.number, version.folders_of())
+        location, schema = storage.qualified(self.spark, self.location), no_rows(self.spark, self.schema).schema
+        catalog.show_version(self.spark, name, location, schema, version.number, version.folders_of())
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
