@@ -28,7 +28,7 @@ def add_sums(stored: DataFrame, added: DataFrame) -> DataFrame:
         *(total_of_totals(F.col(f"{name}_sum")).alias(f"{name}_sum") for name in SUMMED_METRICS),
     )
     counts = {name: F.col(f"{name}_sum").try_cast("bigint") for name in COUNT_METRICS}
-    rate = percent_from_sum(F.col("rate_sum"), F.col("rate_count"))
+    rate = percent_from_sum(F.when(F.col("rate_count") > 0, F.col("rate_sum")), F.col("rate_count"))
     return sums.where(F.col("fact_count") > 0).withColumns({**counts, "rate": rate, "revenue": F.col("revenue_sum")})
 
 
