@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small write to many folders is slow in one task. Large shuffles never come near this size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Listing the days of a quarter takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Lets Spark free a checkpoint of this session once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of a load compiles more classes than the default cache holds, so the next would compile them again.

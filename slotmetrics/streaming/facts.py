@@ -44,7 +44,7 @@ def follow_appended_facts(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(table, batch_id):
-            sums = uncut_sums(dated(batch), rules)
+            sums = uncut_sums(dated(spread(batch)), rules)
             # Only a table that has rows asks for the batch's days before it merges.
             table.merge(materialize(sums) if table.partitions() else sums, add_sums, batch_id=batch_id)
 
