@@ -103,10 +103,10 @@ def backfill_day(
     """Load the answers for one earlier day again, and show how the subtotals of the touched days change."""
     responses = read_table(spark, data_dir, "responses").where(F.col("request_day") == lookback_date(as_of, days_back))
     store, seed = Warehouse(spark, warehouse), read_facts(spark, data_dir)
-    commit, items = Commit(store), admit_responses(store, responses, fields=fields)
-    enter_responses(commit, responses, LANDED_SOURCE)
-    upsert_items(commit, items, seed)
-    commit.publish()
+    with Commit(store) as commit:
+        enter_responses(commit, responses, LANDED_SOURCE)
+        items = admit_responses(commit, responses, fields=fields)
+        upsert_items(commit, items, seed)
 
     days = store.facts.partitions_of(items)
     earlier = commit.all_facts(days)

@@ -5,9 +5,12 @@ must enter its answers in the ledger with them or not at all. Those tables are t
 commit first writes their new files, and one new version of the live table then puts everything into effect.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
+from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +20,32 @@ from slotmetrics.warehouse.layout import Warehouse
 
 
 class Commit:
-    """A change in the making. All reads show the state that it began with, and nothing shows before ``publish``."""
+    """A change in the making, which takes effect when its ``with`` block ends without an error.
+
+    All reads show the state that it began with, also outside such a block.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.base = self._live = warehouse.facts.version()
         self._pinned: dict[PinnedTable, Version] = {}
         self._retired = {table: table.version_with(self.base) for table in warehouse.retired_facts}
+        self._threads = ThreadPoolExecutor()
+        self._side_steps: list[Future] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        self._threads.shutdown()
+        if failure is None:
+            for step in self._side_steps:
+                step.result()
+            self._publish()
+
+    def meanwhile(self, step: Callable[..., object], *arguments: object) -> None:
+        """Run a step beside the main work, as one small write cannot keep a cluster busy. The commit depends on it."""
+        self._side_steps.append(self._threads.submit(inheritable_thread_target(self.warehouse.spark)(step), *arguments))
 
     @property
     def last_id(self) -> int:
@@ -35,6 +57,11 @@ class Commit:
         """The days on which a slot may have several facts."""
         return self.base.marks.get("unfolded_days", [])
 
+    @property
+    def retired_days(self) -> set[str]:
+        """The days that have been moved out of the live table."""
+        return {day for version in self._retired.values() for day in version.partitions}
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The days, or buckets of days, to which rows with a ``day`` and a ``pid`` belong."""
         return self.warehouse.facts.partitions_of(rows, self.base.buckets)
@@ -70,13 +97,12 @@ class Commit:
         self._live = self.warehouse.facts.draft(self._live, parts, rows)
         return self._live
 
-    def replace_pinned(self, table: PinnedTable, parts: Collection[str], rows: DataFrame | None) -> Version:
-        """Drop parts of a pinned table and add ``rows`` to it. Returns what it will then be."""
+    def replace_pinned(self, table: PinnedTable, parts: Collection[str], rows: DataFrame | None) -> None:
+        """Drop parts of a pinned table and add ``rows`` to it."""
         before = self._pinned.get(table) or table.version_with(self.base)
         after = table.draft(before, parts, rows, buckets=self._live.buckets if table.bucket_by else 1)
         if after.folders != before.folders:
             self._pinned[table] = after
-        return after
 
     def log_changes(self, retracted: DataFrame, added: DataFrame) -> None:
         """Keep the rows that this commit takes away and adds, until the stored summary has taken them in."""
@@ -90,7 +116,7 @@ class Commit:
         """Store marks with the facts."""
         self._live = replace(self._live, marks=self._live.marks | marks)
 
-    def publish(self) -> None:
+    def _publish(self) -> None:
         """Put all changes into effect. Without any, only bring SQL names up to date that a stop has left behind."""
         for table, version in self._pinned.items():
             self.mark(**table.prepare(version))

@@ -24,7 +24,10 @@ def enter_responses(commit: Commit, responses: DataFrame, source: str) -> DataFr
     known, placed = ledger.version_with(commit.base), with_bitmap_place(responses, source)
     words = placed.groupBy(*RUN_KEY, "word").agg(F.bit_or("bits").alias("bits"))
     if not known.folders:
-        return responses if commit.replace_pinned(ledger, [], words).folders else None
+        if commit.base.number and responses.isEmpty():
+            return None
+        commit.meanwhile(commit.replace_pinned, ledger, [], words)
+        return responses
 
     words = materialize(words)
     stored = ledger.read(ledger.partitions_of(words), known).withColumn("known_bits", F.col("bits"))
@@ -37,7 +40,7 @@ def enter_responses(commit: Commit, responses: DataFrame, source: str) -> DataFr
     dates, first_run, last_run = grown.agg(F.collect_set(run_date), F.min("run_id"), F.max("run_id")).first()
     if not dates:
         return None
-    commit.replace_pinned(ledger, dates, merged.where(ledger.lies_in(dates)))
+    commit.meanwhile(commit.replace_pinned, ledger, dates, merged.where(ledger.lies_in(dates)))
 
     # Run ids rise with time, so their range lets the scan skip the files of older answers.
     recent = placed.where(F.col("run_id").between(first_run, last_run))

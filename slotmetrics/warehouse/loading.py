@@ -1,7 +1,7 @@
 """Loading answers into the stored facts, and keeping the records of their runs.
 
-A load writes the quarantine and the run records first, which a repeat leaves as they are. Its facts and its entries
-in the ledger then take effect together. So a load that stopped anywhere is completed by the next.
+A load writes the quarantine and the run records on the side, and a repeat leaves those as they are. Its facts and its
+entries in the ledger take effect last, and together. So a load that stopped anywhere is completed by the next.
 """
 
 import math
@@ -34,17 +34,16 @@ def recreate_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key:
 
     The archive stays. The ledger is emptied, so the next load applies all answers again.
     """
-    commit, (last_id, buckets) = Commit(warehouse), _survey(facts)
-    retired_days = {day for table in warehouse.retired_facts for day in table.partitions()}
-    if retired_days:
-        commit.mark(last_id=max(last_id, commit.last_id))
-    else:
-        commit.mark(last_id=last_id, buckets=warehouse.buckets or max(buckets, commit.base.buckets))
-    live = commit.replace_live(commit.base.folders, with_day(latest_per_key(facts) if one_row_per_key else facts))
-    unfolded = {day for day in live.partitions if not one_row_per_key or day in retired_days}
-    commit.mark(unfolded_days=sorted(unfolded | retired_days.intersection(commit.unfolded_days)), replayed_id=None)
-    commit.replace_pinned(warehouse.ledger, warehouse.ledger.partitions(), None)
-    commit.publish()
+    last_id, buckets = _survey(facts)
+    with Commit(warehouse) as commit:
+        if retired_days := commit.retired_days:
+            commit.mark(last_id=max(last_id, commit.last_id))
+        else:
+            commit.mark(last_id=last_id, buckets=warehouse.buckets or max(buckets, commit.base.buckets))
+        live = commit.replace_live(commit.base.folders, with_day(latest_per_key(facts) if one_row_per_key else facts))
+        unfolded = {day for day in live.partitions if not one_row_per_key or day in retired_days}
+        commit.mark(unfolded_days=sorted(unfolded | retired_days.intersection(commit.unfolded_days)), replayed_id=None)
+        commit.replace_pinned(warehouse.ledger, warehouse.ledger.partitions(), None)
 
 
 def start_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = True) -> None:
@@ -61,33 +60,30 @@ def load_responses(
     fields: Fields = None,
 ) -> None:
     """Merge the answers that were never loaded into the facts, quarantine what is unusable, and record the runs."""
-    commit = Commit(warehouse)
-    upsert_items(commit, _new_items(commit, responses, source, fields), seed)
-    commit.publish()
+    with Commit(warehouse) as commit:
+        upsert_items(commit, _new_items(commit, responses, source, fields), seed)
 
 
 def append_responses(warehouse: Warehouse, responses: DataFrame, fields: Fields = None) -> None:
     """Add a fact for each item of the answers that were never loaded, even if its day and slot are stored."""
-    commit = Commit(warehouse)
-    if (items := _new_items(commit, responses, LANDED_SOURCE, fields)) is not None:
-        batch, last_id = stamp_rows(items, commit.last_id)
-        commit.add_facts(batch)
-        commit.mark(last_id=last_id)
-        if warehouse.summary.exists():
-            commit.log_changes(batch.limit(0), batch)
-    commit.publish()
+    with Commit(warehouse) as commit:
+        if (items := _new_items(commit, responses, LANDED_SOURCE, fields)) is not None:
+            batch, last_id = stamp_rows(items, commit.last_id)
+            if warehouse.summary.exists():
+                commit.meanwhile(commit.log_changes, batch.limit(0), batch)
+            commit.add_facts(batch)
+            commit.mark(last_id=last_id)
 
 
 def admit_responses(
-    warehouse: Warehouse, responses: DataFrame, source: str = LANDED_SOURCE, fields: Fields = None
+    commit: Commit, responses: DataFrame, source: str = LANDED_SOURCE, fields: Fields = None
 ) -> DataFrame:
     """Decode responses once, quarantine what cannot be stored, record their runs, and return the accepted items."""
+    commit.meanwhile(record_runs, commit.warehouse, responses, source)
     body_if_needed = F.when(F.col("status") == "malformed", F.col("body"))
     decoded = without_copies(decode_responses(responses, fields).withColumn("body", body_if_needed))
     judged = materialize(judge_items(decoded, keep_empty=True)).withColumn("source", F.lit(source))
-    warehouse.quarantine.append_new(quarantine_rows(judged), ITEM_KEY)
-    warehouse.quarantine.compact(FOLDERS_BEFORE_COMPACTING)
-    record_runs(warehouse, responses, source)
+    commit.meanwhile(_set_aside, commit.warehouse, judged)
     return judged.where(is_accepted())
 
 
@@ -112,11 +108,10 @@ def upsert_items(commit: Commit, items: DataFrame | None, seed: DataFrame | None
 
     if items is not None:
         batch, last_id = stamp_rows(items, last_id)
+    if parts and not commit.unfolded_days and warehouse.summary.exists():
+        commit.meanwhile(_log_upsert, commit, stored, batch)
     commit.replace_facts(parts, merge_facts(stored, batch))
     commit.mark(last_id=last_id, unfolded_days=[])
-    if parts and not commit.unfolded_days and warehouse.summary.exists():
-        replaced = join_lookup(stored, batch.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi")
-        commit.log_changes(replaced, merge_facts(replaced, batch))
 
 
 def fold_facts(warehouse: Warehouse) -> None:
@@ -125,17 +120,16 @@ def fold_facts(warehouse: Warehouse) -> None:
     Only parts with repeats are rewritten, unless the days have outgrown their buckets or the warehouse names
     another number of them. Then all facts are dealt out anew.
     """
-    commit = Commit(warehouse)
-    buckets = warehouse.buckets or max(_survey(commit.live_facts())[1], commit.base.buckets)
-    if buckets == commit.base.buckets:
-        writes = commit.all_facts(commit.unfolded_days).groupBy("day", *FACT_KEY).count()
-        parts = commit.parts_of(writes.where(F.col("count") > 1))
-    else:
-        parts = {day for table in (warehouse.facts, *warehouse.retired_facts) for day in table.partitions()}
-    commit.mark(buckets=buckets, unfolded_days=[])
-    if parts:
-        commit.replace_facts(parts, with_day(latest_per_key(commit.all_facts(parts), *ORIGIN, "rival")))
-    commit.publish()
+    with Commit(warehouse) as commit:
+        buckets = warehouse.buckets or max(_survey(commit.live_facts())[1], commit.base.buckets)
+        if buckets == commit.base.buckets:
+            writes = commit.all_facts(commit.unfolded_days).groupBy("day", *FACT_KEY).count()
+            parts = commit.parts_of(writes.where(F.col("count") > 1))
+        else:
+            parts = commit.retired_days.union(commit.base.partitions)
+        commit.mark(buckets=buckets, unfolded_days=[])
+        if parts:
+            commit.replace_facts(parts, with_day(latest_per_key(commit.all_facts(parts), *ORIGIN, "rival")))
 
 
 def append_missing_writes(warehouse: Warehouse, journal: DataFrame) -> None:
@@ -143,12 +137,12 @@ def append_missing_writes(warehouse: Warehouse, journal: DataFrame) -> None:
 
     The table remembers how far the journal was replayed, so writes that have since been folded do not return.
     """
-    commit, (newest, _) = Commit(warehouse), _survey(journal)
-    if (replayed_id := commit.base.marks.get("replayed_id")) is not None:
-        journal, newest = journal.where(F.col("id") > replayed_id), max(newest, replayed_id)
-    commit.add_facts(materialize(with_day(journal.join(commit.all_facts(), "id", "left_anti"))))
-    commit.mark(last_id=max(newest, commit.last_id), replayed_id=newest)
-    commit.publish()
+    newest, _ = _survey(journal)
+    with Commit(warehouse) as commit:
+        if (replayed_id := commit.base.marks.get("replayed_id")) is not None:
+            journal, newest = journal.where(F.col("id") > replayed_id), max(newest, replayed_id)
+        commit.add_facts(materialize(with_day(journal.join(commit.all_facts(), "id", "left_anti"))))
+        commit.mark(last_id=max(newest, commit.last_id), replayed_id=newest)
 
 
 def replay_items(warehouse: Warehouse) -> DataFrame:
@@ -157,9 +151,9 @@ def replay_items(warehouse: Warehouse) -> DataFrame:
     That is ``rejected``, ``stored``, or ``superseded`` by a later write. The quarantine keeps all its rows.
     """
     items = materialize(repair_items(warehouse.quarantine.read()).drop("content", "item"))
-    usable, commit = items.where("is_usable"), Commit(warehouse)
-    upsert_items(commit, usable)
-    commit.publish()
+    usable = items.where("is_usable")
+    with Commit(warehouse) as commit:
+        upsert_items(commit, usable)
 
     facts = Commit(warehouse).all_facts(commit.parts_of(usable))
     winners = facts.select(*FACT_KEY, F.struct(*ITEM_KEY).alias("winner"), F.col("revenue").alias("table_revenue"))
@@ -192,7 +186,17 @@ def record_runs(warehouse: Warehouse, responses: DataFrame, source: str = LANDED
 
 def _new_items(commit: Commit, responses: DataFrame, source: str, fields: Fields) -> DataFrame | None:
     new = enter_responses(commit, responses, source)
-    return None if new is None else admit_responses(commit.warehouse, new, source, fields)
+    return None if new is None else admit_responses(commit, new, source, fields)
+
+
+def _set_aside(warehouse: Warehouse, judged: DataFrame) -> None:
+    warehouse.quarantine.append_new(quarantine_rows(judged), ITEM_KEY)
+    warehouse.quarantine.compact(FOLDERS_BEFORE_COMPACTING)
+
+
+def _log_upsert(commit: Commit, stored: DataFrame, batch: DataFrame) -> None:
+    replaced = join_lookup(stored, batch.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi")
+    commit.log_changes(replaced, merge_facts(replaced, batch))
 
 
 def _changing_parts(commit: Commit, items: DataFrame | None) -> list[str]:

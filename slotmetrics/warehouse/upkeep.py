@@ -99,14 +99,14 @@ def archive_days(warehouse: Warehouse, as_of: date) -> None:
 
     They leave and arrive in one commit, so at no time is a fact in both places or in neither.
     """
-    commit, first_day = Commit(warehouse), report_start(as_of).isoformat()
-    days = set(commit.base.partitions)
-    old_days = {day for day in days - {NULL_PARTITION} if day < first_day}
-    for table, moved in (warehouse.archived_facts, old_days), (warehouse.undated_facts, days & {NULL_PARTITION}):
-        if moved:
-            commit.replace_pinned(table, [], commit.live_facts(moved))
-            commit.replace_live(moved, None)
-    commit.publish()
+    first_day = report_start(as_of).isoformat()
+    with Commit(warehouse) as commit:
+        days = set(commit.base.partitions)
+        old_days = {day for day in days - {NULL_PARTITION} if day < first_day}
+        for table, moved in (warehouse.archived_facts, old_days), (warehouse.undated_facts, days & {NULL_PARTITION}):
+            if moved:
+                commit.replace_pinned(table, [], commit.live_facts(moved))
+                commit.replace_live(moved, None)
 
 
 def whole_history(warehouse: Warehouse) -> DataFrame:
