@@ -14,7 +14,7 @@ from slotmetrics.llm.frames import with_fields
 from slotmetrics.llm.square_catchers import LEAST_REPEATS, Run, catch_runs
 
 _RUN = "struct<start: bigint, length: bigint, period: bigint>"
-_RESULT = f"struct<n_words: bigint, runs: array<{_RUN}>, collapsed: string>"
+_RESULT = f"struct<n_words: bigint, runs: array<{_RUN}>, collapsed: binary>"
 
 
 def find_runs(documents: DataFrame, min_repeats: int = 4, min_length: int = 6, text: str = "text") -> DataFrame:
@@ -26,7 +26,7 @@ def find_runs(documents: DataFrame, min_repeats: int = 4, min_length: int = 6, t
     any run holds after its first period, and has one space between the others.
 
     A null or blank text has no words or runs, and collapses to an empty text. Every row is treated alone, so
-    repeated rows stay repeated, and memory follows the longest text.
+    repeated rows stay repeated, and memory follows the longest text. Bytes that are no valid UTF-8 stay as they are.
     """
     if min_repeats < LEAST_REPEATS:
         raise ValueError(f"a run must have {LEAST_REPEATS} periods or more")
@@ -37,9 +37,10 @@ def find_runs(documents: DataFrame, min_repeats: int = 4, min_length: int = 6, t
             runs = sorted(catch_runs(words, min_repeats, min_length), key=lambda run: (run.start, run.period))
             found.append((len(words), runs, _collapsed(words, runs)))
         run = pa.struct(dict.fromkeys(Run._fields, pa.int64()))
-        return pa.array(found, pa.struct({"n_words": pa.int64(), "runs": pa.list_(run), "collapsed": pa.string()}))
+        return pa.array(found, pa.struct({"n_words": pa.int64(), "runs": pa.list_(run), "collapsed": pa.binary()}))
 
-    return with_fields(documents, text_function(scan, _RESULT)(F.col(text)))
+    scanned = with_fields(documents, text_function(scan, _RESULT)(F.col(text)))
+    return scanned.withColumn("collapsed", F.col("collapsed").cast("string"))
 
 
 def summarise_runs(scanned: DataFrame, doc_id: str = "doc_id") -> DataFrame:
