@@ -59,6 +59,7 @@ def _database(url: str) -> Database:
 _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the date of the run, as yyyy-mm-dd"},
     "at": {"type": time.fromisoformat, "help": "the time of the run in UTC, as hh:mm"},
+    "backup": {"help": "the backup folder of a warehouse, or a copy of it"},
     "buckets": {"type": int, "help": "into how many parts to divide each day's facts; by default by their number"},
     "columns": {"nargs": 10, "metavar": "NAME", "help": "the column names in the backup"},
     "count": {"type": int, "help": "how many to keep, draw, form or run"},

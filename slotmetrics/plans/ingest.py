@@ -17,7 +17,7 @@ from slotmetrics.operators.settings import due_slots, slot_lists
 from slotmetrics.schemas import CYCLE_SOURCE, FACT_COLUMNS, LANDED_SOURCE
 from slotmetrics.sources.inputs import read_facts, read_responses, read_rules, read_table
 from slotmetrics.sources.upstream import Upstream, recorded_upstream
-from slotmetrics.warehouse.commits import Commit
+from slotmetrics.warehouse.commits import Commit, Snapshot
 from slotmetrics.warehouse.fetching import fetch_reports
 from slotmetrics.warehouse.layout import Warehouse
 from slotmetrics.warehouse.ledger import enter_responses
@@ -114,7 +114,7 @@ def backfill_day(
         earlier = merge_facts(earlier, seed.where(F.col("ds").isin([day.replace("-", "") for day in days])))
     elif commit.unfolded_days:
         earlier = merge_facts(earlier, earlier.limit(0))
-    return restated_subtotals(earlier, Commit(store).all_facts(days), read_rules(spark, data_dir))
+    return restated_subtotals(earlier, Snapshot(store).all_facts(days), read_rules(spark, data_dir))
 
 
 def backfill_missing_days(

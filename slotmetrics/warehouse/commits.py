@@ -1,4 +1,4 @@
-"""Changing the facts of a warehouse in one step.
+"""Reading the facts of a warehouse as of one commit, and changing them in one step.
 
 Facts lie in three tables: live days, archived days, and retired facts without a day. A load may touch them all, and
 must enter its answers in the ledger with them or not at all. Those tables are therefore pinned to the live one: a
@@ -19,33 +19,13 @@ from slotmetrics.sources.tables import Mark, PinnedTable, Version, partition_of,
 from slotmetrics.warehouse.layout import Warehouse
 
 
-class Commit:
-    """A change in the making, which takes effect when its ``with`` block ends without an error.
-
-    All reads show the state that it began with, also outside such a block.
-    """
+class Snapshot:
+    """The facts as the latest commit left them. Later commits do not show."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.base = self._live = warehouse.facts.version()
-        self._pinned: dict[PinnedTable, Version] = {}
+        self.base = warehouse.facts.version()
         self._retired = {table: table.version_with(self.base) for table in warehouse.retired_facts}
-        self._threads = ThreadPoolExecutor()
-        self._side_steps: list[Future] = []
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
-        self._threads.shutdown()
-        if failure is None:
-            for step in self._side_steps:
-                step.result()
-            self._publish()
-
-    def meanwhile(self, step: Callable[..., object], *arguments: object) -> None:
-        """Run a step beside the main work, as one small write cannot keep a cluster busy. The commit depends on it."""
-        self._side_steps.append(self._threads.submit(inheritable_thread_target(self.warehouse.spark)(step), *arguments))
 
     @property
     def last_id(self) -> int:
@@ -82,6 +62,31 @@ class Commit:
                 facts = facts.union(table.read(parts, version))
         return facts
 
+
+class Commit(Snapshot):
+    """A change to a snapshot, which takes effect when its ``with`` block ends without an error."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._live = self.base
+        self._pinned: dict[PinnedTable, Version] = {}
+        self._threads = ThreadPoolExecutor()
+        self._side_steps: list[Future] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        self._threads.shutdown()
+        if failure is None:
+            for step in self._side_steps:
+                step.result()
+            self._publish()
+
+    def meanwhile(self, step: Callable[..., object], *arguments: object) -> None:
+        """Run a step beside the main work, as one small write cannot keep a cluster busy. The commit depends on it."""
+        self._side_steps.append(self._threads.submit(inheritable_thread_target(self.warehouse.spark)(step), *arguments))
+
     def replace_facts(self, parts: Collection[str], rows: DataFrame) -> None:
         """Let ``rows`` take the place of the parts in which they lie. A day that was retired stays retired."""
         self._write_facts(parts, rows, set(map(partition_of, parts)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotmetrics.schemas import FACT_VALUES_SCHEMA, FACTS, INPUT_TABLES, METRICS
 from slotmetrics.sources.storage import new_scratch_folder
-from slotmetrics.sources.tables import PinnedTable, StoredTable
+from slotmetrics.sources.tables import PinnedTable, StoredTable, Version
 
 ACCOUNT_BUCKETS = 31
 # About one Parquet file of the usual size.
@@ -89,6 +89,12 @@ class Warehouse:
         """A path inside the warehouse."""
         return "/".join((self.location, *names))
 
+    def require_facts(self) -> Version:
+        """The latest version of the live facts. A mistyped location must not pass for a table without rows."""
+        if not (version := self.facts.version()).number:
+            raise ValueError(f"{self.location} has no fact table")
+        return version
+
     def table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
         """A table inside the warehouse, whether or not it exists yet."""
         return StoredTable(self.spark, self.path(name), schema, partition_by)

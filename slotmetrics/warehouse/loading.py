@@ -24,15 +24,17 @@ from slotmetrics.operators.runs import run_date, run_records
 from slotmetrics.schemas import FACT_KEY, ITEM_KEY, LANDED_SOURCE, ORIGIN
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING
-from slotmetrics.warehouse.commits import Commit
+from slotmetrics.warehouse.commits import Commit, Snapshot
 from slotmetrics.warehouse.layout import FACTS_PER_BUCKET, Warehouse
 from slotmetrics.warehouse.ledger import enter_responses
 
 
-def recreate_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = False) -> None:
+def recreate_fact_table(
+    warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = False, ledger: DataFrame | None = None
+) -> None:
     """Drop the live facts and store ``facts`` in their place, by day. New ids continue above all that are stored.
 
-    The archive stays. The ledger is emptied, so the next load applies all answers again.
+    The archive stays. Without the ``ledger`` that belongs to these facts, the next load applies all answers again.
     """
     last_id, buckets = _survey(facts)
     with Commit(warehouse) as commit:
@@ -43,7 +45,7 @@ def recreate_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key:
         live = commit.replace_live(commit.base.folders, with_day(latest_per_key(facts) if one_row_per_key else facts))
         unfolded = {day for day in live.partitions if not one_row_per_key or day in retired_days}
         commit.mark(unfolded_days=sorted(unfolded | retired_days.intersection(commit.unfolded_days)), replayed_id=None)
-        commit.replace_pinned(warehouse.ledger, warehouse.ledger.partitions(), None)
+        commit.replace_pinned(warehouse.ledger, warehouse.ledger.partitions(), ledger)
 
 
 def start_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = True) -> None:
@@ -155,7 +157,7 @@ def replay_items(warehouse: Warehouse) -> DataFrame:
     with Commit(warehouse) as commit:
         upsert_items(commit, usable)
 
-    facts = Commit(warehouse).all_facts(commit.parts_of(usable))
+    facts = Snapshot(warehouse).all_facts(commit.parts_of(usable))
     winners = facts.select(*FACT_KEY, F.struct(*ITEM_KEY).alias("winner"), F.col("revenue").alias("table_revenue"))
     outcome = F.when(~F.col("is_usable"), "rejected").when(F.struct(*ITEM_KEY) == F.col("winner"), "stored")
     outcomes = salted_join(items, winners, FACT_KEY, "left").select(

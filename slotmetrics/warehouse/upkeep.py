@@ -1,4 +1,4 @@
-"""Reporting from, restoring and trimming the stored fact table."""
+"""Reporting from the stored fact table, and trimming it."""
 
 from datetime import date
 from functools import reduce
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from slotmetrics.functions.totals import total
 from slotmetrics.labels import Labels
-from slotmetrics.operators.backups import Backup
 from slotmetrics.operators.facts import report_start, with_numbers
 from slotmetrics.operators.publishers import PublisherRules
 from slotmetrics.operators.report import full_report, subtotal_rows, summary_rows
@@ -88,12 +87,6 @@ def restate_days(warehouse: Warehouse, rules: PublisherRules) -> None:
     table.replace(summary, stale.union(corrected), add_sums(table.read(corrected, summary), sums), **marks)
 
 
-def admit_backup(warehouse: Warehouse, backup: Backup) -> DataFrame:
-    """Quarantine the rejected lines of a backup, and return its facts."""
-    warehouse.rejected_lines.overwrite(backup.rejected())
-    return backup.facts()
-
-
 def archive_days(warehouse: Warehouse, as_of: date) -> None:
     """Move days that no report on or after ``as_of`` shows, and facts without a day, out of the fact table.
 

@@ -55,7 +55,7 @@ def test_upsert_keeps_first_ids_takes_last_values_and_can_be_repeated(spark, fol
     assert {"<html>", "timeout"} < {content for (content,) in rows(warehouse.quarantine.read(), "content")}
 
 
-@pytest.mark.parametrize("steps", [[("quarantine", 1), ("ledger", 2)], [("runs", 1), ("facts", 1)]])
+@pytest.mark.parametrize("steps", [[("quarantine", 1), ("ledger", 1)], [("runs", 1), ("facts", 1)]])
 def test_upsert_survives_a_stop_before_each_of_its_steps(spark, folder, warehouse, stop_at, steps):
     for step in steps:
         with stop_at(*step):
