@@ -31,7 +31,13 @@ NAMES |= {
     f"CC-{short}-4.0": (f"[[CC {short} 4.0]]", f"a [[Creative Commons {full} 4.0]] International License")
     for short, full in CREATIVE_COMMONS.items()
 }
-NOTICES = ("Licensed under {}", "This work is licensed under {}", "Released under {}", "Distributed under {}")
+NOTICES = (
+    "Licensed under {}",
+    "This work is licensed under {}",
+    "Released under {}",
+    "Distributed under {}",
+    "under the terms of {}",
+)
 
 # The titles with which the long licences begin, and by which their files are known.
 TITLES = {
@@ -83,7 +89,7 @@ published by the Free Software Foundation, either {} of the License, or (at your
 def default_templates() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and one of its wordings."""
     return [
-        *((license, notice.format(name)) for license, names in NAMES.items() for name in names for notice in NOTICES),
+        *((license, notice) for license, names in NAMES.items() for name in names for notice in _notices(name)),
         *((license, f"SPDX-License-[[Identifier: {license}]]") for license in NAMES),
         *((license, _GNU_HEADER.format(*names[0].split(", "))) for license, names in NAMES.items() if "GPL" in license),
         *TITLES.items(),
@@ -98,3 +104,8 @@ def default_templates() -> list[tuple[str, str]]:
         ("Unlicense", "This is free and unencumbered software released into the public domain."),
         ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ]
+
+
+def _notices(name: str) -> list[str]:
+    """A long name is most of its notice, so the opening is essential too, lest a mere mention match."""
+    return [notice.format(name).replace("under the", "[[under the]]") for notice in NOTICES]

@@ -90,6 +90,8 @@ def test_the_shared_words_of_notices_name_no_licence(spark):
         "Licensed under the GNU General Public License.": [],
         "This work is licensed under CC BY-SA 3.0.": [],
         "Licensed under the Apache License, Version 1.1": [],
+        "A secondary licence is the GNU Affero General Public License, Version 3.0, or any later one.": [],
+        "You may use it under the terms of the GNU General Public License version 2.": ["GPL-2.0"],
     }
     found = rows(licenses.find_licenses(documents(spark, cases)), "doc_id", "license")
     assert found == [(doc_id, name) for doc_id, names in enumerate(cases.values()) for name in names]
