@@ -36,7 +36,7 @@ def recreate_fact_table(
 
     The archive stays. Without the ``ledger`` that belongs to these facts, the next load applies all answers again.
     """
-    last_id, buckets = _survey(facts)
+    last_id, buckets = _last_id_and_buckets(facts)
     with Commit(warehouse) as commit:
         if retired_days := commit.retired_days:
             commit.mark(last_id=max(last_id, commit.last_id))
@@ -97,7 +97,7 @@ def upsert_items(commit: Commit, items: DataFrame | None, seed: DataFrame | None
     """
     warehouse, batch = commit.warehouse, commit.live_facts([])
     if commit.base.number == 0 and seed is not None:
-        last_id, buckets = _survey(seed)
+        last_id, buckets = _last_id_and_buckets(seed)
         commit.mark(buckets=warehouse.buckets or buckets)
         parts, stored = [], batch.unionByName(seed, allowMissingColumns=True)
     else:
@@ -123,7 +123,7 @@ def fold_facts(warehouse: Warehouse) -> None:
     another number of them. Then all facts are dealt out anew.
     """
     with Commit(warehouse) as commit:
-        buckets = warehouse.buckets or max(_survey(commit.live_facts())[1], commit.base.buckets)
+        buckets = warehouse.buckets or max(_last_id_and_buckets(commit.live_facts())[1], commit.base.buckets)
         if buckets == commit.base.buckets:
             writes = commit.all_facts(commit.unfolded_days).groupBy("day", *FACT_KEY).count()
             parts = commit.parts_of(writes.where(F.col("count") > 1))
@@ -139,7 +139,7 @@ def append_missing_writes(warehouse: Warehouse, journal: DataFrame) -> None:
 
     The table remembers how far the journal was replayed, so writes that have since been folded do not return.
     """
-    newest, _ = _survey(journal)
+    newest, _ = _last_id_and_buckets(journal)
     with Commit(warehouse) as commit:
         if (replayed_id := commit.base.marks.get("replayed_id")) is not None:
             journal, newest = journal.where(F.col("id") > replayed_id), max(newest, replayed_id)
@@ -210,7 +210,7 @@ def _changing_parts(commit: Commit, items: DataFrame | None) -> list[str]:
     return commit.parts_of(changing_keys(stored, stored.limit(0) if items is None else items))
 
 
-def _survey(facts: DataFrame) -> tuple[int, int]:
+def _last_id_and_buckets(facts: DataFrame) -> tuple[int, int]:
     """The greatest id, and the buckets that the largest day needs. A power of two seldom has to be raised."""
     days = facts.groupBy("ds").agg(F.max("id").alias("id"), F.count("*").alias("facts"))
     last_id, largest = days.agg(F.max("id"), F.max("facts")).first()
