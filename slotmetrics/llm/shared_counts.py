@@ -43,7 +43,8 @@ def total_counts(senders: DataFrame, counted: Counted, shards: int, fan_out: int
     if shards <= finer:
         return materialize(by(_questions(senders, counted, shards), "shard").applyInArrow(_add_up, _ANSWER))
     relay = (F.floor(F.col("sender") / finer) * finer + F.col("shard")).cast("int")
-    questions = materialize(_questions(senders, counted, finer).withColumn("relay", relay))
+    # The questions are as large as the corpus, so they are worked out twice instead of being kept.
+    questions = _questions(senders, counted, finer).withColumn("relay", relay)
     answers = total_counts(by(questions, "relay").applyInArrow(_merge, _QUESTION), _opened, shards, fan_out, finer)
     return materialize(by(questions, "relay").cogroup(by(answers, "sender")).applyInArrow(_hand_back, _ANSWER))
 
