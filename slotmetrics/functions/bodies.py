@@ -120,10 +120,11 @@ def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
 
 def _decode_ordinary(body: Column, members: str) -> Column:
     """Parse a body without bare numbers or anything outside its outer braces. Null for any other, or a broken one."""
-    plain = r'[^"{}\[\]0-9-]++|"(?:[^"\\]++|\\.)*+"'
-    content = f"(?:{plain})*+"
+    # Between strings and brackets there is only punctuation, white space, true, false or null.
+    between, string = r"[:, \t\r\ntruefalsn]*+", r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    content = f"{between}(?:{string}{between})*+"
     for _ in range(_ORDINARY_DEPTH - 1):
-        content = rf"(?:{plain}|[{{\[]{content}[}}\]])*+"
+        content = rf"{between}(?:(?:{string}|[{{\[]{content}[}}\]]){between})*+"
     is_ordinary = body.rlike(rf"\A\{{{content}\}}[ \t\r\n]*+\z")
     parsed = F.from_json(body, f"struct<{members}, corrupt: string>", _STRICT)
     return F.when(is_ordinary, let(parsed, lambda it: F.when(it.corrupt.isNull(), it.dropFields("corrupt"))))
@@ -151,12 +152,10 @@ def _decode(text: Column, members: str) -> Column:
 
 
 def _without_marks(decoded: Column, mark: Column) -> Column:
-    opening, closing, quote = F.concat(mark, F.lit("<")), F.concat(F.lit(">"), mark), F.lit('"')
+    marks = F.format_string('"?%1$s<|>%1$s"?', mark)
 
     def plain(text: Column) -> Column:
-        for part in (F.concat(quote, opening), F.concat(closing, quote), opening, closing):
-            text = F.replace(text, part)
-        return text
+        return F.regexp_replace(text, marks, "")
 
     def plain_item(item: Column) -> Column:
         return F.struct(*(plain(item[name]).alias(name) for name in ITEM_FIELDS.values()))
