@@ -44,8 +44,9 @@ def follow_appended_facts(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(table, batch_id):
-            sums = uncut_sums(dated(spread(batch)), rules)
+            sums = uncut_sums(dated(batch), rules)
             # Only a table that has rows asks for the batch's days before it merges.
             table.merge(materialize(sums) if table.partitions() else sums, add_sums, batch_id=batch_id)
 
-    return start_query(facts, warehouse, "running_summary", add, interval)
+    # Spark does not look into a batch's handler, so unused columns have to be left out here to spare their scan.
+    return start_query(facts.drop("id", "pid", "create_time"), warehouse, "running_summary", add, interval)
