@@ -1,7 +1,7 @@
 """DataFrame steps that several operators share. None of them assumes anything about the caller's column names."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +63,17 @@ def training_sample(labelled: DataFrame, per_label: int) -> DataFrame:
     return top_per_group(thinned, ["label"], ["draw", "text"], per_label).drop("draw")
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees a query's shuffle files as soon as it ends. For those as large as the data."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    return changed_setting(spark, _RELEASE_SHUFFLES, "true")
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value until the block ends."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        spark.conf.set(name, earlier)

@@ -80,13 +80,14 @@ def archived_pages(
     *,
     location: str | None = None,
     captured_at: datetime = CAPTURED_AT,
+    file_bytes: int = warc.FILE_BYTES,
     seekable: bool = False,
 ) -> DataFrame:
     """Archive the pages by content, restore their records to WARC files, and describe what those files hold."""
     location = location or new_scratch_folder(spark)
     archive = ContentArchive(spark, location)
     archive.store(warc.page_records(read_corpus_table(spark, data_dir, "pages"), captured_at))
-    warc.write_warc_files(archive.records(), f"{location}/warc", seekable=seekable)
+    warc.write_warc_files(archive.records(), f"{location}/warc", file_bytes, seekable)
     return warc.describe_records(warc.read_warc_files(spark, f"{location}/warc")).select(
         warc.page_id_of(F.col("record_id")).alias("page_id"),
         "payload_bytes",

@@ -8,21 +8,28 @@ import gzip
 import re
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 from typing import BinaryIO
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.llm.batches import map_rows
+from slotmetrics.llm.batches import use_small_batches
 from slotmetrics.llm.file_streams import map_files
-from slotmetrics.llm.frames import look_up
+from slotmetrics.llm.frames import changed_setting, look_up
 from slotmetrics.operators.joins import salted_join
 from slotmetrics.sources.storage import materialize
 
 RECORD_END = "\r\n\r\n"
 RECORD_ID_PREFIX = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# A compressed file cannot be split, so it should hold no more than one task ought to read.
+FILE_BYTES = 128 * 1024 * 1024
 
+# While a task may keep all its files open, Spark writes them without first sorting the records.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "64"
 _BLOCK_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d+)")
 _HOLDS_HTTP = re.compile(rb"(?im)^Content-Type:[ \t]*application/http")
 
@@ -41,27 +48,29 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     Of equal payloads of at least ``min_revisit_bytes``, the page with the smallest id is a response, and the
     others revisit it without a payload. Null html is an empty payload, and a missing address is ``about:blank``.
     White space and control characters in an address are written as ``%20``. A page without an id is always a
-    response, and its address and payload give it a record id. Repeated rows give the same record again.
+    response, and its address and payload give it a record id. Rows that share an id, even exact copies, each get
+    a record id of their own: all but the first end in ``#`` and a serial number.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = _with_serials(pages.select("page_id", "url", payload.alias("payload")))
     address, length = F.unhex(F.sha2("payload", 256)), F.octet_length("payload")
     copies = pages.where(length >= min_revisit_bytes).groupBy(address.alias("address"))
-    originals = copies.agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
+    first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "serial")))
+    originals = copies.agg(first.alias("first"), F.max("page_id").alias("last")).where("first.page_id < last")
     pages = look_up(pages, address, originals.drop("last"), "original")
 
-    revisits = F.coalesce(F.col("original") < F.col("page_id"), F.lit(False))
+    revisits = F.coalesce(F.col("original.page_id") < F.col("page_id"), F.lit(False))
     target = F.regexp_replace(F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
     http = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": length})
     stand_in = F.concat(F.lit("sha1:"), F.sha1(F.concat(F.concat(target, F.lit(" ")).cast("binary"), "payload")))
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
-        "WARC-Record-ID": _record_id(F.coalesce(F.col("page_id").cast("string"), stand_in)),
+        "WARC-Record-ID": _record_id(F.coalesce(F.col("page_id").cast("string"), stand_in), F.col("serial")),
         "WARC-Date": F.lit(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"),
         "WARC-Target-URI": target,
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32_sha1(F.col("payload"))),
         "WARC-Profile": F.when(revisits, REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(revisits, _record_id(F.col("original").cast("string"))),
+        "WARC-Refers-To": F.when(revisits, _record_id(F.col("original.page_id"), F.col("original.serial"))),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http) + F.when(revisits, 0).otherwise(length),
     }
@@ -69,18 +78,26 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     return pages.select(header, F.when(revisits, F.lit(b"")).otherwise(F.col("payload")).alias("payload"))
 
 
-def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10_000, seekable: bool = False) -> None:
+def write_warc_files(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, seekable: bool = False) -> None:
     """Write records to a new folder of gzip-compressed WARC files, which appears whole or not at all.
 
+    Unpacked, a file holds at most ``file_bytes``, or else a single larger record. Each task's first file lies in
+    ``volume=0``, its second in ``volume=1``, and so on; no record is shuffled for that.
+
     Spark's text sink passes the bytes on untouched, and names the files. Each file is one gzip member, which is
     smallest. In ``seekable`` files each record is a member, as tools that index or replay archives expect.
     """
+    if file_bytes < 1:
+        raise ValueError("a file must hold at least one byte")
     whole = records.select(F.concat("header", F.coalesce("payload", F.lit(b""))).alias("content"))
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": RECORD_END}
     if seekable:
-        whole, options = map_rows(whole, _gzip_members, "content binary"), {"compression": "none", "lineSep": "\0"}
-    lines = whole.select(F.col("content").cast("string"))
-    lines.write.options(maxRecordsPerFile=records_per_file, **options).text(folder)
+        options = {"compression": "none", "lineSep": "\0"}
+    use_small_batches(records.sparkSession)
+    dealt = whole.mapInArrow(partial(_volumes, file_bytes=file_bytes, seekable=seekable), "volume int, content binary")
+    lines = dealt.select("volume", F.col("content").cast("string"))
+    with changed_setting(records.sparkSession, *_OPEN_FILES):
+        lines.write.options(**options).partitionBy("volume").text(folder)
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
@@ -132,20 +149,50 @@ def describe_records(records: DataFrame) -> DataFrame:
 
 def page_id_of(record_id: Column) -> Column:
     """The page behind a record id that ``page_records`` made, else null."""
-    return F.regexp_extract(record_id, f"^<{RECORD_ID_PREFIX}(.*)>$", 1).try_cast("bigint")
-
+    return F.regexp_extract(record_id, rf"^<{RECORD_ID_PREFIX}([^#]*)(?:#\d+)?>$", 1).try_cast("bigint")
 
-def _gzip_members(records: Iterator[dict]) -> Iterator[dict]:
-    """Each record compressed, less the zero byte at its end, which the sink adds as its line separator."""
-    for record in records:
-        member = gzip.compress(record["content"] + RECORD_END.encode(), compresslevel=6, mtime=0)
-        # A member ends with the highest byte of its length. From 16 MiB on, an empty member supplies the zero.
-        padding = gzip.compress(b"", mtime=0) if member[-1] else b""
-        yield {"content": (member + padding)[:-1]}
 
+def _with_serials(pages: DataFrame) -> DataFrame:
+    """Add a ``serial`` that tells rows with the same id apart. It is null for the first or only row of an id.
 
-def _record_id(page_id: Column) -> Column:
-    return F.concat(F.lit(f"<{RECORD_ID_PREFIX}"), page_id, F.lit(">"))
+    The rows are numbered where they lie, and kept, so that every later step sees the same numbers.
+    """
+    shared_ids = materialize(pages.groupBy("page_id").count().where(F.col("count") > 1))
+    if shared_ids.isEmpty():
+        return pages.withColumn("serial", F.lit(None).cast("bigint"))
+    marked = look_up(pages, F.col("page_id"), shared_ids, "serial")
+    repeats = marked.where(F.col("serial").isNotNull()).withColumn("serial", F.monotonically_increasing_id())
+    repeats = materialize(repeats)
+    repeats = look_up(repeats, F.col("page_id"), repeats.groupBy("page_id").agg(F.min("serial")), "first")
+    return marked.where(F.col("serial").isNull()).union(repeats.select(*pages.columns, F.nullif("serial", "first")))
+
+
+def _volumes(batches: Iterator[pa.RecordBatch], file_bytes: int, seekable: bool) -> Iterator[pa.RecordBatch]:
+    """A task's records as the sink wants them, each with the number of its file."""
+    volume = filled = 0
+    for batch in batches:
+        contents, volumes = batch["content"].fill_null(b""), []
+        for size in pc.add(pc.binary_length(contents), len(RECORD_END)).to_pylist():
+            if filled and filled + size > file_bytes:
+                volume, filled = volume + 1, 0
+            filled += size
+            volumes.append(volume)
+        if seekable:
+            contents = pa.array(map(_gzip_member, contents.to_pylist()), contents.type)
+        yield pa.record_batch({"volume": pa.array(volumes, pa.int32()), "content": contents})
+
+
+def _gzip_member(content: bytes) -> bytes:
+    """A record compressed, less the zero byte at its end, which the sink adds as its line separator."""
+    member = gzip.compress(content + RECORD_END.encode(), compresslevel=6, mtime=0)
+    # A member ends with the highest byte of its length. From 16 MiB on, an empty member supplies the zero.
+    padding = gzip.compress(b"", mtime=0) if member[-1] else b""
+    return (member + padding)[:-1]
+
+
+def _record_id(name: Column, serial: Column) -> Column:
+    unique_name = F.concat_ws("#", name.cast("string"), serial.cast("string"))
+    return F.concat(F.lit(f"<{RECORD_ID_PREFIX}"), unique_name, F.lit(">"))
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
