@@ -1,13 +1,14 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002) and a Gray-order index.
 
-Copies are folded into one entry per fingerprint first. A group of entries that is too large for one index is
-split without losing a link: the bits that vary within it are dealt into ``max_distance + 1`` hands, and two
-near fingerprints agree on a whole hand. That repeats until every group is small, which handles a large corpus
-and a large cluster of near copies alike. Each task then indexes its groups and emits a spanning forest.
+Copies are folded into one entry per fingerprint first. Entries are then split into groups without losing a link:
+the bits are dealt into hands, of which two near fingerprints differ in at most ``max_distance``, so they agree on all
+others (Manku, Jain and Das Sarma, 2007). The first split uses as many hands as the size of the corpus calls for. A
+group that is still too large, such as a cluster of near copies, is split again by the bits that vary within it, until
+every group is small. Each task then indexes its groups and emits a spanning forest.
 """
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from slotmetrics.sources.storage import materialize
 SHINGLE_SEED = 42
 _ENTRIES_PER_INDEX = 1 << 14
 _SHINGLES_PER_STEP = 1 << 15
+# Groups are planned somewhat below their bound, so that chance alone seldom overfills one.
+_GROUP_FILL = 0.9
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -92,6 +95,22 @@ def drop_near_duplicates(
     return kept.union(repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
+def first_masks(entries: int, max_distance: int, max_group: int) -> list[int]:
+    """Masks of bits, such that any two near fingerprints are equal under one of them.
+
+    Each mask costs a copy of every entry, so they are only as wide as it takes for unrelated fingerprints to fall
+    into groups of ``max_group``. At distance 4 and groups of 4,096 that makes 5 masks up to 15 million entries, 15 up
+    to 3.8 billion, and 35 up to 490 billion, where splitting five ways again and again would make up to 125 copies.
+    """
+    for agreeing in range(1, max(65 - max_distance, 2)):
+        count = max_distance + agreeing
+        hands = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
+        masks = list(map(sum, combinations(hands, agreeing)))
+        if entries <= _GROUP_FILL * max_group * 2 ** min(map(int.bit_count, masks)):
+            break
+    return masks
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
@@ -107,8 +126,8 @@ def _small_groups(entries: DataFrame, max_distance: int, max_group: int) -> Data
     """Place the entries in groups of bounded size, such that any two near ones meet in at least one."""
     # A larger group varies in more bits than there are hands, so every hand splits it.
     max_group = max(max_group, 2**max_distance)
-    all_bits = entries.sparkSession.range(0, 1, 1, 1).select(_deal_bits(F.expr("-1L"), max_distance + 1)).first()[0]
-    pending = _split(entries.withColumns({"group": F.lit(0), "hands": constant_array(all_bits, "bigint")}))
+    masks = np.array(first_masks(entries.count(), max_distance, max_group), np.uint64).view(np.int64)
+    pending = _split(entries.withColumns({"group": F.lit(0), "hands": constant_array(masks, "bigint")}))
     small = pending.limit(0)
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
@@ -119,7 +138,7 @@ def _small_groups(entries: DataFrame, max_distance: int, max_group: int) -> Data
             return small.union(pending)
         marked = join_lookup(pending, large, ["group"], "left")
         small = small.union(marked.where(F.col("hands").isNull()).drop("hands"))
-        pending = _split(marked)
+        pending = materialize(_split(marked))
 
 
 def _split(entries: DataFrame) -> DataFrame:

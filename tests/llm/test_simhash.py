@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -67,6 +68,22 @@ def test_components_equal_a_comparison_of_all_pairs(spark, many_partitions, dist
     assert found == dict(enumerate(plain_components(fingerprints, distance)))
 
 
+@pytest.mark.parametrize("entries, copies", [(0, 5), (15 * 10**6, 5), (16 * 10**6, 15), (38 * 10**8, 15), (10**11, 35)])
+def test_any_four_changed_bits_spare_a_mask_at_every_size(entries, copies):
+    masks = np.array(simhash.first_masks(entries, 4, 4096), np.uint64)
+    changes = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], 4)), np.uint64)
+    assert len(masks) == copies
+    assert np.any([changes & mask == 0 for mask in masks], axis=0).all()
+
+
+def test_a_corpus_that_needs_wider_masks_loses_no_link(spark):
+    assert len(simhash.first_masks(100_000, 4, 16)) == 15
+    changed = F.expr("aggregate(sequence(1, 4), 0L, (bits, n) -> bits | shiftleft(id % 2, int(xxhash64(id, n) & 63)))")
+    twins = F.xxhash64(F.shiftright("id", 1)).bitwiseXOR(changed)
+    table = spark.range(100_000).select(F.col("id").alias("doc_id"), twins.alias("fingerprint"))
+    assert simhash.link_fingerprints(table, 4, 16).where("component_id = doc_id - doc_id % 2").count() == 100_000
+
+
 def test_groups_that_span_batches_lose_no_link(spark, configure):
     configure("spark.sql.shuffle.partitions", "1")
     twins = F.xxhash64(F.shiftright("id", 1)).bitwiseXOR(F.col("id") % 2 * 15)
