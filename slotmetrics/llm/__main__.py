@@ -12,6 +12,7 @@ _OPTIONS = {
     "anchor_every": {"type": int, "help": "rows whose id is a multiple of this are anchors"},
     "budget": {"type": int, "help": "the most tokens in a window"},
     "captured_at": {"type": datetime.fromisoformat, "help": "when the pages were fetched, in UTC"},
+    "file_bytes": {"type": int, "help": "the most bytes of records in a WARC file, before compression"},
     "location": {"help": "a new folder for the archive and its WARC files"},
     "seekable": {"action": "store_true", "help": "compress each WARC record on its own"},
     "tokenizer": {"help": "the ranks file of a public tokenizer"},
