@@ -59,7 +59,7 @@ def _database(url: str) -> Database:
 _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the date of the run, as yyyy-mm-dd"},
     "at": {"type": time.fromisoformat, "help": "the time of the run in UTC, as hh:mm"},
-    "backup": {"help": "the backup folder of a warehouse, or a copy of it"},
+    "backup": {"help": "the folder of the backups; by default one inside the warehouse"},
     "buckets": {"type": int, "help": "into how many parts to divide each day's facts; by default by their number"},
     "columns": {"nargs": 10, "metavar": "NAME", "help": "the column names in the backup"},
     "count": {"type": int, "help": "how many to keep, draw, form or run"},
@@ -75,6 +75,7 @@ _OPTIONS = {
     "min_history_days": {"type": int, "help": "the days that a slot needs to be judged by its own history"},
     "min_names": {"type": int, "help": "the different names that it takes to propose a keyword"},
     "min_peers": {"type": int, "help": "the slots that a day needs for them to be compared"},
+    "number": {"type": int, "help": "which backup to restore, counted from 1; by default the latest"},
     "seed": {"type": int, "help": "picks another sample"},
     "span_days": {"type": int, "help": "the days that a level must hold before and after a shift"},
     "sql_table": {"help": "the name of the fact table in Spark's catalog"},

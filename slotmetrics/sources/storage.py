@@ -62,6 +62,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, location)

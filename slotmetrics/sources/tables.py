@@ -9,7 +9,7 @@ that is based on an outdated version finds its number taken and fails, and can s
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ FOLDERS_BEFORE_COMPACTING = 16
 
 _BUCKET = "key_bucket"
 
-Mark = int | str | list[str] | None
+Mark = int | str | list[str] | dict[str, "Mark"] | None
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -67,6 +67,11 @@ def partition_of(part: str) -> str:
     return part.partition("/")[0]
 
 
+def differing_partitions(before: Mapping[str, list[str]], now: Mapping[str, list[str]]) -> list[str]:
+    """The partitions in which the folders of two versions differ."""
+    return sorted({partition_of(part) for part in before.keys() | now.keys() if before.get(part) != now.get(part)})
+
+
 def read_version(spark: SparkSession, location: str, number: int | None = None) -> Version:
     """The given or else the latest version at a location. Version 0 is the empty state."""
     if number is None:
@@ -126,7 +131,7 @@ class StoredTable:
     def changed_since(self, number: int, until: int | None = None) -> list[str]:
         """The partitions that were written or dropped after version ``number``, up to the latest or a given one."""
         before, now = (read_version(self.spark, self.location, which).folders for which in (number, until))
-        return sorted({partition_of(part) for part in before.keys() | now.keys() if before.get(part) != now.get(part)})
+        return differing_partitions(before, now)
 
     def read(self, parts: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of some or all parts, now or in an earlier version. Other parts are not even listed."""

@@ -11,6 +11,7 @@ from slotmetrics.sources.inputs import spread
 from slotmetrics.sources.storage import materialize
 from slotmetrics.streaming.runner import is_applied, start_query
 from slotmetrics.warehouse.layout import Warehouse
+from slotmetrics.warehouse.ledger import stream_name
 from slotmetrics.warehouse.loading import load_responses
 from slotmetrics.warehouse.upkeep import restate_days
 
@@ -33,7 +34,7 @@ def follow_responses(
         if rules:
             restate_days(warehouse, rules)
 
-    return start_query(responses, warehouse, "facts", load, interval)
+    return start_query(responses, warehouse, stream_name(warehouse), load, interval)
 
 
 def follow_appended_facts(

@@ -13,6 +13,21 @@ from slotmetrics.operators.runs import RUN_KEY, with_bitmap_place
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import NULL_PARTITION
 from slotmetrics.warehouse.commits import Commit
+from slotmetrics.warehouse.layout import Warehouse
+
+
+def reset_ledger(commit: Commit, entries: DataFrame | None = None) -> None:
+    """Let the ledger know only the given entries. Streams then offer it all their answers again."""
+    ledger = commit.warehouse.ledger
+    if known := ledger.version_with(commit.base).partitions:
+        commit.mark(ledger_reset=commit.base.number + 1)
+    commit.replace_pinned(ledger, known, entries)
+
+
+def stream_name(warehouse: Warehouse) -> str:
+    """The name of the answer stream's checkpoint. An earlier one would skip files that the ledger has forgotten."""
+    reset = warehouse.facts.version().marks.get("ledger_reset")
+    return f"facts-since-{reset}" if reset else "facts"
 
 
 def enter_responses(commit: Commit, responses: DataFrame, source: str) -> DataFrame | None:

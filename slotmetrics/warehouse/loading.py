@@ -26,15 +26,13 @@ from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING
 from slotmetrics.warehouse.commits import Commit, Snapshot
 from slotmetrics.warehouse.layout import FACTS_PER_BUCKET, Warehouse
-from slotmetrics.warehouse.ledger import enter_responses
+from slotmetrics.warehouse.ledger import enter_responses, reset_ledger
 
 
-def recreate_fact_table(
-    warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = False, ledger: DataFrame | None = None
-) -> None:
+def recreate_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = False) -> None:
     """Drop the live facts and store ``facts`` in their place, by day. New ids continue above all that are stored.
 
-    The archive stays. Without the ``ledger`` that belongs to these facts, the next load applies all answers again.
+    The archive stays. The ledger is emptied, so the next load applies all answers again.
     """
     last_id, buckets = _last_id_and_buckets(facts)
     with Commit(warehouse) as commit:
@@ -45,7 +43,7 @@ def recreate_fact_table(
         live = commit.replace_live(commit.base.folders, with_day(latest_per_key(facts) if one_row_per_key else facts))
         unfolded = {day for day in live.partitions if not one_row_per_key or day in retired_days}
         commit.mark(unfolded_days=sorted(unfolded | retired_days.intersection(commit.unfolded_days)), replayed_id=None)
-        commit.replace_pinned(warehouse.ledger, warehouse.ledger.partitions(), ledger)
+        reset_ledger(commit)
 
 
 def start_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key: bool = True) -> None:
