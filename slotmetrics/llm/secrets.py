@@ -106,11 +106,23 @@ def find_secrets(
     Every match of a known shape is reported. A token of ``min_length`` characters that scores ``min_score``
     is added with the kind ``random``, unless it lies within such a match. Offsets count code points from 0,
     with the end excluded. A null or empty text has no secrets, and repeated rows each get their own result.
+
+    A span covers the secret itself. Its ``match_start`` is where its shape begins, so in an assignment at the name.
     """
     whole, log_ratios = F.coalesce(F.col(text), F.lit("")), constant_array(model.log_ratios, "double")
     return documents.withColumn("secrets", let(log_ratios, lambda table: _secrets(whole, table, min_length, min_score)))
 
 
+def whole_matches(secrets: Column) -> Column:
+    """The ``kind``, ``start`` and ``end`` of each secret with the name that it is assigned to, by start and kind."""
+
+    def widened(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), secret["kind"])
+        return record(start=secret["match_start"], rank=rank, end=secret["end"], kind=secret["kind"])
+
+    return F.transform(F.sort_array(F.transform(secrets, widened)), lambda span: span.dropFields("rank"))
+
+
 def list_spans(secrets: Column) -> Column:
     """The spans as one text of ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
@@ -126,7 +138,7 @@ def _secrets(text: Column, log_ratios: Column, min_length: int, min_score: float
 
     def describe(span: Column) -> Column:
         kind, score = F.lit(list(KINDS))[span["rank"]], _score(span["value"], log_ratios)
-        return record(kind=kind, start=span["start"], end=span["end"], score=score)
+        return record(kind=kind, start=span["start"], end=span["end"], score=score, match_start=span["match_start"])
 
     in_order = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
     return F.transform(let(in_order, _without_covered_tokens), describe)
@@ -182,12 +194,14 @@ def _random_strings(seed: Column) -> Column:
 def _accepted(text: Column, rank: int, pattern: str, group: int, accept: Callable[[Column], Column]) -> Column:
     """The accepted matches, or null. Most texts have none, and for those no offsets are worked out."""
     any_accepted = F.exists(F.regexp_extract_all(text, F.lit(pattern), group), lambda value: accept(value))
-    spans = F.filter(match_spans(text, pattern, group), lambda span: accept(span["value"]))
 
-    def sortable(span: Column) -> Column:
-        return record(start=span["start"], rank=F.lit(rank), end=span["end"], value=span["value"])
+    def sortable(span: Column, match: Column) -> Column:
+        end = span["end"]
+        match_start = end - F.length(match)
+        return record(start=span["start"], rank=F.lit(rank), end=end, value=span["value"], match_start=match_start)
 
-    return F.when(any_accepted, F.transform(spans, sortable))
+    spans = F.zip_with(match_spans(text, pattern, group), F.regexp_extract_all(text, F.lit(pattern), 0), sortable)
+    return F.when(any_accepted, F.filter(spans, lambda span: accept(span["value"])))
 
 
 def _without_covered_tokens(spans: Column) -> Column:
