@@ -27,6 +27,7 @@ from slotmetrics.schemas import (
     METRICS,
     ORIGIN,
     REPORT_COLUMNS,
+    SUMMED_METRICS,
 )
 from slotmetrics.sources.storage import materialize
 
@@ -121,8 +122,11 @@ def type_facts(facts: DataFrame, rules: PublisherRules) -> DataFrame:
 
 def totals_by_date(facts: DataFrame) -> DataFrame:
     """For each ``ds``, readable or not, its numbers of facts and of slots, and its totals."""
-    counts = F.count("*").alias("fact_count"), F.count_distinct("pid").alias("slot_count")
-    return with_numbers(facts).groupBy("ds").agg(*counts, *metric_totals())
+    # Beside a distinct count, Spark would shuffle a set of partial totals for every slot and date.
+    totals = with_numbers(facts).groupBy("ds").agg(F.count("*").alias("fact_count"), *metric_totals())
+    slots = facts.groupBy(F.col("ds").alias("counted_ds")).agg(F.count_distinct("pid").alias("slot_count"))
+    both = totals.join(slots, F.col("ds").eqNullSafe(F.col("counted_ds")))
+    return both.select("ds", "fact_count", "slot_count", *SUMMED_METRICS)
 
 
 def latest_per_key(writes: DataFrame, *carried: str) -> DataFrame:

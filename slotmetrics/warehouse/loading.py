@@ -21,7 +21,7 @@ from slotmetrics.operators.responses import (
     without_copies,
 )
 from slotmetrics.operators.runs import run_date, run_records
-from slotmetrics.operators.sieves import repeated_keys
+from slotmetrics.operators.sieves import Sieve, repeated_keys
 from slotmetrics.schemas import FACT_KEY, ITEM_KEY, LANDED_SOURCE, ORIGIN
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING
@@ -101,9 +101,14 @@ def upsert_items(commit: Commit, items: DataFrame | None, seed: DataFrame | None
     if commit.base.number == 0 and seed is not None:
         last_id, buckets = _last_id_and_buckets(seed)
         commit.mark(buckets=warehouse.buckets or buckets)
-        parts, stored = [], batch.unionByName(seed, allowMissingColumns=True)
+        parts, stored = [], batch.unionByName(with_day(seed), allowMissingColumns=True)
+        repeats = _repeats_among(stored, items)
     else:
-        parts, last_id = _changing_parts(commit, items), commit.last_id
+        parts, last_id = commit.unfolded_days + ([] if items is None else commit.parts_of(items)), commit.last_id
+        if parts:
+            suspects = commit.all_facts(parts)
+            repeats = _repeats_among(suspects, items)
+            parts = _changing_parts(commit, suspects, items, repeats)
         if not parts:
             commit.mark(unfolded_days=[])
             return
@@ -114,7 +119,8 @@ def upsert_items(commit: Commit, items: DataFrame | None, seed: DataFrame | None
         batch, last_id = stamp_rows(items, last_id)
     if parts and not commit.unfolded_days and warehouse.summary.exists():
         commit.meanwhile(_log_upsert, commit, stored, batch)
-    commit.replace_facts(parts, merge_facts(stored, batch))
+    only_writes = repeats.rest(stored.unionByName(batch, allowMissingColumns=True))
+    commit.replace_facts(parts, merge_facts(repeats.picked(stored), repeats.picked(batch)), only_writes)
     commit.mark(last_id=last_id, unfolded_days=[])
 
 
@@ -207,13 +213,17 @@ def _log_upsert(commit: Commit, stored: DataFrame, batch: DataFrame) -> None:
     commit.log_changes(replaced, merge_facts(replaced, batch))
 
 
-def _changing_parts(commit: Commit, items: DataFrame | None) -> list[str]:
+def _repeats_among(stored: DataFrame, items: DataFrame | None) -> Sieve:
+    """The keys with several writes. Merging leaves any other write as it is."""
+    keys = stored.select(*FACT_KEY)
+    return repeated_keys(keys if items is None else keys.union(items.select(*FACT_KEY)), FACT_KEY)
+
+
+def _changing_parts(commit: Commit, stored: DataFrame, items: DataFrame | None, repeats: Sieve) -> list[str]:
     """The parts in which merging would add, restate or fold a key."""
-    suspects = commit.unfolded_days + ([] if items is None else commit.parts_of(items))
-    if not suspects:
-        return []
-    stored = commit.all_facts(suspects)
-    return commit.parts_of(changing_keys(stored, stored.limit(0) if items is None else items))
+    items = stored.limit(0) if items is None else items
+    changing = changing_keys(repeats.picked(stored), repeats.picked(items))
+    return commit.parts_of(changing.select("day", "pid").union(repeats.rest(items).select("day", "pid")))
 
 
 def _last_id_and_buckets(facts: DataFrame) -> tuple[int, int]:

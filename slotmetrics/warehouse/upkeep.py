@@ -98,7 +98,7 @@ def archive_days(warehouse: Warehouse, as_of: date) -> None:
         old_days = {day for day in days - {NULL_PARTITION} if day < first_day}
         for table, moved in (warehouse.archived_facts, old_days), (warehouse.undated_facts, days & {NULL_PARTITION}):
             if moved:
-                commit.replace_pinned(table, [], commit.live_facts(moved))
+                commit.replace_pinned(table, [], scanned=commit.live_facts(moved))
                 commit.replace_live(moved, None)
 
 

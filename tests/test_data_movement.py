@@ -1,5 +1,6 @@
 """Facts that a job leaves as they are stay out of its shuffles. All facts and answers are made up for the tests."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from slotmetrics.cli import jobs
 from slotmetrics.operators import sieves
+from slotmetrics.operators.facts import totals_by_date
 from slotmetrics.schemas import FACTS
 from slotmetrics.sources import tables
 from slotmetrics.warehouse import loading
@@ -24,6 +26,7 @@ INPUTS = {
 }
 JOBS = [
     "nightly_upkeep",
+    "live_sql_table",
 ]
 
 
@@ -63,3 +66,11 @@ def test_a_scattered_scan_is_written_to_few_files(spark, warehouse, monkeypatch,
     stored = warehouse.facts.read()
     assert rows(stored, "id") == [row[:1] for row in SINGLE]
     assert len(stored.inputFiles()) == files_per_day * len(DAYS)
+
+
+def test_slots_are_counted_without_shuffling_totals_for_each(spark, capsys):
+    totals = totals_by_date(frame(spark, [fact(1), fact(2), fact(3, pid="s2"), fact(4, None)], FACTS))
+    totals.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("pid#" in columns and "sum#" in columns for columns in shuffled)
+    assert rows(totals, "ds", "fact_count", "slot_count", "clicks") == [(None, 1, 1, 1), ("20250330", 3, 2, 3)]
