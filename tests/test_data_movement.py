@@ -9,9 +9,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from slotmetrics.cli import jobs
 from slotmetrics.operators import sieves
+from slotmetrics.operators.backups import drill_findings
 from slotmetrics.operators.facts import totals_by_date
 from slotmetrics.schemas import FACTS
 from slotmetrics.sources import tables
+from slotmetrics.sources.exports import read_backup_files
 from slotmetrics.warehouse import loading
 from tests.builders import RULES, body, fact, frame, item, response
 from tests.comparing import rows
@@ -27,6 +29,7 @@ INPUTS = {
 JOBS = [
     "nightly_upkeep",
     "live_sql_table",
+    "restore_drill",
 ]
 
 
@@ -74,3 +77,23 @@ def test_slots_are_counted_without_shuffling_totals_for_each(spark, capsys):
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert shuffled and not any("pid#" in columns and "sum#" in columns for columns in shuffled)
     assert rows(totals, "ds", "fact_count", "slot_count", "clicks") == [(None, 1, 1, 1), ("20250330", 3, 2, 3)]
+
+
+def test_the_lines_of_a_backup_are_numbered_without_sorting_them(spark, tmp_path, monkeypatch):
+    sorted_columns, order_by = set(), DataFrame.orderBy
+
+    def recording(unsorted, *order):
+        sorted_columns.update(unsorted.columns)
+        return order_by(unsorted, *order)
+
+    monkeypatch.setattr(DataFrame, "orderBy", recording)
+    (tmp_path / "dump.sql").write_text("b\na\n")
+    assert rows(read_backup_files(spark, str(tmp_path)), "line_no", "line_text") == [(1, "b"), (2, "a")]
+    assert "line_text" not in sorted_columns
+
+
+def test_a_drill_notices_a_value_that_changed_places_with_a_null(spark):
+    before = frame(spark, [fact(1), fact(2, clicks="5", revenue=None), fact(3)], FACTS)
+    after = frame(spark, [fact(1), fact(2, clicks=None, revenue="5")], FACTS)
+    found = rows(drill_findings(before, after, frame(spark, [], "line_text string")), "id", "finding", "reason")
+    assert found == [(1, "same", None), (2, "changed", "clicks,revenue"), (3, "lost", None)]
