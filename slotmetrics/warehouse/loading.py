@@ -22,7 +22,7 @@ from slotmetrics.operators.responses import (
 )
 from slotmetrics.operators.runs import run_date, run_records
 from slotmetrics.operators.sieves import Sieve, repeated_keys
-from slotmetrics.schemas import FACT_KEY, ITEM_KEY, LANDED_SOURCE, ORIGIN
+from slotmetrics.schemas import FACT_COLUMNS, FACT_KEY, ITEM_KEY, LANDED_SOURCE, ORIGIN
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING
 from slotmetrics.warehouse.commits import Commit, Snapshot
@@ -42,7 +42,9 @@ def recreate_fact_table(warehouse: Warehouse, facts: DataFrame, one_row_per_key:
         else:
             commit.mark(last_id=last_id, buckets=warehouse.buckets or max(buckets, commit.base.buckets))
         if one_row_per_key:
-            live = commit.replace_live(commit.base.folders, with_day(latest_per_key(facts)))
+            repeats = repeated_keys(facts, FACT_KEY)
+            folded, only_writes = latest_per_key(repeats.picked(facts)), repeats.rest(facts).select(*FACT_COLUMNS)
+            live = commit.replace_live(commit.base.folders, with_day(folded), with_day(only_writes))
         else:
             live = commit.replace_live(commit.base.folders, scanned=with_day(facts))
         unfolded = {day for day in live.partitions if not one_row_per_key or day in retired_days}

@@ -30,6 +30,7 @@ JOBS = [
     "nightly_upkeep",
     "live_sql_table",
     "restore_drill",
+    "retention_cycle",
 ]
 
 
