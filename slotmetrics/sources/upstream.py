@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from slotmetrics.operators.joins import salted_join
 from slotmetrics.operators.ordering import last_per_key
+from slotmetrics.operators.sieves import present_keys
 from slotmetrics.schemas import RESPONSE_KEY
 
 Upstream = Callable[[DataFrame], DataFrame]
@@ -62,7 +63,8 @@ def recorded_upstream(responses: DataFrame) -> Upstream:
     def answer(requests: DataFrame) -> DataFrame:
         first_day, last_day = requests.agg(F.min("request_day"), F.max("request_day")).first()
         in_range = responses.where(F.col("request_day").between(F.lit(first_day), F.lit(last_day)))
-        recorded = last_per_key(in_range, asked, RESPONSE_KEY, ["body", "error"]).withColumn("found", F.lit(True))
+        wanted = present_keys(requests, asked).picked(in_range)
+        recorded = last_per_key(wanted, asked, RESPONSE_KEY, ["body", "error"]).withColumn("found", F.lit(True))
         error = F.when(F.col("found"), F.col("error")).otherwise(NO_ANSWER)
         return salted_join(requests, recorded, asked, "left").select(*requests.columns, "body", error.alias("error"))
 

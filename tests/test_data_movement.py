@@ -31,6 +31,7 @@ JOBS = [
     "live_sql_table",
     "restore_drill",
     "retention_cycle",
+    "fact_provenance",
 ]
 
 
