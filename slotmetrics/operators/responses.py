@@ -8,6 +8,7 @@ from slotmetrics.functions.bodies import ITEM_FIELDS, LOGIN_EXPIRED, Fields, ite
 from slotmetrics.functions.numbers import default_if_blank, ratio_to_percent, to_number_or_null
 from slotmetrics.functions.reuse import built_once
 from slotmetrics.operators.facts import exceeds_length_limits, with_day
+from slotmetrics.operators.sieves import repeated_keys
 from slotmetrics.schemas import ORIGIN, RESPONSE_KEY
 
 UNREADABLE = ("transport_error", "malformed")
@@ -18,6 +19,12 @@ def without_copies(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(list(RESPONSE_KEY))
 
 
+def scan_without_copies(responses: DataFrame) -> DataFrame:
+    """Like :func:`without_copies`, for rows that are cheap to read again. Those without a copy are not shuffled."""
+    copies = repeated_keys(responses, RESPONSE_KEY)
+    return copies.rest(responses).unionByName(without_copies(copies.picked(responses)))
+
+
 def decode_responses(responses: DataFrame, fields: Fields = None) -> DataFrame:
     """Add ``error_code``, ``items``, ``item_count`` and ``status``. Works row by row, so on streams too.
 

@@ -18,7 +18,7 @@ from slotmetrics.operators.responses import (
     judge_items,
     quarantine_rows,
     repair_items,
-    without_copies,
+    scan_without_copies,
 )
 from slotmetrics.operators.runs import run_date, run_records
 from slotmetrics.operators.sieves import Sieve, repeated_keys
@@ -87,7 +87,7 @@ def admit_responses(
     """Decode responses once, quarantine what cannot be stored, record their runs, and return the accepted items."""
     commit.meanwhile(record_runs, commit.warehouse, responses, source)
     body_if_needed = F.when(F.col("status") == "malformed", F.col("body"))
-    decoded = without_copies(decode_responses(responses, fields).withColumn("body", body_if_needed))
+    decoded = decode_responses(scan_without_copies(responses), fields).withColumn("body", body_if_needed)
     judged = materialize(judge_items(decoded, keep_empty=True)).withColumn("source", F.lit(source))
     commit.meanwhile(_set_aside, commit.warehouse, judged)
     return judged.where(is_accepted())

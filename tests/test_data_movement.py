@@ -32,6 +32,7 @@ JOBS = [
     "restore_drill",
     "retention_cycle",
     "fact_provenance",
+    "warehouse_run_board",
 ]
 
 
