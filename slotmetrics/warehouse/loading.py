@@ -21,7 +21,7 @@ from slotmetrics.operators.responses import (
     scan_without_copies,
 )
 from slotmetrics.operators.runs import run_date, run_records
-from slotmetrics.operators.sieves import Sieve, repeated_keys
+from slotmetrics.operators.sieves import Sieve, present_keys, repeated_keys
 from slotmetrics.schemas import FACT_COLUMNS, FACT_KEY, ITEM_KEY, LANDED_SOURCE, ORIGIN
 from slotmetrics.sources.storage import materialize
 from slotmetrics.sources.tables import FOLDERS_BEFORE_COMPACTING
@@ -157,7 +157,10 @@ def append_missing_writes(warehouse: Warehouse, journal: DataFrame) -> None:
     with Commit(warehouse) as commit:
         if (replayed_id := commit.base.marks.get("replayed_id")) is not None:
             journal, newest = journal.where(F.col("id") > replayed_id), max(newest, replayed_id)
-        commit.add_facts(materialize(with_day(journal.join(commit.all_facts(), "id", "left_anti"))))
+        stored = commit.all_facts()
+        known = present_keys(stored, ["id"])
+        missing = materialize(known.picked(journal).join(stored, "id", "left_anti"))
+        commit.add_facts(with_day(known.rest(journal).unionByName(missing)))
         commit.mark(last_id=max(newest, commit.last_id), replayed_id=newest)
 
 

@@ -33,6 +33,7 @@ JOBS = [
     "retention_cycle",
     "fact_provenance",
     "warehouse_run_board",
+    "recover_warehouse",
 ]
 
 
