@@ -174,7 +174,7 @@ def replay_items(warehouse: Warehouse) -> DataFrame:
     with Commit(warehouse) as commit:
         upsert_items(commit, usable)
 
-    facts = Snapshot(warehouse).all_facts(commit.parts_of(usable))
+    facts = present_keys(usable, FACT_KEY).picked(Snapshot(warehouse).all_facts(commit.parts_of(usable)))
     winners = facts.select(*FACT_KEY, F.struct(*ITEM_KEY).alias("winner"), F.col("revenue").alias("table_revenue"))
     outcome = F.when(~F.col("is_usable"), "rejected").when(F.struct(*ITEM_KEY) == F.col("winner"), "stored")
     outcomes = salted_join(items, winners, FACT_KEY, "left").select(

@@ -34,6 +34,7 @@ JOBS = [
     "fact_provenance",
     "warehouse_run_board",
     "recover_warehouse",
+    "replay_quarantine",
 ]
 
 
