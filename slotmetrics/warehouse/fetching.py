@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmetrics.functions.dates import utc_now
-from slotmetrics.operators.responses import without_copies
+from slotmetrics.operators.responses import scan_without_copies
 from slotmetrics.operators.runs import plan_requests
 from slotmetrics.schemas import RESPONSE_KEY, RESPONSES
 from slotmetrics.sources.storage import list_names
@@ -54,7 +54,7 @@ def fetch_reports(
 
 def fetched_answers(warehouse: Warehouse, started: datetime) -> DataFrame:
     """What has landed of the fetch that started at this time, one row per request; nothing if there was none."""
-    return without_copies(_read_landed(warehouse.spark, warehouse.path("landing", _name_of_fetch(started))))
+    return scan_without_copies(_read_landed(warehouse.spark, warehouse.path("landing", _name_of_fetch(started))))
 
 
 def _name_of_fetch(started: datetime) -> str:

@@ -35,6 +35,7 @@ JOBS = [
     "warehouse_run_board",
     "recover_warehouse",
     "replay_quarantine",
+    "backfill_missing_days",
 ]
 
 
