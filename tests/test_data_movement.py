@@ -38,6 +38,7 @@ JOBS = [
     "backfill_missing_days",
     "daily_ingest_upsert",
     "stream_ingest_upsert",
+    "stream_report_refresh",
 ]
 
 
