@@ -104,5 +104,6 @@ def test_the_lines_of_a_backup_are_numbered_without_sorting_them(spark, tmp_path
 def test_a_drill_notices_a_value_that_changed_places_with_a_null(spark):
     before = frame(spark, [fact(1), fact(2, clicks="5", revenue=None), fact(3)], FACTS)
     after = frame(spark, [fact(1), fact(2, clicks=None, revenue="5")], FACTS)
-    found = rows(drill_findings(before, after, frame(spark, [], "line_text string")), "id", "finding", "reason")
+    rejected = frame(spark, [], "line_text string, reason string")
+    found = rows(drill_findings(before, after, rejected), "id", "finding", "reason")
     assert found == [(1, "same", None), (2, "changed", "clicks,revenue"), (3, "lost", None)]
