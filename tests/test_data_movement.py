@@ -39,6 +39,7 @@ JOBS = [
     "daily_ingest_upsert",
     "stream_ingest_upsert",
     "stream_report_refresh",
+    "manual_refresh",
 ]
 
 
