@@ -8,12 +8,13 @@ that is based on an outdated version finds its number taken and fails, and can s
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotmetrics.sources import catalog, storage
@@ -24,11 +25,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Tables that gain a folder with every batch are compacted beyond this many in a partition.
 FOLDERS_BEFORE_COMPACTING = 16
 
-# Scanned rows are written without a shuffle into this many files for each part, and one more for so many rows.
+# Scanned rows are written without a shuffle, aiming at this many files for each part and one more for so many rows.
 FILES_PER_PART = 4
 ROWS_PER_FILE = 10_000
-# About what one input split of the usual size holds.
-MAX_ROWS_PER_WRITER = 4_000_000
+# A writing task sorts its rows. So many facts take about 300 MB for that; what memory does not hold is spilled.
+MAX_ROWS_PER_WRITER = 1_000_000
+# If that bound would leave files of fewer rows on average, the rows are shuffled after all.
+MIN_ROWS_PER_FILE = 1_000
 
 _BUCKET = "key_bucket"
 
@@ -266,16 +269,39 @@ class StoredTable:
         return fitted.hint("rebalance", *partitioning)
 
     def _as_scanned(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Each task writes a file for every part that it meets. If those are too many, tasks take several splits."""
+        """Each task writes a file for every part that it meets. If those are too many, tasks take several splits.
+
+        A task takes only as many as it can sort in memory, and a split that is too large for that is shared.
+        """
         fitted = self._fitted(rows, buckets)
+        files, parts, count, largest_split = self._scatter(fitted, buckets)
+        allowed = FILES_PER_PART * parts + count // ROWS_PER_FILE
+        if largest_split > MAX_ROWS_PER_WRITER:
+            shares = math.ceil(largest_split / MAX_ROWS_PER_WRITER)
+            arranged, files = self._in_shares(fitted, shares), files * shares
+        elif files <= allowed:
+            return fitted
+        else:
+            writers = allowed // parts
+            if count > MAX_ROWS_PER_WRITER:
+                # Coalescing deals out splits by their number, whatever they hold, so the largest has to decide.
+                splits_per_writer = MAX_ROWS_PER_WRITER // largest_split
+                writers = max(writers, math.ceil(fitted.rdd.getNumPartitions() / splits_per_writer))
+            arranged, files = fitted.coalesce(writers), min(files, writers * parts)
+        return arranged if files <= max(allowed, count // MIN_ROWS_PER_FILE) else self._gathered(rows, buckets)
+
+    def _scatter(self, fitted: DataFrame, buckets: int) -> list[int]:
+        """The files that writing rows where they lie would make, their parts, the rows, and the most in one split."""
         part = self._part(buckets) if self.partition_by else F.lit("all")
         sizes = fitted.select(part.alias("part"), F.spark_partition_id().alias("task")).groupBy("part", "task").count()
-        files, parts, count = sizes.agg(F.count("*"), F.count_distinct("part"), F.sum("count")).first()
-        allowed = FILES_PER_PART * parts + (count or 0) // ROWS_PER_FILE
-        if files <= allowed:
-            return fitted
-        writers = allowed // parts
-        return fitted.coalesce(writers) if count <= writers * MAX_ROWS_PER_WRITER else self._gathered(rows, buckets)
+        sizes = sizes.withColumn("in_split", F.sum("count").over(Window.partitionBy("task")))
+        totals = sizes.agg(F.count("*"), F.size(F.collect_set("part")), F.sum("count"), F.max("in_split"))
+        return [total or 0 for total in totals.first()]
+
+    def _in_shares(self, fitted: DataFrame, shares: int) -> DataFrame:
+        """Let several tasks read each split and keep a share of its rows each. A row's values decide its share."""
+        share = F.pmod(F.hash(*(self.sort_by or fitted.columns)), F.lit(shares))
+        return reduce(DataFrame.union, (fitted.where(share == number) for number in range(shares)))
 
     def _folders_in(self, write: str) -> dict[str, str]:
         """The folder of each part that one write has made. All its partitions have buckets, or none has."""
