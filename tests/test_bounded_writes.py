@@ -19,6 +19,7 @@ LOADS = [
     "daily_ingest_upsert",
     "stream_ingest_upsert",
     "stream_report_refresh",
+    "manual_refresh",
 ]
 
 
